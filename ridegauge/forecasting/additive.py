@@ -1,4 +1,4 @@
-"""A bending trend plus daily, weekly and yearly cycles: fitted per series in tasks, forecast in SQL."""
+"""A bending trend plus daily, weekly and yearly cycles: fitted in tasks, forecast in SQL."""
 
 from statistics import NormalDist
 
@@ -46,7 +46,7 @@ def predict(
     horizon: int = settings.FORECAST_HORIZON,
     interval_width: float = 0.8,
 ) -> DataFrame:
-    """Forecasts clipped at 0, with an unclipped band for noise and for future bends of the trend."""
+    """Forecasts clipped at 0, with an unclipped band for noise and future bends of the trend."""
     step = F.col("step")
 
     def add_wave(total: Column, wave: Column) -> Column:

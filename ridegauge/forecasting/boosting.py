@@ -42,11 +42,14 @@ class BoostedTrees:
     min_rows_per_leaf: int = 10
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
+    bins: int = 255
     seed: int = settings.SEED
     trees_per_stage: int = 20
 
-    def fit(self, features: DataFrame, target: str = "demand", label: str = "all") -> "BoostedModel":
-        """Train on all rows that have a target. ``label`` names the zone, or all, that they cover."""
+    def fit(
+        self, features: DataFrame, target: str = "demand", label: str = "all"
+    ) -> "BoostedModel":
+        """Train on all rows that have a target. ``label`` names the zone they cover, or all."""
         rows = checkpoint(
             features.where(is_finite(target)).select(_vector(), F.col(target).alias("_target"))
         )
@@ -81,6 +84,7 @@ class BoostedTrees:
             predictionCol="_stage_mean",
             numTrees=size,
             maxDepth=math.ceil(math.log2(self.leaves)),
+            maxBins=self.bins,
             minInstancesPerNode=self.min_rows_per_leaf,
             subsamplingRate=self.row_fraction,
             bootstrap=False,
@@ -111,13 +115,17 @@ class BoostedModel:
         splits = Counter(FEATURES[int(place)] for place in re.findall(r"If \(feature (\d+)", text))
         ranked = sorted(FEATURES, key=lambda name: (-splits[name], name))
         total = splits.total() or 1
-        return spark.createDataFrame(
-            [(name, splits[name] / total, rank) for rank, name in enumerate(ranked, start=1)],
-            "feature string, importance double, importance_rank int",
+        shares = F.create_map(
+            *(F.lit(part) for name in ranked for part in (name, splits[name] / total))
+        )
+        return spark.tvf.posexplode(shares).select(
+            F.col("key").alias("feature"),
+            F.col("value").alias("importance"),
+            (F.col("pos") + 1).alias("importance_rank"),
         )
 
     def save(self, spark: SparkSession, folder: str) -> str:
-        """Store the model under its label in ``folder``, replacing an earlier one; return its path."""
+        """Store the model under its label in ``folder``, replacing any other; return its path."""
         path = f"{folder}/{self.label}"
 
         def save_stage(number: int) -> None:

@@ -67,9 +67,13 @@ class Backtest:
             is_past = F.col("hour") < testing.agg(F.min("hour")).scalar()
             training = self._training.where((F.col("fold") == fold) & is_past)
             fitted = model.fit(features.join(training, on, "left_semi"))
-            return checkpoint(fitted.predict(features.join(testing, on)).select(*on, "fold", "yhat"))
+            return checkpoint(
+                fitted.predict(features.join(testing, on)).select(*on, "fold", "yhat")
+            )
 
-        return union_all(run_together(features.sparkSession, predict_fold, range(1, self.folds + 1)))
+        return union_all(
+            run_together(features.sparkSession, predict_fold, range(1, self.folds + 1))
+        )
 
     def score(self, forecasts: Mapping[str, DataFrame]) -> DataFrame:
         """Errors per series, model and fold, from each model's :meth:`forecasts`."""
@@ -140,7 +144,7 @@ def errors_with_total(predictions: DataFrame, keys: Keys = ZONE) -> DataFrame:
 
 
 def beside_actuals(series: DataFrame, forecast: DataFrame, keys: Keys = ZONE) -> DataFrame:
-    """Observed and predicted values by hour, with the series' errors and any band of the forecast."""
+    """Observed and predicted values by hour, with the series' errors and any forecast band."""
     on = [*keys, "hour"]
     band = BAND if set(BAND) <= set(forecast.columns) else ()
     paired = series.select(*on, F.col("demand").alias("actual")).join(

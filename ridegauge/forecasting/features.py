@@ -41,18 +41,28 @@ def with_lags(series: DataFrame, keys: Keys = ZONE) -> DataFrame:
 
 def with_rolling_statistics(series: DataFrame, keys: Keys = ZONE) -> DataFrame:
     """Add statistics of the preceding day and week; null unless all their hours are known."""
+    in_order = Window.partitionBy(*keys).orderBy("hour")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    day, week = times.HOURS_PER_DAY, times.HOURS_PER_WEEK
 
-    def over_last(hours: int, statistic: Column) -> Column:
-        preceding = Window.partitionBy(*keys).orderBy("hour").rowsBetween(-hours, -1)
-        return F.when(F.count("demand").over(preceding) == hours, statistic.over(preceding))
+    # Spark adds up a sliding frame anew for every row. Differences of running totals are cheaper.
+    def gained(total: str, hours: int) -> Column:
+        return F.col(total) - F.lag(total, hours).over(in_order)
 
-    return series.withColumns(
-        {
-            "demand_roll_mean_24": over_last(times.HOURS_PER_DAY, F.avg("demand")),
-            "demand_roll_std_24": over_last(times.HOURS_PER_DAY, F.stddev_samp("demand")),
-            "demand_roll_mean_168": over_last(times.HOURS_PER_WEEK, F.avg("demand")),
-        }
-    )
+    def if_complete(hours: int, statistic: Column) -> Column:
+        return F.when(gained("_known", hours) == hours, statistic)
+
+    totals = {
+        "_known": F.count("demand").over(earlier),
+        "_sum": F.coalesce(F.sum("demand").over(earlier), F.lit(0)),
+    }
+    day_deviation = F.stddev_samp("demand").over(in_order.rowsBetween(-day, -1))
+    statistics = {
+        "demand_roll_mean_24": if_complete(day, gained("_sum", day) / day),
+        "demand_roll_std_24": if_complete(day, day_deviation),
+        "demand_roll_mean_168": if_complete(week, gained("_sum", week) / week),
+    }
+    return series.withColumns(totals).withColumns(statistics).drop(*totals)
 
 
 def series_features(series: DataFrame, keys: Keys = ZONE) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions import times
@@ -33,7 +33,7 @@ def hourly_series(trips: DataFrame, keys: Keys = ZONE, extras: Sequence[Column]
     is_counted = F.col("_hour") == F.col("_counted")
     extra_names = counts.columns[len(keys) + 2 :]
     return (
-        counts.where(all_present(keys))
+        by_series(counts.where(all_present(keys)), keys)
         .withColumn("_through", F.coalesce(following - 1, table_end))
         .withColumn("_hour", F.explode(F.sequence("_counted", "_through")))
         .select(
@@ -52,20 +52,19 @@ def with_age(series: DataFrame, keys: Keys) -> DataFrame:
 
 
 def with_steps(models: DataFrame, horizon: int) -> DataFrame:
-    """Repeat each row for ``step`` 1 to ``horizon``, with that step's ``hour`` after ``last_hour``."""
+    """Repeat each row for ``step`` 1 to ``horizon``, with its ``hour`` after ``last_hour``."""
     if horizon < 1:
         raise ValueError("the horizon must be at least one hour")
     steps = models.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return steps.withColumn("hour", times.add_hours("last_hour", F.col("step")))
 
 
-def spread_series(rows: DataFrame, keys: Keys) -> GroupedData:
-    """Group by series over all shuffle partitions.
+def by_series(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Spread the series over all shuffle partitions.
 
-    Series are few bytes but much work, so adaptive execution would otherwise fit them in one task.
+    Series are few bytes but much work, so adaptive execution would otherwise give all to one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def fit_each(
@@ -100,5 +99,5 @@ def fit_each(
             model["error"] = str(failure)
         return pd.DataFrame([model])
 
-    models = spread_series(rows, keys).applyInPandas(fit_one, schema)
+    models = by_series(rows, keys).groupBy(*keys).applyInPandas(fit_one, schema)
     return models.withColumn("last_hour", times.from_epoch_hour("last_hour"))

@@ -11,7 +11,9 @@ from ridegauge.kernels import holt_winters
 MODES = ("add", "mul", None)
 FIT_SUMMARY = ("alpha", "beta", "gamma", "sse")
 
-_PARAMETERS = dict.fromkeys((*FIT_SUMMARY, "level", "growth"), "double") | {"season": "array<double>"}
+_PARAMETERS = dict.fromkeys(
+    (*FIT_SUMMARY, "level", "growth"), "double"
+) | {"season": "array<double>"}
 
 
 def fit(

@@ -41,7 +41,7 @@ def displaced(
     lat: ColumnOrName, lon: ColumnOrName, distance_km: Column, bearing: Column
 ) -> tuple[Column, Column]:
     """The latitude and longitude reached along a great circle; the bearing is in radians."""
-    start, arc = F.radians(lat), distance_km / EARTH_RADIUS_KM
+    start, arc = F.radians(lat), distance_km * (1 / EARTH_RADIUS_KM)
     northward, eastward = F.sin(arc) * F.cos(bearing), F.sin(arc) * F.sin(bearing)
     along_axis = F.sin(start) * F.cos(arc) + F.cos(start) * northward
     from_axis = F.cos(start) * F.cos(arc) - F.sin(start) * northward

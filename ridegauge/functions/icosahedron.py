@@ -48,9 +48,8 @@ HOME_FACES = """
 # The distance between base cell centres on a face's tangent plane, for a sphere of radius 1.
 BASE_SPACING = (3 - math.sqrt(5)) / 2
 
-# The digit of each lattice direction, counter-clockwise. A turn of 60° multiplies it by 5 modulo 7.
-DIGITS = (4, 6, 2, 3, 1, 5)
-TURN_FACTOR = 5
+# The digit of each lattice direction, counter-clockwise.
+DIGITS = "462315"
 
 # A pentagon has no children in direction 4. These are its others, starting from its home face.
 PENTAGON_DIRECTIONS = (3, 5, 0, 1, 2)
@@ -60,10 +59,14 @@ def step(direction: int) -> complex:
     return cmath.rect(1, direction * math.pi / 3)
 
 
-def axial(point: complex) -> tuple[int, int]:
-    """A lattice point as whole steps in directions 0 and 2."""
-    second = point.imag / step(2).imag
-    return round(point.real + second / 2), round(second)
+def along_axes(points):
+    """Split a point, or an array of them, into steps in directions 0 and 2."""
+    second = points.imag / step(2).imag
+    return points.real + second / 2, second
+
+
+def axial(point: complex) -> tuple[int, ...]:
+    return tuple(map(round, along_axes(point)))
 
 
 @cache

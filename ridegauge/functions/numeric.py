@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridegauge.functions import ColumnOrName, as_column
 
 NOISE_DECIMALS = 10
-BUCKETS_PER_E_FOLD = 1024
+BUCKETS_PER_E_FOLD = 256
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -59,10 +59,10 @@ def clip_at_zero(value: ColumnOrName) -> Column:
 
 
 def magnitude_bucket(value: ColumnOrName) -> Column:
-    """An order-preserving bucket about 0.1% wide, which needs no knowledge of the value range."""
+    """An order-preserving bucket about 0.4% wide, which needs no knowledge of the value range."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_E_FOLD)
 
 
 def uniform_hash(*values: ColumnOrName) -> Column:
     """A repeatable pseudo-random number in [0, 1) that depends on the given values alone."""
-    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) * 2.0**-53

@@ -25,7 +25,9 @@ def fit(values: np.ndarray, period: int, trend: str | None, seasonal: str | None
     return best
 
 
-def _best_of(grids, values: np.ndarray, period: int, trend: str | None, seasonal: str | None) -> dict:
+def _best_of(
+    grids, values: np.ndarray, period: int, trend: str | None, seasonal: str | None
+) -> dict:
     """Run the recursion for every combination of weights at once, one array lane each."""
     choices = grids[0], grids[1] if trend else [0.0], grids[2] if seasonal else [0.0]
     alpha, beta, gamma = (axis.ravel() for axis in np.meshgrid(*choices, indexing="ij"))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions import times
+from ridegauge.functions.logic import first_that_holds
 from ridegauge.functions.numeric import flag, percent, round_half_up
-from ridegauge.functions.status import is_cancelled
+from ridegauge.functions.status import is_cancelled, is_completed, is_unserved
 from ridegauge.operators.joins import join_groups
 from ridegauge.operators.statistics import exact_quantiles
 from ridegauge.runtime import checkpoint
@@ -86,3 +87,26 @@ def cancellation_patterns(cancellations: DataFrame, trips: DataFrame) -> DataFra
     return join_groups(counts, medians, keys, "left").select(
         *keys, "cancellations", "city_share", "median_wait_sec", "avg_eta_sec"
     )
+
+
+def request_waterfall(trips: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Each city's requests by ``outcome``, losses first, and how many ``remain`` after each."""
+    outcomes = {
+        "no_driver": is_unserved(),
+        "cancelled_by_rider": is_cancelled() & F.col("by_rider"),
+        "cancelled_by_driver": is_cancelled() & F.col("by_driver"),
+        "cancelled_by_unknown": is_cancelled(),
+        "unknown_status": ~is_completed().eqNullSafe(True),
+        "completed": is_completed(),
+    }
+    step = F.array_position(F.lit(list(outcomes)), F.col("outcome")).cast("int")
+    city = Window.partitionBy("city")
+    total = F.sum("requests").over(city)
+    return (
+        with_cancelling_party(trips, cancellations)
+        .groupBy("city", first_that_holds(outcomes).alias("outcome"))
+        .agg(F.count("*").alias("requests"))
+        .select("city", step.alias("step"), "outcome", "requests")
+        .withColumn("share_pct", percent("requests", total))
+        .withColumn("remain", total - F.sum("requests").over(city.orderBy("step")))
+    )

@@ -29,7 +29,7 @@ def demand_time_series(trips: DataFrame, width: timedelta = times.HOUR) -> DataF
 
 
 def weekday_hour_matrix(trips: DataFrame) -> DataFrame:
-    """Requests with a row per weekday, Monday first, and columns ``h00`` to ``h23``; null if none."""
+    """Requests in a row per weekday, Monday first, and columns ``h00`` to ``h23``; null if none."""
     hours = range(times.HOURS_PER_DAY)
     return (
         trips.select(

@@ -43,7 +43,9 @@ def count_violations(
     totals = [F.sum(rule) if rule in findings.columns else F.lit(None) for rule in RULES]
     return (
         findings.groupBy("table_name")
-        .agg(*(F.coalesce(total, F.lit(0).cast("long")).alias(r) for r, total in zip(RULES, totals)))
+        .agg(
+            *(F.coalesce(total, F.lit(0).cast("long")).alias(r) for r, total in zip(RULES, totals))
+        )
         .unpivot("table_name", list(RULES), "rule", "violations")
     )
 

@@ -59,6 +59,11 @@ def hourly_demand_zone(trips: DataFrame) -> DataFrame:
     )
 
 
+def hourly_demand_city(trips: DataFrame) -> DataFrame:
+    """Requests and mean surge per hour and city."""
+    return trips.groupBy(request_hour(), "city").agg(F.count("*").alias("requests"), mean_surge())
+
+
 def demand_by_unit(
     trips: DataFrame, unit: str = "h3_pickup", width: timedelta = times.HOUR
 ) -> DataFrame:

@@ -16,7 +16,7 @@ def with_event_flag(rows: DataFrame, local_events: DataFrame, time: str) -> Data
 def event_demand_uplift(
     local_events: DataFrame, trips: DataFrame, baseline_hours: int = times.HOURS_PER_WEEK
 ) -> DataFrame:
-    """Requests in each event's zone while it ran, against the same period ``baseline_hours`` ago."""
+    """Requests in each event's zone while it ran, against those ``baseline_hours`` earlier."""
     event = ["event_id", "zone_id", "event_type"]
     shift = F.when(F.col("is_baseline"), -baseline_hours).otherwise(0)
     periods = local_events.withColumn("is_baseline", F.explode(F.lit([False, True]))).select(

@@ -32,8 +32,11 @@ def trips_to_fit(trips: DataFrame, limit_km: float = FIT_DISTANCE_LIMIT_KM) -> D
     return _metered(trips).where(F.col("distance_km") < limit_km)
 
 
-def fare_analysis(trips: DataFrame) -> DataFrame:
-    """Fare statistics of :func:`paid_trips` per zone, city and hour of day; the median is exact."""
+def fare_analysis(trips: DataFrame, lazy: bool = False) -> DataFrame:
+    """Fare statistics of :func:`paid_trips` per zone, city and hour of day.
+
+    The median is exact; ``lazy`` is passed on to :func:`exact_quantiles`.
+    """
     keys = ["zone_id", "city", "hour_of_day"]
     paid = paid_trips(trips).withColumn("hour_of_day", times.hour_of_day("request_time"))
     fare, distance = F.col("fare_amount"), F.col("distance_km")
@@ -46,7 +49,7 @@ def fare_analysis(trips: DataFrame) -> DataFrame:
         _cents(F.avg(fare / distance)).alias("avg_fare_per_km"),
         F.avg(finite("surge_multiplier")).alias("avg_surge_multiplier"),
     )
-    medians = exact_quantiles(paid, "fare_amount", {"median": 0.5}, keys)
+    medians = exact_quantiles(paid, "fare_amount", {"median": 0.5}, keys, lazy)
     return join_groups(moments, medians, keys).select(
         *keys,
         "avg_fare",

@@ -15,7 +15,7 @@ _MEASURES = ("distance_km", "fare_amount", "duration_min")
 
 
 def infer_cell_zones(trips: DataFrame) -> DataFrame:
-    """A ``cell_zones`` table from the trips alone: each cell's most reported zone, lowest on ties."""
+    """A ``cell_zones`` table from trips: each cell's most reported zone, the lowest on ties."""
     return (
         trips.where(all_present(["h3_pickup", "zone_id"]))
         .groupBy(F.col("h3_pickup").alias("cell"), "zone_id")

@@ -10,8 +10,10 @@ from ridegauge.functions import times
 from ridegauge.functions.numeric import denoised, flag
 from ridegauge.operators.demand import demand_by_unit, hourly_requests
 from ridegauge.operators.grid import on_grid
+from ridegauge.operators.hexgrid import LATTICE_POINT, on_lattice, with_cell_id
 from ridegauge.operators.statistics import spread, zscore
 from ridegauge.operators.supply import available_drivers
+from ridegauge.runtime import checkpoint
 
 
 def with_supply(demand: DataFrame, supply: DataFrame, *keys: str) -> DataFrame:
@@ -25,7 +27,9 @@ def with_supply(demand: DataFrame, supply: DataFrame, *keys: str) -> DataFrame:
             raise ValueError(f"{side} is not counted by {', '.join(missing)}")
     return (
         demand.join(supply.select(*keys, "available_drivers"), keys, "left")
-        .select(*demand.columns, F.coalesce("available_drivers", F.lit(0)).alias("available_drivers"))
+        .select(
+            *demand.columns, F.coalesce("available_drivers", F.lit(0)).alias("available_drivers")
+        )
         .withColumn("gap", F.col("demand") - F.col("available_drivers"))
         .withColumn("ratio", F.try_divide("demand", "available_drivers"))
     )
@@ -34,7 +38,7 @@ def with_supply(demand: DataFrame, supply: DataFrame, *keys: str) -> DataFrame:
 def demand_supply_gap(requests: DataFrame, supply: DataFrame) -> DataFrame:
     """The gap report: each row of hourly ``requests`` beside its zone's available drivers.
 
-    Requests are normally counted per zone. Counted per cell, each cell meets its whole zone's supply.
+    Requests are normally counted per zone. Counted per cell, each meets its whole zone's supply.
     """
     demand = requests.withColumnRenamed("requests", "demand")
     return with_supply(demand, supply, "city", "zone_id").select(
@@ -127,10 +131,28 @@ def gap_weekly_profile(gap: DataFrame, max_ratio: float = settings.SHORTAGE_RATI
     )
 
 
-def grid_cell_gap(trips: DataFrame, drivers: DataFrame, squares_per_degree: int = 128) -> DataFrame:
+def grid_cell_gap(
+    trips: DataFrame, drivers: DataFrame, squares_per_degree: int = settings.SQUARES_PER_DEGREE
+) -> DataFrame:
     """The hourly gap per map square, which finds shortages that a zone's average hides."""
-    keys = ("city", "grid_row", "grid_col")
     pickups = on_grid(trips, "pickup_lat", "pickup_lon", squares_per_degree)
+    positions = on_grid(drivers, "lat", "lon", squares_per_degree)
+    return _cell_gap(pickups, positions, "city", "grid_row", "grid_col")
+
+
+def hex_cell_gap(
+    trips: DataFrame, drivers: DataFrame, resolution: int = settings.HEX_RESOLUTION
+) -> DataFrame:
+    """The hourly gap per H3 cell. Unlike squares, these are about equally large everywhere."""
+    pickups = on_lattice(trips, "pickup_lat", "pickup_lon", resolution)
+    positions = on_lattice(drivers, "lat", "lon", resolution)
+    gap = checkpoint(_cell_gap(pickups, positions, "city", *LATTICE_POINT))
+    return with_cell_id(gap, "h3_cell", resolution).select(
+        "hour", "city", "h3_cell", "demand", "available_drivers", "gap", "ratio"
+    )
+
+
+def _cell_gap(pickups: DataFrame, positions: DataFrame, *keys: str) -> DataFrame:
     requests = hourly_requests(pickups.where(F.col("city").isNotNull()), *keys)
-    supply = available_drivers(on_grid(drivers, "lat", "lon", squares_per_degree), *keys)
-    return with_supply(requests.withColumnRenamed("requests", "demand"), supply, *keys)
+    demand = requests.withColumnRenamed("requests", "demand")
+    return with_supply(demand, available_drivers(positions, *keys), *keys)

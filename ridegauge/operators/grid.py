@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge import settings
 from ridegauge.functions.geo import grid_index, is_on_globe
 
 
-def with_grid_square(rows: DataFrame, lat: str, lon: str, squares_per_degree: int) -> DataFrame:
+def with_grid_square(
+    rows: DataFrame, lat: str, lon: str, squares_per_degree: int = settings.SQUARES_PER_DEGREE
+) -> DataFrame:
     """Add ``grid_row`` and ``grid_col``; both are null for a missing or impossible point."""
     valid = is_on_globe(lat, lon)
     return rows.withColumns(

@@ -1,8 +1,9 @@
-"""H3 cell ids for coordinates, as plain column arithmetic: no Python worker and no shuffle.
+"""H3 cell ids for coordinates, from Spark's own functions.
 
-A point is projected onto the nearest face of the icosahedron and snapped to the fine lattice there.
-Stepping to ever coarser lattices, each with a seventh of the points, yields one digit per level and
-finally a base cell.
+A point is projected onto the nearest face of the icosahedron and snapped to the fine lattice there,
+which is cheap. Naming a lattice point takes more work, so that is done once per distinct cell and
+joined back: stepping to ever coarser lattices, each with a seventh of the points, yields one octal
+digit per level and finally a base cell.
 """
 
 import cmath
@@ -17,105 +18,127 @@ from pyspark.sql import functions as F
 from ridegauge import settings
 from ridegauge.functions import icosahedron
 from ridegauge.functions.geo import is_on_globe
+from ridegauge.operators.joins import join_lookup
 
 FINEST_RESOLUTION = 15
 
-# Bit offsets within an id. The three-bit digits follow the base cell; unused ones are all ones.
-_MODE_BIT, _RESOLUTION_BIT, _BASE_CELL_BIT = 59, 52, 45
+# Above its fifteen digits, an id holds the base cell and then these fields, by bit offset.
+_RESOLUTION_BIT, _MODE_BIT = 7, 14
+
+# A child's digit by the remainder that it leaves on the second axis, at odd and at even levels.
+_ODD_DIGITS, _EVEN_DIGITS = "0426153", "0362514"
 
 # Base cells lie at most this many steps from a face's centre along either axis.
 _REACH = 2
 
+LATTICE_POINT = ("_face", "_i", "_j")
+
 
 def with_hex_cell(
     rows: DataFrame, lat: str, lon: str, name: str, resolution: int = settings.HEX_RESOLUTION
 ) -> DataFrame:
     """Add ``name``: the id of the point's cell, or null for a missing or impossible point."""
-    if not 0 <= resolution <= FINEST_RESOLUTION:
-        raise ValueError(f"the resolution must lie between 0 and {FINEST_RESOLUTION}")
-    cells = _snap(_project(rows, lat, lon, resolution))
-    for level in range(resolution, 0, -1):
-        cells = _coarsen(cells, level)
-    digits = [F.col(f"_digit{level}") for level in range(1, resolution + 1)]
-    cell_id = F.when(is_on_globe(lat, lon), F.lower(F.hex(_encode(digits))))
-    kept = [column for column in rows.columns if column != name]
-    return cells.withColumn("_view", _base_cell_view(digits)).select(*kept, cell_id.alias(name))
+    points = _snap(_project(rows, lat, lon, resolution)).select(*rows.columns, *LATTICE_POINT)
+    return with_cell_id(points, name, resolution)
 
 
-def _pick(values: Iterable[float], place: Column) -> Column:
-    # One SQL literal is much quicker to build than thousands of separate ones.
-    suffixed = (f"{value!r}D" if isinstance(value, float) else str(value) for value in values)
-    return F.get(F.expr(f"array({', '.join(suffixed)})"), place.cast("int"))
+def on_lattice(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
+    """The rows with a possible point, and the :data:`LATTICE_POINT` columns of its cell.
 
+    Group by these first and call :func:`with_cell_id` last, to read the rows only once.
+    """
+    points = _project(rows.where(is_on_globe(lat, lon)), lat, lon, resolution)
+    return _snap(points).select(*rows.columns, *LATTICE_POINT)
 
-def _project(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
-    """Add the nearest ``_face``, and the position ``_u``, ``_v`` in steps of its fine lattice."""
-    valid = is_on_globe(lat, lon)
-    phi, lam = (F.radians(F.when(valid, F.col(name)).otherwise(0.0)) for name in (lat, lon))
-    ray = {"_x": F.cos(phi) * F.cos(lam), "_y": F.cos(phi) * F.sin(lam), "_z": F.sin(phi)}
 
-    def along(vector: Iterable) -> Column:
-        x, y, z = vector
-        return F.col("_x") * x + F.col("_y") * y + F.col("_z") * z
+def with_cell_id(points: DataFrame, name: str, resolution: int) -> DataFrame:
+    """Replace the :data:`LATTICE_POINT` columns by ``name``, the id of the cell."""
+    cells = points.select(*LATTICE_POINT).distinct().withColumn(name, _cell_id(resolution))
+    return join_lookup(points.drop(name), cells, LATTICE_POINT).drop(*LATTICE_POINT)
+
 
+def _pick(values: Iterable, place: Column) -> Column:
+    # One SQL literal is much quicker to build than hundreds of separate ones.
+    literals = (f"{value}D" if isinstance(value, float) else repr(value) for value in values)
+    return F.get(F.expr(f"array({', '.join(literals)})"), place.cast("int"))
+
+
+def _project(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
+    """Add the nearest ``_face``, and the position ``_u``, ``_v`` in steps of its fine lattice."""
+    if not 0 <= resolution <= FINEST_RESOLUTION:
+        raise ValueError(f"the resolution must lie between 0 and {FINEST_RESOLUTION}")
     axes = np.array([icosahedron.face_axes(face) for face in range(len(icosahedron.FACES))])
     # Each level shrinks the lattice by √7, and the odd levels are tilted against the even ones.
     tilt = cmath.phase(2 + icosahedron.step(1)) * (resolution % 2)
     unit = cmath.rect(icosahedron.BASE_SPACING / math.sqrt(7) ** resolution, tilt)
-    plane = (axes[:, 1] + 1j * axes[:, 2]) / unit
-    second = plane.imag / icosahedron.step(2).imag
-    first = plane.real + second / 2
+    u_axes, v_axes = icosahedron.along_axes((axes[:, 1] + 1j * axes[:, 2]) / unit)
 
-    def position(vectors: np.ndarray) -> Column:
-        return along(_pick(part, F.col("_face")) for part in vectors.T.tolist()) / F.col("_depth")
+    def position(axis_of_face: np.ndarray) -> Column:
+        x, y, z = (_pick(part, F.col("_face")) for part in axis_of_face.T)
+        return (F.col("_x") * x + F.col("_y") * y + F.col("_z") * z) / F.col("_depth")
 
+    north, east = F.col("_north"), F.radians(lon)
+    ray = {"_x": F.cos(north) * F.cos(east), "_y": F.cos(north) * F.sin(east), "_z": F.sin(north)}
+    depths = ", ".join(f"_x * {x}D + _y * {y}D + _z * {z}D" for x, y, z in axes[:, 0])
     return (
-        rows.withColumns(ray)
-        .withColumn("_depths", F.array(*map(along, axes[:, 0].tolist())))
+        rows.withColumn("_north", F.when(is_on_globe(lat, lon), F.radians(lat)))
+        .withColumns(ray)
+        .withColumn("_depths", F.expr(f"array({depths})"))
         .withColumn("_depth", F.array_max("_depths"))
         .withColumn("_face", F.array_position("_depths", F.col("_depth")) - 1)
-        .withColumns({"_u": position(first), "_v": position(second)})
+        .withColumns({"_u": position(u_axes), "_v": position(v_axes)})
     )
 
 
 def _snap(rows: DataFrame) -> DataFrame:
-    """Add the nearest lattice point ``_i``, ``_j``, from the triangle that holds the position."""
+    """Add the nearest lattice point ``_i``, ``_j``.
+
+    Three families of lines cut the plane into triangles, six of which make up each cell.
+    """
     u, v = F.col("_u"), F.col("_v")
-    across, diagonal, upward = F.floor(2 * u - v), F.floor(u + v), F.floor(2 * v - u)
-    return rows.withColumns(
-        {"_i": F.floor((across + diagonal + 2) / 3), "_j": F.floor((upward + diagonal + 2) / 3)}
+    first, second, third = F.floor(2 * u - v), F.floor(2 * v - u), F.floor(u + v)
+    point = F.col("_face"), F.floor((first + third + 2) / 3), F.floor((second + third + 2) / 3)
+    # Coming from a generator, the columns are not expanded into their formulas by later filters.
+    return rows.withColumn("_point", F.explode(F.array(F.array(*point)))).withColumns(
+        {name: F.get("_point", place) for place, name in enumerate(LATTICE_POINT)}
     )
 
 
-def _coarsen(rows: DataFrame, level: int) -> DataFrame:
-    """Move ``_i``, ``_j`` to the parent cell, noting as a digit which of its seven children it was."""
-    i, j = F.col("_i"), F.col("_j")
-    if level % 2:
-        parent, digit = (3 * i - j, i + 2 * j), _pick((0, 4, 2, 6, 1, 5, 3), F.pmod(i + 2 * j, 7))
-    else:
-        parent, digit = (2 * i + j, 3 * j - i), F.pmod(4 * i + 2 * j, 7)
-    i, j = (F.floor((sevenths + 3) / 7) for sevenths in parent)
-    return rows.withColumns({"_i": i, "_j": j, f"_digit{level}": digit})
-
-
-def _base_cell_view(digits: list[Column]) -> Column:
-    """Eight times the base cell's number, plus the factor that turns digits into its axes."""
-    views, span = icosahedron.base_cell_views(), range(-_REACH, _REACH + 1)
-    table = []
-    for place in itertools.product(range(len(icosahedron.FACES)), span, span):
-        number, turns = views.get(place, (0, ()))
-        by_digit = dict(zip(icosahedron.DIGITS, turns))
-        table += [8 * number + pow(icosahedron.TURN_FACTOR, by_digit.get(d, 0), 7) for d in range(7)]
-    leading = F.coalesce(*(F.when(digit > 0, digit) for digit in digits), F.lit(0))
-    place = (F.col("_face") * len(span) + F.col("_i") + _REACH) * len(span) + F.col("_j") + _REACH
-    return _pick(table, place * 7 + leading).cast("long")
-
-
-def _encode(digits: list[Column]) -> Column:
-    unused = 8 ** (FINEST_RESOLUTION - len(digits)) - 1
-    header = 1 << _MODE_BIT | len(digits) << _RESOLUTION_BIT | unused
-    base_cell, factor = F.shiftright("_view", 3), F.col("_view") % 8
-    cell_id = F.lit(header) + F.shiftleft(base_cell, _BASE_CELL_BIT)
-    for level, digit in enumerate(digits, start=1):
-        cell_id += F.shiftleft(digit * factor % 7, _BASE_CELL_BIT - 3 * level)
-    return cell_id
+def _cell_id(resolution: int) -> Column:
+    def ancestry(i: Column, j: Column, digits: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), digits.alias("digits"))
+
+    def to_parent(cell: Column, level: Column) -> Column:
+        def parent(seven_i: Column, seven_j: Column, digits: str) -> Column:
+            digit = F.substring(F.lit(digits), F.pmod(seven_j, 7) + 1, 1)
+            nearest = (F.floor((sevenfold + 3) / 7) for sevenfold in (seven_i, seven_j))
+            return ancestry(*nearest, F.concat(digit, cell["digits"]))
+
+        i, j = cell["i"], cell["j"]
+        return F.when(level % 2 == 1, parent(3 * i - j, i + 2 * j, _ODD_DIGITS)).otherwise(
+            parent(2 * i + j, 3 * j - i, _EVEN_DIGITS)
+        )
+
+    levels = F.array_remove(F.sequence(F.lit(resolution), F.lit(0)), 0)
+    start = ancestry(F.col("_i"), F.col("_j"), F.lit(""))
+    return F.aggregate(levels, start, to_parent, lambda base: _encode(base, resolution))
+
+
+def _encode(base: Column, resolution: int) -> Column:
+    """The id made of the base cell at ``i``, ``j`` and the ``digits``, turned into its own axes."""
+    span = range(-_REACH, _REACH + 1)
+    places = itertools.product(range(len(icosahedron.FACES)), span, span)
+    views = [icosahedron.base_cell_views().get(place, (0, (0,) * 6)) for place in places]
+    place = (F.col("_face") * len(span) + base["i"] + _REACH) * len(span) + base["j"] + _REACH
+
+    ring = icosahedron.DIGITS
+    leading = F.left(F.ltrim(base["digits"], F.lit("0")), F.lit(1))
+    direction = F.position(leading, F.lit(ring)) - 1
+    turns = _pick((turn for _, turns in views for turn in turns), place * len(ring) + direction)
+    turned_ring = F.substring(F.lit(ring * 2), turns + 1, len(ring))
+    digits = F.call_function("translate", base["digits"], F.lit(ring), turned_ring)
+
+    base_cell = _pick((number for number, _ in views), place)
+    head = base_cell + (1 << _MODE_BIT | resolution << _RESOLUTION_BIT)
+    octal = F.concat(F.conv(head, 10, 8), F.rpad(digits, FINEST_RESOLUTION, "7"))
+    return F.lower(F.conv(octal, 8, 16))

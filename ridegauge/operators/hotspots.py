@@ -49,7 +49,9 @@ def hotspot_regions(trips: DataFrame, squares_per_degree: int = 512) -> DataFram
     )
     dense = squares.where(F.col("pickups") > squares.agg(F.avg("pickups")).scalar())
     sums = ["squares", "pickups", "sum_lat", "sum_lon"]
-    regions = merge_touching(dense.withColumn("squares", F.lit(1).cast("long")), sums, squares_per_degree)
+    regions = merge_touching(
+        dense.withColumn("squares", F.lit(1).cast("long")), sums, squares_per_degree
+    )
     return regions.select(
         "grid_row",
         "grid_col",

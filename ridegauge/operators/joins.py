@@ -3,16 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.logic import all_of
-from ridegauge.runtime import checkpoint
+from ridegauge.runtime import BROADCAST_BYTES, JOIN_SALTS, checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.ridegauge.lookup.broadcastBytes"
-SALT_SETTING = "spark.ridegauge.lookup.salts"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-DEFAULT_SALTS = 64
 ROW_OVERHEAD_BYTES = 32
 
 
@@ -44,9 +40,9 @@ def join_lookup(
 
 
 class Lookup:
-    """A table to be left-joined to much larger ones, computed once and measured on the way.
+    """A table to be left-joined to much larger ones, computed once and then measured.
 
-    If it fits ``spark.ridegauge.lookup.broadcastBytes``, it is broadcast and the large side does
+    If it fits ``spark.ridegauge.broadcastBytes``, it is broadcast and the large side does
     not move. If not, both sides are shuffled with a salt, which spreads a hot key over many tasks.
     Spark's own estimate cannot make this choice, as it ignores what grouping and exploding do to
     a table's size.
@@ -55,21 +51,18 @@ class Lookup:
     def __init__(self, rows: DataFrame):
         # JSON text is longer than the binary row, so this errs towards not broadcasting.
         row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + ROW_OVERHEAD_BYTES
-        measured = Observation()
-        self.rows = checkpoint(rows.observe(measured, F.sum(row_bytes).alias("bytes")))
-        self.size_in_bytes = measured.get["bytes"] or 0
+        self.rows = checkpoint(rows)
+        self.size_in_bytes = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
 
     def attach_to(
         self, facts: DataFrame, keys: Sequence[str], where: Column | None = None
     ) -> DataFrame:
         """Add the lookup's other columns to the facts. A null key matches a null key."""
-        settings = facts.sparkSession.conf
-        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.size_in_bytes <= limit:
+        if self.size_in_bytes <= BROADCAST_BYTES.value(facts.sparkSession):
             return join_groups(facts, F.broadcast(self.rows), keys, "left", where)
 
         # Salting by input partition also spreads identical rows, and a retried task repeats it.
-        salts = int(settings.get(SALT_SETTING, str(DEFAULT_SALTS)))
+        salts = JOIN_SALTS.value(facts.sparkSession)
         salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         joined = join_groups(salted, copies.hint("merge"), [*keys, "_salt"], "left", where)

@@ -5,19 +5,34 @@ never decreases along the order, sort each bucket by itself, and pass only one r
 through the window that spans the group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.operators.joins import union_all
+from ridegauge.operators.joins import Lookup, union_all
+from ridegauge.runtime import ROWS_PER_KEY
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The row with the highest ``version`` for each key, reduced before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_row"))
-    return latest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+def split_hot_keys(
+    rows: DataFrame,
+    key: str,
+    bucket: Column,
+    calculate: Callable[[DataFrame, Column | None], DataFrame],
+) -> DataFrame:
+    """Run an order-dependent calculation on the distinct rows, with buckets only for hot keys.
+
+    Keys with at most ``spark.ridegauge.rowsPerKey`` rows are shuffled once, whole, and
+    ``calculate`` gets them with no bucket. Other keys lose their copies before they are shuffled.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    hot_keys = Lookup(counts.where(F.col("_rows") > ROWS_PER_KEY.value(rows.sparkSession)))
+    if not hot_keys.size_in_bytes:
+        return calculate(rows.repartition(key).distinct(), None)
+    marked = hot_keys.attach_to(rows, [key])
+    ordinary = marked.where(F.col("_rows").isNull()).drop("_rows").repartition(key)
+    hot = marked.where(F.col("_rows").isNotNull()).drop("_rows")
+    return calculate(ordinary.distinct(), None).unionByName(calculate(hot.distinct(), bucket))
 
 
 def with_running_sums(
@@ -27,7 +42,7 @@ def with_running_sums(
     bucket: Column,
     amounts: Sequence[str],
 ) -> DataFrame:
-    """Add ``running_<amount>``, up to and including each row, and the group's ``total_<amount>``."""
+    """Add ``running_<amount>``, through each row, and the group's ``total_<amount>``."""
     rows = rows.withColumn("_bucket", bucket)
     group = Window.partitionBy(*keys).orderBy("_bucket")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -59,13 +74,15 @@ def with_running_sums(
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None, name: str
 ) -> DataFrame:
     """Add ``name``: the following row's value of the first ``order`` column, null at the end.
 
-    That column must not be null.
+    That column must not be null. Without a bucket, each group is sorted whole.
     """
     value = order[0]
+    if bucket is None:
+        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     linked = rows.withColumn("_bucket", bucket).withColumns(
         {name: F.lead(value).over(in_bucket), "_first": F.first(value).over(in_bucket)}

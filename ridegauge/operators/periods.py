@@ -87,7 +87,7 @@ def with_overlap_flag(
 
 
 def _covered_runs(periods: DataFrame, key: str) -> DataFrame:
-    """The covered hours of each key and block, as runs ``_first`` to ``_last`` that never overlap."""
+    """The covered hours of each key and block, as disjoint runs ``_first`` to ``_last``."""
     last_moment = F.timestamp_micros(F.unix_micros("end_time") - 1)
     first, last = F.col("_first"), F.col("_last")
     blocks = F.sequence(F.floor(first / BLOCK_HOURS), F.floor(last / BLOCK_HOURS))
@@ -98,7 +98,9 @@ def _covered_runs(periods: DataFrame, key: str) -> DataFrame:
     )
     return (
         periods.where(F.col(key).isNotNull() & (F.col("end_time") > F.col("start_time")))
-        .select(key, epoch_hour("start_time").alias("_first"), epoch_hour(last_moment).alias("_last"))
+        .select(
+            key, epoch_hour("start_time").alias("_first"), epoch_hour(last_moment).alias("_last")
+        )
         .groupBy(key, "_first")
         .agg(F.max(last).alias("_last"))
         .withColumn("_block", F.explode(blocks))

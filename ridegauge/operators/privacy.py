@@ -44,24 +44,26 @@ def mask_coordinates(
     that is missing, or whose zone has no centroid, becomes null. The cell ids, which would give
     the true position away, make room for ``dropoff_zone_id``.
     """
-    masked = join_lookup(
-        trips, cell_zones.select("cell", "zone_id").toDF("h3_dropoff", "dropoff_zone_id"), ["h3_dropoff"]
-    )
+    bookings = cell_zones.select("cell", "zone_id").toDF("h3_dropoff", "dropoff_zone_id")
+    masked = join_lookup(trips, bookings.dropna(), ["h3_dropoff"])
     centroids = Lookup(
         zones.where(is_on_globe("centroid_lat", "centroid_lon") & F.col("zone_id").isNotNull())
         .select("zone_id", "centroid_lat", "centroid_lon")
         .toDF("_zone", "_lat", "_lon")
     )
+    spot = displaced("_lat", "_lon", F.col("_km"), F.col("_bearing"))
     for end, zone in (("pickup", "zone_id"), ("dropoff", "dropoff_zone_id")):
         lat, lon = f"{end}_lat", f"{end}_lon"
-        # The square root spreads the spots evenly over the area of the disc.
-        reach = F.sqrt(uniform_hash(F.lit(seed), "trip_id", F.lit(f"{end} distance")))
-        turn = uniform_hash(F.lit(seed), "trip_id", F.lit(f"{end} bearing"))
-        spot = displaced("_lat", "_lon", reach * jitter_metres / 1000, turn * math.tau)
-        is_known = is_finite(lat) & is_finite(lon)
+        reach, turn = (uniform_hash(F.lit(f"{seed} {end} {draw}"), "trip_id") for draw in (1, 2))
+        draws = {
+            "_zone": F.when(is_finite(lat) & is_finite(lon), F.col(zone)),
+            # The square root spreads the spots evenly over the area of the disc.
+            "_km": F.sqrt(reach) * (jitter_metres / 1000),
+            "_bearing": turn * math.tau,
+        }
         masked = (
-            centroids.attach_to(masked.withColumn("_zone", F.col(zone)), ["_zone"])
-            .withColumns({lat: F.when(is_known, spot[0]), lon: F.when(is_known, spot[1])})
-            .drop("_zone", "_lat", "_lon")
+            centroids.attach_to(masked.withColumns(draws), ["_zone"])
+            .withColumns(dict(zip((lat, lon), spot)))
+            .drop(*draws, "_lat", "_lon")
         )
     return masked.drop("h3_pickup", "h3_dropoff")

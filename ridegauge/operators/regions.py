@@ -1,9 +1,9 @@
 """Connected regions of map squares, found tile by tile.
 
 Touching squares are merged within tiles of 512 by 512. A region that stays clear of its tile's rim
-is complete. The others go on, reduced to their rim squares, to tiles eight times as wide. The number
-of passes is thus fixed however long a region is, and geometry bounds what one task can get: at 512
-squares per degree, four passes and a few million rows even if the whole globe were dense.
+is complete. The others go on, reduced to their rim squares, to tiles eight times as wide. The
+number of passes is thus fixed however long a region is, and geometry bounds what one task can get:
+at 512 squares per degree, four passes and a few million rows even if the whole globe were dense.
 """
 
 from collections.abc import Sequence

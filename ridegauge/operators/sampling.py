@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ridegauge import settings
 from ridegauge.functions import ColumnOrName
 from ridegauge.functions.numeric import uniform_hash
+from ridegauge.operators.versions import one_per_key
 from ridegauge.runtime import checkpoint
 
 OVERSAMPLING = 2
@@ -44,7 +45,7 @@ def repeatable_sample(rows: DataFrame, key: str, size: int, seed: int = settings
     estimate = rows.agg(F.approx_count_distinct(key)).first()[0]
     share = OVERSAMPLING * size / max(estimate, 1)
     while True:
-        candidates = checkpoint(rows.where(lot < share).dropDuplicates([key]))
+        candidates = checkpoint(one_per_key(rows.where(lot < share), [key]))
         if share >= 1 or candidates.count() >= size:
             return candidates.orderBy(lot, key).limit(size)
         share *= OVERSAMPLING

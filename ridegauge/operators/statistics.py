@@ -2,40 +2,66 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridegauge.functions import ColumnOrName
 from ridegauge.functions.numeric import finite, is_finite, magnitude_bucket
-from ridegauge.operators.joins import join_lookup
-from ridegauge.operators.ordered import with_running_sums
+from ridegauge.operators.joins import join_groups, join_lookup
 
 
 def exact_quantiles(
-    rows: DataFrame, column: str, quantiles: Mapping[str, float], keys: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    quantiles: Mapping[str, float],
+    keys: Sequence[str] = (),
+    lazy: bool = False,
 ) -> DataFrame:
     """One row per group with the named quantiles of its finite values, interpolated linearly.
 
-    Spark's ``percentile`` holds a group's distinct values in one task's memory. Here values are
-    counted and then ranked bucket by bucket, so a group may be of any size.
+    Spark's ``percentile`` holds a group's distinct values in one task's memory. Here one pass
+    counts values in narrow buckets, and a second sorts only the buckets that hold a wanted place.
+    The first pass runs at once, so that the second can skip all other rows before the shuffle.
+    With ``lazy``, as a view needs it, nothing runs until the result is read.
     """
-    counts = (
-        rows.where(is_finite(column))
-        .groupBy(*keys, F.col(column).cast("double").alias(column))
-        .agg(F.count("*").alias("copies"))
-        .unpivot([*keys, "copies"], column, "_measure", "_value")
+    value, count, place = F.col("_value"), F.col("count"), F.col("_place")
+    values = rows.where(is_finite(column)).select(
+        *keys,
+        F.col(column).cast("double").alias("_value"),
+        magnitude_bucket(column).alias("_bucket"),
     )
-    ranked = with_running_sums(
-        counts, [*keys, "_measure"], ["_value"], magnitude_bucket("_value"), ["copies"]
+
+    group = Window.partitionBy(*keys, "_fraction")
+    fractions = F.lit(sorted({float(fraction) for fraction in quantiles.values()}))
+    in_earlier_buckets = F.sum(count).over(group.orderBy("_bucket")) - count
+    wanted = (
+        values.groupBy(*keys, "_bucket")
+        .count()
+        .withColumn("_fraction", F.explode(fractions))
+        .withColumn(
+            "_place", (F.sum(count).over(group) - 1) * F.col("_fraction") - in_earlier_buckets
+        )
+        .where((place > -1) & (place < count))
+        .drop("count")
     )
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("running_copies") > position, F.col("_value")))
+    join = join_groups if lazy else join_lookup
+    in_bucket = Window.partitionBy(*keys, "_fraction", "_bucket").orderBy(value)
+    ranked = (
+        join(values, wanted, [*keys, "_bucket"])
+        .where(place.isNotNull())
+        .groupBy(*wanted.columns, value)
+        .count()
+        .withColumn("_through", F.sum(count).over(in_bucket))
+    )
 
     def quantile(fraction: float) -> Column:
-        position = (F.col("total_copies") - 1) * float(fraction)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
+        is_mine, through = F.col("_fraction") == fraction, F.col("_through")
+        below, above = (
+            F.max(F.when(is_mine & whole.between(through - count, through - 1), value))
+            for whole in (F.floor(place), F.ceil(place))
+        )
+        return below + (above - below) * F.max(F.when(is_mine, place - F.floor(place)))
 
     return ranked.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
 

@@ -1,34 +1,37 @@
 """Time spent in each status, from the log of driver reports.
 
 A status holds until the same driver's next report. One id can account for a large part of the log
-(a faulty device, a shared account), so a driver's reports are only ever sorted one hour at a time.
+(a faulty device, a shared account), so the reports of such an id are sorted one hour at a time.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions import times
 from ridegauge.functions.numeric import percent
 from ridegauge.functions.status import is_busy, is_working
-from ridegauge.operators.ordered import with_next
+from ridegauge.operators.ordered import split_hot_keys, with_next
 
 
-def _distinct_reports(drivers: DataFrame, *details: str) -> DataFrame:
+def _reports(drivers: DataFrame, *details: str) -> DataFrame:
     return drivers.select(
         "driver_id",
         F.col("driver_status_ts").alias("at"),
         F.coalesce(is_working(), F.lit(False)).alias("working"),
         F.coalesce(is_busy(), F.lit(False)).alias("busy"),
         *details,
-    ).distinct()
+    )
 
 
 def driver_status_minutes(drivers: DataFrame) -> DataFrame:
     """Idle and busy driver-minutes per hour, city and zone. A last report has no duration."""
-    reports = _distinct_reports(drivers, "city", "zone_id")
-    periods = with_next(reports, ["driver_id"], ["at"], times.epoch_hour("at"), "until").where(
-        F.col("working") & (F.col("until") > F.col("at"))
-    )
+
+    def with_ends(reports: DataFrame, bucket: Column | None) -> DataFrame:
+        linked = with_next(reports, ["driver_id"], ["at"], bucket, "until")
+        return linked.where(F.col("working") & (F.col("until") > F.col("at")))
+
+    reports = _reports(drivers, "city", "zone_id")
+    periods = split_hot_keys(reports, "driver_id", times.epoch_hour("at"), with_ends)
 
     start, end = F.unix_micros("at"), F.unix_micros("until")
     hours = F.sequence(times.epoch_hour("at"), times.epoch_hour(F.timestamp_micros(end - 1)))
@@ -53,23 +56,8 @@ def driver_shifts(drivers: DataFrame) -> DataFrame:
     """One row per unbroken run of online and on_trip reports, with the time spent on trips.
 
     A report of any other status ends the shift; a shift that nothing has ended ``is_open``.
-    Reports are joined into stretches within each hour. Only an hour's first and last stretch can
-    belong to a longer shift, so only those are joined again across the driver's hours.
     """
-    reports = _distinct_reports(drivers).select(
-        "driver_id",
-        times.epoch_hour("at").alias("hour_number"),
-        F.col("at").alias("started_at"),
-        F.col("at").alias("ended_at"),
-        F.col("working").alias("has_work"),
-        F.col("working").alias("is_open"),
-        F.col("busy").alias("ends_busy"),
-        F.lit(0).cast("long").alias("busy_micros"),
-    )
-    hourly = _join_stretches(reports, ["driver_id", "hour_number"]).drop("hour_number")
-    at_edge = (F.col("stretch") == 0) | F.col("is_open")
-    shifts = hourly.where(~at_edge).unionByName(_join_stretches(hourly.where(at_edge), ["driver_id"]))
-
+    shifts = split_hot_keys(_reports(drivers), "driver_id", times.epoch_hour("at"), _stretches)
     length = times.micros_between("started_at", "ended_at")
     return shifts.where("has_work").select(
         "driver_id",
@@ -82,6 +70,30 @@ def driver_shifts(drivers: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(reports: DataFrame, bucket: Column | None) -> DataFrame:
+    """Cut each driver's log into stretches, after every report that is not a working one.
+
+    With buckets, reports are first joined within each. Only a bucket's first and last stretch can
+    belong to a longer one, so only those are joined again across buckets.
+    """
+    singles = reports.withColumns(
+        {
+            "started_at": F.col("at"),
+            "ended_at": F.col("at"),
+            "has_work": F.col("working"),
+            "is_open": F.col("working"),
+            "ends_busy": F.col("busy"),
+            "busy_micros": F.lit(0),
+        }
+    )
+    if bucket is None:
+        return _join_stretches(singles, ["driver_id"])
+    local = _join_stretches(singles.withColumn("bucket", bucket), ["driver_id", "bucket"])
+    at_edge = (F.col("stretch") == 0) | F.col("is_open")
+    across = _join_stretches(local.where(at_edge), ["driver_id"])
+    return local.where(~at_edge).drop("bucket").unionByName(across)
+
+
 def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
     """Join each open stretch of the log to the one after it, numbering the results from 0."""
     in_order = Window.partitionBy(*keys).orderBy("started_at")

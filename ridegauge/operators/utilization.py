@@ -1,13 +1,13 @@
 """How drivers spend their time, as far as their completed trips tell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions import times
 from ridegauge.functions.logic import all_present
 from ridegauge.functions.numeric import finite, percent, round_half_up
 from ridegauge.functions.status import is_completed
-from ridegauge.operators.ordered import with_next
+from ridegauge.operators.ordered import split_hot_keys, with_next
 
 
 def driver_utilization(trips: DataFrame) -> DataFrame:
@@ -47,18 +47,16 @@ def driver_idle_time(trips: DataFrame) -> DataFrame:
 
     Copies of a trip count once, and overlapping trips leave no idle time between them.
     """
-    needed = ["driver_id", "pickup_ts", "dropoff_ts"]
-    rides = (
-        trips.where(is_completed() & all_present(needed))
-        .select("trip_id", *needed)
-        .distinct()
-        .withColumn("work_date", times.utc_date("pickup_ts"))
-    )
-    day = ["driver_id", "work_date"]
-    chained = with_next(
-        rides, day, ["pickup_ts", "trip_id"], times.epoch_hour("pickup_ts"), "next_pickup"
-    )
+    needed, day = ["driver_id", "pickup_ts", "dropoff_ts"], ["driver_id", "work_date"]
+    rides = trips.where(is_completed() & all_present(needed)).select("trip_id", *needed)
     wait = F.greatest(times.micros_between("dropoff_ts", "next_pickup"), F.lit(0))
-    return chained.groupBy(*day).agg(
-        F.count("*").alias("trips"), (F.sum(wait) / times.MICROS_PER_MINUTE).alias("idle_minutes")
-    )
+
+    def sum_waits(part: DataFrame, bucket: Column | None) -> DataFrame:
+        dated = part.withColumn("work_date", times.utc_date("pickup_ts"))
+        chained = with_next(dated, day, ["pickup_ts", "trip_id"], bucket, "next_pickup")
+        return chained.groupBy(*day).agg(
+            F.count("*").alias("trips"),
+            (F.sum(wait) / times.MICROS_PER_MINUTE).alias("idle_minutes"),
+        )
+
+    return split_hot_keys(rides, "driver_id", times.epoch_hour("pickup_ts"), sum_waits)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from ridegauge import settings
 from ridegauge.functions import times
 from ridegauge.functions.numeric import round_half_up, uplift_percent, with_finite_numbers
-from ridegauge.operators.demand import mean_surge, request_hour
 from ridegauge.operators.joins import join_lookup
-from ridegauge.operators.ordered import latest_per_key
 from ridegauge.operators.statistics import spread, zscore
+from ridegauge.operators.versions import latest_per_key
 
 CONDITIONS = ("temp_c", "precip_mm", "wind_kmh", "weather_desc")
 
@@ -34,18 +33,20 @@ def with_weather(rows: DataFrame, weather: DataFrame, time: str) -> DataFrame:
     ).drop("_hour")
 
 
-def _with_city_demand(readings: DataFrame, trips: DataFrame) -> DataFrame:
-    demand = trips.groupBy("city", request_hour()).agg(F.count("*").alias("demand"), mean_surge())
+def _with_demand(readings: DataFrame, demand: DataFrame) -> DataFrame:
     return readings.join(demand, ["city", "hour"], "left").select(
         *readings.columns,
-        F.coalesce("demand", F.lit(0)).alias("demand"),
+        F.coalesce("requests", F.lit(0)).alias("demand"),
         F.coalesce("avg_surge", F.lit(1.0)).alias("avg_surge"),
     )
 
 
-def weather_demand(weather: DataFrame, trips: DataFrame) -> DataFrame:
-    """Every distinct reading beside its city's demand and mean surge in that hour."""
-    return _with_city_demand(_readings(weather).distinct(), trips)
+def weather_demand(weather: DataFrame, demand: DataFrame) -> DataFrame:
+    """Every distinct reading beside its city's hourly ``requests`` and ``avg_surge``.
+
+    Demand is normally counted per city. Counted per zone or cell, it gives a row for each.
+    """
+    return _with_demand(_readings(weather).distinct(), demand)
 
 
 def demand_anomalies(readings: DataFrame, top: int = 20) -> DataFrame:
@@ -61,12 +62,12 @@ def demand_anomalies(readings: DataFrame, top: int = 20) -> DataFrame:
 
 
 def rain_impact(
-    weather: DataFrame, trips: DataFrame, heavy_mm: float = settings.HEAVY_RAIN_MM
+    weather: DataFrame, city_demand: DataFrame, heavy_mm: float = settings.HEAVY_RAIN_MM
 ) -> DataFrame:
     """Each city's mean demand in hours of heavy precipitation against its other measured hours."""
     rainy = F.coalesce(F.col("precip_mm") > heavy_mm, F.lit(False))
     return (
-        _with_city_demand(hourly_weather(weather), trips)
+        _with_demand(hourly_weather(weather), city_demand)
         .groupBy("city")
         .agg(
             F.count_if(rainy).alias("rainy_hours"),

@@ -33,7 +33,10 @@ class ZoneIndex:
         }
 
     def locate(self, points: DataFrame, lat: str, lon: str, name: str) -> DataFrame:
-        """Add ``name``: the lowest id among the zones that contain the point, null if none does."""
+        """Add ``name``: the lowest id among the zones that contain the point, null if none does.
+
+        A point exactly on an edge may count as inside or as outside.
+        """
         x, y = finite(lon), finite(lat)
         located = points.withColumn(name, F.lit(None).cast("string"))
         for level, grid in self._grids.items():

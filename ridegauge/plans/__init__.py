@@ -1,6 +1,6 @@
 """Ready-to-run jobs. Each takes a session and the folder of the extracts, and returns a DataFrame.
 
-A job that writes also takes an ``output_dir``; without one it uses a new folder inside the cluster's
-shared folder. ``sql/`` states in plain DuckDB SQL what most jobs return, and the tests hold the jobs
-to it.
+A job that writes also takes an ``output_dir``; without one it uses a new folder inside the
+cluster's shared folder. ``sql/`` states in plain DuckDB SQL what most jobs return, and the tests
+hold the jobs to it.
 """

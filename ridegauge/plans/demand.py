@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge import settings
-from ridegauge.operators import demand, events, peaks, weather
+from ridegauge.operators import calendar, demand, events, peaks, weather
 from ridegauge.sources.extracts import load_table, load_tables
 
 
@@ -20,6 +20,11 @@ def hourly_demand_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.hourly_demand_zone(load_table(spark, data_dir, "trips"))
 
 
+def hourly_demand_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly requests, outcomes and mean measures per pickup cell, without storing a snapshot."""
+    return demand.hourly_demand_cell(load_table(spark, data_dir, "trips"))
+
+
 def demand_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand per pickup cell and city."""
     return demand.demand_by_unit(load_table(spark, data_dir, "trips"))
@@ -68,6 +73,12 @@ def holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.holiday_demand(load_table(spark, data_dir, "trips"))
 
 
+def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand and surge per city, flagged from the holiday calendar instead of fixed dates."""
+    trips, holidays = load_tables(spark, data_dir, "trips", "holidays")
+    return calendar.with_holiday_flag(peaks.daily_demand(trips), holidays, "request_date")
+
+
 def weekend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's Saturday and Sunday demand against its weekday mean."""
     return peaks.weekend_uplift(load_table(spark, data_dir, "trips"))
@@ -75,7 +86,8 @@ def weekend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather reading beside its city's demand and surge in that hour."""
-    return weather.weather_demand(*load_tables(spark, data_dir, "weather", "trips"))
+    readings, trips = load_tables(spark, data_dir, "weather", "trips")
+    return weather.weather_demand(readings, demand.hourly_demand_city(trips))
 
 
 def weather_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +97,14 @@ def weather_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hourly demand in heavy precipitation against its other hours."""
-    return weather.rain_impact(*load_tables(spark, data_dir, "weather", "trips"))
+    readings, trips = load_tables(spark, data_dir, "weather", "trips")
+    return weather.rain_impact(readings, demand.hourly_demand_city(trips))
+
+
+def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per hour and zone, flagged where a local event was on."""
+    local_events = load_table(spark, data_dir, "local_events")
+    return events.with_event_flag(hourly_requests(spark, data_dir), local_events, "hour")
 
 
 def event_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def fare_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_zscore_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's fare, standardized against the fares of its pickup zone."""
     trips = load_table(spark, data_dir, "trips").select("trip_id", "zone_id", "fare_amount")
-    return with_finite_numbers(statistics.with_zscore(trips, "fare_amount", ["zone_id"]))
+    return statistics.with_zscore(with_finite_numbers(trips), "fare_amount", ["zone_id"])
 
 
 def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.functions import times
-from ridegauge.operators import calendar, trip_measures
+from ridegauge.functions.numeric import with_finite_numbers
+from ridegauge.operators import calendar, statistics, trip_measures
 from ridegauge.sources.extracts import load_table, load_tables
 
 
@@ -24,6 +25,18 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def generated_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour, weekday and date that stored trips derive from their request time."""
+    trips = load_table(spark, data_dir, "trips").select("trip_id", "request_time")
+    return calendar.with_request_fields(trips)
+
+
+def zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's metered distance, standardized against that of all trips."""
+    trips = load_table(spark, data_dir, "trips").select("trip_id", "distance_km")
+    return statistics.with_zscore(with_finite_numbers(trips), "distance_km")
+
+
 def trip_haversine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The great-circle distance between every trip's pickup and dropoff points."""
     measured = trip_measures.with_haversine(load_table(spark, data_dir, "trips"))

@@ -6,6 +6,11 @@ from ridegauge.operators import status_log, supply, utilization
 from ridegauge.sources.extracts import load_table
 
 
+def hourly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and available drivers in every zone-hour with a report, without storing a snapshot."""
+    return supply.hourly_supply(load_table(spark, data_dir, "drivers"))
+
+
 def supply_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and available drivers per hour, zone and city."""
     return supply.supply_by_unit(load_table(spark, data_dir, "drivers"))

@@ -22,6 +22,16 @@ def _conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.zone_conditions(*load_tables(spark, data_dir, *names))
 
 
+def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's hourly demand beside that of an hour, a day and a week earlier."""
+    return features.with_lags(_series(spark, data_dir))
+
+
+def demand_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's hourly demand beside statistics of the preceding day and week."""
+    return features.with_rolling_statistics(_series(spark, data_dir))
+
+
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's hourly calendar fields, lags, rolling statistics, weather, events and surge."""
     return features.series_features(_conditions(spark, data_dir))
@@ -50,12 +60,17 @@ def forecast_baselines(
     return baselines.all_baselines(_series(spark, data_dir), model_path)
 
 
+def additive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's trend-plus-cycles model: current level and slope, waves and noise."""
+    return additive.fit(_series(spark, data_dir))
+
+
 def additive_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a trend-plus-cycles model per zone, and forecast from it with an 80% band."""
     model_path = f"{output_folder(spark, output_dir)}/models/additive"
-    return additive.predict(store(additive.fit(_series(spark, data_dir)), model_path))
+    return additive.predict(store(additive_fit(spark, data_dir), model_path))
 
 
 def gbt_forecast(

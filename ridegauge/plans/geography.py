@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridegauge.functions.numeric import with_finite_numbers
 from ridegauge.operators import flows
 from ridegauge.operators import hotspots as clusters
+from ridegauge.operators.grid import with_grid_square
 from ridegauge.operators.hexgrid import with_hex_cell
 from ridegauge.operators.joins import union_all
 from ridegauge.operators.zoning import ZoneIndex
@@ -23,6 +24,12 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.select("trip_id", "pickup_zone_id", "dropoff_zone_id")
 
 
+def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map square of 1/128 degree that holds each trip's pickup point."""
+    placed = with_grid_square(load_table(spark, data_dir, "trips"), "pickup_lat", "pickup_lon")
+    return placed.select("trip_id", "grid_row", "grid_col")
+
+
 def assign_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pickup, dropoff and reported driver position with its resolution-8 H3 cell.
 

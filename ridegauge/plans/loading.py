@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.operators import cleaning, constraints, privacy
 from ridegauge.operators.joins import union_all
+from ridegauge.operators.versions import one_per_key
 from ridegauge.operators.weather import CONDITIONS
 from ridegauge.runtime import output_folder, run_together
 from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts
@@ -24,14 +25,16 @@ def load_trip_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each trip once with normalized codes, and impossible trips with their reason."""
-    trips = load_table(spark, data_dir, "trips").select(*TRIP_COLUMNS).dropDuplicates(["trip_id"])
+    trips = one_per_key(load_table(spark, data_dir, "trips").select(*TRIP_COLUMNS), TRIPS.key)
     path = f"{output_folder(spark, output_dir)}/clean_trips"
     return store_screened(cleaning.screen_trips(trips), path).accepted
 
 
 def enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every trip with the weather of its hour and whether a local event was on."""
-    enriched = cleaning.enrich_trips(*load_tables(spark, data_dir, "trips", "weather", "local_events"))
+    enriched = cleaning.enrich_trips(
+        *load_tables(spark, data_dir, "trips", "weather", "local_events")
+    )
     stored = store(enriched, f"{output_folder(spark, output_dir)}/enriched_trips")
     return stored.select("trip_id", "city", "zone_id", "hour", *CONDITIONS, "is_event_hour")
 
@@ -57,7 +60,9 @@ def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.count_violations(load_warehouse_extracts(spark, data_dir))
 
 
-def warehouse_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the seven extracts into tables that meet all constraints, accounting for every row."""
     extracts = load_warehouse_extracts(spark, data_dir)
     stored = ingest.ingest(spark, extracts, output_folder(spark, output_dir))
@@ -78,10 +83,12 @@ def anonymize_ids(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return published.select("table_name", "trip_id", "event_time", *privacy.PERSONAL_IDS)
 
 
-def mask_coordinates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mask_coordinates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each trip with its points moved to within 500 metres of their zones' centroids."""
     trips, zones, cell_zones = load_tables(spark, data_dir, "trips", "zones", "cell_zones")
-    masked = privacy.mask_coordinates(trips.dropDuplicates(["trip_id"]), zones, cell_zones)
+    masked = privacy.mask_coordinates(one_per_key(trips, TRIPS.key), zones, cell_zones)
     return store(masked, f"{output_folder(spark, output_dir)}/masked_trips").select(
         "trip_id",
         "zone_id",

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.operators import cancellations, sketches, surge
+from ridegauge.functions.numeric import with_finite_numbers
+from ridegauge.operators import cancellations, sketches, surge, weather
 from ridegauge.sources.extracts import load_table, load_tables
 
 
@@ -22,11 +23,22 @@ def cancellation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.cancellation_patterns(*inputs)
 
 
+def request_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city's requests dwindle to completed trips, one kind of loss after another."""
+    return cancellations.request_waterfall(*load_tables(spark, data_dir, "trips", "cancellations"))
+
+
 def surge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak multiplier, length and number of surge periods per zone and starting hour."""
     return surge.surge_summary(load_table(spark, data_dir, "surge_events"))
 
 
+def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every surge period with its city's weather in the hour that it began."""
+    periods, readings = load_tables(spark, data_dir, "surge_events", "weather")
+    return weather.with_weather(with_finite_numbers(periods), readings, "start_time")
+
+
 def surge_cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cancellation rate of trips requested during surge periods, per zone and multiplier."""
     return surge.surge_cancellation_impact(*load_tables(spark, data_dir, "surge_events", "trips"))

@@ -36,7 +36,9 @@ def gap_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap.gap_map_frames(shortage_significance(spark, data_dir))
 
 
-def peak_gap_by_zone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def peak_gap_by_zone(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every zone's worst hourly gap, also written with its polygon as a GeoJSON map layer."""
     zones = load_table(spark, data_dir, "zones")
     layer = checkpoint(gap.peak_gap_by_zone(_zone_gap(spark, data_dir), zones))
@@ -52,3 +54,8 @@ def gap_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly gap per map square of 1/128 degree."""
     return gap.grid_cell_gap(*load_tables(spark, data_dir, "trips", "drivers"))
+
+
+def hex_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly gap per resolution-8 hexagon, placing pickups and drivers by their coordinates."""
+    return gap.hex_cell_gap(*load_tables(spark, data_dir, "trips", "drivers"))

@@ -64,8 +64,8 @@ def refresh_hourly_demand(
 ) -> DataFrame:
     """Store the demand snapshot, then refresh the days that each batch of corrections touches."""
     folder = f"{output_folder(spark, output_dir)}/refreshed"
-    trips = CurrentTrips(load_table(spark, data_dir, "trips"), f"{folder}/trips")
-    snapshot = DemandSnapshot(trips, f"{folder}/hourly_demand")
+    originals = load_table(spark, data_dir, "trips").select(*DemandSnapshot.TRIP_COLUMNS)
+    snapshot = DemandSnapshot(CurrentTrips(originals, f"{folder}/trips"), f"{folder}/hourly_demand")
     updates = replay_extract(spark, data_dir, "trip_updates", folder)
     StreamJob(updates, snapshot.table, snapshot.merge).catch_up(f"{folder}/progress")
     return snapshot.read()
@@ -84,7 +84,9 @@ def register_sql_views(
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def export_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_summaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the dashboard's five CSV extracts, and reconcile them by reading them back."""
     inputs = load_tables(spark, data_dir, "trips", "cancellations", "surge_events")
     folder = f"{output_folder(spark, output_dir)}/exports"

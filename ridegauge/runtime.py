@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +31,22 @@ SESSION_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size at which operators change strategy, set per session. Results never depend on it."""
+
+    setting: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+BROADCAST_BYTES = Limit("spark.ridegauge.broadcastBytes", 64 * 1024 * 1024)
+JOIN_SALTS = Limit("spark.ridegauge.joinSalts", 64)
+ROWS_PER_KEY = Limit("spark.ridegauge.rowsPerKey", 100_000)
+
+
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs on any other."""
     builder = SparkSession.builder.appName("ridegauge")

@@ -16,6 +16,9 @@ HEAVY_RAIN_MM = 5.0
 # Level of the hexagonal grid whose cells have sides of about 460 metres.
 HEX_RESOLUTION = 8
 
+# Fineness of the square grid, whose cells then measure about 870 metres from north to south.
+SQUARES_PER_DEGREE = 128
+
 FORECAST_HORIZON = 24
 BACKTEST_FOLDS = 5
 SEED = 42

@@ -26,9 +26,13 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder. A wrong header or an unreadable value fails the job."""
+    """Read a CSV file or folder. A wrong header or an unreadable value fails the job.
+
+    An empty field is null, and a pair of quotes is empty text.
+    """
+    # Spark tells those two apart only if its own marker for null is something else.
     return (
         spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        .options(**_DIALECT, nullValue="\0", multiLine=True, enforceSchema=False, mode="FAILFAST")
         .csv(path)
     )

@@ -29,7 +29,8 @@ def store_screened(
     """
     outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     rows = rows.withColumn("outcome", outcome)
-    table = StoredTable(rows.sparkSession, path, rows.schema, ("outcome", *partition_by))
+    folders = ("outcome", *partition_by)
+    table = StoredTable(rows.sparkSession, path, rows.schema, folders, gather=bool(partition_by))
     if not (reuse and table.is_finished()):
         table.overwrite(rows)
     stored = table.read()

@@ -19,12 +19,16 @@ class StoredTable:
     A partition is named by its folder, like ``month=2024_02``. Partition columns hold calendar
     periods or bucket numbers, so a list of partitions stays short however large the table is.
     One job at a time may write to a table.
+
+    Rows are gathered by partition before a write, which avoids many small files. Turn ``gather``
+    off to save that shuffle where each task holds only a few partitions anyway.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    gather: bool = True
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -85,15 +89,19 @@ class StoredTable:
         return f"{self.path}/_rewrite/partitions.txt"
 
     def _partition(self) -> Column:
-        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
+        levels = [
+            F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by
+        ]
         return F.concat_ws("/", *levels)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
+        if self.partition_by and self.gather:
             # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.format("parquet").partitionBy(*self.partition_by).option("path", self.path)
+        return rows.write.format("parquet").partitionBy(*self.partition_by).option(
+            "path", self.path
+        )
 
 
 def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

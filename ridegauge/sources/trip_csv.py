@@ -1,39 +1,57 @@
 """The trip CSV files that outside fleets upload.
 
-Uploads mix two layouts and contain damaged lines. Spark's CSV source would guess its way through
-these, so each line is parsed as text and then checked strictly.
+Uploads mix two layouts and contain damaged lines, and Spark's CSV parser would guess its way
+through both. So a pattern made from the declared schema vouches for each line before it is parsed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from ridegauge.functions.logic import first_that_holds
+from ridegauge.functions.logic import all_present, any_of, first_that_holds
 from ridegauge.functions.numeric import finite
 from ridegauge.functions.times import parse_utc
+from ridegauge.operators.joins import join_lookup
+from ridegauge.runtime import checkpoint
 from ridegauge.sources.schemas import INSTANT, NUMBER, TEXT, TRIP_COLUMNS, TRIP_RECORD, Field
 
-# The older layout lacks this column, so the fields after it stand one place earlier.
+# The older layout lacks this column.
 OMITTED_COLUMN = "surge_multiplier"
 ESSENTIAL_COLUMNS = ("trip_id", "request_time")
 
-_TEXT_RECORD = ", ".join(f"{name} string" for name in TRIP_COLUMNS)
-
 # Possessive quantifiers keep matching linear, however long a junk line is.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_NUMBER = r"(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:nan|infinity|inf)))?+"
+_NUMBER_FIELD = f'(?:"{_NUMBER}"|{_NUMBER})'
 _HEADER = r'\A(?:trip_id|"trip_id")(?:,|\z)'
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_NON_FINITE = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
+
+_TIMES = [field.name for field in TRIP_RECORD if field.type == INSTANT]
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded files as ``trip_lines`` rows, whose ids rise within each file split."""
-    return spark.read.text(path).select(
-        (F.monotonically_increasing_id() + 1).alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
+    """Read uploaded files as ``trip_lines`` rows, numbered by file path and place in the file.
+
+    Only one row per file split is sorted; the lines themselves are not shuffled.
+    """
+    split = ["file_path", "file_block_start"]
+    # The checkpoint fixes the places: Spark may split the files differently when it reads again.
+    lines = checkpoint(
+        spark.read.text(path).select(
+            *(f"_metadata.{name}" for name in (*split, "file_name")),
+            F.col("value").alias("line_text"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.orderBy(*split))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
     )
+    line_id = (F.col("place") + F.col("shift")).alias("line_id")
+    return join_lookup(lines, shifts, split).select(line_id, "file_name", "line_text")
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -43,59 +61,54 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     ``reason`` says why and ``line_text`` keeps the evidence; otherwise both are null.
     """
     line = F.col("line_text")
-    split = lines.where((line != "") & ~line.rlike(_HEADER)).withColumns(
-        {
-            "record": F.from_csv(line, _TEXT_RECORD, {"escape": '"'}),
-            "field_count": F.regexp_count(F.regexp_replace(line, _QUOTED, ""), F.lit(",")) + 1,
-        }
+    # Times stay text at first, because the parser would also take a bare date or year for one.
+    record = StructType(
+        [StructField(f.name, TEXT if f.type == INSTANT else f.type) for f in TRIP_RECORD]
     )
-    texts = split.withColumns({f"{field.name}_text": _field_text(field) for field in TRIP_RECORD})
-    typed = texts.withColumns({field.name: _field_value(field) for field in TRIP_RECORD})
-    return typed.withColumn("reason", _line_fault()).select(
-        "line_id",
-        *TRIP_COLUMNS,
-        "file_name",
-        "reason",
-        F.when(F.col("reason").isNotNull(), line).alias("line_text"),
+    return (
+        lines.where((line != "") & ~line.rlike(_HEADER))
+        .withColumn("full_line", _in_full_layout(line))
+        .withColumn("record", F.from_csv("full_line", record.simpleString(), {"escape": '"'}))
+        .withColumns({field.name: _value(field) for field in TRIP_RECORD})
+        .withColumn("reason", _fault(line))
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
+        .select("line_id", *TRIP_COLUMNS, "file_name", "reason", "line_text")
     )
 
 
-def _field_text(field: Field) -> Column:
-    """A field's text in either layout; null if it is empty."""
-    position, omitted = TRIP_COLUMNS.index(field.name), TRIP_COLUMNS.index(OMITTED_COLUMN)
-    is_older_layout = F.col("field_count") == len(TRIP_COLUMNS) - 1
-    text = F.col(f"record.{field.name}")
-    if position == omitted:
-        text = F.when(is_older_layout, str(field.default)).otherwise(text)
-    elif position > omitted:
-        text = F.when(is_older_layout, F.col(f"record.{TRIP_COLUMNS[position - 1]}")).otherwise(text)
-    return F.when(text != "", text)
+def _pattern(fields: Sequence[Field]) -> str:
+    return ",".join(_NUMBER_FIELD if field.type == NUMBER else _ANY_FIELD for field in fields)
 
 
-def _field_value(field: Field) -> Column:
-    text = F.col(f"{field.name}_text")
-    if field.type == INSTANT:
-        return parse_utc(text)
-    if field.type == NUMBER:
-        return finite(text.try_cast("double"))
-    return text
+def _in_full_layout(line: Column) -> Column:
+    """The line with the omitted field's default put in if need be; null if it fits no layout."""
+    place = TRIP_COLUMNS.index(OMITTED_COLUMN)
+    before, after = _pattern(TRIP_RECORD[:place]), _pattern(TRIP_RECORD[place + 1 :])
+    completed = F.regexp_replace(line, rf"\A{before},", f"$0\\{TRIP_RECORD[place].default},")
+    return F.when(line.rlike(rf"\A{_pattern(TRIP_RECORD)}\z"), line).when(
+        line.rlike(rf"\A{before},{after}\z"), completed
+    )
+
 
+def _value(field: Field) -> Column:
+    value = F.col("record")[field.name]
+    if field.type == INSTANT:
+        return parse_utc(value)
+    return finite(value) if field.type == NUMBER else value
 
-def _is_unreadable(field: Field) -> Column:
-    text = F.col(f"{field.name}_text")
-    if field.type == NUMBER:
-        return ~text.rlike(_DECIMAL) & ~text.rlike(_NON_FINITE)
-    return text.isNotNull() & F.col(field.name).isNull()
 
+def _fault(line: Column) -> Column:
+    def has_commas(count: str) -> Column:
+        return line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){count}+\z")
 
-def _line_fault() -> Column:
-    full = len(TRIP_COLUMNS)
-    converted = [field for field in TRIP_RECORD if field.type != TEXT]
+    is_misfit, commas = F.col("full_line").isNull(), len(TRIP_COLUMNS) - 1
+    lost_times = (F.col("record")[name].isNotNull() & F.col(name).isNull() for name in _TIMES)
     return first_that_holds(
         {
-            "broken_quoting": ~F.col("line_text").rlike(_WELL_QUOTED),
-            "wrong_field_count": ~F.col("field_count").isin(full - 1, full),
-            **{f"unreadable_{field.name}": _is_unreadable(field) for field in converted},
-            **{f"missing_{name}": F.col(name).isNull() for name in ESSENTIAL_COLUMNS},
+            "broken_quoting": is_misfit & ~has_commas("*"),
+            "wrong_field_count": is_misfit & ~has_commas(f"{{{commas - 1},{commas}}}"),
+            "unreadable_number": is_misfit,
+            "unreadable_time": any_of(lost_times),
+            "missing_id_or_time": ~all_present(ESSENTIAL_COLUMNS),
         }
     )

@@ -10,6 +10,7 @@ from ridegauge.sources.schemas import TABLES
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_000
+MAX_ROWS_PER_FILE = 200_000
 
 
 def read_feed(
@@ -32,7 +33,7 @@ def replay_extract(
     if len(extract.inputFiles()) < max(batches, 2) or not files.exists(spark, source):
         source = f"{folder}/feeds/{name}"
         if not files.is_finished(spark, source):
-            rows_per_file = math.ceil(extract.count() / batches)
+            rows_per_file = min(math.ceil(extract.count() / batches), MAX_ROWS_PER_FILE)
             extract.write.option("maxRecordsPerFile", rows_per_file).parquet(source, "overwrite")
     file_count = len(spark.read.schema(extract.schema).parquet(source).inputFiles())
-    return read_feed(spark, source, name, min(max(file_count // batches, 1), MAX_FILES_PER_BATCH))
+    return read_feed(spark, source, name, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))

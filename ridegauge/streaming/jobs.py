@@ -1,4 +1,4 @@
-"""The streaming jobs. Each takes streaming DataFrames from any source, and the path of its table."""
+"""The streaming jobs. Each takes streaming DataFrames from any source, and its table's path."""
 
 from functools import partial
 
@@ -21,21 +21,23 @@ from ridegauge.warehouse import layout
 ZONE_HOUR = ("hour", "city", "zone_id")
 
 
-def _job(rows: DataFrame, path: str, partition_by: tuple[str, ...], sink, **options) -> StreamJob:
-    table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)
-    return StreamJob(rows, table, partial(sink, table, **options))
+def _daily_table(rows: DataFrame, path: str) -> StoredTable:
+    return StoredTable(rows.sparkSession, path, rows.schema, layout.BY_DAY)
 
 
 def trip_ingest(trips: DataFrame, path: str) -> StreamJob:
     """Store each arriving trip once, by month and day, however far apart its copies come."""
     rows = layout.with_stored_columns(trips, TRIPS)
-    return _job(rows, path, layout.BY_DAY, sinks.insert_new, keys=TRIPS.key)
+    table = _daily_table(rows, path)
+    return StreamJob(rows, table, partial(sinks.insert_new, table, keys=TRIPS.key))
 
 
 def hourly_demand(trips: DataFrame, path: str) -> StreamJob:
     """Keep requests, outcomes and mean surge per zone-hour. State is one row per zone-hour."""
     totals = layout.with_day(hourly_demand_zone(trips).drop("avg_fare"), "hour")
-    return _job(totals, path, layout.BY_DAY, sinks.replace_rows, keys=ZONE_HOUR)
+    table = _daily_table(totals, path)
+    write = partial(sinks.replace_rows, table, keys=ZONE_HOUR)
+    return StreamJob(totals, table, write, stateful=True)
 
 
 def shortage_alerts(
@@ -61,17 +63,19 @@ def shortage_alerts(
         .withColumn("gap", F.col("demand") - F.col("supply"))
         .withColumn("ratio", F.try_divide("demand", "supply"))
     )
-    rows, is_alert = layout.with_day(balance, "hour"), F.col("ratio") > max_ratio
-    return _job(rows, path, layout.BY_DAY, sinks.replace_rows, keys=ZONE_HOUR, keep=is_alert)
+    rows = layout.with_day(balance, "hour")
+    table = _daily_table(rows, path)
+    write = partial(sinks.replace_rows, table, keys=ZONE_HOUR, keep=F.col("ratio") > max_ratio)
+    return StreamJob(rows, table, write, stateful=True)
 
 
 def driver_status(drivers: DataFrame, path: str, buckets: int = 8) -> StreamJob:
     """Keep each driver's latest report. The table is the state, so keep ``buckets`` as it is."""
     reports = with_finite_numbers(drivers.drop("shift_start", "shift_end"))
     rows = reports.withColumn("bucket", F.pmod(F.hash("driver_id"), F.lit(buckets)))
-    return _job(
-        rows, path, ("bucket",), sinks.keep_latest, keys=["driver_id"], version="driver_status_ts"
-    )
+    table = StoredTable(rows.sparkSession, path, rows.schema, ("bucket",))
+    write = partial(sinks.keep_latest, table, keys=["driver_id"], version="driver_status_ts")
+    return StreamJob(rows, table, write)
 
 
 def cancellation_match(trips: DataFrame, cancellations: DataFrame, path: str) -> StreamJob:
@@ -91,4 +95,5 @@ def cancellation_match(trips: DataFrame, cancellations: DataFrame, path: str) ->
         .withColumn("seconds_to_cancel", times.seconds_between("request_time", "cancel_time"))
     )
     rows = layout.with_day(matches, "request_time")
-    return _job(rows, path, layout.BY_DAY, sinks.insert_new, keys=["trip_id"])
+    table = _daily_table(rows, path)
+    return StreamJob(rows, table, partial(sinks.insert_new, table, keys=TRIPS.key), stateful=True)

@@ -20,11 +20,16 @@ STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the table that it keeps current, and how each batch gets there."""
+    """A stream, the table that it keeps current, and how each batch gets there.
+
+    A sink reads its batch more than once. The batches of a ``stateful`` stream are cached
+    meanwhile, so that they do not pass through the state store each time.
+    """
 
     rows: DataFrame
     table: StoredTable
     write_batch: Callable[[DataFrame], None]
+    stateful: bool = False
 
     def start(self, progress_folder: str, **trigger) -> StreamingQuery:
         """Run in the background, resuming from what ``progress_folder`` records.
@@ -34,7 +39,7 @@ class StreamJob:
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", progress_folder)
-            .foreachBatch(lambda batch, _: self.write_batch(batch))
+            .foreachBatch(lambda batch, _: self._deliver(batch))
         )
         with _defaults(self.rows.sparkSession, STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -48,6 +53,16 @@ class StreamJob:
             query.stop()
         return self.table.read()
 
+    def _deliver(self, batch: DataFrame) -> None:
+        if self.stateful:
+            # Coalescing moves nothing here. It clears the batch's sort order, which Spark 4.1
+            # cannot cache when one of two sources had no new rows.
+            batch = batch.coalesce(batch.rdd.getNumPartitions()).persist()
+        try:
+            self.write_batch(batch)
+        finally:
+            batch.unpersist()
+
 
 @contextmanager
 def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:

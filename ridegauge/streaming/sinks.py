@@ -1,12 +1,11 @@
 """Ways to fold a batch into a stored table. Only the partitions that the batch touches are read."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from ridegauge.operators.joins import join_groups
-from ridegauge.operators.ordered import latest_per_key
-from ridegauge.runtime import checkpoint
+from ridegauge.operators.versions import latest_per_key, one_per_key
 from ridegauge.sources.tables import StoredTable
 
 
@@ -15,36 +14,24 @@ def insert_new(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Non
 
     The table itself is the memory of what was seen, so no state grows beside it.
     """
-    arrivals = checkpoint(batch.dropDuplicates(list(keys)))
-    if partitions := table.partitions_of(arrivals):
-        table.append(arrivals.join(table.read(partitions), list(keys), "left_anti"))
+    if partitions := table.partitions_of(batch):
+        table.append(one_per_key(batch, keys).join(table.read(partitions), list(keys), "left_anti"))
 
 
 def replace_rows(
     table: StoredTable, batch: DataFrame, keys: Sequence[str], keep: Column | None = None
 ) -> None:
-    """Put the batch's rows in place of those with the same keys; withdraw keys that fail ``keep``."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = join_groups(stored, changes.select(*keys), keys, "left_anti")
-        return unchanged.unionByName(changes if keep is None else changes.where(keep))
-
-    _rewrite(table, batch, merge)
+    """Put the batch's rows in place of those with their keys; withdraw keys that fail ``keep``."""
+    table.finish_rewrite()
+    if partitions := table.partitions_of(batch):
+        unchanged = join_groups(table.read(partitions), batch.select(*keys), keys, "left_anti")
+        current = batch if keep is None else batch.where(keep)
+        table.rewrite_partitions(unchanged.unionByName(current), partitions)
 
 
 def keep_latest(table: StoredTable, batch: DataFrame, keys: Sequence[str], version: str) -> None:
     """Keep each key's row with the highest ``version``, whether stored or just arrived."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(changes), keys, version)
-
-    _rewrite(table, latest_per_key(batch, keys, version), merge)
-
-
-def _rewrite(
-    table: StoredTable, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
     table.finish_rewrite()
-    changes = checkpoint(batch)
-    if partitions := table.partitions_of(changes):
-        table.rewrite_partitions(merge(table.read(partitions), changes), partitions)
+    if partitions := table.partitions_of(batch):
+        candidates = table.read(partitions).unionByName(batch)
+        table.rewrite_partitions(latest_per_key(candidates, keys, version), partitions)

@@ -39,6 +39,7 @@ def register_views(
         spark, lambda name: store(snapshots[name], f"{folder}/{name}"), snapshots
     )
     since = demand.trailing_start(as_of, settings.TOP_DEMAND_WINDOW)
+    city_demand = demand.hourly_demand_city(trips)
     views = {
         "mv_hourly_demand": cell_demand,
         "mv_hourly_supply": zone_supply,
@@ -48,8 +49,8 @@ def register_views(
         "vw_driver_utilization": utilization.driver_utilization(trips),
         "vw_cancellation_rate": cancellations.cancellation_rate(trips, tables["cancellations"]),
         "vw_surge_summary": surge.surge_summary(tables["surge_events"]),
-        "vw_fare_analysis": fares.fare_analysis(trips),
-        "vw_weather_demand": weather.weather_demand(tables["weather"], trips),
+        "vw_fare_analysis": fares.fare_analysis(trips, lazy=True),
+        "vw_weather_demand": weather.weather_demand(tables["weather"], city_demand),
         "vw_top_demand_zones": demand.top_demand_zones(cell_demand, tables["zones"], since),
     }
     for name, rows in {**tables, "trips": trips, **views}.items():

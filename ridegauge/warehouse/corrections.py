@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.numeric import with_finite_numbers
 from ridegauge.operators.demand import hourly_demand_cell
-from ridegauge.operators.ordered import latest_per_key
+from ridegauge.operators.versions import latest_per_key, one_per_key
 from ridegauge.runtime import checkpoint
 from ridegauge.sources import files
 from ridegauge.sources.schemas import TRIPS
@@ -23,12 +23,6 @@ class Revision:
     rows: DataFrame
 
 
-def _as_stored(versions: DataFrame) -> DataFrame:
-    return layout.with_stored_columns(
-        with_finite_numbers(versions.select(*TRIPS.columns, "update_id")), TRIPS
-    )
-
-
 def _create_once(table: StoredTable, rows: DataFrame) -> None:
     note = f"{table.path}/_created"
     if not files.exists(table.spark, note):
@@ -44,9 +38,13 @@ class CurrentTrips:
     """
 
     def __init__(self, originals: DataFrame, path: str):
-        """Open the table at ``path``, first filling it with the ``originals`` if it is new."""
-        versions = originals.dropDuplicates(["trip_id"])
-        rows = _as_stored(versions.withColumn("update_id", F.lit(None).cast("long")))
+        """Open the table at ``path``, first filling it with the ``originals`` if it is new.
+
+        It keeps those trip columns that the originals have.
+        """
+        self._columns = [*originals.columns, "update_id"]
+        versions = one_per_key(originals, TRIPS.key)
+        rows = self._as_stored(versions.withColumn("update_id", F.lit(None).cast("long")))
         self.table = StoredTable(rows.sparkSession, path, rows.schema, layout.BY_DAY)
         _create_once(self.table, rows)
 
@@ -56,8 +54,12 @@ class CurrentTrips:
     def revise(self, updates: DataFrame) -> Revision:
         """Work out a batch's effect. Days that it leaves alone are read only for their trip ids."""
         self.table.finish_rewrite()
-        newest = _as_stored(latest_per_key(updates, ["trip_id"], "update_id"))
-        stored = self.table.read().select("trip_id", F.struct("update_id", *layout.BY_DAY).alias("old"))
+        newest = self._as_stored(
+            latest_per_key(updates.select(*self._columns), TRIPS.key, "update_id")
+        )
+        stored = self.table.read().select(
+            "trip_id", F.struct("update_id", *layout.BY_DAY).alias("old")
+        )
         is_newer = F.coalesce(F.col("update_id") > F.col("old.update_id"), F.lit(True))
         # An inner lookup first: unlike the outer join, it needs no shuffle of the stored trips
         # as long as Spark finds the batch small enough to broadcast.
@@ -73,10 +75,27 @@ class CurrentTrips:
         if revision.partitions:
             self.table.rewrite_partitions(revision.rows, revision.partitions)
 
+    @staticmethod
+    def _as_stored(versions: DataFrame) -> DataFrame:
+        return layout.with_stored_columns(with_finite_numbers(versions), TRIPS)
+
 
 class DemandSnapshot:
     """The stored hourly demand per cell of :class:`CurrentTrips`, refreshed day by day."""
 
+    TRIP_COLUMNS = (
+        "trip_id",
+        "request_time",
+        "city",
+        "zone_id",
+        "h3_pickup",
+        "status",
+        "surge_multiplier",
+        "fare_amount",
+        "duration_min",
+        "distance_km",
+    )
+
     def __init__(self, trips: CurrentTrips, path: str):
         """Open the snapshot at ``path``, first building it from the trips if it is new."""
         rows = self._summarize(trips.table.read())

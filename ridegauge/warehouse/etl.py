@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ridegauge.operators.cleaning import enrich_trips, screen_trips
-from ridegauge.operators.ordered import latest_per_key
+from ridegauge.operators.versions import latest_per_key
 from ridegauge.sources import files
 from ridegauge.sources.screened import store_screened
 from ridegauge.sources.tables import store

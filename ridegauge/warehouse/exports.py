@@ -32,7 +32,9 @@ def dashboard_exports(
     return [
         Export("hourly_zone_demand", hourly_demand_zone(trips), "requests"),
         Export("driver_utilization_summary", driver_utilization(trips), "trips_completed"),
-        Export("cancellation_summary", cancellation_rate(trips, cancellations), "total_cancellations"),
+        Export(
+            "cancellation_summary", cancellation_rate(trips, cancellations), "total_cancellations"
+        ),
         Export("surge_summary", surge_summary(surge_events), "surge_events_count"),
         Export("forecast_output", seasonal_naive(hourly_series(trips)), "yhat"),
     ]

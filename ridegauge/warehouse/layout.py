@@ -14,7 +14,7 @@ BY_DAY = ("month", "request_date")
 
 
 def with_stored_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add what a table derives when it is stored: its ``month``, and the request fields of trips."""
+    """Add what a stored table derives: its ``month``, and the request fields of trips."""
     if spec is TRIPS:
         rows = with_request_fields(rows)
     return rows.withColumn("month", times.month_label(spec.month_of)) if spec.month_of else rows
@@ -22,12 +22,17 @@ def with_stored_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
     """Add the :data:`BY_DAY` columns to figures about the requests made at ``time``."""
-    return rows.withColumns({"month": times.month_label(time), "request_date": times.utc_date(time)})
+    return rows.withColumns(
+        {"month": times.month_label(time), "request_date": times.utc_date(time)}
+    )
 
 
 def write_monthly(rows: DataFrame, spec: TableSpec, path: str) -> StoredTable:
-    """Store rows as they are, replacing the months they fall in and leaving all others untouched."""
+    """Store rows as they are, replacing the months they fall in and leaving all others untouched.
+
+    Logs lie roughly in time order, so the rows need no shuffle.
+    """
     rows = with_stored_columns(rows, spec)
-    table = StoredTable(rows.sparkSession, path, rows.schema, BY_MONTH)
+    table = StoredTable(rows.sparkSession, path, rows.schema, BY_MONTH, gather=False)
     table.overwrite_partitions(rows)
     return table

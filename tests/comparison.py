@@ -16,7 +16,9 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                database.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).to_view(name)
         return database.sql(statement).to_arrow_table()
 
 
