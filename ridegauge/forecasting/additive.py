@@ -2,6 +2,7 @@
 
 from statistics import NormalDist
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,11 @@ def fit(
     A larger ``changepoint_prior_scale`` lets the trend bend more readily.
     """
 
-    def fit_values(hours, demand):
+    def fit_history(history: pd.DataFrame) -> dict:
+        hours, demand = history["hour"].to_numpy(), history["demand"].to_numpy()
         return seasonal_trend.fit(hours, demand, dict(cycles), changepoint_prior_scale)
 
-    return fit_each(series, keys, fit_values, _PARAMETERS, min_hours=2)
+    return fit_each(series, keys, fit_history, _PARAMETERS, min_hours=2)
 
 
 def predict(

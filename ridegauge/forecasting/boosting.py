@@ -1,41 +1,27 @@
-"""Gradient-boosted regression trees on the hourly features, pooled over zones and grown by MLlib.
+"""What the two kinds of boosted-tree model share: their settings and their inputs.
 
-Growing a tree takes one pass over the data per level, so 500 trees in a row take 3,000 passes. At
-a small learning rate neighbouring trees see almost the same residuals, though. Trees are therefore
-grown in stages: those of one stage share their passes, as a random forest on the current residuals,
-and each adds ``learning_rate`` times its prediction. One tree per stage is classical boosting.
+``zone_trees`` fits a model to each zone, all in one Spark job. ``pooled_trees`` fits a single model
+to all zones, which takes many jobs but lets quiet zones learn from busy ones.
 """
 
-import json
 import math
-import re
-from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridegauge import settings
 from ridegauge.forecasting.features import FEATURES
-from ridegauge.functions.numeric import clip_at_zero, finite, is_finite
-from ridegauge.runtime import checkpoint, run_together
-from ridegauge.sources import files
+from ridegauge.functions.numeric import finite
 
-# MLlib takes no missing values. They become a value below all real ones, which a split can single
-# out. Surge is the exception: it is missing exactly when demand is 0, which would leak the target.
+# A missing input becomes a value below all real ones, which a split can single out. Surge is the
+# exception: it is missing exactly when demand is 0, which would give the target away.
 MISSING = -1e9
 STAND_INS = {"avg_surge": 1.0}
 
-# Below this many rows per task, merging the tasks' histograms costs more than filling them.
-MIN_ROWS_PER_TASK = 10_000
-
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    """The settings of a model. MLlib grows trees by level, so ``leaves`` sets their depth."""
-
+class TreeSettings:
     trees: int = 500
     learning_rate: float = 0.05
     leaves: int = 63
@@ -44,119 +30,17 @@ class BoostedTrees:
     feature_fraction: float = 0.8
     bins: int = 255
     seed: int = settings.SEED
-    trees_per_stage: int = 20
-
-    def fit(
-        self, features: DataFrame, target: str = "demand", label: str = "all"
-    ) -> "BoostedModel":
-        """Train on all rows that have a target. ``label`` names the zone they cover, or all."""
-        rows = checkpoint(
-            features.where(is_finite(target)).select(_vector(), F.col(target).alias("_target"))
-        )
-        count, mean = rows.agg(F.count("*"), F.avg("_target")).first()
-        if not count:
-            return BoostedModel(label, 0.0, self.learning_rate, ())
-
-        cores = features.sparkSession.sparkContext.defaultParallelism
-        tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), max(cores, rows.rdd.getNumPartitions()))
-        # Bagging draws rows by position, so a repeatable fit needs a fixed place for each row.
-        place = F.xxhash64("_vector", "_target")
-        rows = rows.repartition(tasks, place).sortWithinPartitions(place)
-        rows = rows.withColumn("_score", F.lit(round(mean, 9)))
-
-        stages = []
-        for number, size in enumerate(self._stage_sizes()):
-            rows = checkpoint(rows)
-            residuals = rows.withColumn("_residual", F.col("_target") - F.col("_score"))
-            stages.append(self._forest(size, self.seed + number).fit(residuals))
-            rows = _advance(rows, stages[-1], self.learning_rate)
-        return BoostedModel(label, round(mean, 9), self.learning_rate, tuple(stages))
-
-    def _stage_sizes(self) -> list[int]:
-        # The trees of a stage must not add up to more than one full step, or they overshoot.
-        size = max(1, min(self.trees_per_stage, int(1 / self.learning_rate)))
-        return [min(size, self.trees - grown) for grown in range(0, self.trees, size)]
-
-    def _forest(self, size: int, seed: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            featuresCol="_vector",
-            labelCol="_residual",
-            predictionCol="_stage_mean",
-            numTrees=size,
-            maxDepth=math.ceil(math.log2(self.leaves)),
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            subsamplingRate=self.row_fraction,
-            bootstrap=False,
-            featureSubsetStrategy=str(float(self.feature_fraction)),
-            seed=seed,
-        )
-
-
-@dataclass(frozen=True)
-class BoostedModel:
-    """A fitted model: the mean target, corrected by one forest per stage."""
-
-    label: str
-    base_score: float
-    learning_rate: float
-    stages: tuple[RandomForestRegressionModel, ...]
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        """Add ``yhat``, clipped at 0. It rests on observed lags, so it looks one hour ahead."""
-        rows = features.select("*", _vector(), F.lit(self.base_score).alias("_score"))
-        for forest in self.stages:
-            rows = _advance(rows, forest, self.learning_rate)
-        return rows.select(*features.columns, clip_at_zero("_score").alias("yhat"))
-
-    def feature_importance(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of all splits, and its rank; ties go by name."""
-        text = "".join(forest.toDebugString for forest in self.stages)
-        splits = Counter(FEATURES[int(place)] for place in re.findall(r"If \(feature (\d+)", text))
-        ranked = sorted(FEATURES, key=lambda name: (-splits[name], name))
-        total = splits.total() or 1
-        shares = F.create_map(
-            *(F.lit(part) for name in ranked for part in (name, splits[name] / total))
-        )
-        return spark.tvf.posexplode(shares).select(
-            F.col("key").alias("feature"),
-            F.col("value").alias("importance"),
-            (F.col("pos") + 1).alias("importance_rank"),
-        )
-
-    def save(self, spark: SparkSession, folder: str) -> str:
-        """Store the model under its label in ``folder``, replacing any other; return its path."""
-        path = f"{folder}/{self.label}"
 
-        def save_stage(number: int) -> None:
-            self.stages[number].write().overwrite().save(f"{path}/stage_{number}")
+    @property
+    def depth(self) -> int:
+        """Trees grow level by level, so the number of leaves sets their depth."""
+        return math.ceil(math.log2(self.leaves))
 
-        # The description goes last, so that a model whose saving was cut short cannot be loaded.
-        files.write_note(spark, f"{path}/model.json", "")
-        run_together(spark, save_stage, range(len(self.stages)))
-        description = vars(self) | {"stages": len(self.stages)}
-        files.write_note(spark, f"{path}/model.json", json.dumps(description))
-        return path
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
-        note = files.read_note(spark, f"{path}/model.json")
-        if not note:
-            raise FileNotFoundError(f"there is no complete model at {path}")
-        description = json.loads(note)
-        folders = [f"{path}/stage_{number}" for number in range(description["stages"])]
-        stages = run_together(spark, RandomForestRegressionModel.load, folders)
-        return cls(**description | {"stages": tuple(stages)})
-
-
-def _vector() -> Column:
+def model_inputs() -> Column:
+    """The :data:`FEATURES` as an array of numbers without gaps."""
     filled = (
         F.coalesce(finite(F.col(name).cast("double")), F.lit(STAND_INS.get(name, MISSING)))
         for name in FEATURES
     )
-    return array_to_vector(F.array(*filled)).alias("_vector")
-
-
-def _advance(rows: DataFrame, forest: RandomForestRegressionModel, rate: float) -> DataFrame:
-    step = rate * forest.getNumTrees * F.col("_stage_mean")
-    return forest.transform(rows).withColumn("_score", F.col("_score") + step).drop("_stage_mean")
+    return F.array(*filled)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge import settings
+from ridegauge.forecasting import pooled_trees, zone_trees
 from ridegauge.forecasting.baselines import seasonal_naive
-from ridegauge.forecasting.boosting import BoostedTrees
+from ridegauge.forecasting.boosting import TreeSettings
 from ridegauge.forecasting.series import ZONE, Forecaster, Keys, fit_each, with_age, with_steps
 from ridegauge.functions import times
 from ridegauge.functions.metrics import METRICS, error_metrics
@@ -54,8 +55,16 @@ class Backtest:
         """Fit a forecaster anew on each fold's training hours, and forecast its test hours."""
         return forecaster(self._training, [*self.keys, "fold"], self.horizon)
 
-    def pooled_forecasts(self, features: DataFrame, model: BoostedTrees) -> DataFrame:
-        """Fit one pooled model per fold, and predict its test hours one step ahead.
+    def tree_forecasts(self, features: DataFrame, trees: TreeSettings) -> DataFrame:
+        """Fit boosted trees per series and fold, and predict the test hours one step ahead."""
+        on, keys, features = [*self.keys, "hour"], [*self.keys, "fold"], checkpoint(features)
+        training, testing = (
+            features.join(part.select(*on, "fold"), on) for part in (self._training, self._testing)
+        )
+        return zone_trees.predict(zone_trees.fit(training, keys, trees), testing, keys)
+
+    def pooled_forecasts(self, features: DataFrame, trees: TreeSettings) -> DataFrame:
+        """Fit one pooled tree model per fold, and predict its test hours one step ahead.
 
         Series start at different times, so one's training hours can be another's test hours. A
         fold's model learns only from the hours before any of that fold's tests begin.
@@ -66,14 +75,11 @@ class Backtest:
             testing = self._testing.where(F.col("fold") == fold).select(*on, "fold")
             is_past = F.col("hour") < testing.agg(F.min("hour")).scalar()
             training = self._training.where((F.col("fold") == fold) & is_past)
-            fitted = model.fit(features.join(training, on, "left_semi"))
-            return checkpoint(
-                fitted.predict(features.join(testing, on)).select(*on, "fold", "yhat")
-            )
+            model = pooled_trees.fit(features.join(training, on, "left_semi"), trees)
+            return checkpoint(model.predict(features.join(testing, on)).select(*on, "fold", "yhat"))
 
-        return union_all(
-            run_together(features.sparkSession, predict_fold, range(1, self.folds + 1))
-        )
+        folds = range(1, self.folds + 1)
+        return union_all(run_together(features.sparkSession, predict_fold, folds))
 
     def score(self, forecasts: Mapping[str, DataFrame]) -> DataFrame:
         """Errors per series, model and fold, from each model's :meth:`forecasts`."""
@@ -102,10 +108,10 @@ def custom_forecaster(
     """
 
     def forecaster(series: DataFrame, keys: Keys, horizon: int) -> DataFrame:
-        def run(hours: np.ndarray, demand: np.ndarray) -> dict:
-            coming = hours[-1] + np.arange(1, horizon + 1)
-            past, future = (pd.to_datetime(part, unit="h", utc=True) for part in (hours, coming))
-            model = train(pd.DataFrame({"hour": past, "demand": demand}))
+        def run(history: pd.DataFrame) -> dict:
+            past = pd.to_datetime(history["hour"], unit="h", utc=True)
+            future = pd.date_range(past.max(), periods=horizon + 1, freq="h")[1:]
+            model = train(history.assign(hour=past))
             return {"values": np.asarray(predict(model, pd.DataFrame({"hour": future})), float)}
 
         fitted = fit_each(series, keys, run, {"values": "array<double>"}, min_hours=1)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,16 +69,19 @@ def by_series(rows: DataFrame, keys: Keys) -> DataFrame:
 def fit_each(
     series: DataFrame,
     keys: Keys,
-    fit: Callable[[np.ndarray, np.ndarray], dict],
+    fit: Callable[[pd.DataFrame], dict],
     parameters: dict[str, str],
     min_hours: int,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """A model table: one row per series of at least ``min_hours``, with its ``parameters``.
 
-    ``fit`` gets the hours since the epoch and the demand, in order. If it raises an arithmetic or
-    value error, only that series goes without parameters, and its ``error`` holds the message.
+    ``fit`` gets a series in order: ``hour`` counted from the epoch, ``demand`` and the ``extras``.
+    If it raises an arithmetic or value error, only that series goes without parameters, and its
+    ``error`` holds the message.
     """
-    rows = series.select(*keys, times.epoch_hour("hour").alias("hour"), "demand")
+    hour, demand = times.epoch_hour("hour").alias("hour"), F.col("demand").cast("double")
+    rows = series.select(*keys, hour, demand, *extras)
     schema = rows.select(
         *keys,
         F.col("hour").alias("last_hour"),
@@ -90,11 +92,9 @@ def fit_each(
     def fit_one(key: tuple, history: pd.DataFrame) -> pd.DataFrame:
         if len(history) < min_hours:
             return pd.DataFrame()
-        history = history.sort_values("hour")
-        hours = history["hour"].to_numpy()
-        model = dict.fromkeys(schema.names) | dict(zip(keys, key)) | {"last_hour": hours[-1]}
+        model = dict.fromkeys(schema.names) | dict(zip(keys, key), last_hour=history["hour"].max())
         try:
-            model |= fit(hours, history["demand"].to_numpy(dtype=float))
+            model |= fit(history.sort_values("hour", ignore_index=True))
         except (ArithmeticError, ValueError) as failure:
             model["error"] = str(failure)
         return pd.DataFrame([model])

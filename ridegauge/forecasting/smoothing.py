@@ -1,5 +1,6 @@
 """Holt-Winters exponential smoothing: fitted per series in tasks, forecast in SQL."""
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +31,10 @@ def fit(
     if trend not in MODES or seasonal not in MODES:
         raise ValueError(f"trend and seasonal must each be one of {MODES}")
 
-    def fit_values(hours, demand):
-        return holt_winters.fit(demand, period, trend, seasonal)
+    def fit_history(history: pd.DataFrame) -> dict:
+        return holt_winters.fit(history["demand"].to_numpy(), period, trend, seasonal)
 
-    models = fit_each(series, keys, fit_values, _PARAMETERS, min_hours=2 * period)
+    models = fit_each(series, keys, fit_history, _PARAMETERS, min_hours=2 * period)
     modes = {"trend": trend, "seasonal": seasonal}
     return models.withColumns({name: F.lit(mode).cast("string") for name, mode in modes.items()})
 

@@ -6,7 +6,7 @@ and pandas.
 
 from pyspark import cloudpickle
 
-from ridegauge.kernels import holt_winters, seasonal_trend, tiles
+from ridegauge.kernels import holt_winters, regression_trees, seasonal_trend, tiles
 
-for _module in (holt_winters, seasonal_trend, tiles):
+for _module in (holt_winters, regression_trees, seasonal_trend, tiles):
     cloudpickle.register_pickle_by_value(_module)

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge import settings
-from ridegauge.forecasting import additive, baselines, evaluation, features, smoothing
-from ridegauge.forecasting.boosting import BoostedModel, BoostedTrees
+from ridegauge.forecasting import (
+    additive,
+    baselines,
+    evaluation,
+    features,
+    pooled_trees,
+    smoothing,
+    zone_trees,
+)
+from ridegauge.forecasting.boosting import TreeSettings
 from ridegauge.forecasting.series import ZONE, hourly_series, with_age
 from ridegauge.functions import times
 from ridegauge.runtime import checkpoint, output_folder
@@ -73,25 +81,48 @@ def additive_forecast(
     return additive.predict(store(additive_fit(spark, data_dir), model_path))
 
 
+def gbt_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Store boosted trees of each zone's whole history, and show which features each relies on."""
+    models = zone_trees.fit(forecast_features(spark, data_dir), ZONE, trees)
+    model_path = f"{output_folder(spark, output_dir)}/models/gbt"
+    return zone_trees.feature_importance(store(models, model_path))
+
+
 def gbt_forecast(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: BoostedTrees = BoostedTrees(),
+    trees: TreeSettings = TreeSettings(),
+    pooled: bool = False,
 ) -> DataFrame:
-    """Train and store boosted trees on all but the last day, then predict that day from them."""
+    """Train and store boosted trees on all but the last day, then predict that day from them.
+
+    Each zone gets its own model, unless one ``pooled`` model is asked for. A zone needs over two
+    days of history: one for its lags, one to predict, and something to learn from.
+    """
     rows = checkpoint(with_age(forecast_features(spark, data_dir), ZONE))
-    held_out = F.col("age") <= settings.FORECAST_HORIZON
-    folder = f"{output_folder(spark, output_dir)}/models/gbt"
-    restored = BoostedModel.load(spark, model.fit(rows.where(~held_out)).save(spark, folder))
-    return restored.predict(rows.where(held_out)).select(*ZONE, "hour", "demand", "yhat")
+    is_held_out = F.col("age") <= settings.FORECAST_HORIZON
+    training, last_day = rows.where(~is_held_out), rows.where(is_held_out)
+    folder = f"{output_folder(spark, output_dir)}/models/gbt_holdout"
+    if not pooled:
+        models = store(zone_trees.fit(training, ZONE, trees), f"{folder}/zones")
+        return zone_trees.predict(models, last_day)
+    path = pooled_trees.fit(training, trees).save(spark, folder)
+    restored = pooled_trees.PooledModel.load(spark, path)
+    predicted = restored.predict(last_day.join(training, list(ZONE), "left_semi"))
+    return predicted.select(*ZONE, "hour", "demand", "yhat")
 
 
 def gbt_feature_importance(
-    spark: SparkSession, data_dir: str, model: BoostedTrees = BoostedTrees()
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """The features, ranked by their share of the splits in a model of all zones and hours."""
-    return model.fit(forecast_features(spark, data_dir)).feature_importance(spark)
+    """The features, ranked by their share of the splits in one model of all zones and hours."""
+    return pooled_trees.fit(forecast_features(spark, data_dir), trees).feature_importance(spark)
 
 
 def rolling_origin_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +136,17 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_learned_models(
-    spark: SparkSession, data_dir: str, model: BoostedTrees = BoostedTrees()
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings(), pooled: bool = False
 ) -> DataFrame:
     """Errors of the smoothing, additive and boosted-tree models, each fitted anew per fold."""
     series = _conditions(spark, data_dir)
     backtest = evaluation.Backtest(series, min_train=2 * times.HOURS_PER_DAY)
+    boost = backtest.pooled_forecasts if pooled else backtest.tree_forecasts
     return backtest.score(
         {
             "ets": backtest.forecasts(smoothing.forecast),
             "additive": backtest.forecasts(additive.forecast),
-            "gbt": backtest.pooled_forecasts(features.series_features(series), model),
+            "gbt": boost(features.series_features(series), trees),
         }
     )
 

@@ -1,4 +1,4 @@
-"""The boosted trees, with ensembles small enough to train in seconds."""
+"""Both kinds of boosted trees. Pooled models are kept small enough to train in seconds."""
 
 import math
 from datetime import timedelta
@@ -7,14 +7,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridegauge.forecasting.boosting import BoostedModel, BoostedTrees
+from ridegauge.forecasting import pooled_trees, zone_trees
+from ridegauge.forecasting.baselines import seasonal_naive
+from ridegauge.forecasting.boosting import TreeSettings
 from ridegauge.forecasting.evaluation import Backtest
 from ridegauge.forecasting.features import FEATURES, series_features
+from ridegauge.forecasting.pooled_trees import PooledModel
+from ridegauge.forecasting.series import hourly_series
 from ridegauge.functions.metrics import rmse
+from ridegauge.kernels import regression_trees
+from ridegauge.plans import forecasts
 from ridegauge.runtime import checkpoint
+from ridegauge.sources.extracts import load_table
+from ridegauge.sources.tables import store
 from tests.builders import START, at, series_table, values
 
-SMALL = BoostedTrees(trees=10, learning_rate=0.25, leaves=15)
+SMALL = TreeSettings(trees=10, learning_rate=0.25, leaves=15)
 
 
 @pytest.fixture(scope="module")
@@ -33,28 +41,74 @@ def training(rush_hours):
 
 
 @pytest.fixture(scope="module")
-def model(training):
-    return SMALL.fit(training)
+def held_out(rush_hours):
+    return rush_hours.where(F.col("hour") >= at("2024-01-22"))
 
 
-def test_held_out_error_is_close_to_the_noise(rush_hours, model):
-    predicted = model.predict(rush_hours.where(F.col("hour") >= at("2024-01-22")))
-    assert [forest.getNumTrees for forest in model.stages] == [4, 4, 2]
+@pytest.fixture(scope="module")
+def pooled(training):
+    return pooled_trees.fit(training, SMALL)
+
+
+def plain_tree(inputs: np.ndarray, target: np.ndarray, depth: int, smallest: int) -> np.ndarray:
+    """The fitted values of a regression tree, found by trying every split."""
+    sides = [column <= value for column in inputs.T for value in np.unique(column)]
+    sides = [left for left in sides if smallest <= left.sum() <= len(left) - smallest]
+    fitted = np.full(len(target), target.mean())
+    if depth and sides:
+        left = min(sides, key=lambda left: sum(target[s].var() * s.sum() for s in (left, ~left)))
+        for side in (left, ~left):
+            fitted[side] = plain_tree(inputs[side], target[side], depth - 1, smallest)
+    return fitted
+
+
+def test_histogram_trees_equal_those_of_an_exhaustive_search():
+    chance = np.random.default_rng(9)
+    inputs = chance.integers(0, [4, 1, 6, 2], (400, 4)).astype(float)
+    target = inputs[:, 0] * inputs[:, 2] + chance.normal(size=400)
+    settings = TreeSettings(
+        3, 0.5, leaves=16, min_rows_per_leaf=20, row_fraction=1, feature_fraction=1
+    )
+    base_score, *nodes = regression_trees.fit(inputs, target, settings).values()
+
+    expected = np.full(400, target.mean())
+    for _ in range(3):
+        expected += 0.5 * plain_tree(inputs, target - expected, depth=4, smallest=20)
+    assert base_score + regression_trees.evaluate(inputs, *nodes, 4) == pytest.approx(expected)
+
+
+def test_zone_models_are_accurate_repeatable_and_storable(training, held_out, tmp_path):
+    predicted = checkpoint(zone_trees.predict(zone_trees.fit(training), held_out))
     assert values(predicted.agg(rmse("demand", "yhat")))[0] < 1.4
+    stored = store(zone_trees.fit(training.repartition(3)), str(tmp_path))
+    assert values(stored, "zone_id") == ["A", "B"]
+    assert values(zone_trees.predict(stored, held_out)) == values(predicted)
+
+
+def test_zone_trees_keep_to_their_number_of_leaves(training):
+    models = zone_trees.fit(training, settings=TreeSettings(trees=10, leaves=3))
+    importance = zone_trees.feature_importance(models)
+    totals = importance.groupBy("zone_id").agg(F.count("*"), F.sum("splits"), F.sum("importance"))
+    assert values(totals) == [(zone, 17, 20, pytest.approx(1)) for zone in "AB"]
+    assert values(importance.where("feature = 'month'"), "splits") == [0, 0]
+
 
+def test_the_pooled_held_out_error_is_close_to_the_noise(held_out, pooled):
+    assert [forest.getNumTrees for forest in pooled.stages] == [4, 4, 2]
+    assert values(pooled.predict(held_out).agg(rmse("demand", "yhat")))[0] < 1.4
 
-def test_a_fit_ignores_partitioning_and_survives_saving(spark, training, model, tmp_path):
-    path = SMALL.fit(training.repartition(3), label="north").save(spark, str(tmp_path))
-    assert path == f"{tmp_path}/north"
-    assert values(
-        BoostedModel.load(spark, path).predict(training)
-    ) == values(model.predict(training))
+
+def test_a_pooled_fit_ignores_partitioning_and_survives_saving(spark, training, pooled, tmp_path):
+    path = pooled_trees.fit(training.repartition(3), SMALL).save(spark, str(tmp_path))
+    assert path == f"{tmp_path}/all"
+    restored = PooledModel.load(spark, path)
+    assert values(restored.predict(training)) == values(pooled.predict(training))
     with pytest.raises(FileNotFoundError):
-        BoostedModel.load(spark, f"{tmp_path}/south")
+        PooledModel.load(spark, f"{tmp_path}/other")
 
 
-def test_importances_are_shares_of_the_splits(spark, model):
-    ranked = values(model.feature_importance(spark), "importance_rank", "importance", "feature")
+def test_pooled_importances_are_shares_of_the_splits(spark, pooled):
+    ranked = values(pooled.feature_importance(spark), "importance_rank", "importance", "feature")
     shares = {feature: share for _, share, feature in ranked}
     assert [rank for rank, *_ in ranked] == list(range(1, 18))
     assert list(shares) == sorted(FEATURES, key=lambda name: (-shares[name], name))
@@ -62,23 +116,50 @@ def test_importances_are_shares_of_the_splits(spark, model):
     assert shares["demand_lag24"] > 0 == shares["month"] == shares["temp_c"]
 
 
-def test_constant_negative_or_no_targets(spark, training):
-    for rows in (
-        training.withColumn("demand", F.lit(-2.0)),
-        training.withColumn("demand", F.lit(math.nan)),
-    ):
-        fitted = BoostedTrees(trees=2).fit(rows)
-        assert set(values(fitted.feature_importance(spark), "importance")) == {0}
-        assert set(values(fitted.predict(training), "yhat")) == {0}
+@pytest.mark.parametrize("demand", [-2.0, math.nan])
+def test_constant_negative_or_unknown_demand(spark, training, demand):
+    rows, settings = training.withColumn("demand", F.lit(demand)), TreeSettings(trees=2)
+    fitted = pooled_trees.fit(rows, settings)
+    assert set(values(fitted.feature_importance(spark), "importance")) == {0}
+    assert set(values(fitted.predict(training), "yhat")) == {0}
+    per_zone = zone_trees.predict(zone_trees.fit(rows, settings=settings), training)
+    assert set(values(per_zone, "yhat")) == (set() if math.isnan(demand) else {0})
 
 
-def test_a_pooled_fold_never_learns_from_its_own_future(spark):
-    class LatestHourSeen(BoostedTrees):
-        def fit(self, features, **_):
-            (latest,) = values(features.agg(F.max("hour")))
-            return BoostedModel("all", (latest - START) / timedelta(hours=1), 0, ())
+def test_a_pooled_fold_never_learns_from_its_own_future(spark, monkeypatch):
+    def predict_latest_hour_seen(features, _):
+        (latest,) = values(features.agg(F.max("hour")))
+        return PooledModel("all", (latest - START) / timedelta(hours=1), 0, ())
 
+    monkeypatch.setattr(pooled_trees, "fit", predict_latest_hour_seen)
     series = series_table(spark, early=[1] * 180, late=[1] * 180)
     series = series.where((F.col("zone_id") == "early") | (F.col("hour") >= at("2024-01-02")))
-    found = Backtest(series, folds=2).pooled_forecasts(series_features(series), LatestHourSeen())
+    found = Backtest(series, folds=2).pooled_forecasts(series_features(series), SMALL)
     assert values(found, "fold", "yhat") == [(1, 59)] * 48 + [(2, 83)] * 48
+
+
+@pytest.mark.parametrize("options", [{}, {"pooled": True, "trees": SMALL}])
+def test_the_last_day_is_predicted_better_than_by_the_day_before(spark, data_dir, options):
+    lags = forecasts.demand_lags(spark, data_dir)
+    found = forecasts.gbt_forecast(spark, data_dir, **options).join(
+        lags, ["zone_id", "hour", "demand"]
+    )
+    errors = rmse("demand", "yhat"), rmse("demand", "demand_lag24")
+    ((hours, error, naive_error),) = values(found.agg(F.count("yhat"), *errors))
+    assert hours == 24 * lags.groupBy("zone_id").count().where("count > 48").count()
+    assert error < naive_error
+
+
+def test_learned_models_hold_up_against_the_day_before(spark, data_dir):
+    def pooled_errors(scores) -> dict:
+        error = F.sqrt(F.sum(F.col("rmse") ** 2 * F.col("n_test")) / F.sum("n_test"))
+        pooled = scores.groupBy("model").agg(error, F.sum("n_train"), F.sum("n_test"))
+        return {model: figures for model, *figures in values(pooled)}
+
+    backtest = Backtest(hourly_series(load_table(spark, data_dir, "trips")), min_train=48)
+    day_before = backtest.compare({"naive": lambda *given: seasonal_naive(*given, period=24)})
+    naive_error, *sizes = pooled_errors(day_before)["naive"]
+    found = pooled_errors(forecasts.backtest_learned_models(spark, data_dir))
+    for model, allowance in {"gbt": 1, "additive": 1, "ets": 2}.items():
+        assert found[model][1:] == sizes
+        assert found[model][0] <= allowance * naive_error
