@@ -6,6 +6,8 @@ to 2n + 1. A node that does not split has an infinite threshold.
 
 import numpy as np
 
+_SMALLEST_GAIN = 1e-12
+
 
 def fit(inputs: np.ndarray, target: np.ndarray, settings) -> dict:
     """The mean target, and the nodes and leaf values of all trees, one tree after another."""
@@ -21,41 +23,50 @@ def fit(inputs: np.ndarray, target: np.ndarray, settings) -> dict:
     for _ in range(settings.trees):
         bag = chance.permutation(rows)[: max(1, round(rows * settings.row_fraction))]
         usable = chance.permutation(width) < max(1, round(width * settings.feature_fraction))
-        splits, means = _grow(bins[bag], residual[bag], owner, usable, settings)
-        thresholds = np.where(splits < 0, np.inf, upper_edge[splits])
-        trees.append((owner[splits], thresholds, settings.learning_rate * means))
-        residual -= evaluate(inputs, *trees[-1], settings.depth)
+        splits, leaf = _grow(bins, bag, residual[bag], owner, usable, settings)
+        sizes = np.bincount(leaf[bag], minlength=2**settings.depth)
+        means = np.bincount(leaf[bag], residual[bag], len(sizes)) / np.maximum(sizes, 1)
+        values = settings.learning_rate * means
+        trees.append((owner[splits], np.where(splits < 0, np.inf, upper_edge[splits]), values))
+        residual -= values[leaf]
     parts = map(np.concatenate, zip(*trees))
     return {"base_score": target.mean(), **dict(zip(("features", "thresholds", "leaves"), parts))}
 
 
-def _grow(bins: np.ndarray, residual: np.ndarray, owner: np.ndarray, usable: np.ndarray, settings):
-    """Each node's best bin to split after (-1 for none), and each leaf's mean residual."""
-    node, splits, spare = np.zeros(len(bins), dtype=int), [], settings.leaves - 1
-    candidates, weights = bins[:, usable], np.repeat(residual, usable.sum())
-    earlier_features = (np.cumsum(usable) - usable)[owner]
+def _grow(bins, bag, residual, owner, usable, settings) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a tree on the bag. Return the bin that each node splits after, and every row's leaf.
+
+    A node that does not split has -1: the very last bin, which no row is above.
+    """
+    every_row, node = np.arange(len(bins)), np.zeros(len(bins), dtype=int)
+    candidates, weights = bins[bag].T[usable], np.tile(residual, usable.sum())
+    earlier_features, smallest = (usable.cumsum() - usable)[owner], settings.min_rows_per_leaf
+    splits, spare = np.full(2**settings.depth - 1, -1), settings.leaves - 1
+
     for nodes in 2 ** np.arange(settings.depth):
-        cells = (candidates + (node * len(owner))[:, None]).ravel()
+        # Nodes that are too small to split all share histogram 0, which is dropped.
+        is_open = np.bincount(node[bag], minlength=nodes) >= 2 * smallest
+        open_nodes, offsets = is_open.nonzero()[0], is_open * is_open.cumsum() * len(owner)
+        cells = (candidates + offsets[node[bag]]).ravel()
 
         def left_and_whole(amounts: np.ndarray | None):
-            running = np.bincount(cells, amounts, nodes * len(owner)).reshape(nodes, -1).cumsum(1)
-            whole = running[:, -1:] / usable.sum()
+            histograms = np.bincount(cells, amounts, (len(open_nodes) + 1) * len(owner))
+            running = histograms.reshape(-1, len(owner))[1:].cumsum(axis=1)
+            whole = running[:, -1:] / len(candidates)
             return running - whole * earlier_features, whole
 
         (left_count, count), (left_sum, total) = left_and_whole(None), left_and_whole(weights)
-        pairs, smallest = left_count * (count - left_count), settings.min_rows_per_leaf
-        is_allowed = pairs >= smallest * np.maximum(count - smallest, smallest)
-        gains = is_allowed * (left_sum * count - total * left_count) ** 2 / np.maximum(pairs, 1)
-        gain = gains.max(axis=1) / np.maximum(count[:, 0], 1)
-        is_split = (gain > 1e-12) & (np.argsort(np.argsort(-gain)) < spare)
-        best = np.where(is_split, gains.argmax(axis=1), -1)
+        pairs = left_count * (count - left_count)
+        pairs[pairs < smallest * (count - smallest)] = np.inf
+        gains = (left_sum - left_count * (total / count)) ** 2 / pairs
+        gain = gains.max(axis=1) * count[:, 0]
+        chosen = np.argsort(-gain)[: min(spare, np.count_nonzero(gain > _SMALLEST_GAIN))]
 
-        splits.append(best)
-        spare -= is_split.sum()
-        is_above = bins[np.arange(len(bins)), owner[best][node]] > best[node]
-        node = 2 * node + (is_split[node] & is_above)
-    sizes = np.bincount(node, minlength=2**settings.depth)
-    return np.concatenate(splits), np.bincount(node, residual, len(sizes)) / np.maximum(sizes, 1)
+        level = splits[nodes - 1 : 2 * nodes - 1]
+        level[open_nodes[chosen]] = gains.argmax(axis=1)[chosen]
+        spare -= len(chosen)
+        node = 2 * node + (bins[every_row, owner[level][node]] > (level % len(owner))[node])
+    return splits, node
 
 
 def evaluate(inputs: np.ndarray, features, thresholds, leaves, depth: int) -> np.ndarray:
