@@ -35,25 +35,20 @@ def fit(
     time = (hours - first_hour) / span
     bend_count = min(CHANGEPOINTS, int(len(time) * CHANGEPOINT_RANGE) - 1)
     bends = np.linspace(0.0, CHANGEPOINT_RANGE, bend_count + 1)[1:]
-    usable = {period: harmonics for period, harmonics in cycles.items() if period <= span + 1}
     rates = np.array(
-        [2 * np.pi * k / p for p, order in usable.items() for k in range(1, order + 1)]
-    )
-    angles = np.outer(hours, rates)
-    design = np.column_stack(
         [
-            np.ones_like(time),
-            time,
-            np.maximum(time[:, None] - bends, 0),
-            np.cos(angles),
-            np.sin(angles),
+            2 * np.pi * harmonic / period
+            for period, harmonics in cycles.items()
+            if period <= span + 1
+            for harmonic in range(1, harmonics + 1)
         ]
     )
+    hinges, angles = np.maximum(time[:, None] - bends, 0), np.outer(hours, rates)
+    design = np.column_stack([np.ones_like(time), time, hinges, np.cos(angles), np.sin(angles)])
 
     weights, variance = _most_probable(design, target, bend_count, changepoint_scale)
-    (offset, slope), changes, cosines, sines = np.split(
-        weights, np.cumsum([2, bend_count, len(rates)])
-    )
+    sections = np.cumsum([2, bend_count, len(rates)])
+    (offset, slope), changes, cosines, sines = np.split(weights, sections)
     # Future slope changes are taken to be as frequent and as large as past ones.
     typical_change = np.abs(changes).mean() if bend_count else 0.0
     return {

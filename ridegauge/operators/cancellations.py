@@ -9,6 +9,7 @@ from ridegauge.functions.numeric import flag, percent, round_half_up
 from ridegauge.functions.status import is_cancelled, is_completed, is_unserved
 from ridegauge.operators.joins import join_groups
 from ridegauge.operators.statistics import exact_quantiles
+from ridegauge.operators.versions import one_per_key
 from ridegauge.runtime import checkpoint
 
 # The reason codes of the app. Any other text is reported as "other".
@@ -23,11 +24,13 @@ def with_cancelling_party(trips: DataFrame, cancellations: DataFrame) -> DataFra
     Cancellations are reduced to one row per trip, so they never multiply a trip. If one trip id
     dominates ``trips``, adaptive execution splits its partition.
     """
-    parties = cancellations.groupBy("trip_id").agg(
+    parties = cancellations.dropna(subset="trip_id").groupBy("trip_id").agg(
         F.bool_or(F.col("cancelled_by") == "rider").alias("by_rider"),
         F.bool_or(F.col("cancelled_by") == "driver").alias("by_driver"),
     )
-    return trips.join(parties, "trip_id", "left")
+    # Spark splits only joins that read two shuffles directly. A plain join would reuse the
+    # aggregate's partitioning instead; the null-safe one shuffles its small result again.
+    return join_groups(trips, parties, ["trip_id"], "left")
 
 
 def _rate_per_slot(trips: DataFrame, *more_measures: Column) -> DataFrame:
@@ -69,14 +72,11 @@ def cancellation_patterns(cancellations: DataFrame, trips: DataFrame) -> DataFra
     stated = F.col("cancel_reason")
     reason = F.when(stated.isNull() | stated.isin(*REASON_CODES), stated).otherwise("other")
     keys = ["city", "cancelled_by", "reason"]
-    matched = checkpoint(
-        cancellations.withColumn("reason", reason)
-        .select("trip_id", "cancelled_by", "reason", "wait_time_sec", "eta_at_request")
-        .distinct()
-        .join(trips.select("trip_id", "city"), "trip_id")
-        .distinct()
-        .drop("trip_id")
+    notices = cancellations.select(
+        "trip_id", "cancelled_by", reason.alias("reason"), "wait_time_sec", "eta_at_request"
     )
+    cities = one_per_key(trips.select("trip_id", "city"), ["trip_id"])
+    matched = checkpoint(one_per_key(notices, ["trip_id"]).join(cities, "trip_id").drop("trip_id"))
     city_total = F.sum("cancellations").over(Window.partitionBy("city"))
     counts = (
         matched.groupBy(*keys)

@@ -1,6 +1,6 @@
 """The declared constraints, as an audit of the extracts and as a gate to the warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,24 +28,19 @@ def _parent_keys(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     return tables[link.parent].select(*TABLES[link.parent].key).toDF(link.name).distinct()
 
 
-def count_violations(
-    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec] = WAREHOUSE_TABLES
-) -> DataFrame:
-    """``violations`` for every ``table_name`` and ``rule``.
+def count_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``violations`` for every ``table_name`` and ``rule`` of the warehouse tables.
 
     A key counts its surplus rows. Every other rule counts the rows that break it.
     """
     findings = union_all(
         part.withColumn("table_name", F.lit(spec.name))
-        for spec in specs
+        for spec in WAREHOUSE_TABLES
         for part in _findings(spec, tables)
     )
-    totals = [F.sum(rule) if rule in findings.columns else F.lit(None) for rule in RULES]
     return (
         findings.groupBy("table_name")
-        .agg(
-            *(F.coalesce(total, F.lit(0).cast("long")).alias(r) for r, total in zip(RULES, totals))
-        )
+        .agg(*(F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in RULES))
         .unpivot("table_name", list(RULES), "rule", "violations")
     )
 
@@ -79,6 +74,7 @@ def screen_table(rows: DataFrame, spec: TableSpec, loaded: Mapping[str, DataFram
     if link := spec.foreign_key:
         parents = _parent_keys(spec, loaded).withColumn("_known", F.lit(True))
         if spec.key == (link.name,):
+            # One row per value cannot be skewed, and such a parent is as large as the table.
             checked = checked.join(parents, link.name, "left")
         else:
             checked = join_lookup(checked, parents, [link.name])

@@ -42,6 +42,7 @@ def hotspot_regions(trips: DataFrame, squares_per_degree: int = 512) -> DataFram
         on_grid(trips, "pickup_lat", "pickup_lon", squares_per_degree)
         .groupBy("grid_row", "grid_col")
         .agg(
+            F.lit(1).cast("long").alias("squares"),
             F.count("*").alias("pickups"),
             F.sum("pickup_lat").alias("sum_lat"),
             F.sum("pickup_lon").alias("sum_lon"),
@@ -49,10 +50,7 @@ def hotspot_regions(trips: DataFrame, squares_per_degree: int = 512) -> DataFram
     )
     dense = squares.where(F.col("pickups") > squares.agg(F.avg("pickups")).scalar())
     sums = ["squares", "pickups", "sum_lat", "sum_lon"]
-    regions = merge_touching(
-        dense.withColumn("squares", F.lit(1).cast("long")), sums, squares_per_degree
-    )
-    return regions.select(
+    return merge_touching(dense, sums, squares_per_degree).select(
         "grid_row",
         "grid_col",
         "squares",

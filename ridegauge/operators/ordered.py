@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ridegauge.operators.joins import Lookup, union_all
 from ridegauge.runtime import ROWS_PER_KEY
 
+SIGHTINGS_OF_A_HOT_KEY = 200
+
 
 def split_hot_keys(
     rows: DataFrame,
@@ -25,8 +27,7 @@ def split_hot_keys(
     Keys with at most ``spark.ridegauge.rowsPerKey`` rows are shuffled once, whole, and
     ``calculate`` gets them with no bucket. Other keys lose their copies before they are shuffled.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    hot_keys = Lookup(counts.where(F.col("_rows") > ROWS_PER_KEY.value(rows.sparkSession)))
+    hot_keys = Lookup(_hot_keys(rows, key))
     if not hot_keys.size_in_bytes:
         return calculate(rows.repartition(key).distinct(), None)
     marked = hot_keys.attach_to(rows, [key])
@@ -35,6 +36,14 @@ def split_hot_keys(
     return calculate(ordinary.distinct(), None).unionByName(calculate(hot.distinct(), bucket))
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    # An estimate will do: it only picks each key's route, and either route handles all its rows.
+    limit = ROWS_PER_KEY.value(rows.sparkSession)
+    share = min(1.0, SIGHTINGS_OF_A_HOT_KEY / limit)
+    counts = rows.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    return counts.where(F.col("_rows") > limit * share)
+
+
 def with_running_sums(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,8 +6,10 @@ number of passes is thus fixed however long a region is, and geometry bounds wha
 at 512 squares per degree, four passes and a few million rows even if the whole globe were dense.
 """
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,13 @@ def merge_touching(squares: DataFrame, sums: Sequence[str], squares_per_degree:
     )
     tile = ["side", F.floor(F.col("y") / F.col("side")), F.floor(F.col("x") / F.col("side"))]
 
-    def merge(rows):
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
         return tiles.merge_tile(rows, list(sums))
 
-    covered = 0
-    while covered <= 2 * west:
+    # The last pass has one tile as wide as the map.
+    widenings = math.ceil(math.log((2 * west + 1) / FIRST_TILE_SIDE, tiles.GROWTH))
+    for _ in range(1 + max(widenings, 0)):
         pieces = pieces.groupBy(*tile).applyInPandas(merge, pieces.schema)
-        covered = covered * tiles.GROWTH or FIRST_TILE_SIDE
     return pieces.where(F.col("y") * tiles.ROW_STRIDE + F.col("x") == F.col("region")).select(
         (F.col("y") - south).cast("int").alias("grid_row"),
         (F.col("x") - west).cast("int").alias("grid_col"),

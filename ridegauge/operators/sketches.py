@@ -12,6 +12,13 @@ from ridegauge.functions.status import is_completed
 MEASURES = ("fare_amount", "duration_min", "distance_km")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Every input task can hold a sketch of a busy group, so these are first merged in this many parts.
+MERGE_PARTS = 64
+
+
+def _merge_part() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_PARTS))
+
 
 def approx_active_users(trips: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct riders and drivers per city by day, week and month.
@@ -27,7 +34,8 @@ def approx_active_users(trips: DataFrame, precision: int = 14) -> DataFrame:
     def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, precision)).alias(name)
 
-    daily = trips.groupBy("city", times.utc_date("request_time").alias("day")).agg(
+    dated = trips.withColumns({"day": times.utc_date("request_time"), "part": _merge_part()})
+    daily = dated.groupBy("city", "day", "part").agg(
         F.count("*").alias("requests"),
         sketch("rider_id").alias("riders"),
         sketch("driver_id").alias("drivers"),
@@ -46,20 +54,33 @@ def approx_active_users(trips: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def approx_trip_quantiles(
-    trips: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 5_000
+    trips: DataFrame, quantiles: Mapping[str, float] = QUANTILES, sketch_size: int = 4_096
 ) -> DataFrame:
-    """Quantiles of completed trips per zone and measure, within ``n / accuracy`` sorted places."""
+    """Quantiles of completed trips per zone and measure, from KLL sketches.
+
+    Each is one of the group's values. It is exact up to ``sketch_size`` values, and beyond that
+    its place among them is typically off by less than 0.05%.
+    """
 
     def summary(name: str) -> Column:
-        estimates = F.percentile_approx(finite(name), list(quantiles.values()), accuracy)
-        return F.struct(F.count(finite(name)).alias("n"), estimates.alias("values")).alias(name)
+        sketch = F.kll_sketch_agg_double(finite(name), sketch_size)
+        return F.struct(F.count(finite(name)).alias("n"), sketch.alias("sketch")).alias(name)
 
-    values = [F.col("summary.values")[place].alias(name) for place, name in enumerate(quantiles)]
+    estimates = [
+        F.kll_sketch_get_quantile_double(F.col("sketch"), F.lit(fraction)).alias(name)
+        for name, fraction in quantiles.items()
+    ]
     return (
         trips.where(is_completed())
-        .groupBy("zone_id")
+        .select("zone_id", _merge_part().alias("part"), *MEASURES)
+        .groupBy("zone_id", "part")
         .agg(*map(summary, MEASURES))
         .unpivot("zone_id", list(MEASURES), "measure", "summary")
         .where(F.col("summary.n") > 0)
-        .select("zone_id", "measure", "summary.n", *values)
+        .groupBy("zone_id", "measure")
+        .agg(
+            F.sum("summary.n").alias("n"),
+            F.kll_merge_agg_double("summary.sketch", sketch_size).alias("sketch"),
+        )
+        .select("zone_id", "measure", "n", *estimates)
     )

@@ -1,6 +1,6 @@
 """Exact quantiles, standard scores and outlier fences, without gathering a group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,21 +30,7 @@ def exact_quantiles(
         F.col(column).cast("double").alias("_value"),
         magnitude_bucket(column).alias("_bucket"),
     )
-
-    group = Window.partitionBy(*keys, "_fraction")
-    fractions = F.lit(sorted({float(fraction) for fraction in quantiles.values()}))
-    in_earlier_buckets = F.sum(count).over(group.orderBy("_bucket")) - count
-    wanted = (
-        values.groupBy(*keys, "_bucket")
-        .count()
-        .withColumn("_fraction", F.explode(fractions))
-        .withColumn(
-            "_place", (F.sum(count).over(group) - 1) * F.col("_fraction") - in_earlier_buckets
-        )
-        .where((place > -1) & (place < count))
-        .drop("count")
-    )
-
+    wanted = _wanted_places(values, keys, quantiles.values())
     join = join_groups if lazy else join_lookup
     in_bucket = Window.partitionBy(*keys, "_fraction", "_bucket").orderBy(value)
     ranked = (
@@ -66,6 +52,25 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
 
 
+def _wanted_places(values: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """The buckets that each quantile draws on, and its ``_place`` counted from their first value.
+
+    A quantile that falls between two buckets has a row for both.
+    """
+    count, place = F.col("count"), F.col("_place")
+    group = Window.partitionBy(*keys, "_fraction")
+    place_in_group = (F.sum(count).over(group) - 1) * F.col("_fraction")
+    in_earlier_buckets = F.sum(count).over(group.orderBy("_bucket")) - count
+    return (
+        values.groupBy(*keys, "_bucket")
+        .count()
+        .withColumn("_fraction", F.explode(F.lit(sorted(set(map(float, fractions))))))
+        .withColumn("_place", place_in_group - in_earlier_buckets)
+        .where((place > -1) & (place < count))
+        .drop("count")
+    )
+
+
 def within_iqr_fences(rows: DataFrame, column: str, multiplier: float = 3.0) -> DataFrame:
     """Keep rows at most ``multiplier`` interquartile ranges outside the column's quartiles.
 

@@ -8,17 +8,25 @@ from ridegauge.operators.joins import union_all
 from ridegauge.operators.versions import one_per_key
 from ridegauge.operators.weather import CONDITIONS
 from ridegauge.runtime import output_folder, run_together
+from ridegauge.sources import files
 from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts
 from ridegauge.sources.schemas import DRIVERS, TRIP_COLUMNS, TRIPS, TableSpec
 from ridegauge.sources.screened import store_screened
 from ridegauge.sources.tables import store
-from ridegauge.sources.trip_csv import parse_trip_lines
+from ridegauge.sources.trip_csv import parse_trip_lines, read_upload_lines
 from ridegauge.warehouse import etl, ingest
 
 
+def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the files in ``uploads`` if there is such a folder, else ``trip_lines``."""
+    if files.exists(spark, f"{data_dir}/uploads"):
+        return read_upload_lines(spark, f"{data_dir}/uploads")
+    return load_table(spark, data_dir, "trip_lines")
+
+
 def load_trip_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store uploaded CSV lines as typed trips, and unreadable lines with their file and reason."""
-    parsed = parse_trip_lines(load_table(spark, data_dir, "trip_lines"))
+    parsed = parse_trip_lines(_uploaded_lines(spark, data_dir))
     stored = store_screened(parsed, f"{output_folder(spark, output_dir)}/uploaded_trips")
     return stored.accepted.select("line_id", *TRIP_COLUMNS)
 
@@ -41,8 +49,9 @@ def enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def trip_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, clean and enrich uploaded lines. A restart reuses the stages that had finished."""
-    inputs = load_tables(spark, data_dir, "trip_lines", "weather", "local_events")
-    return etl.run_trip_etl(*inputs, output_folder(spark, output_dir)).select(
+    lines = _uploaded_lines(spark, data_dir)
+    weather, local_events = load_tables(spark, data_dir, "weather", "local_events")
+    return etl.run_trip_etl(lines, weather, local_events, output_folder(spark, output_dir)).select(
         "trip_id",
         "line_id",
         "request_time",

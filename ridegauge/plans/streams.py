@@ -11,7 +11,7 @@ from ridegauge.runtime import output_folder, run_together
 from ridegauge.streaming import jobs
 from ridegauge.streaming.feeds import replay_extract
 from ridegauge.streaming.runner import StreamJob
-from ridegauge.warehouse.layout import BY_DAY
+from ridegauge.warehouse.layout import BY_DAY, BY_MONTH
 
 
 def _backfill(
@@ -47,7 +47,7 @@ def stream_hourly_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly demand per zone up to date as trips arrive."""
-    return _backfill(spark, data_dir, output_dir, jobs.hourly_demand, "trips").drop(*BY_DAY)
+    return _backfill(spark, data_dir, output_dir, jobs.hourly_demand, "trips").drop(*BY_MONTH)
 
 
 def stream_shortage_alerts(
@@ -55,7 +55,7 @@ def stream_shortage_alerts(
 ) -> DataFrame:
     """Keep the list of zone-hours short of drivers current as trips and reports arrive."""
     alerts = _backfill(spark, data_dir, output_dir, jobs.shortage_alerts, "trips", "drivers")
-    return alerts.drop(*BY_DAY)
+    return alerts.drop(*BY_MONTH)
 
 
 def stream_driver_status(

@@ -63,15 +63,11 @@ def write_features(
         json_object(geometry).alias("geometry"),
         F.struct(*names).alias("properties"),
     )
-    collection = F.struct(
-        F.lit("FeatureCollection").alias("type"), F.collect_list(feature).alias("features")
-    )
-    (
+    collections = (
         with_finite_numbers(rows)
         .groupBy(F.pmod(F.xxhash64(*names), F.lit(file_count)))
-        .agg(F.to_json(collection, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("json"))
-        .select("json")
-        .write.option("maxRecordsPerFile", 1)
-        .mode("overwrite")
-        .text(folder)
+        .agg(F.collect_list(feature).alias("features"))
+        .select(F.lit("FeatureCollection").alias("type"), "features")
     )
+    writer = collections.write.options(maxRecordsPerFile=1, ignoreNullFields=False, timeZone="UTC")
+    writer.json(folder, mode="overwrite")

@@ -30,6 +30,13 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     gather: bool = True
 
+    @classmethod
+    def for_rows(
+        cls, rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), gather: bool = True
+    ) -> "StoredTable":
+        """A table with the columns of ``rows``. Nothing is written yet."""
+        return cls(rows.sparkSession, path, rows.schema, partition_by, gather)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
         paths = [self.path] if files.exists(self.spark, self.path) else []
@@ -50,34 +57,34 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(mode="append")
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+    def overwrite_partitions(self, rows: DataFrame, vacated: Collection[str] = ()) -> None:
         """Replace the partitions that the rows belong to, and leave all others untouched.
 
-        Those of the named ``partitions`` that get no rows become empty.
+        Those named in ``vacated`` become empty if they get no rows.
         """
-        emptied = set(partitions) - set(self.partitions_of(rows)) if partitions else ()
+        emptied = set(vacated) - set(self.partitions_of(rows)) if vacated else ()
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         for partition in emptied:
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Replace partitions by rows that were computed from those very partitions.
+    def rewrite_partitions(self, rows: DataFrame, vacated: Collection[str] = ()) -> None:
+        """:meth:`overwrite_partitions` for rows that were computed from those very partitions.
 
         Spark swaps partition folders one after another, so a stop in between could lose the only
         copy of some rows. The new rows are therefore saved beside the table first, with a note
         from which :meth:`finish_rewrite` can repeat the swap.
         """
         rows.write.parquet(self._pending_rows, mode="overwrite")
-        files.write_note(self.spark, self._pending_note, "\n".join([*partitions, _END_OF_NOTE]))
+        files.write_note(self.spark, self._pending_note, "\n".join([*vacated, _END_OF_NOTE]))
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that is under way, if any. Call it before computing the next one."""
-        *partitions, last_line = files.read_note(self.spark, self._pending_note).split("\n")
+        *vacated, last_line = files.read_note(self.spark, self._pending_note).split("\n")
         if last_line == _END_OF_NOTE:
             rows = self.spark.read.schema(self.schema).parquet(self._pending_rows)
-            self.overwrite_partitions(rows, partitions)
+            self.overwrite_partitions(rows, vacated)
             files.write_note(self.spark, self._pending_note, "")
 
     @property
@@ -86,7 +93,7 @@ class StoredTable:
 
     @property
     def _pending_note(self) -> str:
-        return f"{self.path}/_rewrite/partitions.txt"
+        return f"{self.path}/_rewrite/pending.txt"
 
     def _partition(self) -> Column:
         levels = [
@@ -106,6 +113,6 @@ class StoredTable:
 
 def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write rows as a table, replacing an earlier run's, and return a scan of what was stored."""
-    table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)
+    table = StoredTable.for_rows(rows, path, partition_by)
     table.overwrite(rows)
     return table.read()

@@ -24,16 +24,19 @@ def read_feed(
 def replay_extract(
     spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a stored extract in about ``batches`` batches or more, to backfill a job from history.
+    """Stream a stored extract in several batches, to backfill a job from history.
 
-    An extract of many Parquet files is streamed where it lies. Any other is first cut into such
-    files under ``folder``, in stored order. That happens once, so a restart finds the same files.
+    An extract of at least ``batches`` Parquet files is streamed where it lies, and a later run
+    picks up files added to it. Any other is first cut into such files under ``folder``, in stored
+    order. That happens only once, so that a restart finds the same files.
     """
-    extract, source = load_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
-    if len(extract.inputFiles()) < max(batches, 2) or not files.exists(spark, source):
-        source = f"{folder}/feeds/{name}"
-        if not files.is_finished(spark, source):
-            rows_per_file = min(math.ceil(extract.count() / batches), MAX_ROWS_PER_FILE)
-            extract.write.option("maxRecordsPerFile", rows_per_file).parquet(source, "overwrite")
+    extract = load_table(spark, data_dir, name)
+    original, copy = f"{data_dir}/{name}.parquet", f"{folder}/feeds/{name}"
+    is_streamable = len(extract.inputFiles()) >= max(batches, 2) and files.exists(spark, original)
+    if not is_streamable and not files.is_finished(spark, copy):
+        rows_per_file = min(math.ceil(extract.count() / batches), MAX_ROWS_PER_FILE)
+        extract.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, "overwrite")
+    source = original if is_streamable and not files.is_finished(spark, copy) else copy
+
     file_count = len(spark.read.schema(extract.schema).parquet(source).inputFiles())
     return read_feed(spark, source, name, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))

@@ -1,7 +1,9 @@
 """The streaming jobs. Each takes streaming DataFrames from any source, and its table's path."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +23,31 @@ from ridegauge.warehouse import layout
 ZONE_HOUR = ("hour", "city", "zone_id")
 
 
-def _daily_table(rows: DataFrame, path: str) -> StoredTable:
-    return StoredTable(rows.sparkSession, path, rows.schema, layout.BY_DAY)
+def _first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row once.
+
+    Streaming de-duplication would shuffle every copy of a row to the same task, so copies are
+    thinned out first, one Arrow batch at a time.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
 def trip_ingest(trips: DataFrame, path: str) -> StreamJob:
     """Store each arriving trip once, by month and day, however far apart its copies come."""
     rows = layout.with_stored_columns(trips, TRIPS)
-    table = _daily_table(rows, path)
+    table = StoredTable.for_rows(rows, path, layout.BY_DAY)
     return StreamJob(rows, table, partial(sinks.insert_new, table, keys=TRIPS.key))
 
 
 def hourly_demand(trips: DataFrame, path: str) -> StreamJob:
     """Keep requests, outcomes and mean surge per zone-hour. State is one row per zone-hour."""
-    totals = layout.with_day(hourly_demand_zone(trips).drop("avg_fare"), "hour")
-    table = _daily_table(totals, path)
+    totals = layout.with_month(hourly_demand_zone(trips).drop("avg_fare"), "hour")
+    table = StoredTable.for_rows(totals, path, layout.BY_MONTH)
     write = partial(sinks.replace_rows, table, keys=ZONE_HOUR)
     return StreamJob(totals, table, write, stateful=True)
 
@@ -51,11 +63,8 @@ def shortage_alerts(
     report_hour = times.hour_start("driver_status_ts").alias("hour")
     placed = all_present(["city", "zone_id"])
     requests = trips.where(placed).select(request_hour(), "city", "zone_id", F.lit(1).alias("trip"))
-    sightings = (
-        drivers.where(placed & is_available())
-        .select(report_hour, "city", "zone_id", "driver_id")
-        .dropDuplicates()
-    )
+    online = drivers.where(placed & is_available())
+    sightings = _first_occurrences(online.select(report_hour, "city", "zone_id", "driver_id"))
     balance = (
         union_all([requests, sightings])
         .groupBy(*ZONE_HOUR)
@@ -63,8 +72,8 @@ def shortage_alerts(
         .withColumn("gap", F.col("demand") - F.col("supply"))
         .withColumn("ratio", F.try_divide("demand", "supply"))
     )
-    rows = layout.with_day(balance, "hour")
-    table = _daily_table(rows, path)
+    rows = layout.with_month(balance, "hour")
+    table = StoredTable.for_rows(rows, path, layout.BY_MONTH)
     write = partial(sinks.replace_rows, table, keys=ZONE_HOUR, keep=F.col("ratio") > max_ratio)
     return StreamJob(rows, table, write, stateful=True)
 
@@ -73,7 +82,7 @@ def driver_status(drivers: DataFrame, path: str, buckets: int = 8) -> StreamJob:
     """Keep each driver's latest report. The table is the state, so keep ``buckets`` as it is."""
     reports = with_finite_numbers(drivers.drop("shift_start", "shift_end"))
     rows = reports.withColumn("bucket", F.pmod(F.hash("driver_id"), F.lit(buckets)))
-    table = StoredTable(rows.sparkSession, path, rows.schema, ("bucket",))
+    table = StoredTable.for_rows(rows, path, ("bucket",))
     write = partial(sinks.keep_latest, table, keys=["driver_id"], version="driver_status_ts")
     return StreamJob(rows, table, write)
 
@@ -95,5 +104,5 @@ def cancellation_match(trips: DataFrame, cancellations: DataFrame, path: str) ->
         .withColumn("seconds_to_cancel", times.seconds_between("request_time", "cancel_time"))
     )
     rows = layout.with_day(matches, "request_time")
-    table = _daily_table(rows, path)
+    table = StoredTable.for_rows(rows, path, layout.BY_DAY)
     return StreamJob(rows, table, partial(sinks.insert_new, table, keys=TRIPS.key), stateful=True)

@@ -25,8 +25,10 @@ def replace_rows(
     table.finish_rewrite()
     if partitions := table.partitions_of(batch):
         unchanged = join_groups(table.read(partitions), batch.select(*keys), keys, "left_anti")
-        current = batch if keep is None else batch.where(keep)
-        table.rewrite_partitions(unchanged.unionByName(current), partitions)
+        if keep is None:
+            table.rewrite_partitions(unchanged.unionByName(batch))
+        else:
+            table.rewrite_partitions(unchanged.unionByName(batch.where(keep)), vacated=partitions)
 
 
 def keep_latest(table: StoredTable, batch: DataFrame, keys: Sequence[str], version: str) -> None:
@@ -34,4 +36,4 @@ def keep_latest(table: StoredTable, batch: DataFrame, keys: Sequence[str], versi
     table.finish_rewrite()
     if partitions := table.partitions_of(batch):
         candidates = table.read(partitions).unionByName(batch)
-        table.rewrite_partitions(latest_per_key(candidates, keys, version), partitions)
+        table.rewrite_partitions(latest_per_key(candidates, keys, version))

@@ -45,7 +45,7 @@ class CurrentTrips:
         self._columns = [*originals.columns, "update_id"]
         versions = one_per_key(originals, TRIPS.key)
         rows = self._as_stored(versions.withColumn("update_id", F.lit(None).cast("long")))
-        self.table = StoredTable(rows.sparkSession, path, rows.schema, layout.BY_DAY)
+        self.table = StoredTable.for_rows(rows, path, layout.BY_DAY)
         _create_once(self.table, rows)
 
     def merge(self, updates: DataFrame) -> None:
@@ -61,9 +61,9 @@ class CurrentTrips:
             "trip_id", F.struct("update_id", *layout.BY_DAY).alias("old")
         )
         is_newer = F.coalesce(F.col("update_id") > F.col("old.update_id"), F.lit(True))
-        # An inner lookup first: unlike the outer join, it needs no shuffle of the stored trips
+        # A semi join first: unlike the outer join, it needs no shuffle of the stored trips
         # as long as Spark finds the batch small enough to broadcast.
-        replaced = stored.join(updates.select("trip_id"), "trip_id", "left_semi")
+        replaced = stored.join(updates.select("trip_id").distinct(), "trip_id", "left_semi")
         winners = checkpoint(newest.join(replaced, "trip_id", "left").where(is_newer))
 
         days = winners.select(*layout.BY_DAY).union(winners.select("old.*").select(*layout.BY_DAY))
@@ -100,7 +100,7 @@ class DemandSnapshot:
         """Open the snapshot at ``path``, first building it from the trips if it is new."""
         rows = self._summarize(trips.table.read())
         self.trips = trips
-        self.table = StoredTable(rows.sparkSession, path, rows.schema, layout.BY_DAY)
+        self.table = StoredTable.for_rows(rows, path, layout.BY_DAY)
         _create_once(self.table, rows)
 
     def merge(self, updates: DataFrame) -> None:

@@ -9,7 +9,7 @@ from ridegauge.sources.tables import StoredTable
 
 BY_MONTH = ("month",)
 
-# Tables that change in place also have a folder per day, so that a change rewrites little.
+# Large tables that change in place also have a folder per day, so that a change rewrites little.
 BY_DAY = ("month", "request_date")
 
 
@@ -17,14 +17,16 @@ def with_stored_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add what a stored table derives: its ``month``, and the request fields of trips."""
     if spec is TRIPS:
         rows = with_request_fields(rows)
-    return rows.withColumn("month", times.month_label(spec.month_of)) if spec.month_of else rows
+    return with_month(rows, spec.month_of) if spec.month_of else rows
+
+
+def with_month(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("month", times.month_label(time))
 
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
     """Add the :data:`BY_DAY` columns to figures about the requests made at ``time``."""
-    return rows.withColumns(
-        {"month": times.month_label(time), "request_date": times.utc_date(time)}
-    )
+    return with_month(rows, time).withColumn("request_date", times.utc_date(time))
 
 
 def write_monthly(rows: DataFrame, spec: TableSpec, path: str) -> StoredTable:
@@ -33,6 +35,6 @@ def write_monthly(rows: DataFrame, spec: TableSpec, path: str) -> StoredTable:
     Logs lie roughly in time order, so the rows need no shuffle.
     """
     rows = with_stored_columns(rows, spec)
-    table = StoredTable(rows.sparkSession, path, rows.schema, BY_MONTH, gather=False)
+    table = StoredTable.for_rows(rows, path, BY_MONTH, gather=False)
     table.overwrite_partitions(rows)
     return table

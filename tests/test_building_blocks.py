@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridegauge.operators import ordered, periods, sampling, statistics
+from ridegauge.operators.cancellations import with_cancelling_party
 from ridegauge.operators.joins import join_lookup
 from ridegauge.operators.versions import latest_per_key
 from tests.builders import START, at, frame, table, values
@@ -181,3 +182,17 @@ def test_a_sample_depends_on_nothing_but_keys_and_seed(spark):
 def test_a_sample_is_full_even_if_the_first_draw_falls_short(spark):
     rows = spark.range(500).withColumn("twice", F.col("id") * 2)
     assert {sampling.repeatable_sample(rows, "id", 1, seed).count() for seed in range(12)} == {1}
+
+
+def test_the_partition_of_a_dominant_trip_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    trip_id = F.least("id", F.lit(2)).cast("string").alias("trip_id")
+    trips = session.range(200_000, numPartitions=4).select(trip_id)
+    notices = table(session, "cancellations", {"cancelled_by": "driver"}, {})
+    counted = with_cancelling_party(trips, notices).groupBy("by_rider").count()
+    assert values(counted) == [(None, 1), (False, 1), (True, 199_998)]
+    assert "skew=true" in plan_of(counted)
