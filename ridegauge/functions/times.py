@@ -4,7 +4,7 @@ Fields are derived from the epoch offset of a timestamp, so they do not depend o
 time zone and no job has to change it.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -101,6 +101,11 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return micros_between(start, end) / MICROS_PER_MINUTE
 
 
+def utc_literal(moment: datetime) -> Column:
+    """A fixed moment, taken to be UTC if it names no zone."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
 def parse_utc(text: ColumnOrName) -> Column:
     """Read an ISO date and time, as UTC unless it states an offset. Anything else gives null."""
     text = as_column(text)

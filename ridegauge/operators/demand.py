@@ -94,10 +94,7 @@ def city_kpis(trips: DataFrame) -> DataFrame:
 
 def trailing_start(as_of: datetime | None, span: timedelta) -> Column:
     """The moment ``span`` before ``as_of``, which is UTC if it names no zone and now if None."""
-    if as_of is None:
-        end = F.current_timestamp()
-    else:
-        end = times.parse_utc(F.lit(as_of.isoformat()))
+    end = F.current_timestamp() if as_of is None else times.utc_literal(as_of)
     return F.timestamp_micros(F.unix_micros(end) - span // timedelta(microseconds=1))
 
 

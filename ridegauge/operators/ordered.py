@@ -22,18 +22,19 @@ def split_hot_keys(
     bucket: Column,
     calculate: Callable[[DataFrame, Column | None], DataFrame],
 ) -> DataFrame:
-    """Run an order-dependent calculation on the distinct rows, with buckets only for hot keys.
+    """Run an order-dependent calculation on all rows, with buckets only for hot keys.
 
     Keys with at most ``spark.ridegauge.rowsPerKey`` rows are shuffled once, whole, and
-    ``calculate`` gets them with no bucket. Other keys lose their copies before they are shuffled.
+    ``calculate`` gets them with no bucket. Other keys lose their copies before they are shuffled,
+    so the result must not depend on copies.
     """
     hot_keys = Lookup(_hot_keys(rows, key))
     if not hot_keys.size_in_bytes:
-        return calculate(rows.repartition(key).distinct(), None)
+        return calculate(rows.repartition(key), None)
     marked = hot_keys.attach_to(rows, [key])
     ordinary = marked.where(F.col("_rows").isNull()).drop("_rows").repartition(key)
     hot = marked.where(F.col("_rows").isNotNull()).drop("_rows")
-    return calculate(ordinary.distinct(), None).unionByName(calculate(hot.distinct(), bucket))
+    return calculate(ordinary, None).unionByName(calculate(hot.distinct(), bucket))
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A status holds until the same driver's next report. One id can account for a large part of the log
 (a faulty device, a shared account), so the reports of such an id are sorted one hour at a time.
+A copy of a report lasts no time, so it changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame, Window

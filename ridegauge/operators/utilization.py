@@ -52,7 +52,7 @@ def driver_idle_time(trips: DataFrame) -> DataFrame:
     wait = F.greatest(times.micros_between("dropoff_ts", "next_pickup"), F.lit(0))
 
     def sum_waits(part: DataFrame, bucket: Column | None) -> DataFrame:
-        dated = part.withColumn("work_date", times.utc_date("pickup_ts"))
+        dated = part.distinct().withColumn("work_date", times.utc_date("pickup_ts"))
         chained = with_next(dated, day, ["pickup_ts", "trip_id"], bucket, "next_pickup")
         return chained.groupBy(*day).agg(
             F.count("*").alias("trips"),

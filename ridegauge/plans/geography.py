@@ -10,6 +10,7 @@ from ridegauge.operators.grid import with_grid_square
 from ridegauge.operators.hexgrid import with_hex_cell
 from ridegauge.operators.joins import union_all
 from ridegauge.operators.zoning import ZoneIndex
+from ridegauge.runtime import on_all_cores
 from ridegauge.sources.extracts import load_table, load_tables
 
 _TRIP_ENDS = ("pickup", "dropoff")
@@ -18,7 +19,7 @@ _TRIP_ENDS = ("pickup", "dropoff")
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone polygons that contain each trip's pickup and dropoff points."""
     trips, zones = load_tables(spark, data_dir, "trips", "zones")
-    index = ZoneIndex(zones)
+    trips, index = on_all_cores(trips), ZoneIndex(zones)
     for end in _TRIP_ENDS:
         trips = index.locate(trips, f"{end}_lat", f"{end}_lon", f"{end}_zone_id")
     return trips.select("trip_id", "pickup_zone_id", "dropoff_zone_id")

@@ -7,7 +7,7 @@ from ridegauge.operators import cleaning, constraints, privacy
 from ridegauge.operators.joins import union_all
 from ridegauge.operators.versions import one_per_key
 from ridegauge.operators.weather import CONDITIONS
-from ridegauge.runtime import output_folder, run_together
+from ridegauge.runtime import on_all_cores, output_folder, run_together
 from ridegauge.sources import files
 from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts
 from ridegauge.sources.schemas import DRIVERS, TRIP_COLUMNS, TRIPS, TableSpec
@@ -21,7 +21,7 @@ def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files in ``uploads`` if there is such a folder, else ``trip_lines``."""
     if files.exists(spark, f"{data_dir}/uploads"):
         return read_upload_lines(spark, f"{data_dir}/uploads")
-    return load_table(spark, data_dir, "trip_lines")
+    return on_all_cores(load_table(spark, data_dir, "trip_lines"))
 
 
 def load_trip_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

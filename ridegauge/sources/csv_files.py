@@ -19,7 +19,7 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write a folder of CSV files, replacing an earlier export."""
+    """Write a folder of CSV files, replacing an earlier export. Text must not hold NUL."""
     frame.write.mode("overwrite").options(
         **_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE
     ).csv(folder)

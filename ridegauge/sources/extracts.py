@@ -1,22 +1,28 @@
-"""Typed scans of the raw extracts in a data folder."""
+"""Typed scans of the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.sources import files
 from ridegauge.sources.csv_files import read_csv
 from ridegauge.sources.schemas import TABLES, WAREHOUSE_TABLES
+from ridegauge.sources.screened import read_accepted
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<name>.parquet``, or else ``<name>.csv``, with the table's declared schema.
+    """Scan a table with its declared schema.
 
-    Either may be a file or a folder of files. Values come back as delivered, and times without
-    a zone are taken to be UTC.
+    It is looked for as ``<name>.parquet``, as ``<name>.csv`` (each a file or a folder of files),
+    and as the accepted rows of a loaded warehouse. Values come back as stored, and times without a
+    zone are taken to be UTC.
     """
     schema, stem = TABLES[name].schema, f"{data_dir}/{name}"
-    if not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", schema)
-    return spark.read.schema(schema).parquet(f"{stem}.parquet")
+    places = (f"{stem}.parquet", f"{stem}.csv", stem)
+    path = next((place for place in places if files.exists(spark, place)), places[0])
+    if path == stem:
+        return read_accepted(spark, path, schema)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

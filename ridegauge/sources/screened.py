@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridegauge.sources.tables import StoredTable
 
@@ -38,3 +39,9 @@ def store_screened(
         accepted=stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason"),
         quarantined=stored.where(F.col("outcome") == QUARANTINED).drop("outcome"),
     )
+
+
+def read_accepted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The given columns of the rows that :func:`store_screened` accepted."""
+    stored = StoredTable(spark, path, StructType(list(schema)).add("outcome", "string"))
+    return stored.read().where(~F.col("outcome").eqNullSafe(QUARANTINED)).drop("outcome")

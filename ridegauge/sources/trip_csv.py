@@ -1,21 +1,21 @@
 """The trip CSV files that outside fleets upload.
 
-Uploads mix two layouts and contain damaged lines, and Spark's CSV parser would guess its way
-through both. So a pattern made from the declared schema vouches for each line before it is parsed.
+Uploads mix two layouts and contain damaged lines. Spark's CSV parser guesses its way through both,
+and a stray control character can even garble the line after it. So lines are matched against
+patterns made from the declared schema, and only those that fit are split and typed.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from ridegauge.functions.logic import all_present, any_of, first_that_holds
 from ridegauge.functions.numeric import finite
 from ridegauge.functions.times import parse_utc
 from ridegauge.operators.joins import join_lookup
 from ridegauge.runtime import checkpoint
-from ridegauge.sources.schemas import INSTANT, NUMBER, TEXT, TRIP_COLUMNS, TRIP_RECORD, Field
+from ridegauge.sources.schemas import INSTANT, NUMBER, TRIP_COLUMNS, TRIP_RECORD, Field
 
 # The older layout lacks this column.
 OMITTED_COLUMN = "surge_multiplier"
@@ -61,14 +61,10 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     ``reason`` says why and ``line_text`` keeps the evidence; otherwise both are null.
     """
     line = F.col("line_text")
-    # Times stay text at first, because the parser would also take a bare date or year for one.
-    record = StructType(
-        [StructField(f.name, TEXT if f.type == INSTANT else f.type) for f in TRIP_RECORD]
-    )
     return (
         lines.where((line != "") & ~line.rlike(_HEADER))
         .withColumn("full_line", _in_full_layout(line))
-        .withColumn("record", F.from_csv("full_line", record.simpleString(), {"escape": '"'}))
+        .withColumn("record", _split(F.col("full_line")))
         .withColumns({field.name: _value(field) for field in TRIP_RECORD})
         .withColumn("reason", _fault(line))
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
@@ -90,11 +86,27 @@ def _in_full_layout(line: Column) -> Column:
     )
 
 
+def _split(line: Column) -> Column:
+    """The texts of a well-formed line's fields, null where empty."""
+
+    def text(field: Column) -> Column:
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        content = F.when(field.startswith('"'), unquoted).otherwise(field)
+        return F.when(~field.isin("", '""'), content)
+
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    return F.transform(F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ",")), text)
+
+
+def _text(name: str) -> Column:
+    return F.get("record", TRIP_COLUMNS.index(name))
+
+
 def _value(field: Field) -> Column:
-    value = F.col("record")[field.name]
+    text = _text(field.name)
     if field.type == INSTANT:
-        return parse_utc(value)
-    return finite(value) if field.type == NUMBER else value
+        return parse_utc(text)
+    return finite(text.try_cast(NUMBER)) if field.type == NUMBER else text
 
 
 def _fault(line: Column) -> Column:
@@ -102,7 +114,7 @@ def _fault(line: Column) -> Column:
         return line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){count}+\z")
 
     is_misfit, commas = F.col("full_line").isNull(), len(TRIP_COLUMNS) - 1
-    lost_times = (F.col("record")[name].isNotNull() & F.col(name).isNull() for name in _TIMES)
+    lost_times = (_text(name).isNotNull() & F.col(name).isNull() for name in _TIMES)
     return first_that_holds(
         {
             "broken_quoting": is_misfit & ~has_commas("*"),

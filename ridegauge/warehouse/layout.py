@@ -1,6 +1,9 @@
 """How time-stamped tables are divided into folders."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegauge.functions import times
 from ridegauge.operators.calendar import with_request_fields
@@ -38,3 +41,13 @@ def write_monthly(rows: DataFrame, spec: TableSpec, path: str) -> StoredTable:
     table = StoredTable.for_rows(rows, path, BY_MONTH, gather=False)
     table.overwrite_partitions(rows)
     return table
+
+
+def read_period(table: StoredTable, time: str, start: datetime, end: datetime) -> DataFrame:
+    """The rows whose ``time`` lies in ``[start, end)``, from the folders of those months alone.
+
+    Spark does not work out by itself which months a range of times falls in.
+    """
+    first, last = times.utc_literal(start), times.utc_literal(end)
+    in_months = F.col("month").between(times.month_label(first), times.month_label(last))
+    return table.read().where(in_months & (F.col(time) >= first) & (F.col(time) < last))

@@ -64,7 +64,7 @@ def test_running_sums_continue_across_buckets(spark, scattered):
 
 def test_only_hot_keys_are_split_into_buckets(cramped_spark, scattered):
     def link(part, bucket):
-        linked = ordered.with_next(part, ["key"], ["n"], bucket, "next")
+        linked = ordered.with_next(part.distinct(), ["key"], ["n"], bucket, "next")
         return linked.withColumn("split", F.lit(bucket is not None))
 
     rows = frame(

@@ -1,5 +1,6 @@
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,23 @@ def test_text_comes_through_exactly(spark):
     ]
 
 
+def test_any_text_survives_in_any_text_field(spark):
+    chance = random.Random(10)
+    alphabet = ['"', '"', ",", " ", "\t", "\r", "\n", "\\", "#", "\0", "\ufeff", "\uffff", "a", "🚕"]
+    places = [TRIP_COLUMNS.index(name) for name in ("trip_id", "payment_type", "h3_dropoff")]
+    lines, expected = [], []
+    for number in range(1, 2_001):
+        fields = LINE.split(",")
+        texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 4))) for _ in places]
+        for place, text in zip(places, texts):
+            must_quote = set(text) & set('",') or chance.random() < 0.5
+            fields[place] = '"' + text.replace('"', '""') + '"' if must_quote else text
+        lines.append(",".join(fields))
+        expected.append((number, *texts, None))
+    columns = ("line_id", "trip_id", "payment_type", "h3_dropoff", "reason")
+    assert values(parse(spark, *lines), *columns) == expected
+
+
 def test_non_finite_numbers_are_null_but_readable(spark):
     lines = [LINE.replace("1e1", text) for text in ("NaN", "nan", "-Infinity", "1e999")]
     assert values(

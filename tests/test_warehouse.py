@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from ridegauge.operators.cleaning import screen_trips
-from ridegauge.operators.constraints import count_violations
 from ridegauge.operators.demand import hourly_demand_cell
 from ridegauge.plans import loading, sql, storage
+from ridegauge.sources.extracts import load_table
 from ridegauge.sources.schemas import TRIPS, WAREHOUSE_TABLES
 from ridegauge.sources.tables import StoredTable
 from ridegauge.warehouse import etl, ingest, layout
@@ -109,8 +109,8 @@ def test_the_warehouse_meets_all_constraints_even_after_a_rerun(spark, tmp_path)
     ) == [("3", "foreign_key")]
     report = values(ingest.ingest_report(extracts, stored))
     assert ("trips", 7, 1, 5, 1) in report and ("weather", 0, 0, 0, 0) in report
-    loaded = {name: screened.accepted for name, screened in stored.items()}
-    assert values(count_violations(loaded), "violations") == [0] * 35
+    assert values(load_table(spark, str(tmp_path), "trips")) == values(table(spark, "trips", {}))
+    assert values(loading.validate_constraints(spark, str(tmp_path)), "violations") == [0] * 35
 
 
 def test_rewriting_a_month_leaves_the_others_untouched(spark, tmp_path):
@@ -126,6 +126,15 @@ def test_rewriting_a_month_leaves_the_others_untouched(spark, tmp_path):
     assert stored.read(["month=2024_02"]).count() == 1
 
 
+def test_reading_a_period_opens_no_other_month(spark, tmp_path):
+    days = on_days(spark, "2023-12-31", "2024-01-31", "2024-02-01", "2024-02-02")
+    stored = layout.write_monthly(days, TRIPS, str(tmp_path))
+    for path in data_files(tmp_path / "month=2023_12"):
+        path.write_text("damaged on purpose, so that opening it would fail")
+    period = layout.read_period(stored, "request_time", at("2024-01-31"), at("2024-02-02"))
+    assert values(period, "trip_id") == ["2", "3"]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 def test_corrections_may_come_in_any_order_and_again(spark, tmp_path, order):
     batches = [
