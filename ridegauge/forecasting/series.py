@@ -58,12 +58,14 @@ def with_steps(models: DataFrame, horizon: int) -> DataFrame:
     return steps.withColumn("hour", times.add_hours("last_hour", F.col("step")))
 
 
-def by_series(rows: DataFrame, keys: Keys) -> DataFrame:
-    """Spread the series over all shuffle partitions.
+def by_series(rows: DataFrame, keys: Keys, waves: int = 1) -> DataFrame:
+    """Spread the series over ``waves`` times the usual number of shuffle partitions.
 
     Series are few bytes but much work, so adaptive execution would otherwise give all to one task.
+    Several waves of smaller tasks even out the load of slow fits.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(waves * partitions, *keys)
 
 
 def fit_each(
@@ -73,6 +75,7 @@ def fit_each(
     parameters: dict[str, str],
     min_hours: int,
     extras: Sequence[str] = (),
+    waves: int = 1,
 ) -> DataFrame:
     """A model table: one row per series of at least ``min_hours``, with its ``parameters``.
 
@@ -99,5 +102,5 @@ def fit_each(
             model["error"] = str(failure)
         return pd.DataFrame([model])
 
-    models = by_series(rows, keys).groupBy(*keys).applyInPandas(fit_one, schema)
+    models = by_series(rows, keys, waves).groupBy(*keys).applyInPandas(fit_one, schema)
     return models.withColumn("last_hour", times.from_epoch_hour("last_hour"))

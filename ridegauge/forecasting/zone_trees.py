@@ -30,7 +30,7 @@ def fit(
 
     rows = features.where(is_finite("demand")).withColumn("inputs", model_inputs())
     parameters = {"base_score": "double", **_NODES}
-    models = fit_each(rows, keys, fit_history, parameters, min_hours=1, extras=["inputs"])
+    models = fit_each(rows, keys, fit_history, parameters, min_hours=1, extras=["inputs"], waves=4)
     return models.withColumn("depth", F.lit(settings.depth))
 
 

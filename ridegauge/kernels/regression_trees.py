@@ -40,24 +40,25 @@ def _grow(bins, bag, residual, owner, usable, settings) -> tuple[np.ndarray, np.
     """
     every_row, node = np.arange(len(bins)), np.zeros(len(bins), dtype=int)
     candidates, weights = bins[bag].T[usable], np.tile(residual, usable.sum())
-    earlier_features, smallest = (usable.cumsum() - usable)[owner], settings.min_rows_per_leaf
+    earlier_features = (usable.cumsum(dtype=float) - usable)[owner]
     splits, spare = np.full(2**settings.depth - 1, -1), settings.leaves - 1
 
-    for nodes in 2 ** np.arange(settings.depth):
+    for depth in range(settings.depth):
+        nodes, bagged = 2**depth, node[bag]
         # Nodes that are too small to split all share histogram 0, which is dropped.
-        is_open = np.bincount(node[bag], minlength=nodes) >= 2 * smallest
+        is_open = np.bincount(bagged, minlength=nodes) >= 2 * settings.min_rows_per_leaf
         open_nodes, offsets = is_open.nonzero()[0], is_open * is_open.cumsum() * len(owner)
-        cells = (candidates + offsets[node[bag]]).ravel()
+        cells = (candidates + offsets[bagged]).ravel()
 
         def left_and_whole(amounts: np.ndarray | None):
             histograms = np.bincount(cells, amounts, (len(open_nodes) + 1) * len(owner))
-            running = histograms.reshape(-1, len(owner))[1:].cumsum(axis=1)
+            running = histograms.reshape(-1, len(owner))[1:].cumsum(axis=1, dtype=float)
             whole = running[:, -1:] / len(candidates)
             return running - whole * earlier_features, whole
 
         (left_count, count), (left_sum, total) = left_and_whole(None), left_and_whole(weights)
         pairs = left_count * (count - left_count)
-        pairs[pairs < smallest * (count - smallest)] = np.inf
+        pairs[pairs < settings.min_rows_per_leaf * (count - settings.min_rows_per_leaf)] = np.inf
         gains = (left_sum - left_count * (total / count)) ** 2 / pairs
         gain = gains.max(axis=1) * count[:, 0]
         chosen = np.argsort(-gain)[: min(spare, np.count_nonzero(gain > _SMALLEST_GAIN))]

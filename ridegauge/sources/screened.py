@@ -42,6 +42,9 @@ def store_screened(
 
 
 def read_accepted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The given columns of the rows that :func:`store_screened` accepted."""
+    """The given columns of the rows that :func:`store_screened` accepted.
+
+    In a Parquet folder that was never screened, all rows count as accepted.
+    """
     stored = StoredTable(spark, path, StructType(list(schema)).add("outcome", "string"))
     return stored.read().where(~F.col("outcome").eqNullSafe(QUARANTINED)).drop("outcome")

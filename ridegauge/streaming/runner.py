@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridegauge.sources.tables import StoredTable
+from ridegauge.sources.tables import StoredTable, store
 
 # State never expires here, so it is kept on disk and not in the executors' heaps.
 STATE_DEFAULTS = {
@@ -22,8 +22,8 @@ STATE_DEFAULTS = {
 class StreamJob:
     """A stream, the table that it keeps current, and how each batch gets there.
 
-    A sink reads its batch more than once. The batches of a ``stateful`` stream are cached
-    meanwhile, so that they do not pass through the state store each time.
+    A sink reads its batch more than once. Each batch of a ``stateful`` stream is therefore saved
+    beside the stream's progress first, so that it passes through the state store only once.
     """
 
     rows: DataFrame
@@ -36,10 +36,14 @@ class StreamJob:
 
         ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``.
         """
+
+        def deliver(batch: DataFrame, _number: int) -> None:
+            self.write_batch(store(batch, f"{progress_folder}/batch") if self.stateful else batch)
+
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", progress_folder)
-            .foreachBatch(lambda batch, _: self._deliver(batch))
+            .foreachBatch(deliver)
         )
         with _defaults(self.rows.sparkSession, STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -53,16 +57,6 @@ class StreamJob:
             query.stop()
         return self.table.read()
 
-    def _deliver(self, batch: DataFrame) -> None:
-        if self.stateful:
-            # Coalescing moves nothing here. It clears the batch's sort order, which Spark 4.1
-            # cannot cache when one of two sources had no new rows.
-            batch = batch.coalesce(batch.rdd.getNumPartitions()).persist()
-        try:
-            self.write_batch(batch)
-        finally:
-            batch.unpersist()
-
 
 @contextmanager
 def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
