@@ -22,10 +22,16 @@ def row_faults(spec: TableSpec) -> dict[str, Column]:
     }
 
 
+def _key_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.where(all_present(spec.key)).groupBy(*spec.key).count()
+
+
 def _parent_keys(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The values that the table's foreign key may take, under that column's name."""
     link = spec.foreign_key
-    return tables[link.parent].select(*TABLES[link.parent].key).toDF(link.name).distinct()
+    counts = _key_counts(tables[link.parent], TABLES[link.parent])
+    # Using the count keeps this shuffle equal to that of the parent's key check, so it runs once.
+    return counts.where(F.col("count") > 0).drop("count").toDF(link.name)
 
 
 def count_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,10 +56,7 @@ def _findings(spec: TableSpec, tables: Mapping[str, DataFrame]) -> list[DataFram
     rows = tables[spec.name]
     findings = [
         rows.agg(*(F.count_if(fault).alias(rule) for rule, fault in row_faults(spec).items())),
-        rows.where(all_present(spec.key))
-        .groupBy(*spec.key)
-        .count()
-        .select((F.col("count") - 1).alias("primary_key")),
+        _key_counts(rows, spec).select((F.col("count") - 1).alias("primary_key")),
     ]
     if link := spec.foreign_key:
         uses = rows.where(F.col(link.name).isNotNull()).groupBy(link.name).count()

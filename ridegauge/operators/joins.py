@@ -11,6 +11,9 @@ from ridegauge.runtime import BROADCAST_BYTES, JOIN_SALTS, checkpoint
 
 ROW_OVERHEAD_BYTES = 32
 
+# Only this many keys are salted. Any other holds less than a ten-thousandth of the rows.
+SALTED_KEYS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -60,10 +63,23 @@ class Lookup:
         """Add the lookup's other columns to the facts. A null key matches a null key."""
         if self.size_in_bytes <= BROADCAST_BYTES.value(facts.sparkSession):
             return join_groups(facts, F.broadcast(self.rows), keys, "left", where)
+        return _salted_join(facts, self.rows, keys, where)
+
 
-        # Salting by input partition also spreads identical rows, and a retried task repeats it.
-        salts = JOIN_SALTS.value(facts.sparkSession)
-        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        joined = join_groups(salted, copies.hint("merge"), [*keys, "_salt"], "left", where)
-        return joined.drop("_salt")
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], where: Column | None
+) -> DataFrame:
+    """Spread the busiest keys over several tasks each, with a copy of their lookup rows in all."""
+    salts = JOIN_SALTS.value(facts.sparkSession)
+    busiest = facts.groupBy(*keys).agg(F.count("*").alias("_load")).orderBy(F.desc("_load"))
+    hot_keys = checkpoint(busiest.limit(SALTED_KEYS))
+    ways = F.when(F.col("_load").isNull(), 1).otherwise(salts)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = join_groups(rows, F.broadcast(hot_keys), keys, "left")
+        return marked.withColumn("_salt", salt).drop("_load")
+
+    # Salting by input partition also spreads identical rows, and a retried task repeats it.
+    spread = salted(facts, F.pmod(F.spark_partition_id(), ways))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return join_groups(spread, copies.hint("merge"), [*keys, "_salt"], "left", where).drop("_salt")

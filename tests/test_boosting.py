@@ -85,6 +85,12 @@ def test_zone_models_are_accurate_repeatable_and_storable(training, held_out, tm
     assert values(zone_trees.predict(stored, held_out)) == values(predicted)
 
 
+def test_one_training_hour_is_enough_for_a_zone_model(spark):
+    rows = series_features(series_table(spark, A=[0] * 24 + [7, 3], B=[0] * 25))
+    models = zone_trees.fit(rows.where("demand = 7"))
+    assert values(zone_trees.predict(models, rows), "zone_id", "yhat") == [("A", 7)] * 2
+
+
 def test_zone_trees_keep_to_their_number_of_leaves(training):
     models = zone_trees.fit(training, settings=TreeSettings(trees=10, leaves=3))
     importance = zone_trees.feature_importance(models)

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -20,7 +21,9 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_lookup_is_broadcast_only_if_it_is_small(spark, cramped_spark):
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, cramped_spark, monkeypatch):
+    monkeypatch.setattr("ridegauge.operators.joins.SALTED_KEYS", 2)
+
     def joined(session):
         facts = session.range(0, 60, numPartitions=6).withColumn(
             "key", F.nullif(F.col("id") % 3, F.lit(2))
@@ -29,8 +32,8 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, cramped_spark):
             facts, frame(session, "key long, word string", [(0, "a"), (None, "b")]), ["key"]
         )
 
-    assert "BroadcastHashJoin" in plan_of(joined(spark))
-    assert "Broadcast" not in plan_of(joined(cramped_spark))
+    assert re.findall(r"\w+Join", plan_of(joined(spark))) == ["BroadcastHashJoin"]
+    assert re.search(r"SortMergeJoin .*_salt", plan_of(joined(cramped_spark)))
     expected = [(n, *[(0, "a"), (1, None), (None, "b")][n % 3]) for n in range(60)]
     assert values(joined(spark)) == values(joined(cramped_spark)) == expected
 
