@@ -38,9 +38,13 @@ class TreeSettings:
 
 
 def model_inputs() -> Column:
-    """The :data:`FEATURES` as an array of numbers without gaps."""
+    """The :data:`FEATURES` as an array of numbers without gaps.
+
+    They pass through single precision. That drops the last digits of means, which depend on the
+    order of summation and would make fits differ from run to run.
+    """
     filled = (
-        F.coalesce(finite(F.col(name).cast("double")), F.lit(STAND_INS.get(name, MISSING)))
+        F.coalesce(finite(F.col(name).cast("float")), F.lit(STAND_INS.get(name, MISSING)))
         for name in FEATURES
     )
     return F.array(*filled)

@@ -24,7 +24,8 @@ def with_cancelling_party(trips: DataFrame, cancellations: DataFrame) -> DataFra
     Cancellations are reduced to one row per trip, so they never multiply a trip. If one trip id
     dominates ``trips``, adaptive execution splits its partition.
     """
-    parties = cancellations.dropna(subset="trip_id").groupBy("trip_id").agg(
+    notices = cancellations.dropna(subset="trip_id")
+    parties = notices.groupBy("trip_id").agg(
         F.bool_or(F.col("cancelled_by") == "rider").alias("by_rider"),
         F.bool_or(F.col("cancelled_by") == "driver").alias("by_driver"),
     )

@@ -15,8 +15,10 @@ from ridegauge.forecasting import (
 )
 from ridegauge.forecasting.boosting import TreeSettings
 from ridegauge.forecasting.series import ZONE, hourly_series, with_age
-from ridegauge.functions import times
+from ridegauge.functions import metrics, times
+from ridegauge.operators.joins import union_all
 from ridegauge.runtime import checkpoint, output_folder
+from ridegauge.sources import files
 from ridegauge.sources.extracts import load_table, load_tables
 from ridegauge.sources.tables import store
 
@@ -81,6 +83,19 @@ def additive_forecast(
     return additive.predict(store(additive_fit(spark, data_dir), model_path))
 
 
+def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each zone's smoothing and additive model, and compare forecasts before and after."""
+    series, folder = _series(spark, data_dir), output_folder(spark, output_dir)
+    comparisons = []
+    for name, family in {"ets": smoothing, "additive": additive}.items():
+        fitted = checkpoint(family.fit(series))
+        reloaded = family.predict(store(fitted, f"{folder}/models/{name}"))
+        before = family.predict(fitted).select(*ZONE, "step", F.lit(name).alias("model"), "yhat")
+        after = reloaded.select(*ZONE, "step", F.col("yhat").alias("yhat_reloaded"))
+        comparisons.append(before.join(after, [*ZONE, "step"], "left"))
+    return union_all(comparisons)
+
+
 def gbt_fit(
     spark: SparkSession,
     data_dir: str,
@@ -93,6 +108,23 @@ def gbt_fit(
     return zone_trees.feature_importance(store(models, model_path))
 
 
+def gbt_predict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Score every zone-hour with the trees that ``gbt_fit`` stored, fitting them only if absent.
+
+    For the hours that the trees were trained on, these are fitted values and not forecasts.
+    """
+    folder = output_folder(spark, output_dir)
+    if not files.is_finished(spark, f"{folder}/models/gbt"):
+        gbt_fit(spark, data_dir, folder, trees)
+    models = spark.read.parquet(f"{folder}/models/gbt")
+    return zone_trees.predict(models, forecast_features(spark, data_dir))
+
+
 def gbt_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -156,6 +188,27 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_with_total(evaluation.lagged_predictions(_series(spark, data_dir)))
 
 
+def metric_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean absolute error of the week-earlier prediction at each hour of the day."""
+    predicted = evaluation.lagged_predictions(_series(spark, data_dir))
+    by_hour = predicted.groupBy(times.hour_of_day("hour").alias("hour_of_day"))
+    return by_hour.agg(metrics.mae("demand", "yhat").alias("mae"))
+
+
+def metric_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The root mean squared error of the week-earlier prediction by date, to spot unusual days."""
+    predicted = evaluation.lagged_predictions(_series(spark, data_dir))
+    by_date = predicted.groupBy(times.utc_date("hour").alias("date"))
+    return by_date.agg(metrics.rmse("demand", "yhat").alias("rmse"))
+
+
+def metric_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentage error of the week-earlier prediction per city, where empty hours are rarer."""
+    cities = hourly_series(load_table(spark, data_dir, "trips"), ["city"])
+    predicted = evaluation.lagged_predictions(cities, ["city"])
+    return predicted.groupBy("city").agg(metrics.mape("demand", "yhat").alias("mape"))
+
+
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's last day beside its naive forecast, with the errors over that day."""
     return evaluation.holdout_comparison(_series(spark, data_dir))

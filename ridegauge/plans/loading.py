@@ -73,8 +73,11 @@ def warehouse_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the seven extracts into tables that meet all constraints, accounting for every row."""
+    folder = output_folder(spark, output_dir)
+    if folder == str(data_dir).rstrip("/"):
+        raise ValueError("the warehouse needs its own folder, or it could overwrite its input")
     extracts = load_warehouse_extracts(spark, data_dir)
-    stored = ingest.ingest(spark, extracts, output_folder(spark, output_dir))
+    stored = ingest.ingest(spark, extracts, folder)
     return ingest.ingest_report(extracts, stored)
 
 

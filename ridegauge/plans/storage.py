@@ -59,6 +59,18 @@ def materialize_hourly_supply(
     return store(snapshot, f"{output_folder(spark, output_dir)}/mv_hourly_supply")
 
 
+def materialize_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace both hourly snapshots at once, and report how large and how fresh each is."""
+    trips, drivers = load_tables(spark, data_dir, "trips", "drivers")
+    snapshots = catalog.store_snapshots(trips, drivers, output_folder(spark, output_dir))
+    figures = F.count("*").alias("row_count"), F.max("hour").alias("last_hour")
+    return union_all(
+        rows.agg(F.lit(name).alias("snapshot"), *figures) for name, rows in snapshots.items()
+    )
+
+
 def refresh_hourly_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,6 +18,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def count_input_files(scan: DataFrame) -> int:
+    """Unlike ``len(scan.inputFiles())``, this does not fetch every name from the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text in one file, replacing what the file held."""
     system, location = _locate(spark, path)

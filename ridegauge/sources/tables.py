@@ -106,13 +106,12 @@ class StoredTable:
         if self.partition_by and self.gather:
             # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.format("parquet").partitionBy(*self.partition_by).option(
-            "path", self.path
-        )
+        writer = rows.write.format("parquet").option("path", self.path)
+        return writer.partitionBy(*self.partition_by)
 
 
-def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a table, replacing an earlier run's, and return a scan of what was stored."""
-    table = StoredTable.for_rows(rows, path, partition_by)
+    table = StoredTable.for_rows(rows, path)
     table.overwrite(rows)
     return table.read()

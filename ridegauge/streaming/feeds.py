@@ -32,11 +32,12 @@ def replay_extract(
     """
     extract = load_table(spark, data_dir, name)
     original, copy = f"{data_dir}/{name}.parquet", f"{folder}/feeds/{name}"
-    is_streamable = len(extract.inputFiles()) >= max(batches, 2) and files.exists(spark, original)
+    has_many_files = files.count_input_files(extract) >= max(batches, 2)
+    is_streamable = has_many_files and files.exists(spark, original)
     if not is_streamable and not files.is_finished(spark, copy):
         rows_per_file = min(math.ceil(extract.count() / batches), MAX_ROWS_PER_FILE)
         extract.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, "overwrite")
     source = original if is_streamable and not files.is_finished(spark, copy) else copy
 
-    file_count = len(spark.read.schema(extract.schema).parquet(source).inputFiles())
+    file_count = files.count_input_files(spark.read.schema(extract.schema).parquet(source))
     return read_feed(spark, source, name, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))

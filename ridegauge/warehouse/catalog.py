@@ -22,6 +22,19 @@ from ridegauge.runtime import run_together
 from ridegauge.sources.tables import store
 
 
+def store_snapshots(trips: DataFrame, drivers: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Replace the hourly demand and supply snapshots side by side, and return scans of them."""
+    snapshots = {
+        "mv_hourly_demand": demand.hourly_demand_cell(trips),
+        "mv_hourly_supply": supply.hourly_supply(drivers),
+    }
+
+    def write(name: str) -> DataFrame:
+        return store(snapshots[name], f"{folder}/{name}")
+
+    return dict(zip(snapshots, run_together(trips.sparkSession, write, snapshots)))
+
+
 def register_views(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, as_of: datetime | None = None
 ) -> list[str]:
@@ -31,18 +44,12 @@ def register_views(
     Without ``as_of``, the trailing window of ``vw_top_demand_zones`` follows the clock.
     """
     trips = with_request_fields(tables["trips"])
-    snapshots = {
-        "mv_hourly_demand": demand.hourly_demand_cell(trips),
-        "mv_hourly_supply": supply.hourly_supply(tables["drivers"]),
-    }
-    cell_demand, zone_supply = run_together(
-        spark, lambda name: store(snapshots[name], f"{folder}/{name}"), snapshots
-    )
+    snapshots = store_snapshots(trips, tables["drivers"], folder)
+    cell_demand, zone_supply = snapshots.values()
     since = demand.trailing_start(as_of, settings.TOP_DEMAND_WINDOW)
     city_demand = demand.hourly_demand_city(trips)
     views = {
-        "mv_hourly_demand": cell_demand,
-        "mv_hourly_supply": zone_supply,
+        **snapshots,
         "vw_hourly_demand_zone": demand.hourly_demand_zone(trips),
         "vw_peak_hours_weekday": peaks.peak_hours_ranked(trips),
         "vw_demand_supply_gap": gap.demand_supply_gap(demand.per_zone(cell_demand), zone_supply),

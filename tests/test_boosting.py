@@ -156,6 +156,14 @@ def test_the_last_day_is_predicted_better_than_by_the_day_before(spark, data_dir
     assert error < naive_error
 
 
+def test_prediction_reuses_stored_models(spark, awkward_dir, tmp_path):
+    first = values(forecasts.gbt_predict(spark, awkward_dir, str(tmp_path), SMALL))
+    assert len(first) == forecasts.forecast_features(spark, awkward_dir).count()
+    assert values(
+        forecasts.gbt_predict(spark, awkward_dir, str(tmp_path), TreeSettings(1))
+    ) == first
+
+
 def test_learned_models_hold_up_against_the_day_before(spark, data_dir):
     def pooled_errors(scores) -> dict:
         error = F.sqrt(F.sum(F.col("rmse") ** 2 * F.col("n_test")) / F.sum("n_test"))

@@ -139,6 +139,12 @@ def test_the_additive_model_copes_with_tiny_flat_and_gappy_series(spark):
     assert (found["gappy"]["yhat"], found["zero"]["yhat"]) == pytest.approx((4, 0), abs=1e-3)
 
 
+def test_stored_models_forecast_exactly_as_fresh_ones(spark, awkward_dir):
+    compared = records(forecasts.model_roundtrip(spark, awkward_dir))
+    assert {row["model"] for row in compared} == {"ets", "additive"}
+    assert all(np.isfinite(row["yhat"]) and row["yhat"] == row["yhat_reloaded"] for row in compared)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_fitted_forecasts_follow_the_usual_day(spark, data_root, scale):
     folder = str(data_root / scale)

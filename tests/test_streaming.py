@@ -123,3 +123,13 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_dir
     assert first == again
     assert len(list(tmp_path.glob("hourly_demand/progress/commits/[0-9]*"))) == 3
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+
+
+def test_an_extract_of_many_files_is_followed_in_place(spark, tmp_path):
+    (tmp_path / "trips.parquet").mkdir()
+    for deliveries in (range(4), [4]):
+        for number in deliveries:
+            pq.write_table(arrow_table("trips", {}), tmp_path / f"trips.parquet/{number}.parquet")
+        totals = streams.stream_hourly_demand(spark, str(tmp_path), f"{tmp_path}/out")
+        assert values(totals, "requests") == [number + 1]
+    assert not list(tmp_path.glob("out/*/feeds"))

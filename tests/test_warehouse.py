@@ -113,6 +113,11 @@ def test_the_warehouse_meets_all_constraints_even_after_a_rerun(spark, tmp_path)
     assert values(loading.validate_constraints(spark, str(tmp_path)), "violations") == [0] * 35
 
 
+def test_a_warehouse_is_not_loaded_onto_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="its own folder"):
+        loading.warehouse_ingest(spark, str(tmp_path), f"{tmp_path}/")
+
+
 def test_rewriting_a_month_leaves_the_others_untouched(spark, tmp_path):
     layout.write_monthly(
         on_days(spark, "1999-12-31 23:59", "2024-02-01", "2024-02-29"), TRIPS, str(tmp_path)
