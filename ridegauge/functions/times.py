@@ -81,7 +81,9 @@ def is_weekend(moment: ColumnOrName) -> Column:
 
 def month_label(moment: ColumnOrName) -> Column:
     """The month, like ``2024_02``."""
-    return F.date_format(utc_date(moment), "yyyy_MM")
+    date = utc_date(moment)
+    year, month = F.year(date).cast("string"), F.month(date).cast("string")
+    return F.concat(F.lpad(year, 4, "0"), F.lit("_"), F.lpad(month, 2, "0"))
 
 
 def hour_label(moment: ColumnOrName) -> Column:

@@ -78,7 +78,8 @@ def refresh_hourly_demand(
     folder = f"{output_folder(spark, output_dir)}/refreshed"
     originals = load_table(spark, data_dir, "trips").select(*DemandSnapshot.TRIP_COLUMNS)
     snapshot = DemandSnapshot(CurrentTrips(originals, f"{folder}/trips"), f"{folder}/hourly_demand")
-    updates = replay_extract(spark, data_dir, "trip_updates", folder)
+    columns = ["update_id", *originals.columns]
+    updates = replay_extract(spark, data_dir, "trip_updates", folder, columns)
     StreamJob(updates, snapshot.table, snapshot.merge).catch_up(f"{folder}/progress")
     return snapshot.read()
 

@@ -3,26 +3,34 @@
 Run again with the same ``output_dir``, a job resumes from its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.runtime import output_folder, run_together
+from ridegauge.sources.schemas import TRIPS
 from ridegauge.streaming import jobs
 from ridegauge.streaming.feeds import replay_extract
 from ridegauge.streaming.runner import StreamJob
 from ridegauge.warehouse.layout import BY_DAY, BY_MONTH
 
+_REQUEST = ("request_time", "city", "zone_id")
+_REPORT = ("driver_id", "driver_status_ts", "current_status", "city", "zone_id")
+
 
 def _backfill(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
     job: Callable[..., StreamJob],
-    *names: str,
+    **columns_by_table: Sequence[str],
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/{job.__name__}"
-    feeds = run_together(spark, lambda name: replay_extract(spark, data_dir, name, folder), names)
+
+    def replay(name: str) -> DataFrame:
+        return replay_extract(spark, data_dir, name, folder, columns_by_table[name])
+
+    feeds = run_together(spark, replay, columns_by_table)
     return job(*feeds, f"{folder}/table").catch_up(f"{folder}/progress")
 
 
@@ -30,7 +38,7 @@ def stream_trip_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream trips into a table stored by month, each exactly once."""
-    return _backfill(spark, data_dir, output_dir, jobs.trip_ingest, "trips").select(
+    return _backfill(spark, data_dir, output_dir, jobs.trip_ingest, trips=TRIPS.columns).select(
         "trip_id",
         "request_time",
         "status",
@@ -47,27 +55,32 @@ def stream_hourly_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly demand per zone up to date as trips arrive."""
-    return _backfill(spark, data_dir, output_dir, jobs.hourly_demand, "trips").drop(*BY_MONTH)
+    feeds = {"trips": (*_REQUEST, "status", "surge_multiplier", "fare_amount")}
+    return _backfill(spark, data_dir, output_dir, jobs.hourly_demand, **feeds).drop(*BY_MONTH)
 
 
 def stream_shortage_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the list of zone-hours short of drivers current as trips and reports arrive."""
-    alerts = _backfill(spark, data_dir, output_dir, jobs.shortage_alerts, "trips", "drivers")
-    return alerts.drop(*BY_MONTH)
+    feeds = {"trips": _REQUEST, "drivers": _REPORT}
+    return _backfill(spark, data_dir, output_dir, jobs.shortage_alerts, **feeds).drop(*BY_MONTH)
 
 
 def stream_driver_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track every driver's current status and position."""
-    return _backfill(spark, data_dir, output_dir, jobs.driver_status, "drivers").drop("bucket")
+    feeds = {"drivers": (*_REPORT, "lat", "lon")}
+    return _backfill(spark, data_dir, output_dir, jobs.driver_status, **feeds).drop("bucket")
 
 
 def stream_cancellation_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match arriving cancellations to their requests, whichever comes first."""
-    names = ("trips", "cancellations")
-    return _backfill(spark, data_dir, output_dir, jobs.cancellation_match, *names).drop(*BY_DAY)
+    feeds = {
+        "trips": ("trip_id", *_REQUEST),
+        "cancellations": ("trip_id", "cancel_time", "cancelled_by"),
+    }
+    return _backfill(spark, data_dir, output_dir, jobs.cancellation_match, **feeds).drop(*BY_DAY)

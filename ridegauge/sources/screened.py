@@ -30,8 +30,7 @@ def store_screened(
     """
     outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     rows = rows.withColumn("outcome", outcome)
-    folders = ("outcome", *partition_by)
-    table = StoredTable.for_rows(rows, path, folders, gather=bool(partition_by))
+    table = StoredTable.for_rows(rows, path, ("outcome", *partition_by), gather=False)
     if not (reuse and table.is_finished()):
         table.overwrite(rows)
     stored = table.read()

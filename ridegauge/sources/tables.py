@@ -48,7 +48,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
-        return rows.agg(F.sort_array(F.collect_set(self._partition()))).first()[0]
+        names = rows.select(*self.partition_by).distinct().select(self._partition())
+        return sorted(name for (name,) in names.collect())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -1,6 +1,7 @@
 """Streams of arriving Parquet files."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +23,20 @@ def read_feed(
 
 
 def replay_extract(
-    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Stream a stored extract in several batches, to backfill a job from history.
+    """Stream columns of a stored extract in several batches, to backfill a job from history.
 
     An extract of at least ``batches`` Parquet files is streamed where it lies, and a later run
     picks up files added to it. Any other is first cut into such files under ``folder``, in stored
     order. That happens only once, so that a restart finds the same files.
     """
-    extract = load_table(spark, data_dir, name)
+    extract = load_table(spark, data_dir, name).select(*columns)
     original, copy = f"{data_dir}/{name}.parquet", f"{folder}/feeds/{name}"
     has_many_files = files.count_input_files(extract) >= max(batches, 2)
     is_streamable = has_many_files and files.exists(spark, original)
@@ -40,4 +46,5 @@ def replay_extract(
     source = original if is_streamable and not files.is_finished(spark, copy) else copy
 
     file_count = files.count_input_files(spark.read.schema(extract.schema).parquet(source))
-    return read_feed(spark, source, name, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))
+    files_per_batch = min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH)
+    return read_feed(spark, source, name, files_per_batch).select(*columns)

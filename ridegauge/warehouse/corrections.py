@@ -17,10 +17,14 @@ from ridegauge.warehouse import layout
 
 @dataclass(frozen=True)
 class Revision:
-    """What a batch does to the trips table: the days it touches, and all their rows afterwards."""
+    """What a batch does to the trips table.
+
+    ``rows`` are the new contents of the days it touches. ``vacated`` are those days that only lose
+    trips, and so may end up empty.
+    """
 
-    partitions: list[str]
     rows: DataFrame
+    vacated: list[str]
 
 
 def _create_once(table: StoredTable, rows: DataFrame) -> None:
@@ -49,10 +53,11 @@ class CurrentTrips:
         _create_once(self.table, rows)
 
     def merge(self, updates: DataFrame) -> None:
-        self.apply(self.revise(updates))
+        if revision := self.revise(updates):
+            self.apply(revision)
 
-    def revise(self, updates: DataFrame) -> Revision:
-        """Work out a batch's effect. Days that it leaves alone are read only for their trip ids."""
+    def revise(self, updates: DataFrame) -> Revision | None:
+        """Work out a batch's effect, if any. Other days are read only for their trip ids."""
         self.table.finish_rewrite()
         newest = self._as_stored(
             latest_per_key(updates.select(*self._columns), TRIPS.key, "update_id")
@@ -66,14 +71,15 @@ class CurrentTrips:
         replaced = stored.join(updates.select("trip_id").distinct(), "trip_id", "left_semi")
         winners = checkpoint(newest.join(replaced, "trip_id", "left").where(is_newer))
 
-        days = winners.select(*layout.BY_DAY).union(winners.select("old.*").select(*layout.BY_DAY))
-        partitions = self.table.partitions_of(days.dropna())
-        kept = self.table.read(partitions).join(winners.select("trip_id"), "trip_id", "left_anti")
-        return Revision(partitions, kept.unionByName(winners.drop("old")))
+        entered = set(self.table.partitions_of(winners))
+        if not entered:
+            return None
+        left = set(self.table.partitions_of(winners.dropna(subset="old").select("old.*")))
+        kept = self.table.read(entered | left).join(winners, "trip_id", "left_anti")
+        return Revision(kept.unionByName(winners.drop("old")), sorted(left - entered))
 
     def apply(self, revision: Revision) -> None:
-        if revision.partitions:
-            self.table.rewrite_partitions(revision.rows, revision.partitions)
+        self.table.rewrite_partitions(revision.rows, revision.vacated)
 
     @staticmethod
     def _as_stored(versions: DataFrame) -> DataFrame:
@@ -109,10 +115,9 @@ class DemandSnapshot:
         The snapshot changes first. Once the trips have changed, a replay of the batch could no
         longer tell which days they left. After a stop, replay that batch before any other.
         """
-        revision = self.trips.revise(updates)
-        if revision.partitions:
-            self.table.overwrite_partitions(self._summarize(revision.rows), revision.partitions)
-        self.trips.apply(revision)
+        if revision := self.trips.revise(updates):
+            self.table.overwrite_partitions(self._summarize(revision.rows), revision.vacated)
+            self.trips.apply(revision)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*layout.BY_DAY)
