@@ -3,6 +3,7 @@ import pytest
 from ridegauge.llm import jobs
 from ridegauge.llm.common.similarity import BLOCK_BYTES
 from ridegauge.llm.decontamination import WINDOW_SET_BYTES
+from ridegauge.runtime import BROADCAST_BYTES
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +12,7 @@ def tight_spark(spark):
     session = spark.newSession()
     session.conf.set(BLOCK_BYTES.setting, 40_000)
     session.conf.set(WINDOW_SET_BYTES.setting, 4_000)
+    session.conf.set(BROADCAST_BYTES.setting, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
