@@ -31,13 +31,19 @@ INDEX = "record long, doc_id long, start long, n_tokens long, part int, offset l
 
 BYTES_PER_READ_TASK = 32 * 1024 * 1024
 
+_MARKER = "~"
 _WORD_PROBE = "Two  words,\tand 12 more:\nl'été isn't over. "
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return arrays.as_lists(pa.array(encoding.ids, pa.int32()), bounds)
+    """Encode the words as one text, with a marker after each. Tracking offsets costs far more."""
+    text = f" {_MARKER} ".join([*words, ""])
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    ids = np.array(encoding.ids, np.int32)
+    markers = np.flatnonzero(ids == ids[-1])
+    if len(markers) != len(words):
+        return _encode_whole(tokenizer, pa.array(words))
+    return arrays.as_lists(np.delete(ids, markers), np.append(0, markers - np.arange(len(words))))
 
 
 def _encode_by_word(encoder: SegmentEncoder, texts: pa.Array) -> pa.ListArray:
@@ -101,7 +107,7 @@ def write_token_records(
         part, draft = TaskContext.get().partitionId(), f"{directory}/.{uuid.uuid4().hex}"
         numbers = starts = offsets = [0]
         with system.open_output_stream(draft) as stream:
-            for batch in tasks.slices(batches, size=2 * tasks.SLICE_SIZE):
+            for batch in tasks.slices(batches, size=4 * tasks.SLICE_SIZE):
                 encoded = encode.value(batch["text"]).to_numpy(zero_copy_only=False)
                 payloads = [ids.astype(id_type).tobytes() + end for ids in encoded]
                 records = record_format.frame(payloads)

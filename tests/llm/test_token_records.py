@@ -47,7 +47,7 @@ def test_a_record_is_framed_as_documented_and_any_damage_shows():
 def test_odd_rows_come_back_in_order_or_shuffled(spark, tmp_path, name, by_word, end_id):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    texts = [*ODD_TEXTS, "it's <|endoftext|> 'S", prose(60_000, "long")]
+    texts = [*ODD_TEXTS, "it's <|endoftext|> 'S ~ a~", prose(60_000, "long")]
     texts += [prose(10, number) for number in range(30)]
     rows = [(None, "no id"), (-1, "twice"), (-1, "twice"), *enumerate(texts)]
     documents = table(session, rows[::-1]).withColumns({"start": F.lit("x"), "part": F.lit("x")})
