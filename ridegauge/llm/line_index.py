@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ridegauge.operators.joins import union_all
 from ridegauge.sources import files
 
+_COLUMNS = "line_hash BINARY, doc_id BIGINT"
+
 
 def live_runs(batches: int, fanout: int) -> list[range]:
     """The batches that each run covers after so many were added and compacted, newest first.
@@ -69,9 +71,10 @@ class LineIndex:
             new = lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id"))
             new = new.repartition(self._buckets, "line_hash")
             for run in self._compacted_runs(number):
-                new = new.join(self._read(run).hint("merge"), "line_hash", "left_anti")
+                bucketed = self._spark.table(self._table(run))
+                new = new.join(bucketed.hint("merge"), "line_hash", "left_anti")
             self._write(own, new)
-        return self._spark.read.schema("line_hash binary, doc_id long").parquet(self._path(own))
+        return self._read(own)
 
     def _compacted_runs(self, batches: int) -> list[range]:
         runs = live_runs(batches, self._fanout)
@@ -92,7 +95,7 @@ class LineIndex:
             self._tables[run] = f"line_run_{uuid.uuid4().hex}"
             self._spark.sql(
                 f"""
-                CREATE TABLE {self._tables[run]} (line_hash BINARY, doc_id BIGINT) USING parquet
+                CREATE TABLE {self._tables[run]} ({_COLUMNS}) USING parquet
                 CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS
                 LOCATION {json.dumps(self._path(run))}
                 """
@@ -100,7 +103,7 @@ class LineIndex:
         return self._tables[run]
 
     def _read(self, run: range) -> DataFrame:
-        return self._spark.table(self._table(run))
+        return self._spark.read.schema(_COLUMNS).parquet(self._path(run))
 
     def _write(self, run: range, rows: DataFrame) -> None:
         rows.write.insertInto(self._table(run), overwrite=True)
