@@ -23,6 +23,20 @@ def _if_completed(measure: str) -> Column:
     return F.when(is_completed(), finite(measure))
 
 
+def totals(*names: str) -> list[Column]:
+    """Aggregates of trips that are 0 without any trip: those named, or else all of them."""
+    known = {
+        "requests": F.count("*"),
+        "completed": F.count_if(is_completed()),
+        "cancelled": F.count_if(is_cancelled()),
+        "unserved": F.count_if(is_unserved()),
+        "revenue": F.coalesce(F.sum(_if_completed("fare_amount")), F.lit(0.0)),
+    }
+    if unknown := set(names) - known.keys():
+        raise ValueError(f"{', '.join(sorted(unknown))} is not among {', '.join(known)}")
+    return [known[name].alias(name) for name in names or known]
+
+
 def hourly_requests(trips: DataFrame, *keys: str) -> DataFrame:
     """``requests`` per hour and the given keys."""
     return trips.groupBy(request_hour(), *keys).agg(F.count("*").alias("requests"))
@@ -84,11 +98,9 @@ def demand_by_unit(
 def city_kpis(trips: DataFrame) -> DataFrame:
     """Daily requests, outcomes, cancellation rate and revenue of each city."""
     return trips.groupBy("city", times.utc_date("request_time").alias("request_date")).agg(
-        F.count("*").alias("requests"),
-        F.count_if(is_completed()).alias("completed"),
-        F.count_if(is_cancelled()).alias("cancelled"),
+        *totals("requests", "completed", "cancelled"),
         percent(F.count_if(is_cancelled()), F.count("*")).alias("cancel_rate_pct"),
-        F.coalesce(F.sum(_if_completed("fare_amount")), F.lit(0.0)).alias("revenue"),
+        *totals("revenue"),
     )
 
 

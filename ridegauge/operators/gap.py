@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge import settings
@@ -13,7 +13,6 @@ from ridegauge.operators.grid import on_grid
 from ridegauge.operators.hexgrid import LATTICE_POINT, on_lattice, with_cell_id
 from ridegauge.operators.statistics import spread, zscore
 from ridegauge.operators.supply import available_drivers
-from ridegauge.runtime import checkpoint
 
 
 def with_supply(demand: DataFrame, supply: DataFrame, *keys: str) -> DataFrame:
@@ -35,6 +34,11 @@ def with_supply(demand: DataFrame, supply: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def is_short_of_drivers(max_ratio: float = settings.SHORTAGE_RATIO) -> Column:
+    """Whether a row of :func:`with_supply` has too many requests per driver, or no driver."""
+    return F.col("demand") > max_ratio * F.col("available_drivers")
+
+
 def demand_supply_gap(requests: DataFrame, supply: DataFrame) -> DataFrame:
     """The gap report: each row of hourly ``requests`` beside its zone's available drivers.
 
@@ -146,7 +150,7 @@ def hex_cell_gap(
     """The hourly gap per H3 cell. Unlike squares, these are about equally large everywhere."""
     pickups = on_lattice(trips, "pickup_lat", "pickup_lon", resolution)
     positions = on_lattice(drivers, "lat", "lon", resolution)
-    gap = checkpoint(_cell_gap(pickups, positions, "city", *LATTICE_POINT))
+    gap = _cell_gap(pickups, positions, "city", *LATTICE_POINT)
     return with_cell_id(gap, "h3_cell", resolution).select(
         "hour", "city", "h3_cell", "demand", "available_drivers", "gap", "ratio"
     )

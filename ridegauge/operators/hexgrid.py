@@ -1,15 +1,15 @@
 """H3 cell ids for coordinates, from Spark's own functions.
 
-A point is projected onto the nearest face of the icosahedron and snapped to the fine lattice there,
-which is cheap. Naming a lattice point takes more work, so that is done once per distinct cell and
-joined back: stepping to ever coarser lattices, each with a seventh of the points, yields one octal
-digit per level and finally a base cell.
+A point is projected onto the nearest face of the icosahedron and snapped to the fine lattice there.
+Stepping to ever coarser lattices, each with a seventh of the points, then yields one octal digit
+per level and finally a base cell. All of it is arithmetic on the row, with no join or shuffle.
 """
 
 import cmath
 import itertools
 import math
 from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ridegauge import settings
 from ridegauge.functions import icosahedron
 from ridegauge.functions.geo import is_on_globe
-from ridegauge.operators.joins import join_lookup
 
 FINEST_RESOLUTION = 15
 
@@ -26,7 +25,7 @@ FINEST_RESOLUTION = 15
 _RESOLUTION_BIT, _MODE_BIT = 7, 14
 
 # A child's digit by the remainder that it leaves on the second axis, at odd and at even levels.
-_ODD_DIGITS, _EVEN_DIGITS = "0426153", "0362514"
+_ODD_DIGITS, _EVEN_DIGITS = (0, 4, 2, 6, 1, 5, 3), (0, 3, 6, 2, 5, 1, 4)
 
 # Base cells lie at most this many steps from a face's centre along either axis.
 _REACH = 2
@@ -45,7 +44,7 @@ def with_hex_cell(
 def on_lattice(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
     """The rows with a possible point, and the :data:`LATTICE_POINT` columns of its cell.
 
-    Group by these first and call :func:`with_cell_id` last, to read the rows only once.
+    Group by these first and call :func:`with_cell_id` last, to name each group only once.
     """
     points = _project(rows.where(is_on_globe(lat, lon)), lat, lon, resolution)
     return _snap(points).select(*rows.columns, *LATTICE_POINT)
@@ -53,8 +52,8 @@ def on_lattice(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFram
 
 def with_cell_id(points: DataFrame, name: str, resolution: int) -> DataFrame:
     """Replace the :data:`LATTICE_POINT` columns by ``name``, the id of the cell."""
-    cells = points.select(*LATTICE_POINT).distinct().withColumn(name, _cell_id(resolution))
-    return join_lookup(points.drop(name), cells, LATTICE_POINT).drop(*LATTICE_POINT)
+    bases = reduce(_to_parent, range(resolution, 0, -1), points)
+    return _encode(bases, name, resolution).select(*points.drop(name, *LATTICE_POINT).columns, name)
 
 
 def _pick(values: Iterable, place: Column) -> Column:
@@ -104,41 +103,40 @@ def _snap(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cell_id(resolution: int) -> Column:
-    def ancestry(i: Column, j: Column, digits: Column) -> Column:
-        return F.struct(i.alias("i"), j.alias("j"), digits.alias("digits"))
-
-    def to_parent(cell: Column, level: Column) -> Column:
-        def parent(seven_i: Column, seven_j: Column, digits: str) -> Column:
-            digit = F.substring(F.lit(digits), F.pmod(seven_j, 7) + 1, 1)
-            nearest = (F.floor((sevenfold + 3) / 7) for sevenfold in (seven_i, seven_j))
-            return ancestry(*nearest, F.concat(digit, cell["digits"]))
-
-        i, j = cell["i"], cell["j"]
-        return F.when(level % 2 == 1, parent(3 * i - j, i + 2 * j, _ODD_DIGITS)).otherwise(
-            parent(2 * i + j, 3 * j - i, _EVEN_DIGITS)
-        )
-
-    levels = F.array_remove(F.sequence(F.lit(resolution), F.lit(0)), 0)
-    start = ancestry(F.col("_i"), F.col("_j"), F.lit(""))
-    return F.aggregate(levels, start, to_parent, lambda base: _encode(base, resolution))
+def _to_parent(cells: DataFrame, level: int) -> DataFrame:
+    """Move ``_i``, ``_j`` up from a level, and add the digit that leads back down to them."""
+    if level % 2:
+        seven_i, seven_j, digits = "3 * _i - _j", "_i + 2 * _j", _ODD_DIGITS
+    else:
+        seven_i, seven_j, digits = "2 * _i + _j", "3 * _j - _i", _EVEN_DIGITS
+    return cells.withColumns(
+        {
+            "_i": F.expr(f"floor(({seven_i} + 3) / 7)"),
+            "_j": F.expr(f"floor(({seven_j} + 3) / 7)"),
+            f"_digit{level}": _pick(digits, F.expr(f"pmod({seven_j}, 7)")),
+        }
+    )
 
 
-def _encode(base: Column, resolution: int) -> Column:
-    """The id made of the base cell at ``i``, ``j`` and the ``digits``, turned into its own axes."""
-    span = range(-_REACH, _REACH + 1)
+def _encode(bases: DataFrame, name: str, resolution: int) -> DataFrame:
+    """Add the id of the base cell at ``_i``, ``_j`` and the digits, turned into its own axes."""
+    span, ring = range(-_REACH, _REACH + 1), [int(digit) for digit in icosahedron.DIGITS]
     places = itertools.product(range(len(icosahedron.FACES)), span, span)
     views = [icosahedron.base_cell_views().get(place, (0, (0,) * 6)) for place in places]
-    place = (F.col("_face") * len(span) + base["i"] + _REACH) * len(span) + base["j"] + _REACH
-
-    ring = icosahedron.DIGITS
-    leading = F.left(F.ltrim(base["digits"], F.lit("0")), F.lit(1))
-    direction = F.position(leading, F.lit(ring)) - 1
-    turns = _pick((turn for _, turns in views for turn in turns), place * len(ring) + direction)
-    turned_ring = F.substring(F.lit(ring * 2), turns + 1, len(ring))
-    digits = F.call_function("translate", base["digits"], F.lit(ring), turned_ring)
-
-    base_cell = _pick((number for number, _ in views), place)
-    head = base_cell + (1 << _MODE_BIT | resolution << _RESOLUTION_BIT)
-    octal = F.concat(F.conv(head, 10, 8), F.rpad(digits, FINEST_RESOLUTION, "7"))
-    return F.lower(F.conv(octal, 8, 16))
+    place = (F.col("_face") * len(span) + F.col("_i") + _REACH) * len(span) + F.col("_j") + _REACH
+
+    digits = [F.col(f"_digit{level}") for level in range(1, resolution + 1)]
+    leading = F.coalesce(*(F.when(digit > 0, digit) for digit in digits), F.lit(1))
+    turns_by_digit = (turns[ring.index(digit)] for _, turns in views for digit in range(1, 7))
+    turned = [
+        digit and ring[(ring.index(digit) + turns) % 6] for turns in range(6) for digit in range(7)
+    ]
+
+    cell = _pick((number for number, _ in views), place).cast("long")
+    cell += 1 << _MODE_BIT | resolution << _RESOLUTION_BIT
+    for digit in digits:
+        cell = cell * 8 + _pick(turned, F.col("_turns") * 7 + digit)
+    # The digits of the finer levels are all 7.
+    cell = (cell + 1) * 8 ** (FINEST_RESOLUTION - resolution) - 1
+    oriented = bases.withColumn("_turns", _pick(turns_by_digit, place * 6 + leading - 1))
+    return oriented.withColumn(name, F.explode(F.array(F.lower(F.hex(cell)))))

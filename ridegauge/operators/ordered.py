@@ -14,6 +14,7 @@ from ridegauge.operators.joins import Lookup, union_all
 from ridegauge.runtime import ROWS_PER_KEY
 
 SIGHTINGS_OF_A_HOT_KEY = 200
+NUMBERS_PER_BLOCK = 4096
 
 
 def split_hot_keys(
@@ -83,6 +84,18 @@ def with_running_sums(
     )
 
 
+def with_each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``, which must not be lower.
+
+    The numbers are made block by block, so a far-off date does not become one huge array.
+    """
+    start = F.col("_block")
+    blocks = F.sequence(first, last, F.lit(NUMBERS_PER_BLOCK))
+    numbers = F.sequence(start, F.least(start + NUMBERS_PER_BLOCK - 1, last))
+    in_blocks = rows.withColumn("_block", F.explode(blocks))
+    return in_blocks.withColumn(name, F.explode(numbers)).drop("_block")
+
+
 def with_next(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None, name: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridegauge.functions import times
 from ridegauge.functions.numeric import percent
 from ridegauge.functions.status import is_busy, is_working
-from ridegauge.operators.ordered import split_hot_keys, with_next
+from ridegauge.operators.ordered import split_hot_keys, with_each_number, with_next
 
 
 def _reports(drivers: DataFrame, *details: str) -> DataFrame:
@@ -35,14 +35,14 @@ def driver_status_minutes(drivers: DataFrame) -> DataFrame:
     periods = split_hot_keys(reports, "driver_id", times.epoch_hour("at"), with_ends)
 
     start, end = F.unix_micros("at"), F.unix_micros("until")
-    hours = F.sequence(times.epoch_hour("at"), times.epoch_hour(F.timestamp_micros(end - 1)))
+    hours = times.epoch_hour("at"), times.epoch_hour(F.timestamp_micros(end - 1))
     opens = F.col("hour_number") * times.MICROS_PER_HOUR
     overlap = F.least(end, opens + times.MICROS_PER_HOUR) - F.greatest(start, opens)
     minutes = overlap / times.MICROS_PER_MINUTE
 
     idle, busy = F.col("idle_minutes"), F.col("busy_minutes")
     return (
-        periods.withColumn("hour_number", F.explode(hours))
+        with_each_number(periods, "hour_number", *hours)
         .groupBy(times.from_epoch_hour("hour_number").alias("hour"), "city", "zone_id")
         .agg(
             F.count_distinct("driver_id").alias("active_drivers"),

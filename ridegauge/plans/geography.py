@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegauge import settings
 from ridegauge.functions.numeric import with_finite_numbers
 from ridegauge.operators import flows
 from ridegauge.operators import hotspots as clusters
@@ -31,8 +32,10 @@ def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("trip_id", "grid_row", "grid_col")
 
 
-def assign_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pickup, dropoff and reported driver position with its resolution-8 H3 cell.
+def assign_hex_cells(
+    spark: SparkSession, data_dir: str, resolution: int = settings.HEX_RESOLUTION
+) -> DataFrame:
+    """Every pickup, dropoff and reported driver position with its H3 cell.
 
     ``kind`` tells the three apart, and ``event_time`` is the time of the request or the report.
     """
@@ -52,7 +55,7 @@ def assign_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "lon",
     )
     points = with_finite_numbers(union_all([trip_points, driver_points]))
-    return with_hex_cell(points, "lat", "lon", "h3_cell")
+    return with_hex_cell(points, "lat", "lon", "h3_cell", resolution)
 
 
 def infer_cell_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +63,9 @@ def infer_cell_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.infer_cell_zones(load_table(spark, data_dir, "trips"))
 
 
-def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspots(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each city's ten busiest pickup and dropoff cells, against its average cell."""
-    return clusters.busiest_cells(load_table(spark, data_dir, "trips"))
+    return clusters.busiest_cells(load_table(spark, data_dir, "trips"), top)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
