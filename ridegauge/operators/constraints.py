@@ -71,8 +71,7 @@ def screen_table(rows: DataFrame, spec: TableSpec, loaded: Mapping[str, DataFram
     ``loaded`` holds the tables that this one may refer to. Different rows under one key are all
     turned away, as nothing says which of them is right.
     """
-    distinct = rows.groupBy(*spec.columns).agg(F.count("*").alias("copies"))
-    checked = join_lookup(distinct, _contested_keys(rows, spec), spec.key)
+    checked = _distinct_rows(rows, spec)
     faults = row_faults(spec) | {"primary_key": F.col("_contested")}
     if link := spec.foreign_key:
         parents = _parent_keys(spec, loaded).withColumn("_known", F.lit(True))
@@ -85,11 +84,19 @@ def screen_table(rows: DataFrame, spec: TableSpec, loaded: Mapping[str, DataFram
     return checked.select(*spec.columns, "copies", first_that_holds(faults).alias("reason"))
 
 
-def _contested_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    # A hash skips nulls, so it also takes in which columns are null.
-    content = F.xxhash64(*spec.columns, *map(F.isnull, spec.columns))
+def _distinct_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Find copies and ``_contested`` keys in one shuffle by key.
+
+    Copies fold together before the shuffle, so a key holds only its different rows, normally one.
+    The first of these stands for all surplus copies. Rows that lack a key are grouped by content.
+    """
+    row = F.struct(*spec.columns)
+    keyless = F.when(~all_present(spec.key), F.xxhash64(row))
+    versions = F.col("_versions")
+    copies = F.when(F.col("pos") == 0, F.col("_count") - versions + 1).otherwise(1)
     return (
-        rows.groupBy(*spec.key)
-        .agg((F.min(content) != F.max(content)).alias("_contested"))
-        .where("_contested")
+        rows.groupBy(*spec.key, keyless)
+        .agg(F.array_distinct(F.collect_set(row)).alias("_rows"), F.count("*").alias("_count"))
+        .select(F.size("_rows").alias("_versions"), "_count", F.posexplode("_rows"))
+        .select("col.*", copies.alias("copies"), (versions > 1).alias("_contested"))
     )

@@ -24,5 +24,5 @@ def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The row with the highest ``version`` for each key."""
-    return _pick_per_key(rows, keys, lambda row: F.max_by(row, version))
+    """The row with the highest ``version`` for each key. Null is the lowest."""
+    return _pick_per_key(rows, keys, lambda row: F.max_by(row, F.struct(version)))

@@ -7,26 +7,23 @@ from ridegauge.operators import cleaning, constraints, privacy
 from ridegauge.operators.joins import union_all
 from ridegauge.operators.versions import one_per_key
 from ridegauge.operators.weather import CONDITIONS
-from ridegauge.runtime import on_all_cores, output_folder, run_together
-from ridegauge.sources import files
+from ridegauge.runtime import output_folder, run_together
 from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts
 from ridegauge.sources.schemas import DRIVERS, TRIP_COLUMNS, TRIPS, TableSpec
 from ridegauge.sources.screened import store_screened
 from ridegauge.sources.tables import store
-from ridegauge.sources.trip_csv import parse_trip_lines, read_upload_lines
-from ridegauge.warehouse import etl, ingest
+from ridegauge.sources.trip_csv import parse_trip_lines
+from ridegauge.warehouse import etl, ingest, reporting
 
 
-def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the files in ``uploads`` if there is such a folder, else ``trip_lines``."""
-    if files.exists(spark, f"{data_dir}/uploads"):
-        return read_upload_lines(spark, f"{data_dir}/uploads")
-    return on_all_cores(load_table(spark, data_dir, "trip_lines"))
+def _require_own_folder(warehouse: str, data_dir: str) -> None:
+    if warehouse == str(data_dir).rstrip("/"):
+        raise ValueError("the warehouse needs its own folder, or it could overwrite its input")
 
 
 def load_trip_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store uploaded CSV lines as typed trips, and unreadable lines with their file and reason."""
-    parsed = parse_trip_lines(_uploaded_lines(spark, data_dir))
+    parsed = parse_trip_lines(etl.uploaded_lines(spark, data_dir))
     stored = store_screened(parsed, f"{output_folder(spark, output_dir)}/uploaded_trips")
     return stored.accepted.select("line_id", *TRIP_COLUMNS)
 
@@ -48,10 +45,8 @@ def enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def trip_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load, clean and enrich uploaded lines. A restart reuses the stages that had finished."""
-    lines = _uploaded_lines(spark, data_dir)
-    weather, local_events = load_tables(spark, data_dir, "weather", "local_events")
-    return etl.run_trip_etl(lines, weather, local_events, output_folder(spark, output_dir)).select(
+    """Load, clean and enrich uploaded lines. A rerun reuses stages whose input is unchanged."""
+    return etl.run_trip_etl(spark, data_dir, output_folder(spark, output_dir)).select(
         "trip_id",
         "line_id",
         "request_time",
@@ -74,13 +69,21 @@ def warehouse_ingest(
 ) -> DataFrame:
     """Load the seven extracts into tables that meet all constraints, accounting for every row."""
     folder = output_folder(spark, output_dir)
-    if folder == str(data_dir).rstrip("/"):
-        raise ValueError("the warehouse needs its own folder, or it could overwrite its input")
+    _require_own_folder(folder, data_dir)
     extracts = load_warehouse_extracts(spark, data_dir)
     stored = ingest.ingest(spark, extracts, folder)
     return ingest.ingest_report(extracts, stored)
 
 
+def warehouse_report_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the warehouse, then store snapshots, CSV extracts and a daily overview of its rows."""
+    folder = output_folder(spark, output_dir)
+    _require_own_folder(f"{folder}/warehouse", data_dir)
+    return reporting.run_reports(spark, data_dir, folder)
+
+
 def anonymize_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store trips and driver reports with hashed ids that still join, and list those ids."""
     folder = output_folder(spark, output_dir)

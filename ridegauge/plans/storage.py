@@ -1,21 +1,24 @@
 """Stored tables, snapshots, views and exports."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge import settings
 from ridegauge.operators import demand, supply
 from ridegauge.operators.joins import union_all
 from ridegauge.runtime import output_folder, run_together
-from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts
+from ridegauge.sources import files
+from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts, table_path
 from ridegauge.sources.schemas import DRIVERS, TRIP_COLUMNS, TRIPS, TableSpec
 from ridegauge.sources.tables import store
-from ridegauge.streaming.feeds import replay_extract
+from ridegauge.streaming.feeds import follow_extract
 from ridegauge.streaming.runner import StreamJob
 from ridegauge.warehouse import catalog, exports, layout
-from ridegauge.warehouse.corrections import CurrentTrips, DemandSnapshot
+from ridegauge.warehouse.corrections import CurrentTrips, DemandSnapshot, as_originals
+from ridegauge.warehouse.stages import fingerprint
 
 
 def write_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,12 +37,33 @@ def write_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return union_all(run_together(spark, write, (TRIPS, DRIVERS)))
 
 
+def _keep_current(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    open_target: Callable[[DataFrame], CurrentTrips | DemandSnapshot],
+) -> DataFrame:
+    """Open a target on the original trips, stream the corrections into it, and read its table.
+
+    If the trip extract has changed since the target was filled, its new trips are merged in too.
+    """
+    originals, note = load_table(spark, data_dir, "trips"), f"{folder}/originals.txt"
+    present = fingerprint(spark, table_path(spark, data_dir, "trips"))
+    if not files.exists(spark, note):
+        files.write_note(spark, note, present)
+    target = open_target(originals)
+    updates = follow_extract(spark, data_dir, "trip_updates")
+    StreamJob(updates, target.table, target.merge).catch_up(f"{folder}/progress")
+    if files.read_note(spark, note) != present:
+        target.merge(as_originals(originals))
+        files.write_note(spark, note, present)
+    return target.table.read()
+
+
 def upsert_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the trips by month, then merge their corrections batch by batch as they arrived."""
     folder = f"{output_folder(spark, output_dir)}/corrected"
-    trips = CurrentTrips(load_table(spark, data_dir, "trips"), f"{folder}/trips")
-    updates = replay_extract(spark, data_dir, "trip_updates", folder)
-    stored = StreamJob(updates, trips.table, trips.merge).catch_up(f"{folder}/progress")
+    stored = _keep_current(spark, data_dir, folder, partial(CurrentTrips, path=f"{folder}/trips"))
     return stored.select(*TRIP_COLUMNS, "update_id", "month")
 
 
@@ -76,19 +100,19 @@ def refresh_hourly_demand(
 ) -> DataFrame:
     """Store the demand snapshot, then refresh the days that each batch of corrections touches."""
     folder = f"{output_folder(spark, output_dir)}/refreshed"
-    originals = load_table(spark, data_dir, "trips").select(*DemandSnapshot.TRIP_COLUMNS)
-    snapshot = DemandSnapshot(CurrentTrips(originals, f"{folder}/trips"), f"{folder}/hourly_demand")
-    columns = ["update_id", *originals.columns]
-    updates = replay_extract(spark, data_dir, "trip_updates", folder, columns)
-    StreamJob(updates, snapshot.table, snapshot.merge).catch_up(f"{folder}/progress")
-    return snapshot.read()
+
+    def open_snapshot(originals: DataFrame) -> DemandSnapshot:
+        trips = CurrentTrips(originals.select(*DemandSnapshot.TRIP_COLUMNS), f"{folder}/trips")
+        return DemandSnapshot(trips, f"{folder}/hourly_demand")
+
+    return _keep_current(spark, data_dir, folder, open_snapshot).drop(*layout.BY_DAY)
 
 
 def register_sql_views(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime | None = settings.REPORT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Set up the tables and views for SQL users, and count each view's rows through SQL."""
     tables = load_warehouse_extracts(spark, data_dir)

@@ -1,21 +1,19 @@
 """The streaming jobs, run over the stored extracts until they have caught up.
 
-Run again with the same ``output_dir``, a job resumes from its checkpoint.
+Run again with the same ``output_dir``, a job resumes from its checkpoint and takes up the files
+that were added to the extracts since.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.runtime import output_folder, run_together
-from ridegauge.sources.schemas import TRIPS
+from ridegauge import settings
+from ridegauge.runtime import output_folder
 from ridegauge.streaming import jobs
-from ridegauge.streaming.feeds import replay_extract
+from ridegauge.streaming.feeds import follow_extract
 from ridegauge.streaming.runner import StreamJob
-from ridegauge.warehouse.layout import BY_DAY, BY_MONTH
-
-_REQUEST = ("request_time", "city", "zone_id")
-_REPORT = ("driver_id", "driver_status_ts", "current_status", "city", "zone_id")
+from ridegauge.warehouse.layout import BY_BUCKET, BY_DAY, HOUR_NUMBER
 
 
 def _backfill(
@@ -23,22 +21,19 @@ def _backfill(
     data_dir: str,
     output_dir: str | None,
     job: Callable[..., StreamJob],
-    **columns_by_table: Sequence[str],
+    *tables: str,
+    **options,
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/{job.__name__}"
-
-    def replay(name: str) -> DataFrame:
-        return replay_extract(spark, data_dir, name, folder, columns_by_table[name])
-
-    feeds = run_together(spark, replay, columns_by_table)
-    return job(*feeds, f"{folder}/table").catch_up(f"{folder}/progress")
+    feeds = [follow_extract(spark, data_dir, name) for name in tables]
+    return job(*feeds, f"{folder}/table", **options).catch_up(f"{folder}/progress")
 
 
 def stream_trip_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream trips into a table stored by month, each exactly once."""
-    return _backfill(spark, data_dir, output_dir, jobs.trip_ingest, trips=TRIPS.columns).select(
+    return _backfill(spark, data_dir, output_dir, jobs.trip_ingest, "trips").select(
         "trip_id",
         "request_time",
         "status",
@@ -55,32 +50,33 @@ def stream_hourly_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly demand per zone up to date as trips arrive."""
-    feeds = {"trips": (*_REQUEST, "status", "surge_multiplier", "fare_amount")}
-    return _backfill(spark, data_dir, output_dir, jobs.hourly_demand, **feeds).drop(*BY_MONTH)
+    return _backfill(spark, data_dir, output_dir, jobs.hourly_demand, "trips").drop(*BY_DAY)
 
 
 def stream_shortage_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_ratio: float = settings.SHORTAGE_RATIO,
 ) -> DataFrame:
     """Keep the list of zone-hours short of drivers current as trips and reports arrive."""
-    feeds = {"trips": _REQUEST, "drivers": _REPORT}
-    return _backfill(spark, data_dir, output_dir, jobs.shortage_alerts, **feeds).drop(*BY_MONTH)
+    alerts = _backfill(
+        spark, data_dir, output_dir, jobs.shortage_alerts, "trips", "drivers", max_ratio=max_ratio
+    )
+    return alerts.drop(*BY_DAY)
 
 
 def stream_driver_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track every driver's current status and position."""
-    feeds = {"drivers": (*_REPORT, "lat", "lon")}
-    return _backfill(spark, data_dir, output_dir, jobs.driver_status, **feeds).drop("bucket")
+    return _backfill(spark, data_dir, output_dir, jobs.driver_status, "drivers").drop(*BY_BUCKET)
 
 
 def stream_cancellation_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match arriving cancellations to their requests, whichever comes first."""
-    feeds = {
-        "trips": ("trip_id", *_REQUEST),
-        "cancellations": ("trip_id", "cancel_time", "cancelled_by"),
-    }
-    return _backfill(spark, data_dir, output_dir, jobs.cancellation_match, **feeds).drop(*BY_DAY)
+    tables = "trips", "cancellations"
+    matches = _backfill(spark, data_dir, output_dir, jobs.cancellation_match, *tables)
+    return matches.drop(*BY_DAY, HOUR_NUMBER)

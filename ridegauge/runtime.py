@@ -46,6 +46,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.ridegauge.broadcastBytes", 64 * 1024 * 1024)
 JOIN_SALTS = Limit("spark.ridegauge.joinSalts", 64)
 ROWS_PER_KEY = Limit("spark.ridegauge.rowsPerKey", 100_000)
+WRITES_PER_PARTITION = Limit("spark.ridegauge.writesPerPartition", 16)
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:

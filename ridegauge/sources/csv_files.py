@@ -11,6 +11,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+
+# Spark tells null from empty text only if its own marker for null is something else.
+READ_OPTIONS = _DIALECT | {
+    "nullValue": "\0",
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
+
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Just below the row limit of spreadsheet programs. It also keeps files cheap to read back, since
@@ -30,9 +39,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     An empty field is null, and a pair of quotes is empty text.
     """
-    # Spark tells those two apart only if its own marker for null is something else.
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT, nullValue="\0", multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

@@ -1,28 +1,49 @@
 """Typed scans of the tables in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ridegauge.sources import files
-from ridegauge.sources.csv_files import read_csv
+from ridegauge.sources.csv_files import READ_OPTIONS
 from ridegauge.sources.schemas import TABLES, WAREHOUSE_TABLES
 from ridegauge.sources.screened import read_accepted
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema.
-
-    It is looked for as ``<name>.parquet``, as ``<name>.csv`` (each a file or a folder of files),
-    and as the accepted rows of a loaded warehouse. Values come back as stored, and times without a
-    zone are taken to be UTC.
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<name>.parquet``, ``<name>.csv`` (each a file or a folder) or a warehouse's ``<name>``."""
+    places = [f"{data_dir}/{name}{ending}" for ending in (".parquet", ".csv", "")]
+    return next((place for place in places if files.exists(spark, place)), places[0])
+
+
+def scan_table(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    data_dir: str,
+    name: str,
+    since: Column | None = None,
+) -> DataFrame:
+    """:func:`load_table` with a given reader, which may be that of a stream."""
+    spec, path = TABLES[name], table_path(spark, data_dir, name)
+    if path.endswith(f"/{name}"):
+        return read_accepted(reader, path, spec.schema, since)
+    kind = path.rpartition(".")[2]
+    if isinstance(reader, DataStreamReader):
+        # A stream takes a plain path for a folder, whereas a pattern may also match one file.
+        path = f"{data_dir}/{name}.{{{kind}}}"
+    options = READ_OPTIONS if kind == "csv" else {}
+    return reader.schema(spec.schema).options(**options).format(kind).load(path)
+
+
+def load_table(
+    spark: SparkSession, data_dir: str, name: str, since: Column | None = None
+) -> DataFrame:
+    """Scan a table with its declared schema; of a warehouse table, the accepted rows.
+
+    Values come back as stored, and times without a zone are taken to be UTC. Trips and driver
+    reports can be limited to those ``since`` a moment, which spares a warehouse's earlier months.
     """
-    schema, stem = TABLES[name].schema, f"{data_dir}/{name}"
-    places = (f"{stem}.parquet", f"{stem}.csv", stem)
-    path = next((place for place in places if files.exists(spark, place)), places[0])
-    if path == stem:
-        return read_accepted(spark, path, schema)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = scan_table(spark, spark.read, data_dir, name, since)
+    return rows if since is None else rows.where(rows[TABLES[name].month_of] >= since)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -19,6 +19,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in one folder."""
+    system, location = locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
 def count_input_files(scan: DataFrame) -> int:
     """Unlike ``len(scan.inputFiles())``, this does not fetch every name from the JVM."""
     return len(scan._jdf.inputFiles())

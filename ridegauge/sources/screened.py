@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from ridegauge.functions import times
 from ridegauge.sources.tables import StoredTable
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -19,20 +21,17 @@ class Screened:
     quarantined: DataFrame
 
 
-def store_screened(
-    rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), reuse: bool = False
-) -> Screened:
+def store_screened(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Screened:
     """Store rows with a null ``reason`` as a table and the others as its quarantine.
 
     They land in ``<path>/outcome=accepted`` and ``<path>/outcome=quarantined``. One write makes
-    both, so the input is computed once and the two always account for the same delivery. With
-    ``reuse``, a write that finished earlier is kept and the rows are not computed at all.
+    both, so the input is computed once and the two always account for the same delivery. Rows are
+    gathered by any further ``partition_by``, or each task would write a file into each partition.
     """
     outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     rows = rows.withColumn("outcome", outcome)
-    table = StoredTable.for_rows(rows, path, ("outcome", *partition_by), gather=False)
-    if not (reuse and table.is_finished()):
-        table.overwrite(rows)
+    table = StoredTable.for_rows(rows, path, ("outcome", *partition_by), gather=bool(partition_by))
+    table.overwrite(rows)
     stored = table.read()
     return Screened(
         accepted=stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason"),
@@ -40,10 +39,19 @@ def store_screened(
     )
 
 
-def read_accepted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_accepted(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: StructType,
+    since: Column | None = None,
+) -> DataFrame:
     """The given columns of the rows that :func:`store_screened` accepted.
 
-    In a Parquet folder that was never screened, all rows count as accepted.
+    In a Parquet folder that was never screened, all rows count as accepted. With ``since``, the
+    folders of the months before that moment are not opened.
     """
-    stored = StoredTable(spark, path, StructType(list(schema)).add("outcome", "string"))
-    return stored.read().where(~F.col("outcome").eqNullSafe(QUARANTINED)).drop("outcome")
+    folders = StructType(list(schema)).add("outcome", "string").add("month", "string")
+    wanted = ~F.col("outcome").eqNullSafe(QUARANTINED)
+    if since is not None:
+        wanted &= F.col("month").isNull() | (F.col("month") >= times.month_label(since))
+    return reader.schema(folders).parquet(path).where(wanted).select(*schema.names)

@@ -1,5 +1,6 @@
 """Parquet tables that jobs write, read back and keep current."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from ridegauge.sources import files
 
 _END_OF_NOTE = "end"
 
+# Spark names a file after its task and the id of the write.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -22,6 +26,9 @@ class StoredTable:
 
     Rows are gathered by partition before a write, which avoids many small files. Turn ``gather``
     off to save that shuffle where each task holds only a few partitions anyway.
+
+    ``cluster_by`` names a finer calendar period, by which each file is sorted. A filter on it then
+    skips the other periods' row groups and pages, without a folder of small files for each.
     """
 
     spark: SparkSession
@@ -29,28 +36,42 @@ class StoredTable:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     gather: bool = True
+    cluster_by: str | None = None
 
     @classmethod
     def for_rows(
-        cls, rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), gather: bool = True
+        cls, rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), **layout
     ) -> "StoredTable":
         """A table with the columns of ``rows``. Nothing is written yet."""
-        return cls(rows.sparkSession, path, rows.schema, partition_by, gather)
+        return cls(rows.sparkSession, path, rows.schema, partition_by, **layout)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        rows = self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
-        return rows if partitions is None else rows.where(self._partition().isin(*partitions))
+        """All rows, or those of some partitions, in which case no other folder is even listed.
+
+        What was never written is empty.
+        """
+        folders = [self.path] if partitions is None else map(self._folder, partitions)
+        paths = [path for path in folders if files.exists(self.spark, path)]
+        reader = self.spark.read.option("basePath", self.path) if paths else self.spark.read
+        return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def is_finished(self) -> bool:
-        return files.is_finished(self.spark, self.path)
+    def count_writes(self, partition: str) -> int:
+        """How many different writes a partition holds files of."""
+        names = files.names_in(self.spark, self._folder(partition))
+        return len({found[1] for found in map(_WRITE_ID.match, names) if found})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
         names = rows.select(*self.partition_by).distinct().select(self._partition())
         return sorted(name for (name,) in names.collect())
 
+    def clusters_of(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The partitions that the rows belong to, and a filter for their clusters within those."""
+        places = rows.select(*self.partition_by, self.cluster_by).distinct()
+        found = places.select(self._partition(), self.cluster_by).collect()
+        in_clusters = F.col(self.cluster_by).isin([cluster for _, cluster in found])
+        return sorted({name for name, _ in found}), in_clusters
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
@@ -63,11 +84,12 @@ class StoredTable:
 
         Those named in ``vacated`` become empty if they get no rows.
         """
-        emptied = set(vacated) - set(self.partitions_of(rows)) if vacated else ()
+        occupied = {name for name in vacated if files.exists(self.spark, self._folder(name))}
+        emptied = occupied and occupied - set(self.partitions_of(rows))
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         for partition in emptied:
             nothing = rows.drop(*self.partition_by).limit(0)
-            nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
+            nothing.write.parquet(self._folder(partition), mode="overwrite")
 
     def rewrite_partitions(self, rows: DataFrame, vacated: Collection[str] = ()) -> None:
         """:meth:`overwrite_partitions` for rows that were computed from those very partitions.
@@ -96,6 +118,9 @@ class StoredTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_rewrite/pending.txt"
 
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{partition}"
+
     def _partition(self) -> Column:
         levels = [
             F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by
@@ -107,6 +132,8 @@ class StoredTable:
         if self.partition_by and self.gather:
             # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
         writer = rows.write.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 

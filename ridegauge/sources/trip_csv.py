@@ -9,13 +9,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridegauge.functions.logic import all_present, any_of, first_that_holds
 from ridegauge.functions.numeric import finite
 from ridegauge.functions.times import parse_utc
 from ridegauge.operators.joins import join_lookup
 from ridegauge.runtime import checkpoint
-from ridegauge.sources.schemas import INSTANT, NUMBER, TRIP_COLUMNS, TRIP_RECORD, Field
+from ridegauge.sources.schemas import (
+    INSTANT,
+    NUMBER,
+    TRIP_COLUMNS,
+    TRIP_LINES,
+    TRIP_RECORD,
+    TRIPS,
+    Field,
+)
 
 # The older layout lacks this column.
 OMITTED_COLUMN = "surge_multiplier"
@@ -29,6 +38,15 @@ _HEADER = r'\A(?:trip_id|"trip_id")(?:,|\z)'
 
 _TIMES = [field.name for field in TRIP_RECORD if field.type == INSTANT]
 
+# A readable line: its number, the trip, and the file that it came in.
+UPLOADED_TRIP = StructType(
+    [
+        TRIP_LINES.schema["line_id"],
+        *(TRIPS.schema[name] for name in TRIP_COLUMNS),
+        TRIP_LINES.schema["file_name"],
+    ]
+)
+
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read uploaded files as ``trip_lines`` rows, numbered by file path and place in the file.

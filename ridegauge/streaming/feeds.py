@@ -1,17 +1,15 @@
-"""Streams of arriving Parquet files."""
+"""Streams of arriving files."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.sources import files
-from ridegauge.sources.extracts import load_table
+from ridegauge.sources.extracts import load_table, scan_table
 from ridegauge.sources.schemas import TABLES
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_000
-MAX_ROWS_PER_FILE = 200_000
 
 
 def read_feed(
@@ -22,29 +20,15 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_extract(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    folder: str,
-    columns: Sequence[str] = ("*",),
-    batches: int = REPLAY_BATCHES,
+def follow_extract(
+    spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Stream columns of a stored extract in several batches, to backfill a job from history.
+    """Stream a stored extract where it lies, dividing its present files among ``batches``.
 
-    An extract of at least ``batches`` Parquet files is streamed where it lies, and a later run
-    picks up files added to it. Any other is first cut into such files under ``folder``, in stored
-    order. That happens only once, so that a restart finds the same files.
+    Nothing is copied. The stream's progress records the files that it has read, so a later run
+    takes up exactly those that were added since.
     """
-    extract = load_table(spark, data_dir, name).select(*columns)
-    original, copy = f"{data_dir}/{name}.parquet", f"{folder}/feeds/{name}"
-    has_many_files = files.count_input_files(extract) >= max(batches, 2)
-    is_streamable = has_many_files and files.exists(spark, original)
-    if not is_streamable and not files.is_finished(spark, copy):
-        rows_per_file = min(math.ceil(extract.count() / batches), MAX_ROWS_PER_FILE)
-        extract.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, "overwrite")
-    source = original if is_streamable and not files.is_finished(spark, copy) else copy
-
-    file_count = files.count_input_files(spark.read.schema(extract.schema).parquet(source))
-    files_per_batch = min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH)
-    return read_feed(spark, source, name, files_per_batch).select(*columns)
+    file_count = files.count_input_files(load_table(spark, data_dir, name))
+    files_per_batch = min(max(math.ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return scan_table(spark, reader, data_dir, name)

@@ -1,9 +1,7 @@
 """The streaming jobs. Each takes streaming DataFrames from any source, and its table's path."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,11 @@ from ridegauge.functions.numeric import with_finite_numbers
 from ridegauge.functions.status import is_available
 from ridegauge.operators.demand import hourly_demand_zone, request_hour
 from ridegauge.operators.joins import union_all
+from ridegauge.operators.versions import latest_per_key
+from ridegauge.runtime import checkpoint
 from ridegauge.sources.schemas import TRIPS
 from ridegauge.sources.tables import StoredTable
+from ridegauge.sources.versioned import VersionedTable
 from ridegauge.streaming import sinks
 from ridegauge.streaming.runner import StreamJob
 from ridegauge.warehouse import layout
@@ -23,33 +24,21 @@ from ridegauge.warehouse import layout
 ZONE_HOUR = ("hour", "city", "zone_id")
 
 
-def _first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row once.
-
-    Streaming de-duplication would shuffle every copy of a row to the same task, so copies are
-    thinned out first, one Arrow batch at a time.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
-
-
 def trip_ingest(trips: DataFrame, path: str) -> StreamJob:
-    """Store each arriving trip once, by month and day, however far apart its copies come."""
-    rows = layout.with_stored_columns(trips, TRIPS)
-    table = StoredTable.for_rows(rows, path, layout.BY_DAY)
+    """Store each arriving trip once, by month, day and hour, however far apart its copies come."""
+    rows = layout.with_hour(layout.with_stored_columns(trips, TRIPS), "request_time")
+    table = StoredTable.for_rows(rows, path, **layout.BY_HOUR)
     return StreamJob(rows, table, partial(sinks.insert_new, table, keys=TRIPS.key))
 
 
 def hourly_demand(trips: DataFrame, path: str) -> StreamJob:
-    """Keep requests, outcomes and mean surge per zone-hour. State is one row per zone-hour."""
-    totals = layout.with_month(hourly_demand_zone(trips).drop("avg_fare"), "hour")
-    table = StoredTable.for_rows(totals, path, layout.BY_MONTH)
-    write = partial(sinks.replace_rows, table, keys=ZONE_HOUR)
-    return StreamJob(totals, table, write, stateful=True)
+    """Keep requests, outcomes and mean surge per zone-hour.
+
+    State is one row per zone-hour, and a batch appends only those that it changed.
+    """
+    totals = layout.with_day(hourly_demand_zone(trips).drop("avg_fare"), "hour")
+    table = VersionedTable.for_rows(totals, path, ZONE_HOUR, "requests", partition_by=layout.BY_DAY)
+    return StreamJob(totals, table, table.change, stateful=True)
 
 
 def shortage_alerts(
@@ -57,34 +46,52 @@ def shortage_alerts(
 ) -> StreamJob:
     """Keep the zone-hours with over ``max_ratio`` requests per available driver.
 
-    Both streams feed one aggregate, so a late driver report withdraws the alert that it undoes.
-    A zone-hour without any driver has no ratio and raises no alert.
+    Both streams feed one aggregate, with a row for each driver seen in a zone-hour and one for its
+    requests. These tallies are stored beside the alerts, and the hours that a batch touches are
+    judged anew from them. So a late driver report withdraws the alert that it undoes. A zone-hour
+    without any driver has no ratio and raises no alert.
     """
     report_hour = times.hour_start("driver_status_ts").alias("hour")
     placed = all_present(["city", "zone_id"])
     requests = trips.where(placed).select(request_hour(), "city", "zone_id", F.lit(1).alias("trip"))
     online = drivers.where(placed & is_available())
-    sightings = _first_occurrences(online.select(report_hour, "city", "zone_id", "driver_id"))
-    balance = (
-        union_all([requests, sightings])
-        .groupBy(*ZONE_HOUR)
-        .agg(F.count("trip").alias("demand"), F.count("driver_id").alias("supply"))
-        .withColumn("gap", F.col("demand") - F.col("supply"))
-        .withColumn("ratio", F.try_divide("demand", "supply"))
+    sightings = online.select(report_hour, "city", "zone_id", "driver_id")
+    keys = (*ZONE_HOUR, "driver_id")
+    counts = union_all([requests, sightings]).groupBy(*keys).agg(F.count("trip").alias("demand"))
+    counts = layout.with_hour(counts, "hour")
+
+    def balance(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*ZONE_HOUR, *layout.BY_DAY)
+            .agg(F.sum("demand").alias("demand"), F.count("driver_id").alias("supply"))
+            .withColumn("gap", F.col("demand") - F.col("supply"))
+            .withColumn("ratio", F.try_divide("demand", "supply"))
+        )
+
+    tallies = VersionedTable.for_rows(
+        counts, f"{path}_tallies", (layout.HOUR_NUMBER, *keys), "demand", **layout.BY_HOUR
     )
-    rows = layout.with_month(balance, "hour")
-    table = StoredTable.for_rows(rows, path, layout.BY_MONTH)
-    write = partial(sinks.replace_rows, table, keys=ZONE_HOUR, keep=F.col("ratio") > max_ratio)
-    return StreamJob(rows, table, write, stateful=True)
+    alerts = StoredTable.for_rows(balance(counts), path, layout.BY_DAY)
+
+    def write(batch: DataFrame) -> None:
+        days, in_hours = tallies.log.clusters_of(batch)
+        tallies.change(batch)
+        judged = checkpoint(balance(tallies.read(days).where(in_hours)))
+        sinks.replace_rows(alerts, judged, ZONE_HOUR, keep=F.col("ratio") > max_ratio)
+
+    return StreamJob(counts, alerts, write, stateful=True)
 
 
 def driver_status(drivers: DataFrame, path: str, buckets: int = 8) -> StreamJob:
-    """Keep each driver's latest report. The table is the state, so keep ``buckets`` as it is."""
+    """Keep each driver's latest report. Give a table the same ``buckets`` in every run.
+
+    State is one row per driver, and a batch appends only the drivers that reported in it.
+    """
     reports = with_finite_numbers(drivers.drop("shift_start", "shift_end"))
-    rows = reports.withColumn("bucket", F.pmod(F.hash("driver_id"), F.lit(buckets)))
-    table = StoredTable.for_rows(rows, path, ("bucket",))
-    write = partial(sinks.keep_latest, table, keys=["driver_id"], version="driver_status_ts")
-    return StreamJob(rows, table, write)
+    key, version = ("driver_id",), "driver_status_ts"
+    rows = layout.with_bucket(latest_per_key(reports, key, version), "driver_id", buckets)
+    table = VersionedTable.for_rows(rows, path, key, version, partition_by=layout.BY_BUCKET)
+    return StreamJob(rows, table, table.change, stateful=True)
 
 
 def cancellation_match(trips: DataFrame, cancellations: DataFrame, path: str) -> StreamJob:
@@ -103,6 +110,6 @@ def cancellation_match(trips: DataFrame, cancellations: DataFrame, path: str) ->
         .select("trip_id", "request.*", "notice.*")
         .withColumn("seconds_to_cancel", times.seconds_between("request_time", "cancel_time"))
     )
-    rows = layout.with_day(matches, "request_time")
-    table = StoredTable.for_rows(rows, path, layout.BY_DAY)
+    rows = layout.with_hour(matches, "request_time")
+    table = StoredTable.for_rows(rows, path, **layout.BY_HOUR)
     return StreamJob(rows, table, partial(sinks.insert_new, table, keys=TRIPS.key), stateful=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegauge.sources.tables import StoredTable, store
+from ridegauge.sources.versioned import VersionedTable
 
 # State never expires here, so it is kept on disk and not in the executors' heaps.
 STATE_DEFAULTS = {
@@ -28,8 +29,8 @@ class StreamJob:
     """
 
     rows: DataFrame
-    table: StoredTable
-    write_batch: Callable[[DataFrame], None]
+    table: StoredTable | VersionedTable
+    write_batch: Callable[[DataFrame], object]
     stateful: bool = False
 
     def start(self, progress_folder: str, **trigger) -> StreamingQuery:

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from ridegauge.operators.joins import join_groups
-from ridegauge.operators.versions import latest_per_key, one_per_key
+from ridegauge.operators.versions import one_per_key
 from ridegauge.sources.tables import StoredTable
 
 
 def insert_new(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Append one row for each key that the table lacks. A key must always have the same partition.
+    """Append one row for each key that the table lacks. A key must always be in the same cluster.
 
-    The table itself is the memory of what was seen, so no state grows beside it.
+    The table itself is the memory of what was seen, so no state grows beside it. The batch is
+    compared only with the keys in its own clusters.
     """
-    if partitions := table.partitions_of(batch):
-        table.append(one_per_key(batch, keys).join(table.read(partitions), list(keys), "left_anti"))
+    partitions, in_clusters = table.clusters_of(batch)
+    if partitions:
+        stored = table.read(partitions).where(in_clusters)
+        table.append(one_per_key(batch, keys).join(stored, list(keys), "left_anti"))
 
 
 def replace_rows(
@@ -29,11 +32,3 @@ def replace_rows(
             table.rewrite_partitions(unchanged.unionByName(batch))
         else:
             table.rewrite_partitions(unchanged.unionByName(batch.where(keep)), vacated=partitions)
-
-
-def keep_latest(table: StoredTable, batch: DataFrame, keys: Sequence[str], version: str) -> None:
-    """Keep each key's row with the highest ``version``, whether stored or just arrived."""
-    table.finish_rewrite()
-    if partitions := table.partitions_of(batch):
-        candidates = table.read(partitions).unionByName(batch)
-        table.rewrite_partitions(latest_per_key(candidates, keys, version))

@@ -21,13 +21,13 @@ from ridegauge.operators.calendar import with_request_fields
 from ridegauge.runtime import run_together
 from ridegauge.sources.tables import store
 
+SNAPSHOTS = ("mv_hourly_demand", "mv_hourly_supply")
+
 
 def store_snapshots(trips: DataFrame, drivers: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the hourly demand and supply snapshots side by side, and return scans of them."""
-    snapshots = {
-        "mv_hourly_demand": demand.hourly_demand_cell(trips),
-        "mv_hourly_supply": supply.hourly_supply(drivers),
-    }
+    contents = demand.hourly_demand_cell(trips), supply.hourly_supply(drivers)
+    snapshots = dict(zip(SNAPSHOTS, contents))
 
     def write(name: str) -> DataFrame:
         return store(snapshots[name], f"{folder}/{name}")

@@ -1,6 +1,6 @@
 """Keeping stored trips, and the demand snapshot built on them, current as corrections arrive."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,74 +12,85 @@ from ridegauge.runtime import checkpoint
 from ridegauge.sources import files
 from ridegauge.sources.schemas import TRIPS
 from ridegauge.sources.tables import StoredTable
+from ridegauge.sources.versioned import VersionedTable
 from ridegauge.warehouse import layout
 
+TRIPS_PER_BUCKET = 4_000_000
 
-@dataclass(frozen=True)
-class Revision:
-    """What a batch does to the trips table.
 
-    ``rows`` are the new contents of the days it touches. ``vacated`` are those days that only lose
-    trips, and so may end up empty.
-    """
-
-    rows: DataFrame
-    vacated: list[str]
-
-
-def _create_once(table: StoredTable, rows: DataFrame) -> None:
-    note = f"{table.path}/_created"
-    if not files.exists(table.spark, note):
-        table.overwrite(rows)
-        files.write_note(table.spark, note, "")
+def as_originals(trips: DataFrame) -> DataFrame:
+    """Trips as versions that lose against any update, and against a trip already stored."""
+    return trips.withColumn("update_id", F.lit(None).cast("long"))
 
 
 class CurrentTrips:
-    """A stored table with the newest version of each trip, by month and day of its request.
+    """The newest version of each trip, stored by month and day of its request.
 
     The version with the highest ``update_id`` wins and any update beats the original, whose id is
-    null. So batches may come in any order and any number of times.
+    null. So batches may come in any order and any number of times, except that a batch that was
+    stopped midway must be replayed before any other.
+
+    A batch appends its winners to ``table``, and a removal to each day that a trip leaves. It finds
+    the present day and version of its trips in an index, of which it opens only their hash buckets.
     """
 
-    def __init__(self, originals: DataFrame, path: str):
+    def __init__(self, originals: DataFrame, path: str, trips_per_bucket: int = TRIPS_PER_BUCKET):
         """Open the table at ``path``, first filling it with the ``originals`` if it is new.
 
         It keeps those trip columns that the originals have.
         """
+        spark, note = originals.sparkSession, f"{path}/index_buckets.txt"
+        recorded = files.read_note(spark, note)
+        self._buckets = int(recorded or originals.count() // trips_per_bucket + 1)
         self._columns = [*originals.columns, "update_id"]
-        versions = one_per_key(originals, TRIPS.key)
-        rows = self._as_stored(versions.withColumn("update_id", F.lit(None).cast("long")))
-        self.table = StoredTable.for_rows(rows, path, layout.BY_DAY)
-        _create_once(self.table, rows)
 
-    def merge(self, updates: DataFrame) -> None:
-        if revision := self.revise(updates):
-            self.apply(revision)
-
-    def revise(self, updates: DataFrame) -> Revision | None:
-        """Work out a batch's effect, if any. Other days are read only for their trip ids."""
-        self.table.finish_rewrite()
-        newest = self._as_stored(
-            latest_per_key(updates.select(*self._columns), TRIPS.key, "update_id")
+        rows = self._as_stored(as_originals(one_per_key(originals, TRIPS.key)))
+        self.table = VersionedTable.for_rows(
+            rows, f"{path}/table", TRIPS.key, "update_id", partition_by=layout.BY_DAY
         )
-        stored = self.table.read().select(
-            "trip_id", F.struct("update_id", *layout.BY_DAY).alias("old")
+        self._index = VersionedTable.for_rows(
+            self._entries(rows),
+            f"{path}/index",
+            TRIPS.key,
+            "update_id",
+            partition_by=layout.BY_BUCKET,
         )
-        is_newer = F.coalesce(F.col("update_id") > F.col("old.update_id"), F.lit(True))
-        # A semi join first: unlike the outer join, it needs no shuffle of the stored trips
-        # as long as Spark finds the batch small enough to broadcast.
-        replaced = stored.join(updates.select("trip_id").distinct(), "trip_id", "left_semi")
-        winners = checkpoint(newest.join(replaced, "trip_id", "left").where(is_newer))
+        if not recorded:
+            self.table.overwrite(rows)
+            self._index.overwrite(self._entries(self.table.log.read()))
+            files.write_note(spark, note, str(self._buckets))
 
-        entered = set(self.table.partitions_of(winners))
-        if not entered:
-            return None
-        left = set(self.table.partitions_of(winners.dropna(subset="old").select("old.*")))
-        kept = self.table.read(entered | left).join(winners, "trip_id", "left_anti")
-        return Revision(kept.unionByName(winners.drop("old")), sorted(left - entered))
+    def merge(
+        self, updates: DataFrame, on_change: Callable[[list[str]], None] | None = None
+    ) -> None:
+        """Apply a batch, and tell ``on_change`` the days that trips entered, left or changed in.
 
-    def apply(self, revision: Revision) -> None:
-        self.table.rewrite_partitions(revision.rows, revision.vacated)
+        The index changes last. Until then, a replay finds the same winners and the same days.
+        """
+        self._index.log.finish_rewrite()
+        ids = layout.with_bucket(updates.select("trip_id"), "trip_id", self._buckets)
+        indexed = self._index.read(self._index.log.partitions_of(ids))
+        # A semi join first: unlike the outer join, it needs no shuffle of the index
+        # as long as Spark finds the batch small enough to broadcast.
+        present = indexed.join(ids, "trip_id", "left_semi").select(
+            "trip_id", F.struct("update_id", *layout.BY_DAY).alias("old")
+        )
+        newest = latest_per_key(updates.select(*self._columns), TRIPS.key, "update_id")
+        new, old = F.col("update_id"), F.col("old.update_id")
+        is_newer = F.col("old").isNull() | F.coalesce(new > old, new.isNotNull())
+        compared = self._as_stored(newest).join(present, "trip_id", "left")
+        winners = checkpoint(compared.where(is_newer))
+
+        moved = winners.where(F.col("request_date") != F.col("old.request_date"))
+        removals = moved.select("trip_id", "update_id", *(f"old.{name}" for name in layout.BY_DAY))
+        if days := self.table.change(winners, removals):
+            if on_change:
+                on_change(days)
+            self._index.change(self._entries(winners))
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        places = rows.select("trip_id", "update_id", *layout.BY_DAY)
+        return layout.with_bucket(places, "trip_id", self._buckets)
 
     @staticmethod
     def _as_stored(versions: DataFrame) -> DataFrame:
@@ -104,24 +115,21 @@ class DemandSnapshot:
 
     def __init__(self, trips: CurrentTrips, path: str):
         """Open the snapshot at ``path``, first building it from the trips if it is new."""
-        rows = self._summarize(trips.table.read())
         self.trips = trips
-        self.table = StoredTable.for_rows(rows, path, layout.BY_DAY)
-        _create_once(self.table, rows)
+        self.table = StoredTable.for_rows(self._summary([]), path, layout.BY_DAY)
+        if not files.exists(self.table.spark, note := f"{path}/_created"):
+            self.table.overwrite(self._summary())
+            files.write_note(self.table.spark, note, "")
 
     def merge(self, updates: DataFrame) -> None:
-        """Merge a batch into the trips, and recompute the days that trips moved from or to.
-
-        The snapshot changes first. Once the trips have changed, a replay of the batch could no
-        longer tell which days they left. After a stop, replay that batch before any other.
-        """
-        if revision := self.trips.revise(updates):
-            self.table.overwrite_partitions(self._summarize(revision.rows), revision.vacated)
-            self.trips.apply(revision)
+        """Merge a batch into the trips, and recompute the days that trips moved from or to."""
+        self.trips.merge(updates, self._refresh)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*layout.BY_DAY)
 
-    @staticmethod
-    def _summarize(trips: DataFrame) -> DataFrame:
-        return layout.with_day(hourly_demand_cell(trips), "hour")
+    def _refresh(self, days: list[str]) -> None:
+        self.table.overwrite_partitions(checkpoint(self._summary(days)), vacated=days)
+
+    def _summary(self, days: list[str] | None = None) -> DataFrame:
+        return layout.with_day(hourly_demand_cell(self.trips.table.read(days)), "hour")

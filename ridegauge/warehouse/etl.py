@@ -1,34 +1,55 @@
 """From uploaded CSV lines to the processed trips table, in three stored stages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.operators.cleaning import enrich_trips, screen_trips
 from ridegauge.operators.versions import latest_per_key
+from ridegauge.runtime import on_all_cores
 from ridegauge.sources import files
-from ridegauge.sources.screened import store_screened
+from ridegauge.sources.extracts import load_table, load_tables, table_path
+from ridegauge.sources.screened import read_accepted, store_screened
 from ridegauge.sources.tables import store
-from ridegauge.sources.trip_csv import parse_trip_lines
+from ridegauge.sources.trip_csv import UPLOADED_TRIP, parse_trip_lines, read_upload_lines
+from ridegauge.warehouse.stages import fingerprint, run_stage
 
-STAGES = ("loaded", "cleaned", "enriched")
 
+def _lines_path(spark: SparkSession, data_dir: str) -> str:
+    uploads = f"{data_dir}/uploads"
+    return uploads if files.exists(spark, uploads) else table_path(spark, data_dir, "trip_lines")
 
-def run_trip_etl(
-    lines: DataFrame, weather: DataFrame, local_events: DataFrame, folder: str
-) -> DataFrame:
-    """Load, clean and enrich one delivery of lines, and return the stored result.
+
+def uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the files in ``uploads`` if there is such a folder, else ``trip_lines``."""
+    if (path := _lines_path(spark, data_dir)).endswith("/uploads"):
+        return read_upload_lines(spark, path)
+    return on_all_cores(load_table(spark, data_dir, "trip_lines"))
+
+
+def run_trip_etl(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Load, clean and enrich the uploaded lines, and return the stored result.
 
     A trip that was sent several times counts as its last readable line. Each stage has its own
-    subfolder, and a restart resumes at the first that is unfinished, so give every delivery its
-    own ``folder``.
+    subfolder. A rerun repeats only the stages that are unfinished or whose input files changed,
+    and does not read the inputs of the others.
     """
-    spark = lines.sparkSession
-    paths = [f"{folder}/{stage}" for stage in STAGES]
-    finished = [files.is_finished(spark, path) for path in paths]
-    loaded_path, cleaned_path, enriched_path = paths
-
-    loaded = store_screened(parse_trip_lines(lines), loaded_path, reuse=finished[0])
-    current = latest_per_key(loaded.accepted.drop("line_text"), ["trip_id"], "line_id")
-    cleaned = store_screened(screen_trips(current), cleaned_path, reuse=all(finished[:2]))
-    if all(finished):
-        return spark.read.parquet(enriched_path)
-    return store(enrich_trips(cleaned.accepted, weather, local_events), enriched_path)
+
+    def accepted(stage: str) -> DataFrame:
+        return read_accepted(spark.read, f"{folder}/{stage}", UPLOADED_TRIP)
+
+    def load(path: str) -> None:
+        store_screened(parse_trip_lines(uploaded_lines(spark, data_dir)), path)
+
+    def clean(path: str) -> None:
+        current = latest_per_key(accepted("loaded"), ["trip_id"], "line_id")
+        store_screened(screen_trips(current), path)
+
+    def enrich(path: str) -> None:
+        store(enrich_trips(accepted("cleaned"), *load_tables(spark, data_dir, *context)), path)
+
+    context = "weather", "local_events"
+    of_lines = fingerprint(spark, _lines_path(spark, data_dir))
+    of_context = fingerprint(spark, *(table_path(spark, data_dir, name) for name in context))
+    run_stage(spark, f"{folder}/loaded", of_lines, load)
+    run_stage(spark, f"{folder}/cleaned", of_lines, clean)
+    run_stage(spark, f"{folder}/enriched", f"{of_lines}; {of_context}", enrich)
+    return spark.read.parquet(f"{folder}/enriched")

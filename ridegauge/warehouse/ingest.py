@@ -45,14 +45,16 @@ def ingest_report(extracts: Mapping[str, DataFrame], stored: Mapping[str, Screen
     The first figure is counted in the extract and the others in what was stored, so the report
     adds up only if no row was lost.
     """
-    surplus = F.sum(F.col("copies") - 1).alias("duplicates")
+    one, surplus = F.lit(1), (F.col("copies") - 1).alias("duplicates")
     counts = union_all(
         part.withColumn("table_name", F.lit(name))
         for name, table in stored.items()
         for part in (
-            extracts[name].agg(F.count("*").alias("rows_read")),
-            table.quarantined.agg(F.count("*").alias("rejected"), surplus),
-            table.accepted.agg(F.count("*").alias("loaded"), surplus),
+            extracts[name].select(one.alias("rows_read")),
+            table.quarantined.select(one.alias("rejected"), surplus),
+            table.accepted.select(one.alias("loaded"), surplus),
+            # A row without figures, so that an empty table is reported too.
+            table.accepted.sparkSession.range(0, 1, numPartitions=1).select(),
         )
     )
     figures = ("rows_read", "duplicates", "rejected", "loaded")

@@ -15,6 +15,12 @@ BY_MONTH = ("month",)
 # Large tables that change in place also have a folder per day, so that a change rewrites little.
 BY_DAY = ("month", "request_date")
 
+# Tables that streams look rows up in are sorted by hour within each day.
+HOUR_NUMBER = "hour_number"
+BY_HOUR = {"partition_by": BY_DAY, "cluster_by": HOUR_NUMBER}
+
+BY_BUCKET = ("bucket",)
+
 
 def with_stored_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add what a stored table derives: its ``month``, and the request fields of trips."""
@@ -32,6 +38,15 @@ def with_day(rows: DataFrame, time: str) -> DataFrame:
     return with_month(rows, time).withColumn("request_date", times.utc_date(time))
 
 
+def with_hour(rows: DataFrame, time: str) -> DataFrame:
+    """Add the columns of :data:`BY_HOUR`."""
+    return with_day(rows, time).withColumn(HOUR_NUMBER, times.epoch_hour(time))
+
+
+def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
+
+
 def write_monthly(rows: DataFrame, spec: TableSpec, path: str) -> StoredTable:
     """Store rows as they are, replacing the months they fall in and leaving all others untouched.
 

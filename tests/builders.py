@@ -1,8 +1,10 @@
 """Small tables for tests. All ids, names and places in them are made up."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,6 +13,9 @@ from ridegauge.sources.schemas import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
+# Where the sample extracts end. The SQL statements count trailing windows back from here.
+AS_OF = datetime(2024, 3, 4, tzinfo=timezone.utc)
+
 _TRIP = {"request_time": START, "recorded_at": START, "rider_id": "r", "status": "completed"}
 _PLACE = {"city": "Alby", "zone_id": "A"}
 _USUAL_VALUES = {
@@ -42,6 +47,17 @@ def arrow_table(name: str, *rows: dict) -> pa.Table:
     return pa.Table.from_pylist(numbered, schema)
 
 
+def deliver(folder: Path, name: str, *rows: dict) -> None:
+    """Add a file with the rows to the extract of a declared table."""
+    extract = folder / f"{name}.parquet"
+    extract.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, *rows), extract / f"{len(list(extract.iterdir()))}.parquet")
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
 def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, *rows))
 

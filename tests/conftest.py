@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from ridegauge.runtime import BROADCAST_BYTES, JOIN_SALTS, ROWS_PER_KEY, build_session
 from tests.awkward_data import write_awkward_extracts
@@ -38,6 +39,19 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The paths that batch Parquet scans are started on, all of which Spark lists in full."""
+    paths, scan = [], DataFrameReader.parquet
+
+    def recording_scan(reader, *given):
+        paths.extend(given)
+        return scan(reader, *given)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording_scan)
+    return paths
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -3,12 +3,14 @@
 Each runs on the sample extracts, and on awkward ones with the strategies meant for large data.
 """
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ridegauge.cli import find_jobs
 from ridegauge.plans import sql
+from tests.builders import AS_OF
 from tests.comparison import assert_same_table, run_sql
 
 JOBS, STATEMENTS = find_jobs(), sql.statements()
@@ -22,7 +24,8 @@ def outcomes(request, spark, cramped_spark, data_dir, awkward_dir):
 
     def run(name: str, extracts: str):
         session, folder = setups[extracts]
-        result = JOBS[name](session, folder)
+        pinned = {"as_of": AS_OF} if "as_of" in inspect.signature(JOBS[name]).parameters else {}
+        result = JOBS[name](session, folder, **pinned)
         return result, result.toArrow(), run_sql(folder, STATEMENTS[name])
 
     selected = [

@@ -1,17 +1,31 @@
 """Each job is stopped and resumed between deliveries, and once dies right after writing a batch."""
 
 import itertools
+import re
 from dataclasses import replace
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridegauge.plans import streams
+from ridegauge.plans import sql, streams
+from ridegauge.runtime import WRITES_PER_PARTITION
+from ridegauge.sources.csv_files import write_csv
+from ridegauge.sources.extracts import load_table
 from ridegauge.streaming import jobs
 from ridegauge.streaming.feeds import read_feed
 from ridegauge.streaming.runner import STATE_DEFAULTS
-from tests.builders import arrow_table, at, values
+from ridegauge.warehouse.ingest import ingest
+from tests.builders import arrow_table, at, data_files, deliver, table, values
+from tests.comparison import assert_same_table, run_sql
+
+
+def narrow_session(spark):
+    """Two state stores start much sooner than eight."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    return session
 
 
 class Rig:
@@ -19,8 +33,7 @@ class Rig:
 
     def __init__(self, spark, folder, job, *names):
         self.folder, self.numbers = folder, itertools.count()
-        session = spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", 2)
+        session = narrow_session(spark)
         for name in names:
             (folder / name).mkdir()
         self.job = job(
@@ -117,19 +130,70 @@ def test_cancellations_match_once_whichever_side_comes_first(spark, tmp_path):
 
 
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_dir, tmp_path):
-    first, again = (
-        values(streams.stream_hourly_demand(spark, awkward_dir, str(tmp_path))) for _ in range(2)
-    )
-    assert first == again
-    assert len(list(tmp_path.glob("hourly_demand/progress/commits/[0-9]*"))) == 3
+    trips = load_table(spark, awkward_dir, "trips")
+    trips.repartition(6).write.parquet(f"{tmp_path}/trips.parquet")
+    wanted = run_sql(awkward_dir, sql.statements()["stream_hourly_demand"])
+    for _ in range(2):
+        found = streams.stream_hourly_demand(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_same_table(found.toArrow(), wanted)
+    assert len(list(tmp_path.glob("out/hourly_demand/progress/commits/[0-9]*"))) == 3
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
-def test_an_extract_of_many_files_is_followed_in_place(spark, tmp_path):
-    (tmp_path / "trips.parquet").mkdir()
-    for deliveries in (range(4), [4]):
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+def test_files_added_to_an_extract_count_exactly_once(spark, tmp_path, first_files):
+    session = narrow_session(spark)
+    for deliveries in (range(first_files), range(first_files, 4)):
         for number in deliveries:
-            pq.write_table(arrow_table("trips", {}), tmp_path / f"trips.parquet/{number}.parquet")
-        totals = streams.stream_hourly_demand(spark, str(tmp_path), f"{tmp_path}/out")
+            deliver(tmp_path, "trips", {})
+        totals = streams.stream_hourly_demand(session, str(tmp_path), f"{tmp_path}/out")
         assert values(totals, "requests") == [number + 1]
-    assert not list(tmp_path.glob("out/*/feeds"))
+
+
+def test_csv_extracts_and_warehouses_can_be_followed_too(spark, tmp_path):
+    trips = table(spark, "trips", {"zone_id": None}, {"zone_id": None, "rider_id": None})
+    write_csv(trips, f"{tmp_path}/text/trips.csv")
+    ingest(spark, {"zones": table(spark, "zones"), "trips": trips}, f"{tmp_path}/warehouse")
+    for source, wanted in {"text": ["1", "2"], "warehouse": ["1"]}.items():
+        stored = streams.stream_trip_ingest(spark, f"{tmp_path}/{source}")
+        assert values(stored, "trip_id") == wanted
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (jobs.trip_ingest, ["trips"]),
+        (jobs.hourly_demand, ["trips"]),
+        (jobs.shortage_alerts, ["trips", "drivers"]),
+        (jobs.cancellation_match, ["trips", "cancellations"]),
+    ],
+)
+def test_a_one_row_batch_neither_lists_nor_rewrites_other_days(spark, tmp_path, opened, job, feeds):
+    rig, next_day = Rig(spark, tmp_path, job, *feeds), at("2024-01-02")
+    history = {
+        "trips": [{}, {}, {"request_time": next_day}],
+        "drivers": [{}, {"driver_status_ts": next_day}],
+        "cancellations": [{}, {}, {}, {}],
+    }
+    for name in feeds:
+        rig.deliver(name, *history[name])
+    rig.catch_up()
+    before = data_files(tmp_path / "table")
+    opened.clear()
+
+    rig.deliver("trips", {"trip_id": "4", "request_time": next_day})
+    rig.job.start(f"{tmp_path}/progress", availableNow=True).awaitTermination()
+    changed = before ^ data_files(tmp_path / "table")
+    listed = [path for path in opened if path.startswith(f"{tmp_path}/table")]
+    own_day_or_staging = re.compile("/request_date=2024-01-02|/_rewrite/")
+    assert changed and all(own_day_or_staging.search(str(path)) for path in [*changed, *listed])
+    assert not re.search("Arrow|Pandas|Python", rig.job.rows._jdf.logicalPlan().toString())
+
+
+def test_only_reporting_drivers_are_written_until_their_bucket_is_compacted(spark, tmp_path):
+    rig = Rig(spark, tmp_path, partial(jobs.driver_status, buckets=1), "drivers")
+    rig.job.rows.sparkSession.conf.set(WRITES_PER_PARTITION.setting, 2)
+    for drivers, time, stored_rows in [(5, "01:00", 5), (1, "02:00", 6), (1, "03:00", 5)]:
+        rig.deliver("drivers", *[{"driver_status_ts": at(time)}] * drivers)
+        assert rig.catch_up("driver_status_ts") == [at("01:00")] * 4 + [at(time)]
+        assert spark.read.parquet(f"{tmp_path}/table").count() == stored_rows

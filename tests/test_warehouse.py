@@ -1,19 +1,20 @@
 """What the writing jobs leave behind, and how they behave when stopped and run again."""
 
+import json
 import shutil
-from pathlib import Path
 
 import pytest
 
 from ridegauge.operators.cleaning import screen_trips
+from ridegauge.operators.constraints import screen_table
 from ridegauge.operators.demand import hourly_demand_cell
-from ridegauge.plans import loading, sql, storage
+from ridegauge.plans import loading, shortages, sql, storage
 from ridegauge.sources.extracts import load_table
 from ridegauge.sources.schemas import TRIPS, WAREHOUSE_TABLES
 from ridegauge.sources.tables import StoredTable
-from ridegauge.warehouse import etl, ingest, layout
+from ridegauge.warehouse import etl, ingest, layout, reporting
 from ridegauge.warehouse.corrections import CurrentTrips, DemandSnapshot
-from tests.builders import at, table, values
+from tests.builders import AS_OF, at, data_files, deliver, table, values
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -21,14 +22,10 @@ class Stopped(Exception):
     """Stands in for a job that is killed."""
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stopped
 
 
-def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*.parquet"))
-
-
 def on_days(spark, *days: str):
     return table(spark, "trips", *({"request_time": at(day)} for day in days))
 
@@ -148,7 +145,7 @@ def test_corrections_may_come_in_any_order_and_again(spark, tmp_path, order):
     ]
     originals = on_days(spark, "2023-12-05", "2024-01-05")
     CurrentTrips(originals, str(tmp_path))
-    untouched = data_files(tmp_path / "month=2024_01")
+    untouched = data_files(tmp_path / "table/month=2024_01")
     for number in order:
         trips = CurrentTrips(originals, str(tmp_path))
         trips.merge(batches[number])
@@ -157,21 +154,23 @@ def test_corrections_may_come_in_any_order_and_again(spark, tmp_path, order):
         ("2", None, "2024_01"),
         ("new", 2, "2024_01"),
     ]
-    assert untouched <= data_files(tmp_path)
+    assert untouched and untouched <= data_files(tmp_path)
 
 
 def test_a_stop_while_folders_are_swapped_loses_no_trip(spark, tmp_path, monkeypatch):
     def lose_the_day(*_):
-        shutil.rmtree(tmp_path / "month=2024_01")
+        shutil.rmtree(tmp_path / "table/month=2024_01")
         stop()
 
     trips = CurrentTrips(on_days(spark, "2024-01-05", "2024-01-05"), str(tmp_path))
     batch = moves(spark, (1, "1", "2024-02-01"))
+    trips.merge(batch)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "overwrite_partitions", lose_the_day)
-        trips.merge(batch)
+        trips.table.compact(["month=2024_01/request_date=2024-01-05"])
     trips.merge(batch)
     assert values(trips.table.read(), "trip_id", "month") == [("1", "2024_02"), ("2", "2024_01")]
+    assert values(spark.read.parquet(f"{tmp_path}/table/month=2024_01"), "trip_id") == ["2"]
 
 
 def test_the_snapshot_follows_corrections_across_a_stop(spark, tmp_path, monkeypatch):
@@ -180,7 +179,7 @@ def test_the_snapshot_follows_corrections_across_a_stop(spark, tmp_path, monkeyp
     march = data_files(tmp_path / "demand/month=2024_03")
     batch = moves(spark, (1, "1", "2024-02-01"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(trips, "apply", stop)
+        patch.setattr(StoredTable, "overwrite_partitions", stop)
         snapshot.merge(batch)
     for _ in range(2):
         snapshot.merge(batch)
@@ -195,9 +194,125 @@ def test_the_snapshot_follows_corrections_across_a_stop(spark, tmp_path, monkeyp
 def test_sql_views_return_what_the_jobs_do(spark, data_dir, awkward_dir, tmp_path):
     session = spark.newSession()
     storage.register_sql_views(session, data_dir, str(tmp_path))
-    views = values(storage.register_sql_views(session, awkward_dir, str(tmp_path)), "view_name")
+    sizes = storage.register_sql_views(session, awkward_dir, str(tmp_path), AS_OF)
     jobs = {"mv_hourly_demand": "hourly_demand_cell", "vw_peak_hours_weekday": "peak_hours_ranked"}
-    for view in views:
+    for view in values(sizes, "view_name"):
         statement = sql.statements()[jobs.get(view, view[3:])]
         assert_same_table(session.table(view).toArrow(), run_sql(awkward_dir, statement))
     assert all(session.catalog.tableExists(spec.name) for spec in WAREHOUSE_TABLES)
+
+
+def test_an_etl_run_reads_uploads_again_only_when_they_have_changed(spark, tmp_path, monkeypatch):
+    def run() -> list:
+        result = loading.trip_etl_run(spark, str(tmp_path), f"{tmp_path}/out")
+        return values(result, "trip_id", "precip_mm")
+
+    def upload(trip_id: str) -> None:
+        line = f"{trip_id},2024-01-01T00:00:00Z,,,,,,,r,,,,,,1.0,completed,Alby,A,,"
+        (tmp_path / f"uploads/{trip_id}.csv").write_text(line)
+
+    (tmp_path / "uploads").mkdir()
+    for name in ("weather", "local_events"):
+        deliver(tmp_path, name)
+    upload("a")
+    assert run() == [("a", None)]
+    deliver(tmp_path, "weather", {"precip_mm": 2})
+    with monkeypatch.context() as patch:
+        patch.setattr(etl, "read_upload_lines", stop)
+        assert run() == [("a", 2)]
+    upload("b")
+    assert run() == [("a", 2), ("b", 2)]
+
+
+def test_a_load_takes_one_shuffle_by_key_and_few_files_per_month(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    extracts = {name: load_table(session, data_dir, name) for name in ("zones", "trips")}
+    plan = screen_table(extracts["trips"], TRIPS, extracts)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 1
+    ingest.ingest(session, extracts, str(tmp_path))
+    assert [len(data_files(month)) for month in tmp_path.glob("trips/*/month=*")] == [1] * 6
+
+
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+def test_files_added_between_runs_are_merged_exactly_once(spark, tmp_path, first_files):
+    wanted = []
+    for deliveries in (range(first_files), range(first_files, 4)):
+        deliver(tmp_path, "trips", {"trip_id": f"original {len(wanted)}"}, {"trip_id": "0"})
+        wanted.append((f"original {len(wanted)}", None))
+        for number in deliveries:
+            deliver(tmp_path, "trip_updates", {"trip_id": str(number), "update_id": number})
+            wanted.append((str(number), number))
+        current = storage.upsert_trips(spark, str(tmp_path), f"{tmp_path}/out")
+        assert values(current, "trip_id", "update_id") == sorted(wanted)
+
+
+def test_one_correction_opens_one_bucket_and_two_days_and_rewrites_no_trip(spark, tmp_path, opened):
+    originals = on_days(spark, *(f"2024-01-0{day}" for day in range(1, 7)))
+    trips = CurrentTrips(originals, f"{tmp_path}/trips", trips_per_bucket=1)
+    snapshot, before = DemandSnapshot(trips, f"{tmp_path}/demand"), data_files(tmp_path)
+    opened.clear()
+    snapshot.merge(moves(spark, (1, "1", "2024-01-02")))
+
+    changed = {path.parent.name for path in before ^ data_files(tmp_path)}
+    bucket, *days = sorted(changed | {path.rpartition("/")[2] for path in opened})
+    assert bucket.startswith("bucket=") and days == [f"request_date=2024-01-0{n}" for n in (1, 2)]
+    assert all(path.is_relative_to(tmp_path / "demand") for path in before - data_files(tmp_path))
+
+
+def test_a_report_run_resumes_after_a_stop_and_follows_changed_input(spark, tmp_path, monkeypatch):
+    def run() -> list:
+        overview = loading.warehouse_report_run(spark, str(tmp_path), str(out))
+        return values(overview, "requests", "revenue", "shortage_hours")
+
+    out = tmp_path / "out"
+    for spec in WAREHOUSE_TABLES:
+        deliver(tmp_path, spec.name)
+    deliver(tmp_path, "zones", {"zone_id": "A"})
+    deliver(tmp_path, "trips", {"fare_amount": 5}, {"request_time": at("2023-06-01")})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(reporting, "daily_overview", stop)
+        run()
+    finished = data_files(out)
+    assert run() == [(1, 0, 1), (1, 5, 1)] and finished < data_files(out)
+
+    # A different row under the second trip's id turns both away, which empties its month.
+    deliver(tmp_path, "trips", {"trip_id": "2"})
+    assert run() == [(1, 5, 1)]
+    assert not (out / "warehouse/trips/outcome=accepted/month=2023_06").exists()
+    assert spark.read.parquet(f"{out}/snapshots/mv_hourly_demand").count() == 1
+    assert spark.read.csv(f"{out}/exports/hourly_zone_demand", header=True).count() == 1
+
+
+def test_exports_carry_the_columns_of_their_reports(spark, awkward_dir, tmp_path):
+    storage.export_summaries(spark, awkward_dir, str(tmp_path))
+    reports = {
+        "hourly_zone_demand": "hourly_demand_zone",
+        "driver_utilization_summary": "driver_utilization",
+        "cancellation_summary": "cancellation_rate",
+        "surge_summary": "surge_summary",
+        "forecast_output": "forecast_naive",
+    }
+    for export, report in reports.items():
+        header = spark.read.csv(f"{tmp_path}/exports/{export}", header=True).columns
+        assert header == run_sql(awkward_dir, sql.statements()[report]).column_names
+
+
+def test_enriched_trips_are_stored_with_all_their_columns(spark, awkward_dir, tmp_path):
+    shown = loading.enrich_trips(spark, awkward_dir, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/enriched_trips")
+    assert set(stored.columns) == {*TRIPS.columns, *shown.columns}
+    assert load_table(spark, awkward_dir, "trips").exceptAll(stored.select(TRIPS.columns)).isEmpty()
+
+
+def test_the_map_layer_has_every_zone_with_its_polygon_and_gap(spark, data_dir, tmp_path):
+    report = shortages.peak_gap_by_zone(spark, data_dir, str(tmp_path))
+    texts = [path.read_text() for path in tmp_path.glob("peak_gap_layer/*.json")]
+    (layer,) = map(json.loads, filter(None, texts))
+    features = {feature["properties"]["zone_id"]: feature for feature in layer["features"]}
+    gaps = [(zone, feature["properties"]["gap"]) for zone, feature in sorted(features.items())]
+    assert gaps == values(report, "zone_id", "gap")
+    whole = load_table(spark, data_dir, "zones").where("geom LIKE '%}'")
+    for zone, polygon in values(whole, "zone_id", "geom"):
+        assert features[zone]["geometry"] == json.loads(polygon)
