@@ -59,7 +59,7 @@ def predict(
     deviation = F.sqrt(F.col("noise_variance") + F.col("drift_variance") * step**3)
     margin = NormalDist().inv_cdf((1 + interval_width) / 2) * deviation
     return (
-        with_steps(models.where(F.col("error").isNull()), horizon)
+        with_steps(models, horizon)
         .withColumn("expected", expected)
         .select(
             *keys,

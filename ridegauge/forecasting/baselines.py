@@ -20,6 +20,21 @@ def _summarize_latest(series: DataFrame, keys: Keys, hours: int, summary: Column
     return latest.groupBy(*keys).agg(F.max("hour").alias("last_hour"), summary)
 
 
+def fit_naive(
+    series: DataFrame, keys: Keys = ZONE, period: int = times.HOURS_PER_WEEK
+) -> DataFrame:
+    """A model table with the ``values`` of each series' last ``period`` hours, latest first."""
+    latest_first = F.sort_array(F.collect_list(F.struct("age", "demand")))["demand"]
+    models = _summarize_latest(series, keys, period, latest_first.alias("values"))
+    return models.withColumn("period", F.lit(period))
+
+
+def predict_naive(models: DataFrame, keys: Keys, horizon: int) -> DataFrame:
+    age = F.col("period") - (F.col("step") - 1) % F.col("period")
+    yhat = F.element_at("values", F.when(age <= F.size("values"), age).otherwise(1))
+    return with_steps(models, horizon).select(*keys, "step", "hour", yhat.alias("yhat"))
+
+
 def seasonal_naive(
     series: DataFrame,
     keys: Keys = ZONE,
@@ -27,11 +42,18 @@ def seasonal_naive(
     period: int = times.HOURS_PER_WEEK,
 ) -> DataFrame:
     """Repeat the last ``period`` hours. Where a series is too short, repeat its latest value."""
-    latest_first = F.sort_array(F.collect_list(F.struct("age", "demand")))["demand"]
-    models = _summarize_latest(series, keys, period, latest_first.alias("values"))
-    age = period - (F.col("step") - 1) % period
-    yhat = F.element_at("values", F.when(age <= F.size("values"), age).otherwise(1))
-    return with_steps(models, horizon).select(*keys, "step", "hour", yhat.alias("yhat"))
+    return predict_naive(fit_naive(series, keys, period), keys, horizon)
+
+
+def fit_rolling(
+    series: DataFrame, keys: Keys = ZONE, window: int = times.HOURS_PER_WEEK
+) -> DataFrame:
+    """A model table with the mean of each series' last ``window`` hours."""
+    return _summarize_latest(series, keys, window, F.avg("demand").alias("yhat"))
+
+
+def predict_rolling(models: DataFrame, keys: Keys, horizon: int) -> DataFrame:
+    return with_steps(models, horizon).select(*keys, "step", "hour", "yhat")
 
 
 def rolling_average(
@@ -41,8 +63,7 @@ def rolling_average(
     window: int = times.HOURS_PER_WEEK,
 ) -> DataFrame:
     """A flat forecast: the mean of the last ``window`` hours, or of all if there are fewer."""
-    models = _summarize_latest(series, keys, window, F.avg("demand").alias("yhat"))
-    return with_steps(models, horizon).select(*keys, "step", "hour", "yhat")
+    return predict_rolling(fit_rolling(series, keys, window), keys, horizon)
 
 
 SIMPLE_FORECASTERS = {"naive": seasonal_naive, "rolling_avg": rolling_average}
@@ -56,11 +77,11 @@ def all_baselines(
     The smoothing models are stored at ``model_path``. A series whose fit failed has its ``error``
     there, is counted in a warning, and lacks only its ``ets`` rows.
     """
-    models = store(smoothing.fit(series, keys), model_path)
+    models = store(smoothing.fit(series, keys, tolerant=True), model_path)
     if failures := models.where(F.col("error").isNotNull()).count():
         log.warning("smoothing failed for %d series; see column error in %s", failures, model_path)
     forecasts = {name: model(series, keys, horizon) for name, model in SIMPLE_FORECASTERS.items()}
-    forecasts["ets"] = smoothing.predict(models, keys, horizon)
+    forecasts["ets"] = smoothing.predict(models.where(F.col("error").isNull()), keys, horizon)
     return union_all(
         rows.select(*keys, F.lit(name).alias("model"), "step", "hour", "yhat")
         for name, rows in forecasts.items()

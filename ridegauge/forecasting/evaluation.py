@@ -12,7 +12,15 @@ from ridegauge import settings
 from ridegauge.forecasting import pooled_trees, zone_trees
 from ridegauge.forecasting.baselines import seasonal_naive
 from ridegauge.forecasting.boosting import TreeSettings
-from ridegauge.forecasting.series import ZONE, Forecaster, Keys, fit_each, with_age, with_steps
+from ridegauge.forecasting.series import (
+    ZONE,
+    Forecaster,
+    Keys,
+    by_series,
+    fit_each,
+    with_age,
+    with_steps,
+)
 from ridegauge.functions import times
 from ridegauge.functions.metrics import METRICS, error_metrics
 from ridegauge.operators.joins import union_all
@@ -20,6 +28,9 @@ from ridegauge.runtime import checkpoint, run_together
 
 BAND = ("yhat_lower", "yhat_upper")
 
+Train = Callable[[pd.DataFrame, str], Any]
+Predict = Callable[[Any, pd.DataFrame], np.ndarray]
+
 
 class Backtest:
     """Rolling-origin folds over a series table.
@@ -27,6 +38,9 @@ class Backtest:
     Fold 1 trains on the first ``1 / (folds + 1)`` of a series and each later fold on ``horizon``
     more hours. A fold tests on up to ``horizon`` hours after its training hours. Folds with no test
     hours, or fewer than ``min_train`` training hours, are left out.
+
+    ``target`` names the column to predict. ``training`` and ``testing`` hold each fold's hours with
+    all their columns, and with the target as ``demand``.
     """
 
     def __init__(
@@ -36,30 +50,54 @@ class Backtest:
         folds: int = settings.BACKTEST_FOLDS,
         horizon: int = settings.FORECAST_HORIZON,
         min_train: int = 1,
+        target: str = "demand",
     ):
-        self.keys, self.folds, self.horizon = list(keys), folds, horizon
+        if folds < 1 or horizon < 1:
+            raise ValueError("a backtest needs at least one fold of at least one hour")
+        self.keys, self.folds, self.horizon, self.target = list(keys), folds, horizon, target
         whole = Window.partitionBy(*keys)
         place, length, n_train = F.col("place"), F.col("length"), F.col("n_train")
         rows = checkpoint(
-            series.select(*keys, "hour", "demand")
+            series.withColumn("demand", F.col(target).cast("double"))
             .withColumn("place", F.row_number().over(whole.orderBy("hour")))
             .withColumn("length", F.count("*").over(whole))
             .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
             .withColumn("n_train", F.floor(length / (folds + 1)) + (F.col("fold") - 1) * horizon)
             .where(n_train.between(min_train, length - 1) & (place <= n_train + horizon))
         )
-        self._training = rows.where(place <= n_train).drop("place", "length")
-        self._testing = rows.where(place > n_train).drop("place", "length")
+        self.training = rows.where(place <= n_train).drop("place", "length")
+        self.testing = rows.where(place > n_train).drop("place", "length")
 
     def forecasts(self, forecaster: Forecaster) -> DataFrame:
         """Fit a forecaster anew on each fold's training hours, and forecast its test hours."""
-        return forecaster(self._training, [*self.keys, "fold"], self.horizon)
+        return forecaster(self.training, [*self.keys, "fold"], self.horizon)
+
+    def custom_forecasts(self, train: Train, predict: Predict) -> DataFrame:
+        """Run a caller's own routines on each series and fold, in parallel in tasks.
+
+        ``train`` gets the training hours and the target's name, and returns a model. ``predict``
+        gets that model and the test hours, and returns a value for each. Both frames are in order
+        and have every column, with ``hour`` in UTC, so ``predict`` must not peek at the target.
+        """
+        on, target = [*self.keys, "fold", "hour"], self.target
+        rows = self.training.unionByName(self.testing).withColumn("hour", times.epoch_hour("hour"))
+
+        def run(fold: pd.DataFrame) -> pd.DataFrame:
+            fold = fold.sort_values("hour", ignore_index=True)
+            hours = fold.assign(hour=pd.to_datetime(fold["hour"], unit="h", utc=True))
+            n_train = fold["n_train"][0]
+            predicted = predict(train(hours[:n_train].copy(), target), hours[n_train:].copy())
+            return fold[on][n_train:].assign(yhat=np.asarray(predicted, float))
+
+        folds = by_series(rows, on[:-1]).groupBy(on[:-1])
+        predicted = folds.applyInPandas(run, rows.select(on).schema.add("yhat", "double"))
+        return predicted.withColumn("hour", times.from_epoch_hour("hour"))
 
     def tree_forecasts(self, features: DataFrame, trees: TreeSettings) -> DataFrame:
         """Fit boosted trees per series and fold, and predict the test hours one step ahead."""
         on, keys, features = [*self.keys, "hour"], [*self.keys, "fold"], checkpoint(features)
         training, testing = (
-            features.join(part.select(*on, "fold"), on) for part in (self._training, self._testing)
+            features.join(part.select(*on, "fold"), on) for part in (self.training, self.testing)
         )
         return zone_trees.predict(zone_trees.fit(training, keys, trees), testing, keys)
 
@@ -72,9 +110,9 @@ class Backtest:
         on, features = [*self.keys, "hour"], checkpoint(features)
 
         def predict_fold(fold: int) -> DataFrame:
-            testing = self._testing.where(F.col("fold") == fold).select(*on, "fold")
+            testing = self.testing.where(F.col("fold") == fold).select(*on, "fold")
             is_past = F.col("hour") < testing.agg(F.min("hour")).scalar()
-            training = self._training.where((F.col("fold") == fold) & is_past)
+            training = self.training.where((F.col("fold") == fold) & is_past)
             model = pooled_trees.fit(features.join(training, on, "left_semi"), trees)
             return checkpoint(model.predict(features.join(testing, on)).select(*on, "fold", "yhat"))
 
@@ -88,7 +126,7 @@ class Backtest:
             rows.select(*on, F.lit(name).alias("model"), "yhat") for name, rows in forecasts.items()
         )
         return (
-            self._testing.join(predicted, on)
+            self.testing.join(predicted, on)
             .groupBy(*self.keys, "model", "fold", "n_train")
             .agg(F.count("*").alias("n_test"), *error_metrics("demand", "yhat"))
         )
@@ -98,13 +136,12 @@ class Backtest:
         return self.score({name: self.forecasts(model) for name, model in forecasters.items()})
 
 
-def custom_forecaster(
-    train: Callable[[pd.DataFrame], Any], predict: Callable[[Any, pd.DataFrame], np.ndarray]
-) -> Forecaster:
+def custom_forecaster(train: Callable[[pd.DataFrame], Any], predict: Predict) -> Forecaster:
     """Make a forecaster from functions for one series, which then run in parallel in tasks.
 
     ``train`` gets the history (``hour`` in UTC, ``demand``) and returns a model. ``predict`` gets
-    that model and the coming hours, and returns a value for each.
+    that model and the coming hours, and returns a value for each. For a model that needs further
+    columns, see :meth:`Backtest.custom_forecasts`.
     """
 
     def forecaster(series: DataFrame, keys: Keys, horizon: int) -> DataFrame:
@@ -115,10 +152,8 @@ def custom_forecaster(
             return {"values": np.asarray(predict(model, pd.DataFrame({"hour": future})), float)}
 
         fitted = fit_each(series, keys, run, {"values": "array<double>"}, min_hours=1)
-        yhat = F.when(F.col("error").isNull(), F.get("values", F.col("step") - 1))
-        return with_steps(fitted, horizon).select(
-            *keys, "step", "hour", yhat.otherwise(F.raise_error(F.col("error"))).alias("yhat")
-        )
+        yhat = F.element_at("values", F.col("step")).alias("yhat")
+        return with_steps(fitted, horizon).select(*keys, "step", "hour", yhat)
 
     return forecaster
 

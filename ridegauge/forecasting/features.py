@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.forecasting.series import ZONE, Keys, hourly_series
+from ridegauge import settings
+from ridegauge.forecasting.series import ZONE, Keys
 from ridegauge.functions import times
 from ridegauge.operators.calendar import calendar_fields, with_holiday_flag
-from ridegauge.operators.demand import mean_surge
 from ridegauge.operators.events import with_event_flag
 from ridegauge.operators.weather import with_weather
 
@@ -65,32 +65,34 @@ def with_rolling_statistics(series: DataFrame, keys: Keys = ZONE) -> DataFrame:
     return series.withColumns(totals).withColumns(statistics).drop(*totals)
 
 
+def with_known_features(rows: DataFrame) -> DataFrame:
+    """Add the calendar features, and 0 for all :data:`FEATURES` that there is no column for."""
+    dated = rows.withColumns({"hour_of_day": times.hour_of_day("hour"), **calendar_fields("hour")})
+    return dated.withColumns({name: F.lit(0) for name in FEATURES if name not in dated.columns})
+
+
 def series_features(series: DataFrame, keys: Keys = ZONE) -> DataFrame:
     """The :data:`FEATURES` of any series table, for each hour that has a day of history.
 
     Conditions that the table has no column for, such as the weather, are 0 throughout.
     """
-    derived = (
-        with_rolling_statistics(with_lags(series, keys), keys)
-        .dropna(subset=["demand_lag1", "demand_lag24"])
-        .withColumns({"hour_of_day": times.hour_of_day("hour"), **calendar_fields("hour")})
-    )
-    absent = {name: F.lit(0) for name in FEATURES if name not in derived.columns}
-    return derived.withColumns(absent).select(*keys, "hour", "demand", *FEATURES)
+    derived = with_rolling_statistics(with_lags(series, keys), keys)
+    complete = derived.dropna(subset=["demand_lag1", "demand_lag24"])
+    return with_known_features(complete).select(*keys, "hour", "demand", *FEATURES)
 
 
-def zone_conditions(
-    trips: DataFrame,
+def with_conditions(
+    hours: DataFrame,
     zones: DataFrame,
     weather: DataFrame,
     local_events: DataFrame,
-    holidays: DataFrame | None,
+    holidays: DataFrame | None = None,
+    country: str = settings.HOLIDAY_COUNTRY,
 ) -> DataFrame:
-    """Each zone's series with the hour's surge, weather, events and holidays."""
+    """Add the city, weather, events and holidays to rows with a ``zone_id`` and an ``hour``."""
     return (
-        hourly_series(trips, ZONE, extras=[mean_surge()])
-        .join(zones.select("zone_id", "city"), "zone_id", "left")
+        hours.join(zones.select("zone_id", "city"), "zone_id", "left")
         .transform(with_weather, weather, "hour")
         .transform(with_event_flag, local_events, "hour")
-        .transform(with_holiday_flag, holidays, times.utc_date("hour"))
+        .transform(with_holiday_flag, holidays, times.utc_date("hour"), country)
     )

@@ -1,55 +1,51 @@
 """One model of boosted regression trees for all zones, grown across the cluster by MLlib.
 
-Growing a tree takes one pass over the data per level, so 500 trees in a row take 3,000 passes. At
-a small learning rate neighbouring trees see almost the same residuals, though. Trees are therefore
-grown in stages: those of one stage share their passes, as a random forest on the current residuals,
-and each adds ``learning_rate`` times its prediction. One tree per stage is classical boosting.
+The rows are binned once, and each tree is fitted to the residuals of all trees before it. MLlib
+starts from a whole first tree instead of the mean; every later one is shrunk by the learning rate.
 """
 
-import json
 import math
-import re
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.forecasting.boosting import TreeSettings, model_inputs
 from ridegauge.forecasting.features import FEATURES
-from ridegauge.functions.numeric import clip_at_zero, denoised, is_finite
-from ridegauge.runtime import checkpoint, run_together
+from ridegauge.functions.numeric import NOISE_DECIMALS, clip_at_zero, is_finite
+from ridegauge.runtime import checkpoint
 from ridegauge.sources import files
 
 # Below this many rows per task, merging the tasks' histograms costs more than filling them.
-MIN_ROWS_PER_TASK = 10_000
+ROWS_PER_TASK = 40_000
+MAX_TASKS = 2_000
 
 
 @dataclass(frozen=True)
 class PooledModel:
-    """A fitted model: the mean demand, corrected by one forest per stage."""
+    """A fitted model. One that had no rows to learn from has no trees, and predicts 0."""
 
     label: str
-    base_score: float
-    learning_rate: float
-    stages: tuple[RandomForestRegressionModel, ...]
+    ensemble: GBTRegressionModel | None
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``yhat``, clipped at 0. It rests on observed lags, so it looks one hour ahead."""
-        rows = features.select("*", _vector(), F.lit(self.base_score).alias("_score"))
-        for forest in self.stages:
-            rows = _advance(rows, forest, self.learning_rate)
-        return rows.select(*features.columns, clip_at_zero("_score").alias("yhat"))
+        if self.ensemble is None:
+            return features.withColumn("yhat", F.lit(0.0))
+        scored = self.ensemble.transform(features.select("*", _vector()))
+        return scored.select(*features.columns, clip_at_zero("_score").alias("yhat"))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of all splits, and its rank; ties go by name."""
-        text = "".join(forest.toDebugString for forest in self.stages)
-        splits = Counter(FEATURES[int(place)] for place in re.findall(r"If \(feature (\d+)", text))
-        ranked = sorted(FEATURES, key=lambda name: (-splits[name], name))
-        shares = [splits[name] / (splits.total() or 1) for name in ranked]
-        return spark.tvf.posexplode(F.map_from_arrays(F.lit(ranked), F.lit(shares))).select(
+        """Each feature's share of the gain of all splits, and its rank; ties go by name."""
+        shares = dict.fromkeys(FEATURES, 0.0)
+        if self.ensemble is not None:
+            gains = self.ensemble.featureImportances.toArray()
+            shares.update(zip(FEATURES, gains.round(NOISE_DECIMALS + 2).tolist()))
+        ranked = sorted(FEATURES, key=lambda name: (-shares[name], name))
+        pairs = F.map_from_arrays(F.lit(ranked), F.lit([shares[name] for name in ranked]))
+        return spark.tvf.posexplode(pairs).select(
             F.col("key").alias("feature"),
             F.col("value").alias("importance"),
             (F.col("pos") + 1).alias("importance_rank"),
@@ -58,78 +54,50 @@ class PooledModel:
     def save(self, spark: SparkSession, folder: str) -> str:
         """Store the model under its label in ``folder``, replacing any other; return its path."""
         path = f"{folder}/{self.label}"
-
-        def save_stage(number: int) -> None:
-            self.stages[number].write().overwrite().save(f"{path}/stage_{number}")
-
-        # The description goes last, so that a model whose saving was cut short cannot be loaded.
-        files.write_note(spark, f"{path}/model.json", "")
-        run_together(spark, save_stage, range(len(self.stages)))
-        description = vars(self) | {"stages": len(self.stages)}
-        files.write_note(spark, f"{path}/model.json", json.dumps(description))
+        # The count goes last, so that a model whose saving was cut short cannot be loaded.
+        files.write_note(spark, f"{path}/trees.txt", "")
+        if self.ensemble is not None:
+            self.ensemble.write().overwrite().save(f"{path}/ensemble")
+        trees = 0 if self.ensemble is None else self.ensemble.getNumTrees
+        files.write_note(spark, f"{path}/trees.txt", str(trees))
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledModel":
-        note = files.read_note(spark, f"{path}/model.json")
-        if not note:
+        trees = files.read_note(spark, f"{path}/trees.txt")
+        if not trees:
             raise FileNotFoundError(f"there is no complete model at {path}")
-        description = json.loads(note)
-        folders = [f"{path}/stage_{number}" for number in range(description["stages"])]
-        stages = run_together(spark, RandomForestRegressionModel.load, folders)
-        return cls(**description | {"stages": tuple(stages)})
+        ensemble = GBTRegressionModel.load(f"{path}/ensemble") if int(trees) else None
+        return cls(path.rpartition("/")[2], ensemble)
 
 
 def fit(
-    features: DataFrame,
-    settings: TreeSettings = TreeSettings(),
-    trees_per_stage: int = 20,
-    label: str = "all",
+    features: DataFrame, settings: TreeSettings = TreeSettings(), label: str = "all"
 ) -> PooledModel:
-    """Train on all rows whose demand is known."""
+    """Train on all rows whose demand is known. The fit depends on the rows alone."""
     rows = checkpoint(features.where(is_finite("demand")).select(_vector(), "demand"))
-    count, mean = rows.agg(F.count("*"), denoised(F.avg("demand"))).first()
-    if not count:
-        return PooledModel(label, 0.0, settings.learning_rate, ())
+    if not (count := rows.count()):
+        return PooledModel(label, None)
 
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), max(cores, rows.rdd.getNumPartitions()))
     # Rows are drawn by their position, so a repeatable fit needs a fixed place for each.
-    place = F.xxhash64("_vector", "demand")
-    rows = rows.repartition(tasks, place).sortWithinPartitions(place)
-    rows = rows.withColumn("_score", F.lit(mean))
-
-    # The trees of a stage must not add up to more than one full step, or they overshoot.
-    size = max(1, min(trees_per_stage, int(1 / settings.learning_rate)))
-    stages = []
-    for grown in range(0, settings.trees, size):
-        rows = checkpoint(rows)
-        forest = _forest(settings, min(size, settings.trees - grown), settings.seed + grown)
-        stages.append(forest.fit(rows.withColumn("_residual", F.col("demand") - F.col("_score"))))
-        rows = _advance(rows, stages[-1], settings.learning_rate)
-    return PooledModel(label, mean, settings.learning_rate, tuple(stages))
-
-
-def _forest(settings: TreeSettings, trees: int, seed: int) -> RandomForestRegressor:
-    return RandomForestRegressor(
+    place, tasks = F.xxhash64("_vector", "demand"), min(math.ceil(count / ROWS_PER_TASK), MAX_TASKS)
+    rows = checkpoint(rows.repartition(tasks, place).sortWithinPartitions(place))
+    booster = GBTRegressor(
         featuresCol="_vector",
-        labelCol="_residual",
-        predictionCol="_stage_mean",
-        numTrees=trees,
+        labelCol="demand",
+        predictionCol="_score",
+        maxIter=settings.trees,
+        # MLlib fits trees to the gradient of the squared error, which is twice the residual.
+        stepSize=settings.learning_rate / 2,
         maxDepth=settings.depth,
         maxBins=settings.bins,
         minInstancesPerNode=settings.min_rows_per_leaf,
         subsamplingRate=settings.row_fraction,
-        bootstrap=False,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
-        seed=seed,
+        seed=settings.seed,
     )
+    return PooledModel(label, booster.fit(rows))
 
 
 def _vector() -> Column:
     return array_to_vector(model_inputs()).alias("_vector")
-
-
-def _advance(rows: DataFrame, forest: RandomForestRegressionModel, rate: float) -> DataFrame:
-    step = rate * forest.getNumTrees * F.col("_stage_mean")
-    return forest.transform(rows).withColumn("_score", F.col("_score") + step).drop("_stage_mean")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions import times
 from ridegauge.functions.logic import all_present
+from ridegauge.operators.demand import totals
+from ridegauge.operators.ordered import with_each_number
 from ridegauge.runtime import checkpoint
 
 Keys = Sequence[str]
@@ -16,15 +18,19 @@ Forecaster = Callable[[DataFrame, Keys, int], DataFrame]
 ZONE = ("zone_id",)
 
 
-def hourly_series(trips: DataFrame, keys: Keys = ZONE, extras: Sequence[Column] = ()) -> DataFrame:
-    """Requests per hour, from each series' first request through the table's last hour.
+def hourly_series(
+    trips: DataFrame, keys: Keys = ZONE, extras: Sequence[Column] = (), target: str = "requests"
+) -> DataFrame:
+    """Hourly ``demand``, from each series' first request through the table's last hour.
 
-    Hours without requests have demand 0, so that a lag in rows is a lag in hours. ``extras`` are
-    further aggregates of the hour's trips, null in such hours. Null keys get no series.
+    It measures ``target``, one of the trip :func:`~ridegauge.operators.demand.totals`. Hours
+    without requests have demand 0, so that a lag in rows is a lag in hours. ``extras`` are further
+    aggregates of the hour's trips, null in such hours. Null keys get no series.
     """
+    (demand,) = totals(target)
     counts = checkpoint(
         trips.groupBy(*keys, times.epoch_hour("request_time").alias("_counted")).agg(
-            F.count("*").cast("double").alias("demand"), *extras
+            demand.cast("double").alias("demand"), *extras
         )
     )
     following = F.lead("_counted").over(Window.partitionBy(*keys).orderBy("_counted"))
@@ -34,7 +40,7 @@ def hourly_series(trips: DataFrame, keys: Keys = ZONE, extras: Sequence[Column]
     return (
         by_series(counts.where(all_present(keys)), keys)
         .withColumn("_through", F.coalesce(following - 1, table_end))
-        .withColumn("_hour", F.explode(F.sequence("_counted", "_through")))
+        .transform(with_each_number, "_hour", F.col("_counted"), F.col("_through"))
         .select(
             *keys,
             times.from_epoch_hour("_hour").alias("hour"),
@@ -76,12 +82,13 @@ def fit_each(
     min_hours: int,
     extras: Sequence[str] = (),
     waves: int = 1,
+    tolerant: bool = False,
 ) -> DataFrame:
     """A model table: one row per series of at least ``min_hours``, with its ``parameters``.
 
     ``fit`` gets a series in order: ``hour`` counted from the epoch, ``demand`` and the ``extras``.
-    If it raises an arithmetic or value error, only that series goes without parameters, and its
-    ``error`` holds the message.
+    An arithmetic or value error fails the job and names the series. If ``tolerant``, only that
+    series goes without parameters, and a further column ``error`` holds the message.
     """
     hour, demand = times.epoch_hour("hour").alias("hour"), F.col("demand").cast("double")
     rows = series.select(*keys, hour, demand, *extras)
@@ -89,8 +96,9 @@ def fit_each(
         *keys,
         F.col("hour").alias("last_hour"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in parameters.items()),
-        F.lit(None).cast("string").alias("error"),
     ).schema
+    if tolerant:
+        schema = schema.add("error", "string")
 
     def fit_one(key: tuple, history: pd.DataFrame) -> pd.DataFrame:
         if len(history) < min_hours:
@@ -99,6 +107,8 @@ def fit_each(
         try:
             model |= fit(history.sort_values("hour", ignore_index=True))
         except (ArithmeticError, ValueError) as failure:
+            if not tolerant:
+                raise ValueError(f"the series {key} cannot be fitted: {failure}") from failure
             model["error"] = str(failure)
         return pd.DataFrame([model])
 

@@ -23,10 +23,12 @@ def fit(
     period: int = times.HOURS_PER_DAY,
     trend: str | None = "add",
     seasonal: str | None = "add",
+    tolerant: bool = False,
 ) -> DataFrame:
     """A model table for the series that hold at least two cycles of ``period`` hours.
 
     ``trend`` and ``seasonal`` are each additive, multiplicative or absent. The trend is undamped.
+    For ``tolerant``, see :func:`fit_each`.
     """
     if trend not in MODES or seasonal not in MODES:
         raise ValueError(f"trend and seasonal must each be one of {MODES}")
@@ -34,7 +36,7 @@ def fit(
     def fit_history(history: pd.DataFrame) -> dict:
         return holt_winters.fit(history["demand"].to_numpy(), period, trend, seasonal)
 
-    models = fit_each(series, keys, fit_history, _PARAMETERS, min_hours=2 * period)
+    models = fit_each(series, keys, fit_history, _PARAMETERS, 2 * period, tolerant=tolerant)
     modes = {"trend": trend, "seasonal": seasonal}
     return models.withColumns({name: F.lit(mode).cast("string") for name, mode in modes.items()})
 
@@ -42,12 +44,12 @@ def fit(
 def predict(
     models: DataFrame, keys: Keys = ZONE, horizon: int = settings.FORECAST_HORIZON
 ) -> DataFrame:
-    """Unclipped forecasts from the models that could be fitted, with their weights and error."""
+    """Unclipped forecasts, with each model's weights and error."""
     level, growth, step = F.col("level"), F.col("growth"), F.col("step")
     base = F.when(F.col("trend") == "mul", level * growth**step).otherwise(level + growth * step)
     term = F.get("season", (step - 1) % F.size("season"))
     yhat = F.when(F.col("seasonal") == "mul", base * term).otherwise(base + term)
-    return with_steps(models.where(F.col("error").isNull()), horizon).select(
+    return with_steps(models, horizon).select(
         *keys, "step", "hour", yhat.alias("yhat"), *FIT_SUMMARY
     )
 

@@ -1,5 +1,6 @@
 """Boosted regression trees for each series. The models are rows of a table, like any other data."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from types import SimpleNamespace
 
@@ -8,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.forecasting.boosting import TreeSettings, model_inputs
-from ridegauge.forecasting.features import FEATURES
+from ridegauge.forecasting.baselines import fit_naive
+from ridegauge.forecasting.boosting import MISSING, TreeSettings, model_inputs
+from ridegauge.forecasting.features import FEATURES, series_features, with_known_features
 from ridegauge.forecasting.series import ZONE, Keys, by_series, fit_each
 from ridegauge.functions import times
 from ridegauge.functions.numeric import clip_at_zero, is_finite
@@ -39,25 +41,77 @@ def predict(models: DataFrame, features: DataFrame, keys: Keys = ZONE) -> DataFr
 
     The features hold observed lags, so this looks one hour ahead.
     """
+
+    def score(model: pd.Series, inputs: np.ndarray) -> np.ndarray:
+        return model["base_score"] + regression_trees.evaluate(inputs, *model[[*_NODES, "depth"]])
+
+    return _score_each(models, features, keys, score, carried=["demand"])
+
+
+def fit_ahead(
+    series: DataFrame, keys: Keys = ZONE, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """A model table for :func:`predict_ahead`, from a series table with any conditions.
+
+    Surge is not known in advance, so it is left out. Each model keeps its series' ``recent`` week.
+    """
+    recent = fit_naive(series, keys).select(*keys, F.col("values").alias("recent"))
+    models = fit(series_features(series.drop("avg_surge"), keys), keys, settings)
+    return models.join(recent, list(keys))
+
+
+def predict_ahead(models: DataFrame, coming: DataFrame, keys: Keys = ZONE) -> DataFrame:
+    """``yhat`` for the consecutive hours that follow each model's series, given their conditions.
+
+    Each prediction stands in for its hour's demand in the lags and means of the later hours.
+    """
+
+    def score(model: pd.Series, inputs: np.ndarray) -> list[float]:
+        latest_first, trees, predicted = list(model["recent"]), model[[*_NODES, "depth"]], []
+        for row in inputs:
+            day, week = latest_first[:24], latest_first[:168]
+            history = {
+                "demand_lag1": day[0],
+                "demand_lag24": day[-1],
+                "demand_lag168": week[-1] if len(week) == 168 else MISSING,
+                "demand_roll_mean_24": np.mean(day),
+                "demand_roll_std_24": np.std(day, ddof=1),
+                "demand_roll_mean_168": np.mean(week) if len(week) == 168 else MISSING,
+            }
+            row[[FEATURES.index(name) for name in history]] = list(history.values())
+            (change,) = regression_trees.evaluate(row[None], *trees)
+            predicted.append(max(model["base_score"] + change, 0.0))
+            latest_first.insert(0, predicted[-1])
+        return predicted
+
+    return _score_each(models, with_known_features(coming.drop("avg_surge")), keys, score)
+
+
+def _score_each(
+    models: DataFrame,
+    features: DataFrame,
+    keys: Keys,
+    score: Callable[[pd.Series, np.ndarray], Sequence[float]],
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Hand ``score`` each model with the inputs of its series, in the order of their hours."""
     hour = times.epoch_hour("hour").alias("hour")
-    rows = features.select(*keys, hour, "demand", model_inputs().alias("inputs"))
+    rows = features.select(*keys, hour, *carried, model_inputs().alias("inputs"))
 
-    def score(hours: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    def score_series(hours: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if hours.empty or found.empty:
             return pd.DataFrame()
-        model, inputs = found.iloc[0], np.stack(hours.pop("inputs"))
-        total = regression_trees.evaluate(inputs, *model[[*_NODES, "depth"]])
-        return hours.assign(yhat=model["base_score"] + total)
+        hours = hours.sort_values("hour")
+        inputs = np.stack(hours.pop("inputs"))
+        return hours.assign(yhat=score(found.iloc[0], inputs))
 
     # Aliasing gives the keys a new identity, in case the models derive from these very features.
-    fitted = models.where(F.col("error").isNull()).select(
-        *(F.col(key).alias(key) for key in keys), "base_score", *_NODES, "depth"
-    )
+    fitted = models.select(*(F.col(name).alias(name) for name in models.drop("last_hour").columns))
     scored = (
         by_series(rows, keys)
         .groupBy(*keys)
         .cogroup(fitted.groupBy(*keys))
-        .applyInPandas(score, rows.drop("inputs").schema.add("yhat", "double"))
+        .applyInPandas(score_series, rows.drop("inputs").schema.add("yhat", "double"))
     )
     return scored.withColumns({"hour": times.from_epoch_hour("hour"), "yhat": clip_at_zero("yhat")})
 
@@ -73,8 +127,7 @@ def feature_importance(models: DataFrame, keys: Keys = ZONE) -> DataFrame:
         ),
     )
     return (
-        models.where(F.col("error").isNull())
-        .withColumn("used", used)
+        models.withColumn("used", used)
         .select(*keys, F.size("used").alias("all_splits"), counts.alias("counts"))
         .select(*keys, "all_splits", F.inline("counts"))
         .withColumn("importance", F.col("splits") / F.greatest("all_splits", F.lit(1)))

@@ -1,12 +1,11 @@
-"""The few NumPy routines that run inside tasks, each on one bounded group: a tile or a series.
+"""The few NumPy routines that run inside tasks, each on one bounded group, such as a series.
 
 They import nothing else from this library and travel with the task, so executors need only NumPy
 and pandas.
 """
 
-from pyspark import cloudpickle
+import sys
 
-from ridegauge.kernels import holt_winters, regression_trees, seasonal_trend, tiles
+from pyspark import cloudpickle
 
-for _module in (holt_winters, regression_trees, seasonal_trend, tiles):
-    cloudpickle.register_pickle_by_value(_module)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,13 +7,13 @@ to 2n + 1. A node that does not split has an infinite threshold.
 import numpy as np
 
 _SMALLEST_GAIN = 1e-12
+_ROWS_PER_CHUNK = 1024
 
 
 def fit(inputs: np.ndarray, target: np.ndarray, settings) -> dict:
     """The mean target, and the nodes and leaf values of all trees, one tree after another."""
     chance, (rows, width) = np.random.default_rng(settings.seed), inputs.shape
-    fractions = np.linspace(0, 1, np.clip(rows // settings.min_rows_per_leaf, 2, settings.bins))
-    cuts = [np.unique(np.quantile(column, fractions, method="lower")) for column in inputs.T]
+    cuts = [_cuts(column, settings.bins) for column in inputs.T]
     # The bins of all features are numbered in one sequence, so one count fills every histogram.
     owner, upper_edge = np.repeat(np.arange(width), list(map(len, cuts))), np.concatenate(cuts)
     bins = np.array(list(map(np.searchsorted, cuts, inputs.T))).T
@@ -33,6 +33,14 @@ def fit(inputs: np.ndarray, target: np.ndarray, settings) -> dict:
     return {"base_score": target.mean(), **dict(zip(("features", "thresholds", "leaves"), parts))}
 
 
+def _cuts(column: np.ndarray, bins: int) -> np.ndarray:
+    """Every distinct value, or evenly spaced quantiles if there are more of them than bins."""
+    distinct = np.unique(column)
+    if len(distinct) <= bins:
+        return distinct
+    return np.unique(np.quantile(column, np.linspace(0, 1, bins), method="lower"))
+
+
 def _grow(bins, bag, residual, owner, usable, settings) -> tuple[np.ndarray, np.ndarray]:
     """Grow a tree on the bag. Return the bin that each node splits after, and every row's leaf.
 
@@ -47,6 +55,8 @@ def _grow(bins, bag, residual, owner, usable, settings) -> tuple[np.ndarray, np.
         nodes, bagged = 2**depth, node[bag]
         # Nodes that are too small to split all share histogram 0, which is dropped.
         is_open = np.bincount(bagged, minlength=nodes) >= 2 * settings.min_rows_per_leaf
+        if not is_open.any():
+            return splits, node << (settings.depth - depth)
         open_nodes, offsets = is_open.nonzero()[0], is_open * is_open.cumsum() * len(owner)
         cells = (candidates + offsets[bagged]).ravel()
 
@@ -72,10 +82,12 @@ def _grow(bins, bag, residual, owner, usable, settings) -> tuple[np.ndarray, np.
 
 def evaluate(inputs: np.ndarray, features, thresholds, leaves, depth: int) -> np.ndarray:
     """The sum of the trees' values for each row."""
-    inner, row = 2**depth - 1, np.arange(len(inputs))
+    inner, sums = 2**depth - 1, np.zeros(len(inputs))
     tree = np.arange(len(features) // inner)[:, None]
-    node = np.zeros_like(tree)
-    for _ in range(depth):
-        at = tree * inner + node
-        node = 2 * node + 1 + (inputs[row, features[at]] > thresholds[at])
-    return leaves[tree * (inner + 1) + node - inner].sum(axis=0)
+    for rows in np.array_split(np.arange(len(inputs)), len(inputs) // _ROWS_PER_CHUNK + 1):
+        node = np.zeros_like(tree)
+        for _ in range(depth):
+            at = tree * inner + node
+            node = 2 * node + 1 + (inputs[rows, features[at]] > thresholds[at])
+        sums[rows] = leaves[tree * (inner + 1) + node - inner].sum(axis=0)
+    return sums

@@ -1,4 +1,8 @@
-"""Forecasts of every zone's hourly demand, and how well they do."""
+"""Forecasts of every zone's hourly demand, and how well they do.
+
+Where a job takes a ``target``, that may be ``requests``, ``completed``, ``cancelled``, ``unserved``
+or ``revenue``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,77 +14,112 @@ from ridegauge.forecasting import (
     evaluation,
     features,
     pooled_trees,
+    selection,
     smoothing,
     zone_trees,
 )
 from ridegauge.forecasting.boosting import TreeSettings
-from ridegauge.forecasting.series import ZONE, hourly_series, with_age
+from ridegauge.forecasting.series import ZONE, hourly_series, with_age, with_steps
 from ridegauge.functions import metrics, times
+from ridegauge.kernels import hourly_ridge
+from ridegauge.operators.demand import mean_surge, totals
 from ridegauge.operators.joins import union_all
 from ridegauge.runtime import checkpoint, output_folder
 from ridegauge.sources import files
 from ridegauge.sources.extracts import load_table, load_tables
 from ridegauge.sources.tables import store
 
+_CONTEXT = ("zones", "weather", "local_events", "holidays")
+
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_series(load_table(spark, data_dir, "trips"))
+def _series(spark: SparkSession, data_dir: str, target: str = "requests") -> DataFrame:
+    return hourly_series(load_table(spark, data_dir, "trips"), target=target)
 
 
-def _conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ("trips", "zones", "weather", "local_events", "holidays")
-    return features.zone_conditions(*load_tables(spark, data_dir, *names))
+def _conditions(
+    spark: SparkSession, data_dir: str, target: str, country: str = settings.HOLIDAY_COUNTRY
+) -> DataFrame:
+    series = hourly_series(load_table(spark, data_dir, "trips"), ZONE, [mean_surge()], target)
+    return features.with_conditions(series, *load_tables(spark, data_dir, *_CONTEXT), country)
 
 
-def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_lags(spark: SparkSession, data_dir: str, target: str = "requests") -> DataFrame:
     """Each zone's hourly demand beside that of an hour, a day and a week earlier."""
-    return features.with_lags(_series(spark, data_dir))
+    return features.with_lags(_series(spark, data_dir, target))
 
 
-def demand_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_rolling(spark: SparkSession, data_dir: str, target: str = "requests") -> DataFrame:
     """Each zone's hourly demand beside statistics of the preceding day and week."""
-    return features.with_rolling_statistics(_series(spark, data_dir))
+    return features.with_rolling_statistics(_series(spark, data_dir, target))
 
 
-def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_features(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    country: str = settings.HOLIDAY_COUNTRY,
+) -> DataFrame:
     """Each zone's hourly calendar fields, lags, rolling statistics, weather, events and surge."""
-    return features.series_features(_conditions(spark, data_dir))
+    return features.series_features(_conditions(spark, data_dir, target, country))
 
 
-def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_naive(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+) -> DataFrame:
     """The next 24 hours as a repeat of the same hours a week earlier."""
-    return baselines.seasonal_naive(_series(spark, data_dir))
+    return baselines.seasonal_naive(_series(spark, data_dir, target), ZONE, horizon)
 
 
-def forecast_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_rolling(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+) -> DataFrame:
     """The next 24 hours as the mean of the last week."""
-    return baselines.rolling_average(_series(spark, data_dir))
+    return baselines.rolling_average(_series(spark, data_dir, target), ZONE, horizon)
 
 
-def forecast_ets(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_ets(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+) -> DataFrame:
     """The next 24 hours by Holt-Winters smoothing, with each zone's optimized weights."""
-    return smoothing.forecast(_series(spark, data_dir))
+    return smoothing.forecast(_series(spark, data_dir, target), ZONE, horizon)
 
 
 def forecast_baselines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
 ) -> DataFrame:
     """The next 24 hours by all three baseline models."""
     model_path = f"{output_folder(spark, output_dir)}/models/ets"
-    return baselines.all_baselines(_series(spark, data_dir), model_path)
+    return baselines.all_baselines(_series(spark, data_dir, target), model_path, ZONE, horizon)
 
 
-def additive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def additive_fit(spark: SparkSession, data_dir: str, target: str = "requests") -> DataFrame:
     """Each zone's trend-plus-cycles model: current level and slope, waves and noise."""
-    return additive.fit(_series(spark, data_dir))
+    return additive.fit(_series(spark, data_dir, target))
 
 
 def additive_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
 ) -> DataFrame:
     """Store a trend-plus-cycles model per zone, and forecast from it with an 80% band."""
     model_path = f"{output_folder(spark, output_dir)}/models/additive"
-    return additive.predict(store(additive_fit(spark, data_dir), model_path))
+    return additive.predict(store(additive_fit(spark, data_dir, target), model_path), ZONE, horizon)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,13 +170,14 @@ def gbt_forecast(
     output_dir: str | None = None,
     trees: TreeSettings = TreeSettings(),
     pooled: bool = False,
+    target: str = "requests",
 ) -> DataFrame:
     """Train and store boosted trees on all but the last day, then predict that day from them.
 
     Each zone gets its own model, unless one ``pooled`` model is asked for. A zone needs over two
     days of history: one for its lags, one to predict, and something to learn from.
     """
-    rows = checkpoint(with_age(forecast_features(spark, data_dir), ZONE))
+    rows = checkpoint(with_age(forecast_features(spark, data_dir, target), ZONE))
     is_held_out = F.col("age") <= settings.FORECAST_HORIZON
     training, last_day = rows.where(~is_held_out), rows.where(is_held_out)
     folder = f"{output_folder(spark, output_dir)}/models/gbt_holdout"
@@ -151,28 +191,51 @@ def gbt_forecast(
 
 
 def gbt_feature_importance(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    data_dir: str,
+    trees: TreeSettings = TreeSettings(),
+    target: str = "requests",
 ) -> DataFrame:
-    """The features, ranked by their share of the splits in one model of all zones and hours."""
-    return pooled_trees.fit(forecast_features(spark, data_dir), trees).feature_importance(spark)
+    """The features, ranked by their share of the gain in one model of all zones and hours."""
+    model = pooled_trees.fit(forecast_features(spark, data_dir, target), trees)
+    return model.feature_importance(spark)
 
 
-def rolling_origin_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_cv(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+    folds: int = settings.BACKTEST_FOLDS,
+) -> DataFrame:
     """Errors of the naive and rolling-average forecasts over five rolling-origin folds."""
-    return evaluation.Backtest(_series(spark, data_dir)).compare(baselines.SIMPLE_FORECASTERS)
+    backtest = evaluation.Backtest(_series(spark, data_dir, target), ZONE, folds, horizon)
+    return backtest.compare(baselines.SIMPLE_FORECASTERS)
 
 
-def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_summary(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+    folds: int = settings.BACKTEST_FOLDS,
+) -> DataFrame:
     """The mean and deviation of each zone's backtest errors across folds."""
-    return evaluation.summarize_folds(rolling_origin_cv(spark, data_dir))
+    return evaluation.summarize_folds(rolling_origin_cv(spark, data_dir, target, horizon, folds))
 
 
 def backtest_learned_models(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings(), pooled: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    trees: TreeSettings = TreeSettings(),
+    pooled: bool = False,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+    folds: int = settings.BACKTEST_FOLDS,
 ) -> DataFrame:
     """Errors of the smoothing, additive and boosted-tree models, each fitted anew per fold."""
-    series = _conditions(spark, data_dir)
-    backtest = evaluation.Backtest(series, min_train=2 * times.HOURS_PER_DAY)
+    series = _conditions(spark, data_dir, target)
+    backtest = evaluation.Backtest(series, ZONE, folds, horizon, min_train=2 * times.HOURS_PER_DAY)
     boost = backtest.pooled_forecasts if pooled else backtest.tree_forecasts
     return backtest.score(
         {
@@ -183,6 +246,51 @@ def backtest_learned_models(
     )
 
 
+def backtest_custom_model(
+    spark: SparkSession,
+    data_dir: str,
+    train: evaluation.Train = hourly_ridge.train,
+    predict: evaluation.Predict = hourly_ridge.predict,
+    target: str = "revenue",
+    horizon: int = settings.FORECAST_HORIZON,
+    folds: int = settings.BACKTEST_FOLDS,
+) -> DataFrame:
+    """Errors of your own model per zone and fold; by default a ridge regression of revenue.
+
+    The routines get whole hourly rows: every target, the mean surge, the weather and the event
+    flag. See :meth:`~ridegauge.forecasting.evaluation.Backtest.custom_forecasts`.
+    """
+    trips, *context = load_tables(spark, data_dir, "trips", "zones", "weather", "local_events")
+    series = hourly_series(trips, ZONE, [mean_surge(), *totals()], target)
+    rows = features.with_conditions(series.fillna(0, series.drop("avg_surge").columns), *context)
+    backtest = evaluation.Backtest(rows.drop("is_holiday"), ZONE, folds, horizon, target=target)
+    return backtest.score({"custom": backtest.custom_forecasts(train, predict)}).drop("model")
+
+
+def forecast_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: TreeSettings = TreeSettings(),
+    target: str = "completed",
+    horizon: int = settings.FORECAST_HORIZON,
+    folds: int = settings.BACKTEST_FOLDS,
+) -> DataFrame:
+    """Backtest all five forecasters per zone, then refit, store and publish each zone's best."""
+    series = _series(spark, data_dir, target)
+    ahead = with_steps(series.groupBy(*ZONE).agg(F.max("hour").alias("last_hour")), horizon)
+    hours = union_all([series, ahead.drop("last_hour")])
+    hours = checkpoint(features.with_conditions(hours, *load_tables(spark, data_dir, *_CONTEXT)))
+    past, coming = hours.where(F.col("step").isNull()).drop("step"), hours.dropna(subset="step")
+    return selection.publish_best(
+        past,
+        coming,
+        evaluation.Backtest(past, ZONE, folds, horizon),
+        selection.candidates(trees),
+        f"{output_folder(spark, output_dir)}/best_model",
+    )
+
+
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of predicting every hour by the same hour a week earlier, per zone and overall."""
     return evaluation.errors_with_total(evaluation.lagged_predictions(_series(spark, data_dir)))
@@ -209,6 +317,11 @@ def metric_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.groupBy("city").agg(metrics.mape("demand", "yhat").alias("mape"))
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_vs_actual(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+) -> DataFrame:
     """Each zone's last day beside its naive forecast, with the errors over that day."""
-    return evaluation.holdout_comparison(_series(spark, data_dir))
+    return evaluation.holdout_comparison(_series(spark, data_dir, target), ZONE, horizon)

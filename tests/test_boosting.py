@@ -2,9 +2,11 @@
 
 import math
 from datetime import timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from ridegauge.forecasting import pooled_trees, zone_trees
@@ -20,7 +22,7 @@ from ridegauge.plans import forecasts
 from ridegauge.runtime import checkpoint
 from ridegauge.sources.extracts import load_table
 from ridegauge.sources.tables import store
-from tests.builders import START, at, series_table, values
+from tests.builders import START, at, deliver, series_table, values
 
 SMALL = TreeSettings(trees=10, learning_rate=0.25, leaves=15)
 
@@ -100,7 +102,7 @@ def test_zone_trees_keep_to_their_number_of_leaves(training):
 
 
 def test_the_pooled_held_out_error_is_close_to_the_noise(held_out, pooled):
-    assert [forest.getNumTrees for forest in pooled.stages] == [4, 4, 2]
+    assert pooled.ensemble.getNumTrees == SMALL.trees
     assert values(pooled.predict(held_out).agg(rmse("demand", "yhat")))[0] < 1.4
 
 
@@ -113,7 +115,7 @@ def test_a_pooled_fit_ignores_partitioning_and_survives_saving(spark, training,
         PooledModel.load(spark, f"{tmp_path}/other")
 
 
-def test_pooled_importances_are_shares_of_the_splits(spark, pooled):
+def test_pooled_importances_are_shares_of_the_gain(spark, pooled):
     ranked = values(pooled.feature_importance(spark), "importance_rank", "importance", "feature")
     shares = {feature: share for _, share, feature in ranked}
     assert [rank for rank, *_ in ranked] == list(range(1, 18))
@@ -135,7 +137,8 @@ def test_constant_negative_or_unknown_demand(spark, training, demand):
 def test_a_pooled_fold_never_learns_from_its_own_future(spark, monkeypatch):
     def predict_latest_hour_seen(features, _):
         (latest,) = values(features.agg(F.max("hour")))
-        return PooledModel("all", (latest - START) / timedelta(hours=1), 0, ())
+        hour = F.lit((latest - START) / timedelta(hours=1))
+        return SimpleNamespace(predict=lambda rows: rows.withColumn("yhat", hour))
 
     monkeypatch.setattr(pooled_trees, "fit", predict_latest_hour_seen)
     series = series_table(spark, early=[1] * 180, late=[1] * 180)
@@ -177,3 +180,54 @@ def test_learned_models_hold_up_against_the_day_before(spark, data_dir):
     for model, allowance in {"gbt": 1, "additive": 1, "ets": 2}.items():
         assert found[model][1:] == sizes
         assert found[model][0] <= allowance * naive_error
+
+
+@pytest.mark.parametrize("hour", range(2, 23))
+def test_a_short_series_learns_a_step_at_any_hour(hour):
+    """Five days have five rows for each hour, so a leaf of ten rows needs two hours."""
+    inputs = np.arange(120.0)[:, None] % 24
+    target = 100.0 * (inputs[:, 0] >= hour)
+    base_score, *nodes = regression_trees.fit(inputs, target, TreeSettings(row_fraction=1)).values()
+    many = np.tile(inputs, (20, 1))
+    predicted = base_score + regression_trees.evaluate(many, *nodes, TreeSettings().depth)
+    assert predicted == pytest.approx(np.tile(target, 20), abs=0.01)
+
+
+@pytest.mark.parametrize("rate", [0.05, 0.3])
+def test_each_pooled_tree_closes_its_rate_of_the_remaining_error(spark, rate):
+    """Of two independent steps, the first stump takes the larger and three more the smaller."""
+    big, small = F.col("hour_of_day") % 2, F.floor(F.col("hour_of_day") / 12)
+    rows = series_features(series_table(spark, A=[0] * 120)).withColumns(
+        dict.fromkeys(FEATURES, F.lit(0))
+        | {"temp_c": big, "wind_kmh": small, "demand": 500.0 + 1000 * big + 100 * small}
+    )
+    settings = TreeSettings(4, rate, leaves=2, row_fraction=1, feature_fraction=1)
+    predicted = values(pooled_trees.fit(rows, settings).predict(rows.where("temp_c = 0")), "yhat")
+    assert predicted[-1] - predicted[0] == pytest.approx(100 * (1 - (1 - rate) ** 3))
+
+
+def test_pooled_importances_ignore_the_size_of_the_cluster(spark, monkeypatch):
+    demand = {f"Z{zone}": np.random.default_rng(zone).poisson(zone, 1500) for zone in range(30)}
+    rows, found = checkpoint(series_features(series_table(spark, **demand))), []
+    assert rows.count() > pooled_trees.ROWS_PER_TASK
+    for cores in (1, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = pooled_trees.fit(rows.repartition(cores), TreeSettings(trees=4))
+        found.append(values(model.feature_importance(spark)))
+    assert found[0] == found[1]
+
+
+def test_the_importance_job_ranks_the_cause_of_demand_first(spark, tmp_path, monkeypatch):
+    hours = [START + timedelta(hours=place) for place in range(100)]
+    rain = dict(zip(hours, np.random.default_rng(3).integers(0, 2, len(hours)).tolist()))
+    requests = [{"request_time": hour} for hour, wet in rain.items() for _ in range(1 + 4 * wet)]
+    deliver(tmp_path, "trips", *requests)
+    deliver(tmp_path, "weather", *({"time": hour, "precip_mm": wet} for hour, wet in rain.items()))
+    for name in ("zones", "local_events", "holidays"):
+        deliver(tmp_path, name)
+
+    models, fit = [], pooled_trees.fit
+    monkeypatch.setattr(pooled_trees, "fit", lambda *given: models.append(fit(*given)) or models[0])
+    ranked = forecasts.gbt_feature_importance(spark, str(tmp_path))
+    assert models[0].ensemble.getNumTrees == 500
+    assert values(ranked.where("importance > 0")) == [("precip_mm", 1, 1)] and ranked.count() == 17

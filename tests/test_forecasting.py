@@ -3,14 +3,16 @@ import logging
 
 import numpy as np
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from ridegauge.forecasting import additive, baselines, evaluation, features, smoothing
+from ridegauge.forecasting import additive, baselines, evaluation, features, smoothing, zone_trees
+from ridegauge.forecasting.boosting import TreeSettings
 from ridegauge.forecasting.series import hourly_series
+from ridegauge.operators.status_log import driver_status_minutes
 from ridegauge.plans import forecasts
 from ridegauge.sources.tables import store
-from tests.builders import at, records, series_table, table, values
+from tests.builders import at, deliver, records, series_table, table, values
 from tests.comparison import run_sql
 
 # The mean demand, over the last four weeks, of the hours of the week that the next day has.
@@ -181,10 +183,47 @@ def test_any_pair_of_functions_can_be_backtested(spark):
     scores = backtest.compare({"drift": evaluation.custom_forecaster(train, predict)})
     assert values(scores, "fold", "n_train", "n_test", "mae") == [(1, 20, 5, 0), (2, 25, 5, 0)]
     broken = evaluation.custom_forecaster(lambda history: int("none"), predict)
-    with pytest.raises(SparkRuntimeException, match="invalid literal"):
+    with pytest.raises(PythonException, match="invalid literal"):
         backtest.compare({"broken": broken}).collect()
 
 
 def test_the_overall_error_row_exists_without_scored_hours(spark):
     predicted = evaluation.lagged_predictions(series_table(spark, A=[1, 2]))
     assert values(evaluation.errors_with_total(predicted)) == [(None, 0, None, None, None)]
+
+
+@pytest.mark.parametrize("forecast", [smoothing.forecast, additive.forecast])
+def test_a_failed_fit_fails_the_job_and_names_its_series(spark, forecast):
+    with pytest.raises(PythonException, match="'unknown'.* cannot be fitted"):
+        forecast(series_table(spark, fine=[1] * 60, unknown=[None] * 60)).collect()
+
+
+def test_failed_trees_fail_the_job_too(spark):
+    rows = features.series_features(series_table(spark, A=range(60)))
+    with pytest.raises(PythonException, match="'A'.* cannot be fitted"):
+        zone_trees.predict(zone_trees.fit(rows, settings=TreeSettings(bins=-1)), rows).collect()
+
+
+def test_the_baseline_job_gives_what_the_three_single_jobs_do(spark, awkward_dir):
+    together = forecasts.forecast_baselines(spark, awkward_dir, horizon=3)
+    single = {
+        "ets": forecasts.forecast_ets,
+        "naive": forecasts.forecast_naive,
+        "rolling_avg": forecasts.forecast_rolling,
+    }
+    columns = "zone_id", "step", "hour", "yhat"
+    assert values(together, "model", *columns) == [
+        (model, *row)
+        for model, job in single.items()
+        for row in values(job(spark, awkward_dir, horizon=3), *columns)
+    ]
+
+
+def test_one_far_off_date_adds_all_its_hours(spark, tmp_path):
+    far_off, hours = at("2034-01-01"), 3653 * 24
+    deliver(tmp_path, "trips", {}, {"request_time": far_off})
+    series = forecasts.demand_lags(spark, str(tmp_path))
+    sizes = F.count("*"), F.count_distinct("hour"), F.sum("demand")
+    assert values(series.agg(*sizes)) == [(hours + 1, hours + 1, 2)]
+    reports = table(spark, "drivers", {}, {"driver_id": "1", "driver_status_ts": far_off})
+    assert values(driver_status_minutes(reports).groupBy("idle_minutes").count()) == [(60, hours)]
