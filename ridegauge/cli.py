@@ -5,13 +5,49 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegauge import plans
 from ridegauge.runtime import build_session
 
+# How reports are shown: by these columns, descending after a minus sign. Saved rows are not sorted.
+DISPLAY_ORDER = {
+    "cancellation_correlates": "-odds_ratio",
+    "cancellation_rate": "-cancel_rate_pct,-total_requests",
+    "city_kpis": "request_date,city",
+    "city_utilization": "-avg_utilization_pct",
+    "demand_factor_effects": "city,factor",
+    "demand_time_series": "hour",
+    "fare_analysis": "-avg_fare",
+    "gap_weekly_profile": "gap_rank,city",
+    "holiday_demand": "request_date,city",
+    "hotspots": "demand_rank,city,kind",
+    "hourly_requests": "hour,-requests",
+    "peak_hour_totals": "weekday,-total_requests",
+    "peak_hours_ranked": "weekday,demand_rank,city",
+    "revenue_by_payment": "-total_revenue",
+    "surge_cancellation_impact": "-surge_multiplier,-cancel_rate_pct",
+    "surge_summary": "-peak_multiplier",
+    "top_demand_zones": "demand_rank,-total_requests",
+    "trip_distributions": "measure,bin_start",
+    "underserved_zones": "-is_underserved,-unserved_share",
+    "warehouse_report_run": "request_date,city",
+    "weather_demand": "hour,city",
+}
+
+# The types of job parameters that can be given as options, and how their text is read.
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`ridegauge.plans`, by name."""
@@ -25,37 +61,56 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
+def in_order(rows: DataFrame, order: str) -> DataFrame:
+    """Sort by comma-separated columns, descending where a name follows a minus sign."""
+    names = order.split(",")
+    return rows.orderBy([F.desc(name[1:]) if name[0] == "-" else F.asc(name) for name in names])
+
+
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """An option for each of the job's own parameters."""
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        kinds = [kind for kind in _READERS if parameter.annotation in (kind, kind | None)]
+        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if parameter.annotation is bool:
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        elif kinds:
+            parser.add_argument(flag, type=_READERS[kinds[0]], default=default, help=f"({default})")
+
+
+def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ridegauge", description="Ride-hailing analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs, metavar="job")
-    run.add_argument("--data-dir", required=True, help="folder of the extracts")
-    run.add_argument("--output-dir", help="folder for the tables that the job itself writes")
-    run.add_argument("--as-of", type=datetime.fromisoformat, help="end of a trailing window")
-    run.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    names = run.add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in sorted(jobs.items()):
+        options = names.add_parser(name, description=_summary(job))
+        options.add_argument("--data-dir", required=True, help="folder of the extracts")
+        options.add_argument("--save", help="new folder for the result as Parquet, if not shown")
+        options.add_argument("--order-by", default=DISPLAY_ORDER.get(name), help="of rows shown")
+        options.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        _add_job_options(options, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
-    parser = _parser(sorted(jobs))
-    request = parser.parse_args(arguments)
+    request = _parser(jobs).parse_args(arguments)
     if request.command == "list":
         for name, job in sorted(jobs.items()):
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:28}{_summary(job)}")
         return
 
     job = jobs[request.job]
-    given = {"output_dir": request.output_dir, "as_of": request.as_of}
-    options = {name: value for name, value in given.items() if value is not None}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{request.job} takes no --{name.replace('_', '-')}")
-
-    result = job(build_session(request.master), request.data_dir, **options)
+    parameters = inspect.signature(job).parameters
+    options = {name: value for name, value in vars(request).items() if name in parameters}
+    result = job(build_session(request.master), **options)
     if request.save:
         result.write.parquet(request.save)
     else:
-        result.show(truncate=False)
+        (in_order(result, request.order_by) if request.order_by else result).show(truncate=False)

@@ -1,14 +1,19 @@
 """The data behind the dashboard's charts and point maps."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.functions import times
 from ridegauge.operators import charts, fares
 from ridegauge.sources.extracts import load_table
 
 
-def demand_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overall hourly demand with a weekend marker."""
-    return charts.demand_time_series(load_table(spark, data_dir, "trips"))
+def demand_time_series(
+    spark: SparkSession, data_dir: str, width: timedelta = times.HOUR
+) -> DataFrame:
+    """Overall demand per hour or other time bucket, with a weekend marker."""
+    return charts.demand_time_series(load_table(spark, data_dir, "trips"), width)
 
 
 def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

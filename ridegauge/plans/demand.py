@@ -1,12 +1,13 @@
 """Reports on when, where and why rides are requested."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridegauge import settings
-from ridegauge.operators import calendar, demand, events, peaks, weather
+from ridegauge.functions import times
+from ridegauge.operators import calendar, demand, effects, events, peaks, weather
+from ridegauge.plans.forecasts import forecast_features
 from ridegauge.sources.extracts import load_table, load_tables
 
 
@@ -25,9 +26,11 @@ def hourly_demand_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.hourly_demand_cell(load_table(spark, data_dir, "trips"))
 
 
-def demand_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly demand per pickup cell and city."""
-    return demand.demand_by_unit(load_table(spark, data_dir, "trips"))
+def demand_by_unit(
+    spark: SparkSession, data_dir: str, unit: str = "h3_pickup", width: timedelta = times.HOUR
+) -> DataFrame:
+    """Demand per time bucket, spatial unit and city; by default per hour and pickup cell."""
+    return demand.demand_by_unit(load_table(spark, data_dir, "trips"), unit, width)
 
 
 def city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,21 +39,21 @@ def city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_demand_zones(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = settings.REPORT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Each city's zones, ranked by requests over the trailing 30 days."""
-    trips, zones = load_tables(spark, data_dir, "trips", "zones")
+    """Each city's zones, ranked by requests over the 30 days before now or ``as_of``."""
     since = demand.trailing_start(as_of, settings.TOP_DEMAND_WINDOW)
-    recent = trips.where(F.col("request_time") >= since)
-    return demand.top_demand_zones(demand.hourly_demand_cell(recent), zones, since)
+    recent = demand.hourly_demand_cell(load_table(spark, data_dir, "trips", since))
+    return demand.top_demand_zones(recent, load_table(spark, data_dir, "zones"), since)
 
 
 def top_pickup_zones(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = settings.REPORT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, top: int = 5
 ) -> DataFrame:
-    """The five zones with the most completed pickups over the trailing seven days."""
+    """The five zones with the most completed pickups in the week before now or ``as_of``."""
     since = demand.trailing_start(as_of, settings.TOP_PICKUP_WINDOW)
-    return demand.top_pickup_zones(*load_tables(spark, data_dir, "trips", "zones"), since)
+    recent = load_table(spark, data_dir, "trips", since)
+    return demand.top_pickup_zones(recent, load_table(spark, data_dir, "zones"), since, top)
 
 
 def peak_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +66,11 @@ def peak_hours_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.peak_hours_ranked(load_table(spark, data_dir, "trips"))
 
 
-def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_peak_hours(
+    spark: SparkSession, data_dir: str, country: str = settings.HOLIDAY_COUNTRY
+) -> DataFrame:
     """Each zone's busiest hour of day on weekdays, weekends and holidays."""
-    return peaks.zone_peak_hours(*load_tables(spark, data_dir, "trips", "holidays"))
+    return peaks.zone_peak_hours(*load_tables(spark, data_dir, "trips", "holidays"), country)
 
 
 def holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +78,12 @@ def holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.holiday_demand(load_table(spark, data_dir, "trips"))
 
 
-def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_flag(
+    spark: SparkSession, data_dir: str, country: str = settings.HOLIDAY_COUNTRY
+) -> DataFrame:
     """Daily demand and surge per city, flagged from the holiday calendar instead of fixed dates."""
     trips, holidays = load_tables(spark, data_dir, "trips", "holidays")
-    return calendar.with_holiday_flag(peaks.daily_demand(trips), holidays, "request_date")
+    return calendar.with_holiday_flag(peaks.daily_demand(trips), holidays, "request_date", country)
 
 
 def weekend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +102,12 @@ def weather_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.demand_anomalies(weather_demand(spark, data_dir))
 
 
-def rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_impact(
+    spark: SparkSession, data_dir: str, heavy_mm: float = settings.HEAVY_RAIN_MM
+) -> DataFrame:
     """Each city's hourly demand in heavy precipitation against its other hours."""
     readings, trips = load_tables(spark, data_dir, "weather", "trips")
-    return weather.rain_impact(readings, demand.hourly_demand_city(trips))
+    return weather.rain_impact(readings, demand.hourly_demand_city(trips), heavy_mm)
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +119,14 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand in a zone during each local event against the same period a week earlier."""
     return events.event_demand_uplift(*load_tables(spark, data_dir, "local_events", "trips"))
+
+
+def demand_factor_effects(
+    spark: SparkSession,
+    data_dir: str,
+    heavy_mm: float = settings.HEAVY_RAIN_MM,
+    country: str = settings.HOLIDAY_COUNTRY,
+) -> DataFrame:
+    """By what multiple rain, local events and holidays jointly raise each city's usual demand."""
+    features = forecast_features(spark, data_dir, country=country)
+    return effects.demand_factor_effects(features, load_table(spark, data_dir, "zones"), heavy_mm)

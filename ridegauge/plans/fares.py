@@ -34,15 +34,17 @@ def fare_zscore_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.with_zscore(with_finite_numbers(trips), "fare_amount", ["zone_id"])
 
 
-def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose fare lies within three interquartile ranges of the quartiles."""
-    kept = statistics.within_iqr_fences(load_table(spark, data_dir, "trips"), "fare_amount")
-    return kept.select("trip_id", "request_time", "status", "zone_id", "fare_amount")
+def iqr_filter(
+    spark: SparkSession, data_dir: str, column: str = "fare_amount", multiplier: float = 3.0
+) -> DataFrame:
+    """The trips whose fare, or other measure, lies within the interquartile fences."""
+    kept = statistics.within_iqr_fences(load_table(spark, data_dir, "trips"), column, multiplier)
+    return kept.select("trip_id", "request_time", "status", "zone_id", column)
 
 
-def trip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_outliers(spark: SparkSession, data_dir: str, max_zscore: float = 3.0) -> DataFrame:
     """Completed trips whose fare or duration lies over three deviations from the mean."""
-    return trip_measures.trip_outliers(load_table(spark, data_dir, "trips"))
+    return trip_measures.trip_outliers(load_table(spark, data_dir, "trips"), max_zscore)
 
 
 def trip_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge import settings
 from ridegauge.functions import times
 from ridegauge.functions.numeric import with_finite_numbers
 from ridegauge.operators import calendar, statistics, trip_measures
 from ridegauge.sources.extracts import load_table, load_tables
 
 
-def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_features(
+    spark: SparkSession, data_dir: str, country: str = settings.HOLIDAY_COUNTRY
+) -> DataFrame:
     """The UTC calendar fields and the holiday flag of every request."""
     trips, holidays = load_tables(spark, data_dir, "trips", "holidays")
-    return calendar.with_holiday_flag(calendar.with_time_features(trips), holidays).select(
+    dated = calendar.with_time_features(trips)
+    return calendar.with_holiday_flag(dated, holidays, country=country).select(
         "trip_id",
         "request_time",
         "hour",

@@ -1,7 +1,10 @@
 """Reports on how many drivers work, and how they spend their time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.functions import times
 from ridegauge.operators import status_log, supply, utilization
 from ridegauge.sources.extracts import load_table
 
@@ -11,9 +14,9 @@ def hourly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.hourly_supply(load_table(spark, data_dir, "drivers"))
 
 
-def supply_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active and available drivers per hour, zone and city."""
-    return supply.supply_by_unit(load_table(spark, data_dir, "drivers"))
+def supply_by_unit(spark: SparkSession, data_dir: str, width: timedelta = times.HOUR) -> DataFrame:
+    """Active and available drivers per hour or other time bucket, zone and city."""
+    return supply.supply_by_unit(load_table(spark, data_dir, "drivers"), width=width)
 
 
 def driver_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.functions.numeric import with_finite_numbers
-from ridegauge.operators import cancellations, sketches, surge, weather
+from ridegauge.operators import cancellations, effects, sketches, surge, weather
 from ridegauge.sources.extracts import load_table, load_tables
 
 
@@ -23,6 +23,12 @@ def cancellation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.cancellation_patterns(*inputs)
 
 
+def cancellation_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surge, rain, events, weekends and shortages jointly change the odds of a cancellation."""
+    inputs = load_tables(spark, data_dir, "trips", "drivers", "weather", "local_events")
+    return effects.cancellation_correlates(*inputs)
+
+
 def request_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's requests dwindle to completed trips, one kind of loss after another."""
     return cancellations.request_waterfall(*load_tables(spark, data_dir, "trips", "cancellations"))

@@ -1,8 +1,12 @@
 """Reports on where and when there are too few drivers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.operators import demand, gap, supply
+from ridegauge import settings
+from ridegauge.functions import times
+from ridegauge.operators import coverage, demand, gap, supply
 from ridegauge.runtime import checkpoint, output_folder
 from ridegauge.sources.extracts import load_table, load_tables
 from ridegauge.sources.geojson import write_features
@@ -21,14 +25,21 @@ def demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def worst_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_shortages(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ten zone-hours where requests most outnumber available drivers."""
-    return gap.worst_shortages(demand_supply_gap(spark, data_dir))
+    return gap.worst_shortages(demand_supply_gap(spark, data_dir), top)
 
 
-def shortage_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_significance(
+    spark: SparkSession,
+    data_dir: str,
+    width: timedelta = times.HOUR,
+    max_ratio: float = settings.SHORTAGE_RATIO,
+    max_zscore: float = settings.SHORTAGE_ZSCORE,
+) -> DataFrame:
     """Each zone's hourly gap, flagged where it is large or unusual for the zone."""
-    return gap.with_significance(_zone_gap(spark, data_dir))
+    gaps = gap.unit_gap(*load_tables(spark, data_dir, "trips", "drivers"), width=width)
+    return gap.with_significance(gaps, "zone_id", max_ratio, max_zscore)
 
 
 def gap_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +67,25 @@ def grid_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap.grid_cell_gap(*load_tables(spark, data_dir, "trips", "drivers"))
 
 
-def hex_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly gap per resolution-8 hexagon, placing pickups and drivers by their coordinates."""
-    return gap.hex_cell_gap(*load_tables(spark, data_dir, "trips", "drivers"))
+def hex_cell_gap(
+    spark: SparkSession, data_dir: str, resolution: int = settings.HEX_RESOLUTION
+) -> DataFrame:
+    """The hourly gap per hexagon, placing pickups and drivers by their coordinates."""
+    return gap.hex_cell_gap(*load_tables(spark, data_dir, "trips", "drivers"), resolution)
+
+
+def hex_shortage_significance(
+    spark: SparkSession,
+    data_dir: str,
+    resolution: int = settings.HEX_RESOLUTION,
+    max_ratio: float = settings.SHORTAGE_RATIO,
+    max_zscore: float = settings.SHORTAGE_ZSCORE,
+) -> DataFrame:
+    """Each hexagon's hourly gap, flagged where it is large or unusual for the hexagon."""
+    gaps = hex_cell_gap(spark, data_dir, resolution)
+    return gap.with_significance(gaps, "h3_cell", max_ratio, max_zscore)
+
+
+def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones where thin supply leaves more requests unserved than in the city as a whole."""
+    return coverage.underserved_zones(*load_tables(spark, data_dir, "trips", "drivers", "zones"))

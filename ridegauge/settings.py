@@ -1,6 +1,6 @@
 """Business defaults shared by several jobs. Each one can be overridden per call."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 
 # A zone-hour is short of drivers above this many requests per available driver,
 # or when its gap lies this many deviations above the zone's usual gap.
@@ -34,7 +34,6 @@ REPORT_HOLIDAYS = (
     date(2024, 12, 25),
 )
 
-# Close of the reporting period. Trailing-window jobs count back from it, so reruns agree.
-REPORT_AS_OF = datetime(2024, 3, 4, tzinfo=timezone.utc)
+# How far the two rankings of zones look back.
 TOP_DEMAND_WINDOW = timedelta(days=30)
 TOP_PICKUP_WINDOW = timedelta(days=7)

@@ -141,3 +141,14 @@ def test_hotspot_regions_agree_with_a_flood_fill(spark, data_dir):
         centre = [sum(axis) / len(inside) for axis in zip(*inside)]
         expected.append(pytest.approx((*region[0], len(region), len(inside), *centre), rel=1e-12))
     assert values(geography.hotspot_regions(spark, data_dir)) == expected
+
+
+def test_hex_shortages_are_scored_within_each_hexagon(spark, data_dir):
+    found = shortages.hex_shortage_significance(spark, data_dir).toArrow().to_pandas()
+    gaps = found.groupby("h3_cell")["gap"]
+    deviation = gaps.transform("std")
+    score = ((found["gap"] - gaps.transform("mean")) / deviation).mask(deviation == 0, 0)
+    assert found["gap_zscore"].tolist() == pytest.approx(score.tolist(), nan_ok=True)
+    is_short = (found["ratio"] > 1.5) | (score.round(10) > 1.5)
+    assert (found["is_significant_shortage"] == is_short).all() and 0 < is_short.mean() < 1
+    assert len(found) == shortages.hex_cell_gap(spark, data_dir).count()

@@ -1,12 +1,15 @@
 """The command line, the shared folder, and what the jobs ask of Spark."""
 
+from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
 import pytest
 
 from ridegauge import cli, runtime
-from ridegauge.plans import demand, fleet, shortages, sql
-from tests.builders import values
+from ridegauge.plans import demand, fleet, geography, shortages, sql
+from ridegauge.sources.extracts import load_table
+from ridegauge.warehouse import ingest
+from tests.builders import AS_OF, data_files, deliver, values
 
 
 def plan_of(rows) -> str:
@@ -35,14 +38,14 @@ def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path):
         ]
     )
     assert values(spark.read.parquet(f"{tmp_path}/top")) == values(
-        demand.top_pickup_zones(spark, data_dir)
+        demand.top_pickup_zones(spark, data_dir, AS_OF)
     )
 
 
 def test_an_option_that_a_job_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "city_kpis", "--data-dir", "in", "--output-dir", "out"])
-    assert "takes no --output-dir" in capsys.readouterr().err
+    assert "unrecognized arguments: --output-dir" in capsys.readouterr().err
 
 
 def test_each_run_gets_a_new_folder_inside_the_shared_one(spark):
@@ -69,3 +72,53 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
 )
 def test_one_shuffle_is_enough(spark, data_dir, job):
     assert plan_of(job(spark, data_dir)).count(") Exchange") == 1
+
+
+def test_a_ranking_is_shown_in_order(spark, data_dir, capsys):
+    cli.main(["run", "surge_summary", "--data-dir", data_dir])
+    _, *rows = (line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line)
+    shown = [float(cells[4]) for cells in rows]
+    assert shown == sorted(shown, reverse=True)
+    assert shown[0] == max(values(load_table(spark, data_dir, "surge_events"), "multiplier"))
+
+
+@pytest.mark.parametrize(
+    ("command", "column", "wanted"),
+    [
+        ("demand_by_unit --unit zone_id --width 15min", "demand", [1, 2]),
+        ("forecast_rolling --target revenue --horizon 2", "yhat", [33, 33]),
+        ("iqr_filter --column distance_km --multiplier 0", "distance_km", [2]),
+    ],
+)
+def test_options_reach_the_operators(spark, tmp_path, command, column, wanted):
+    trips = [
+        {"request_time": AS_OF + timedelta(minutes=7 * n), "distance_km": n, "fare_amount": 11}
+        for n in (1, 2, 3)
+    ]
+    deliver(tmp_path, "trips", *trips)
+    cli.main(["run", *command.split(), "--data-dir", str(tmp_path), "--save", f"{tmp_path}/out"])
+    assert values(spark.read.parquet(f"{tmp_path}/out"), column) == wanted
+
+
+def test_trailing_windows_follow_the_clock(spark, tmp_path):
+    now = datetime.now(timezone.utc)
+    deliver(tmp_path, "trips", *({"request_time": now - timedelta(days)} for days in (1, 8, 31)))
+    deliver(tmp_path, "zones", {"zone_id": "A"})
+    assert values(demand.top_pickup_zones(spark, str(tmp_path)), "pickups") == [1]
+    assert values(demand.top_demand_zones(spark, str(tmp_path)), "total_requests") == [2]
+
+
+def test_trailing_windows_open_no_earlier_month_of_a_warehouse(spark, data_dir, tmp_path):
+    extracts = {name: load_table(spark, data_dir, name) for name in ("zones", "trips")}
+    ingest.ingest(spark, extracts, str(tmp_path))
+    for path in (january := data_files(tmp_path / "trips/outcome=accepted/month=2024_01")):
+        path.write_text("damaged on purpose, so that opening it would fail")
+    for job in (demand.top_demand_zones, demand.top_pickup_zones):
+        report = job(spark, str(tmp_path), AS_OF)
+        filters = [line for line in plan_of(report).splitlines() if "PartitionFilters" in line]
+        assert january and values(report) and ">= 2024_02" in "".join(filters)
+
+
+def test_hex_cells_take_one_scan_of_each_table_and_no_shuffle(spark, data_dir):
+    plan = plan_of(geography.assign_hex_cells(spark, data_dir))
+    assert plan.count(") Scan") == 2 and "Exchange" not in plan
