@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegauge.operators.joins import ROW_OVERHEAD_BYTES
+from ridegauge.runtime import BROADCAST_BYTES
+
 # Findings refer to a row by these columns, so they stay right where one id has several texts.
 IDENTITY = ["doc_id", "text_hash"]
 
@@ -67,6 +70,13 @@ def with_totals(
     return rows.join(groups.drop("_wanted").hint("rebalance"), list(keys))
 
 
+def distinct_ids(stored: DataFrame, column: str) -> DataFrame:
+    """A column's ids for a semi-join. If they count few enough, the other side need not move."""
+    ids = stored.select(column).distinct()
+    fits = stored.count() * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES.value(stored.sparkSession)
+    return F.broadcast(ids) if fits else ids
+
+
 def _array_literal(values: Sequence, kind: str) -> Column:
     """Unlike ``F.lit``, this reaches the JVM in one call however long the array is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from ridegauge.llm.common import arrays, tasks
 from ridegauge.llm.common.components import connected_components, merge_components
-from ridegauge.llm.common.frames import with_totals
+from ridegauge.llm.common.frames import distinct_ids, with_totals
 from ridegauge.llm.common.scratch import Scratch
 from ridegauge.llm.common.words import Words
-from ridegauge.operators.joins import ROW_OVERHEAD_BYTES
-from ridegauge.runtime import BROADCAST_BYTES, Limit
+from ridegauge.runtime import Limit
 
 BLOCK_BYTES = Limit("spark.ridegauge.llm.blockBytes", 4 * 1024 * 1024)
 
@@ -88,8 +87,8 @@ def similar_components(
     keyed = distinct.select("item", F.explode("bands").alias("band"))
     collisions = with_totals(keyed, ["band"], several, anchor=F.min("item"))
     members = scratch.save(_by_anchor(collisions.withColumn("component", F.col("item"))))
-    texts = fetch_texts(_candidates(members)).withColumn("size", F.octet_length("text"))
-    texts = scratch.save(texts)
+    texts = fetch_texts(distinct_ids(members, "item"))
+    texts = scratch.save(texts.withColumn("size", F.octet_length("text")))
 
     blocks = scratch.save(_cut_into_blocks(members, texts))
     links = _verify(blocks, texts, banding, all_blocks=False)
@@ -108,13 +107,6 @@ def _by_anchor(collisions: DataFrame) -> DataFrame:
     return members.agg(F.collect_list("band").alias("bands"))
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """The colliding items. If they count few enough to broadcast, no other text has to move."""
-    items = members.select("item").distinct()
-    fits = members.count() * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES.value(members.sparkSession)
-    return F.broadcast(items) if fits else items
-
-
 def _open_buckets(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """The collisions in buckets of several components, anchored at the largest component."""
     labelled = members.select("item", "bands").join(components, "item", "left")

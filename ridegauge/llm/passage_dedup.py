@@ -9,7 +9,7 @@ Only the windows under a colliding band are then compared.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.llm.common import arrays, frames, tasks
@@ -25,8 +25,7 @@ _PARAGRAPHS = """
     doc_id long, text_hash long, start int, end int, first_byte int, n_bytes int,
     digest binary, bands array<long>
 """
-_STRETCHES = "doc_id long, text_hash long, band long, start int, n_windows int"
-_WINDOWS = "doc_id long, text_hash long, band long, window_hash long, start int"
+_RUNS = "doc_id long, text_hash long, band long, content long, start int, end int"
 _RESULT = f"text string, n_words long, n_repeated long, n_removed long, removed_spans {SPANS}"
 
 
@@ -56,8 +55,8 @@ def dedup_passages(
     banding = Banding.tuned(percent, shingle_words, hashes, miss)
     texts = frames.identified(documents)
     with Scratch(documents.sparkSession) as scratch:
-        paragraphs = scratch.save(_similar_paragraphs(texts, min_words, banding, seed, scratch))
-        windows = _equal_windows(texts, paragraphs.where("removed"), min_words, scratch)
+        paragraphs = _similar_paragraphs(texts, min_words, banding, seed, scratch)
+        windows = _equal_windows(texts, min_words, scratch)
         span = F.struct("start", "end")
         findings = scratch.keep(
             paragraphs.unionByName(windows)
@@ -85,11 +84,18 @@ def minhashes(sets: Sets, hashes: int, seed: int) -> np.ndarray:
     return np.stack(minima, axis=1)
 
 
-def _in_several_documents(occurrences: DataFrame, *keys: str) -> DataFrame:
-    """The occurrences whose key several documents have, ``removed`` in all but the first."""
-    several = F.min("doc_id") < F.max("doc_id")
-    repeated = with_totals(occurrences, keys, several, first=F.min("doc_id"))
-    return repeated.withColumn("removed", F.col("doc_id") > F.col("first"))
+def _several_documents() -> Column:
+    return F.min("doc_id") < F.max("doc_id")
+
+
+def _as_spans(occurrences: DataFrame) -> DataFrame:
+    removed = (F.col("doc_id") > F.col("first")).alias("removed")
+    return occurrences.select(*IDENTITY, "start", "end", removed)
+
+
+def _shared_spans(occurrences: DataFrame, *keys: str) -> DataFrame:
+    """The spans whose key several documents have, ``removed`` in all but the first of these."""
+    return _as_spans(with_totals(occurrences, keys, _several_documents(), first=F.min("doc_id")))
 
 
 def _similar_paragraphs(
@@ -126,53 +132,65 @@ def _similar_paragraphs(
     components = similar_components(sketches, fetch_texts, banding, scratch)
     members = sketches.select("item", *IDENTITY, "start", "end").join(components, "item", "left")
     members = members.withColumn("component", F.coalesce("component", "item"))
-    return _in_several_documents(members, "component").select(*IDENTITY, "start", "end", "removed")
+    return _shared_spans(members, "component")
 
 
-def _equal_windows(texts: DataFrame, removed: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """The word spans of the windows that several documents have outside ``removed`` paragraphs."""
+def _stretches(texts: DataFrame, width: int) -> DataFrame:
+    """Each run of consecutive windows that have one ``band``, with a hash of all its words."""
     ngram = min(WINDOW_NGRAM_WORDS, width)
 
     def band_windows(batch: pa.RecordBatch) -> list:
         words = Words(batch["text"])
         ngrams = words.hashes(np.arange(len(words) - ngram + 1), ngram).view(np.int64)
         windows = words.window_starts(width)
-        bands = _sliding_minima(ngrams, width - ngram + 1)[windows]
-        rows = words.owners[windows]
+        bands, rows = _sliding_minima(ngrams, width - ngram + 1)[windows], words.owners[windows]
         opens = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(bands, prepend=0) != 0))
+        starts, rows = windows[opens], rows[opens]
+        sizes = np.diff(opens, append=len(windows)) + width - 1
         return [
-            *batch.select(IDENTITY).take(rows[opens]).columns,
+            *batch.select(IDENTITY).take(rows).columns,
             bands[opens],
-            windows[opens] - words.bounds[rows[opens]],
-            np.diff(opens, append=len(windows)),
+            words.hashes(starts, sizes).view(np.int64),
+            starts - words.bounds[rows],
+            starts + sizes - words.bounds[rows],
         ]
 
+    return tasks.map_slices(texts, band_windows, _RUNS)
+
+
+def _windows_in(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The single windows of some stretches, with the same columns."""
+
     def hash_windows(batch: pa.RecordBatch) -> list:
         words = Words(batch["text"])
-        rows, stretches = arrays.unnest(batch["stretches"])
-        bands, starts, sizes = (field.to_numpy() for field in stretches.flatten())
-        windows = arrays.ranges(words.bounds[rows] + starts, sizes)
-        gone_before = arrays.bounds_of(words.marked(batch["removed"]))
-        remains = gone_before[windows + width] - gone_before[windows] < width
-        windows, rows = windows[remains], np.repeat(rows, sizes)[remains]
-        return [
-            *batch.select(IDENTITY).take(rows).columns,
-            np.repeat(bands, sizes)[remains],
-            words.hashes(windows, width).view(np.int64),
-            windows - words.bounds[rows],
-        ]
+        rows, flat = arrays.unnest(batch["stretches"])
+        bands, starts, ends = (field.to_numpy() for field in flat.flatten())
+        counts = ends - starts - width + 1
+        starts, rows = arrays.ranges(starts, counts), np.repeat(rows, counts)
+        content = words.hashes(words.bounds[rows] + starts, width).view(np.int64)
+        identity = batch.select(IDENTITY).take(rows).columns
+        return [*identity, np.repeat(bands, counts), content, starts, starts + width]
 
-    def per_document(rows: DataFrame, name: str, *fields: str) -> DataFrame:
-        return rows.groupBy(*IDENTITY).agg(F.collect_set(F.struct(*fields)).alias(name))
-
-    stretches = scratch.save(tasks.map_slices(texts, band_windows, _STRETCHES))
-    colliding = _in_several_documents(stretches, "band")
-    suspects = texts.join(
-        per_document(colliding, "stretches", "band", "start", "n_windows"), IDENTITY
-    ).join(per_document(removed, "removed", "start", "end"), IDENTITY, "left")
-    windows = scratch.save(tasks.map_slices(suspects, hash_windows, _WINDOWS))
-    equal = _in_several_documents(windows, "band", "window_hash")
-    return equal.select(*IDENTITY, "start", (F.col("start") + width).alias("end"), "removed")
+    listed = F.collect_set(F.struct("band", "start", "end")).alias("stretches")
+    suspects = texts.join(frames.distinct_ids(stretches, "doc_id"), "doc_id", "left_semi")
+    located = suspects.join(stretches.groupBy(*IDENTITY).agg(listed), IDENTITY)
+    return tasks.map_slices(located, hash_windows, _RUNS)
+
+
+def _equal_windows(texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """Word spans that cover exactly the windows that several documents have.
+
+    Equal stretches are settled whole. Only where a band has different ones, as at the ends of a
+    passage, is the first copy of each taken apart into its windows.
+    """
+    stretches = scratch.save(_stretches(texts, width))
+    varied = F.min("content") < F.max("content")
+    colliding = scratch.save(with_totals(stretches, ["band"], _several_documents(), varied=varied))
+    keys, first = ["band", "content"], F.min("doc_id")
+    copies = scratch.save(with_totals(colliding, keys, first=first, shared=_several_documents()))
+    variants = copies.where(F.col("varied") & (F.col("doc_id") == F.col("first")))
+    windows = scratch.save(_windows_in(variants, texts, width))
+    return _as_spans(copies.where("shared")).unionByName(_shared_spans(windows, *keys))
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
