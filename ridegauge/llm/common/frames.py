@@ -42,9 +42,10 @@ def apply_findings(
     ``distinct``, one of the rows that are equal in id and text stays, at no further shuffle.
     """
     key, found = unused_name(), unused_name()
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("h"))
+    key_type = "struct<doc_id:long,text_hash:long>"
+    identity = F.struct("doc_id", F.xxhash64("text")).cast(key_type)
     packed = findings.select(
-        F.struct("doc_id", F.col("text_hash").alias("h")).alias(key),
+        F.struct(*IDENTITY).cast(key_type).alias(key),
         F.struct(*findings.drop(*IDENTITY).columns).alias(found),
     )
     joined = documents.withColumn(key, identity).join(packed, key, "left")

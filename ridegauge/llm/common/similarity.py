@@ -7,8 +7,9 @@ that collide and are not yet connected, and gives one link for each merge.
 1. The anchor is a bucket's smallest item. Most anchors need one tile, which settles their buckets.
    The members under a busy anchor are cut into blocks, and each block meets the anchor.
 2. Cut buckets that still span several components are filed under the largest of these. The blocks
-   outside it meet all other blocks. So no colliding pair is skipped, while a large group of near
-   copies is never compared with itself.
+   outside it meet all other blocks, so a large group of near copies is never compared with itself.
+   Nor are the many texts that collide through one common passage: a count of their shingles shows
+   beforehand that they share too few for any link.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,7 +27,7 @@ from ridegauge.llm.common import arrays, tasks
 from ridegauge.llm.common.components import connected_components, merge_components
 from ridegauge.llm.common.frames import distinct_ids, with_totals
 from ridegauge.llm.common.scratch import Scratch
-from ridegauge.llm.common.words import Words
+from ridegauge.llm.common.words import Sets, Words
 from ridegauge.runtime import Limit
 
 BLOCK_BYTES = Limit("spark.ridegauge.llm.blockBytes", 4 * 1024 * 1024)
@@ -97,7 +98,11 @@ def similar_components(
     unsettled = blocks.where((F.col("outer_blocks") > 1) & (F.col("item") != F.col("anchor")))
     if unsettled.isEmpty():
         return components
-    members = scratch.save(_by_anchor(_open_buckets(unsettled, components, scratch)))
+    labelled = unsettled.select("item", "bands").join(components, "item", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "item"))
+    weighed = scratch.save(with_totals(labelled, ["component"], weight=F.count("*")))
+    hopeful = scratch.save(_within_reach(weighed, texts, banding))
+    members = scratch.save(_by_anchor(_open_buckets(hopeful)))
     links = _verify(_cut_into_blocks(members, texts), texts, banding, all_blocks=True)
     return merge_components(components, connected_components(links, scratch))
 
@@ -107,13 +112,32 @@ def _by_anchor(collisions: DataFrame) -> DataFrame:
     return members.agg(F.collect_list("band").alias("bands"))
 
 
-def _open_buckets(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+def _shingle_sets(texts: pa.Array, banding: Banding) -> Sets:
+    words = Words(texts)
+    return words.shingle_sets(words.bounds[:-1], words.counts, banding.shingle_words)
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    """The members that share enough shingles for a link with all other components together."""
+
+    def list_shingles(batch: pa.RecordBatch) -> list:
+        sets = _shingle_sets(batch["text"], banding)
+        rows = np.repeat(np.arange(len(batch)), sets.sizes())
+        owners = batch.select(["item", "component"]).take(rows).columns
+        return [*owners, sets.sizes()[rows], sets.values.view(np.int64)]
+
+    once = members.select("item", "component").distinct().join(texts, "item")
+    shingles = tasks.map_slices(once, list_shingles, "item long, component long, n long, hash long")
+    shared = with_totals(shingles, ["hash"], F.min("component") < F.max("component"))
+    counts = shared.groupBy("item", "n").count()
+    enough = counts.where(100 * F.col("count") >= banding.percent * F.col("n"))
+    return members.join(enough, "item", "left_semi")
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
     """The collisions in buckets of several components, anchored at the largest component."""
-    labelled = members.select("item", "bands").join(components, "item", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "item"))
-    weighed = scratch.save(with_totals(labelled, ["component"], weight=F.count("*")))
     return with_totals(
-        weighed.select("item", "component", "weight", F.explode("bands").alias("band")),
+        members.select("item", "component", "weight", F.explode("bands").alias("band")),
         ["band"],
         F.min("component") < F.max("component"),
         anchor=F.max(F.struct("weight", "component"))["component"],
@@ -152,8 +176,7 @@ def _verify(blocks: DataFrame, texts: DataFrame, banding: Banding, all_blocks: b
 
     def read_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in tasks.slices(batches):
-            words = Words(batch["text"])
-            sets = words.shingle_sets(words.bounds[:-1], words.counts, banding.shingle_words)
+            sets = _shingle_sets(batch["text"], banding)
             columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
             yield from zip(*columns, sets.split())
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from ridegauge.llm.common import arrays
+from ridegauge.llm.common import arrays, similarity
 from ridegauge.llm.common.words import Sets
 from ridegauge.llm.near_dedup import fast_sketches, find_near_duplicates
 from tests.llm.corpus import brute_components, by_id, edited, prose, shingles_of, table, words_of
@@ -55,3 +55,17 @@ def test_a_pair_right_at_the_threshold_is_linked(spark):
     texts = [at, at[:89], below, below[:88]]
     found = by_id(find_near_duplicates(table(spark, enumerate(map(" ".join, texts)))))
     assert [found[doc_id][-3:-1] for doc_id in range(4)] == [(100, 0), (85, 0), (100, 2), (84, 3)]
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(tight_spark, monkeypatch):
+    compared, verify = [], similarity._verify
+
+    def counting_verify(blocks, *given, **options):
+        compared.append(blocks.select("item").distinct().count())
+        return verify(blocks, *given, **options)
+
+    monkeypatch.setattr(similarity, "_verify", counting_verify)
+    texts = [f"{prose(25, number)} {prose(100, 'passage')}" for number in range(100)]
+    result = find_near_duplicates(table(tight_spark, enumerate(texts)), distinct=True)
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert result.where("kept").count() == 100 and compared == [100, 0]
