@@ -5,17 +5,19 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+from ridegauge.llm.common.tasks import sizes_of
+
 _SEGMENTS_PER_CALL = 256
 
 
 class SegmentEncoder:
     """Wraps an encoder of segments that are independent of their neighbours, such as words.
 
-    It remembers the ids of the first ``capacity`` distinct segments, among which the frequent ones
-    are sure to be. Each Python worker has its own copy.
+    It remembers the ids of the first ``capacity`` bytes of distinct segments, which soon include
+    all frequent ones. Each Python worker has its own copy.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 6_000_000):
         self._encode, self._capacity = encode, capacity
         self._segments = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -29,6 +31,7 @@ class SegmentEncoder:
             new = coded.dictionary.slice(start, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
             parts.append(self._encode([segment.decode(errors="replace") for segment in new]))
         ids = pa.concat_arrays(parts)
-        self._segments, self._ids = coded.dictionary[: self._capacity], ids[: self._capacity]
+        fitting = int(np.count_nonzero(sizes_of(coded.dictionary).cumsum() <= self._capacity))
+        self._segments, self._ids = coded.dictionary[:fitting], ids[:fitting]
         found = ids.take(coded.indices[known:])
         return pa.ListArray.from_arrays(found.offsets.take(bounds), found.values)

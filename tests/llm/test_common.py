@@ -70,7 +70,7 @@ def test_a_full_segment_memory_still_gives_the_right_ids():
         asked.extend(segments)
         return pa.array([list(text.encode()) for text in segments], pa.list_(pa.int32()))
 
-    encoder = SegmentEncoder(encode, capacity=2)
+    encoder = SegmentEncoder(encode, capacity=3)
     for _ in range(2):
         ids = encoder.encode(pa.array(["a", "bc", "a", "d", "d"]), [0, 3, 3, 5])
         assert list(map(bytes, ids.to_pylist())) == [b"abca", b"", b"dd"]
