@@ -8,7 +8,8 @@ from ridegauge.functions import times
 from ridegauge.functions.numeric import finite, flag, is_finite, round_half_up
 from ridegauge.functions.status import is_completed
 from ridegauge.operators.joins import join_groups
-from ridegauge.operators.statistics import exact_quantiles
+from ridegauge.operators.statistics import bucket_counts, exact_quantiles
+from ridegauge.runtime import checkpoint
 
 # Longer trips are rare enough to tilt a fitted line, so they are left out of it.
 FIT_DISTANCE_LIMIT_KM = 50.0
@@ -35,21 +36,40 @@ def trips_to_fit(trips: DataFrame, limit_km: float = FIT_DISTANCE_LIMIT_KM) -> D
 def fare_analysis(trips: DataFrame, lazy: bool = False) -> DataFrame:
     """Fare statistics of :func:`paid_trips` per zone, city and hour of day.
 
-    The median is exact; ``lazy`` is passed on to :func:`exact_quantiles`.
+    The median is exact; ``lazy`` is passed on to :func:`exact_quantiles`. The other statistics ride
+    along with its first pass, so the trips are scanned only twice.
     """
     keys = ["zone_id", "city", "hour_of_day"]
     paid = paid_trips(trips).withColumn("hour_of_day", times.hour_of_day("request_time"))
     fare, distance = F.col("fare_amount"), F.col("distance_km")
-    moments = paid.groupBy(*keys).agg(
-        _cents(F.avg(fare)).alias("avg_fare"),
-        _cents(F.stddev_samp(fare)).alias("stddev_fare"),
+    buckets = bucket_counts(
+        paid,
+        "fare_amount",
+        keys,
+        F.sum(fare).alias("fares"),
+        F.var_pop(fare).alias("variance"),
         F.min(fare).alias("min_fare"),
         F.max(fare).alias("max_fare"),
-        _cents(F.avg(distance)).alias("avg_distance_km"),
-        _cents(F.avg(fare / distance)).alias("avg_fare_per_km"),
-        F.avg(finite("surge_multiplier")).alias("avg_surge_multiplier"),
+        F.sum(distance).alias("distances"),
+        F.sum(fare / distance).alias("rates"),
+        F.sum(finite("surge_multiplier")).alias("surges"),
+        F.count(finite("surge_multiplier")).alias("surges_known"),
     )
-    medians = exact_quantiles(paid, "fare_amount", {"median": 0.5}, keys, lazy)
+    buckets = buckets if lazy else checkpoint(buckets)
+
+    group, count, n = Window.partitionBy(*keys), F.col("count"), F.sum("count")
+    offset = F.col("fares") / count - F.sum("fares").over(group) / n.over(group)
+    squares = buckets.withColumn("squares", count * (F.col("variance") + offset**2))
+    moments = squares.groupBy(*keys).agg(
+        _cents(F.sum("fares") / n).alias("avg_fare"),
+        _cents(F.sqrt(F.try_divide(F.sum("squares"), n - 1))).alias("stddev_fare"),
+        F.min("min_fare").alias("min_fare"),
+        F.max("max_fare").alias("max_fare"),
+        _cents(F.sum("distances") / n).alias("avg_distance_km"),
+        _cents(F.sum("rates") / n).alias("avg_fare_per_km"),
+        F.try_divide(F.sum("surges"), F.sum("surges_known")).alias("avg_surge_multiplier"),
+    )
+    medians = exact_quantiles(paid, "fare_amount", {"median": 0.5}, keys, lazy, buckets)
     return join_groups(moments, medians, keys).select(
         *keys,
         "avg_fare",

@@ -10,27 +10,37 @@ from ridegauge.functions.numeric import finite, is_finite, magnitude_bucket
 from ridegauge.operators.joins import join_groups, join_lookup
 
 
+def _bucketed(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(is_finite(column)).withColumn("_bucket", magnitude_bucket(column))
+
+
+def bucket_counts(rows: DataFrame, column: str, keys: Sequence[str], *more: Column) -> DataFrame:
+    """The first pass of :func:`exact_quantiles`: each bucket's ``count`` and other totals."""
+    return _bucketed(rows, column).groupBy(*keys, "_bucket").agg(F.count("*").alias("count"), *more)
+
+
 def exact_quantiles(
     rows: DataFrame,
     column: str,
     quantiles: Mapping[str, float],
     keys: Sequence[str] = (),
     lazy: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with the named quantiles of its finite values, interpolated linearly.
 
     Spark's ``percentile`` holds a group's distinct values in one task's memory. Here one pass
     counts values in narrow buckets, and a second sorts only the buckets that hold a wanted place.
     The first pass runs at once, so that the second can skip all other rows before the shuffle.
-    With ``lazy``, as a view needs it, nothing runs until the result is read.
+    With ``lazy``, as a view needs it, nothing runs until the result is read. A caller that has
+    the :func:`bucket_counts` already can pass them as ``counts``.
     """
     value, count, place = F.col("_value"), F.col("count"), F.col("_place")
-    values = rows.where(is_finite(column)).select(
-        *keys,
-        F.col(column).cast("double").alias("_value"),
-        magnitude_bucket(column).alias("_bucket"),
+    values = _bucketed(rows, column).select(
+        *keys, F.col(column).cast("double").alias("_value"), "_bucket"
     )
-    wanted = _wanted_places(values, keys, quantiles.values())
+    counts = bucket_counts(rows, column, keys) if counts is None else counts
+    wanted = _wanted_places(counts, keys, quantiles.values())
     join = join_groups if lazy else join_lookup
     in_bucket = Window.partitionBy(*keys, "_fraction", "_bucket").orderBy(value)
     ranked = (
@@ -52,7 +62,7 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
 
 
-def _wanted_places(values: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+def _wanted_places(counts: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
     """The buckets that each quantile draws on, and its ``_place`` counted from their first value.
 
     A quantile that falls between two buckets has a row for both.
@@ -62,8 +72,7 @@ def _wanted_places(values: DataFrame, keys: Sequence[str], fractions: Iterable[f
     place_in_group = (F.sum(count).over(group) - 1) * F.col("_fraction")
     in_earlier_buckets = F.sum(count).over(group.orderBy("_bucket")) - count
     return (
-        values.groupBy(*keys, "_bucket")
-        .count()
+        counts.select(*keys, "_bucket", "count")
         .withColumn("_fraction", F.explode(F.lit(sorted(set(map(float, fractions))))))
         .withColumn("_place", place_in_group - in_earlier_buckets)
         .where((place > -1) & (place < count))
