@@ -63,7 +63,7 @@ def stream_shortage_alerts(
     alerts = _backfill(
         spark, data_dir, output_dir, jobs.shortage_alerts, "trips", "drivers", max_ratio=max_ratio
     )
-    return alerts.drop(*BY_DAY)
+    return alerts.drop(*BY_DAY, "version")
 
 
 def stream_driver_status(

@@ -4,14 +4,18 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridegauge.runtime import default_settings
 from ridegauge.sources import files
 
 _END_OF_NOTE = "end"
 
+# Creating a file costs more than filling it with a few rows, so small writes use all cores too.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 # Spark names a file after its task and the id of the write.
 _WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
@@ -74,10 +78,10 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).save(mode="append")
+        self._write(rows, "append")
 
     def overwrite_partitions(self, rows: DataFrame, vacated: Collection[str] = ()) -> None:
         """Replace the partitions that the rows belong to, and leave all others untouched.
@@ -86,7 +90,7 @@ class StoredTable:
         """
         occupied = {name for name in vacated if files.exists(self.spark, self._folder(name))}
         emptied = occupied and occupied - set(self.partitions_of(rows))
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         for partition in emptied:
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.parquet(self._folder(partition), mode="overwrite")
@@ -127,15 +131,15 @@ class StoredTable:
         ]
         return F.concat_ws("/", *levels)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.schema.names)
-        if self.partition_by and self.gather:
+        if gathered := self.partition_by and self.gather:
             # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
-        writer = rows.write.format("parquet").option("path", self.path)
-        return writer.partitionBy(*self.partition_by)
+        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if gathered else {}):
+            rows.write.options(**options).parquet(self.path, mode, list(self.partition_by))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -66,18 +66,24 @@ def shortage_alerts(
             .agg(F.sum("demand").alias("demand"), F.count("driver_id").alias("supply"))
             .withColumn("gap", F.col("demand") - F.col("supply"))
             .withColumn("ratio", F.try_divide("demand", "supply"))
+            .withColumn("version", F.col("demand") + F.col("supply"))
         )
 
     tallies = VersionedTable.for_rows(
         counts, f"{path}_tallies", (layout.HOUR_NUMBER, *keys), "demand", **layout.BY_HOUR
     )
-    alerts = StoredTable.for_rows(balance(counts), path, layout.BY_DAY)
+    alerts = VersionedTable.for_rows(
+        balance(counts), path, ZONE_HOUR, "version", partition_by=layout.BY_DAY
+    )
 
     def write(batch: DataFrame) -> None:
         days, in_hours = tallies.log.clusters_of(batch)
         tallies.change(batch)
         judged = checkpoint(balance(tallies.read(days).where(in_hours)))
-        sinks.replace_rows(alerts, judged, ZONE_HOUR, keep=F.col("ratio") > max_ratio)
+        alerts.log.finish_rewrite()
+        is_short = F.col("ratio") > max_ratio
+        undone = judged.where(~is_short).join(alerts.read(days), list(ZONE_HOUR), "left_semi")
+        alerts.change(judged.where(is_short), removed=checkpoint(undone))
 
     return StreamJob(counts, alerts, write, stateful=True)
 

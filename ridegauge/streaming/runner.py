@@ -1,12 +1,12 @@
 """Starting a stream, for good or until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ridegauge.runtime import default_settings
 from ridegauge.sources.tables import StoredTable, store
 from ridegauge.sources.versioned import VersionedTable
 
@@ -47,7 +47,8 @@ class StreamJob:
             .option("checkpointLocation", progress_folder)
             .foreachBatch(deliver)
         )
-        with _defaults(self.rows.sparkSession, STATE_DEFAULTS):
+        # A stream copies the session's settings as it starts.
+        with default_settings(self.rows.sparkSession, STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, progress_folder: str) -> DataFrame:
@@ -58,16 +59,3 @@ class StreamJob:
         finally:
             query.stop()
         return self.table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,10 +1,9 @@
-"""Ways to fold a batch into a stored table. Only the partitions that the batch touches are read."""
+"""Storing the rows of a batch that a table does not have yet."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from ridegauge.operators.joins import join_groups
 from ridegauge.operators.versions import one_per_key
 from ridegauge.sources.tables import StoredTable
 
@@ -19,16 +18,3 @@ def insert_new(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Non
     if partitions:
         stored = table.read(partitions).where(in_clusters)
         table.append(one_per_key(batch, keys).join(stored, list(keys), "left_anti"))
-
-
-def replace_rows(
-    table: StoredTable, batch: DataFrame, keys: Sequence[str], keep: Column | None = None
-) -> None:
-    """Put the batch's rows in place of those with their keys; withdraw keys that fail ``keep``."""
-    table.finish_rewrite()
-    if partitions := table.partitions_of(batch):
-        unchanged = join_groups(table.read(partitions), batch.select(*keys), keys, "left_anti")
-        if keep is None:
-            table.rewrite_partitions(unchanged.unionByName(batch))
-        else:
-            table.rewrite_partitions(unchanged.unionByName(batch.where(keep)), vacated=partitions)

@@ -185,8 +185,7 @@ def test_a_one_row_batch_neither_lists_nor_rewrites_other_days(spark, tmp_path,
     rig.job.start(f"{tmp_path}/progress", availableNow=True).awaitTermination()
     changed = before ^ data_files(tmp_path / "table")
     listed = [path for path in opened if path.startswith(f"{tmp_path}/table")]
-    own_day_or_staging = re.compile("/request_date=2024-01-02|/_rewrite/")
-    assert changed and all(own_day_or_staging.search(str(path)) for path in [*changed, *listed])
+    assert changed and all("request_date=2024-01-02" in str(path) for path in [*changed, *listed])
     assert not re.search("Arrow|Pandas|Python", rig.job.rows._jdf.logicalPlan().toString())
 
 
