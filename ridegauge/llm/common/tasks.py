@@ -57,11 +57,7 @@ def map_slices(
 
 
 def annotate(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    compute: Callable[..., Sequence],
-    fields: str,
-    size: int = SLICE_SIZE,
+    rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], fields: str
 ) -> DataFrame:
     """Add or replace the columns ``fields``, computed from the Arrow arrays of ``inputs``.
 
@@ -78,7 +74,7 @@ def annotate(
     def extend(batch: pa.RecordBatch) -> list:
         return [*batch.select(carried).columns, *compute(*batch.select(sources).columns)]
 
-    result = map_slices(numbered, extend, schema, sources[0], size)
+    result = map_slices(numbered, extend, schema, sources[0])
     return result.toDF(*(names[position] for position in carried), *added.names)
 
 

@@ -28,7 +28,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
         return [ids, tasks.sizes_of(ids), pc.equal(transducer.decode(ids), texts)]
 
     fields = "ids array<int>, n_tokens long, round_trip boolean"
-    return tasks.annotate(documents, ["text"], encode, fields, 2 * tasks.SLICE_SIZE)
+    return tasks.annotate(documents, ["text"], encode, fields)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -38,7 +38,8 @@ def test_components_match_a_comparison_of_all_pairs(request, session):
     variants = [edited(base, 1 + number % 4, number) for number in range(60)]
     cousins = [edited(text, 1, "cousin") for text in variants[::3]]
     strangers = [prose(40, number) for number in range(10)]
-    texts = [*variants, *cousins, *chain, *strangers, *[base.upper()] * 50, "Too short", "too\tSHORT"]
+    copies = [*[base.upper()] * 50, "Too short", "too\tSHORT"]
+    texts = [*variants, *cousins, *chain, *strangers, *copies]
     texts = {number * 37 % 211: text for number, text in enumerate(texts)}
 
     sets = {doc_id: shingles_of(words_of(text)) for doc_id, text in texts.items()}

@@ -32,8 +32,8 @@ def brute_removals(texts: dict[int, str]) -> dict[int, set[int]]:
 
 
 def test_paragraphs_and_embedded_passages_stay_only_in_the_first_document(spark):
-    paragraph, passage, too_short = prose(120, "paragraph"), prose(50, "passage"), prose(49, "short")
-    broken = passage.upper().replace(" ", "\n", 3)
+    paragraph, passage = prose(120, "paragraph"), prose(50, "passage")
+    too_short, broken = prose(49, "short"), passage.upper().replace(" ", "\n", 3)
     texts = {
         1: f"Früh\n{paragraph}\nlate {passage} on {too_short}",
         2: f"Très tôt\n{edited(paragraph, 2, 'close')}\nend",
@@ -47,7 +47,8 @@ def test_paragraphs_and_embedded_passages_stay_only_in_the_first_document(spark)
         3: f"{prose(90, 3)}  {prose(90, 33)}",
     }
     assert [found[doc_id].n_repeated for doc_id in texts] == [170, 120, 50, 0, 0]
-    assert [found[doc_id].removed_spans for doc_id in texts] == [[], [(2, 122)], [(90, 140)], [], []]
+    spans = [found[doc_id].removed_spans for doc_id in texts]
+    assert spans == [[], [(2, 122)], [(90, 140)], [], []]
 
 
 def test_removals_match_brute_force(tight_spark, data_root):
