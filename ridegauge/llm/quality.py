@@ -47,7 +47,7 @@ def _surplus(elements: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so a long text costs n log n."""
+    """Sorting the windows' 64-bit hashes brings equal ones together, in n log n steps."""
 
     def starts_of_repeats(ranked: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
@@ -67,8 +67,10 @@ def _repeated_words(words: Column) -> Column:
         total = let(let(F.sort_array(entries), starts_of_repeats), covered)
         return F.when(_surplus(windows) > 0, total).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW)))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
 
 
