@@ -36,6 +36,8 @@ def slices(
         starts = np.flatnonzero(np.diff(numbers, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and NumPy cannot use the memory that Arrow keeps.
+            pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -43,14 +45,13 @@ def map_slices(
     compute: Callable[[pa.RecordBatch], Sequence],
     schema: str | StructType,
     by: str = "text",
-    size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Turn each slice into any number of rows, which ``compute`` gives column by column."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, by, size):
+        for batch in slices(batches, by):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)

@@ -25,7 +25,7 @@ MAX_LANGUAGES = 1000
 
 # Stands before each text as the context of its first bytes. UTF-8 never has this byte.
 _PADDING = b"\xff"
-_BYTES_PER_STEP = 2 * 1024 * 1024
+_BYTES_PER_STEP = 512 * 1024
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -154,7 +154,7 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
         return rows.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
     schema = "lang string, gram long, n long"
-    longest = summed(tasks.map_slices(texts, count, schema, size=4 * tasks.SLICE_SIZE))
+    longest = summed(tasks.map_slices(texts, count, schema))
     markers = [256**length for length in range(1, order + 2)]
     suffixes = F.array(*(F.col("gram") % marker + marker for marker in markers))
     return summed(longest.withColumn("gram", F.explode(suffixes)))
