@@ -218,11 +218,14 @@ def test_pooled_importances_ignore_the_size_of_the_cluster(spark, monkeypatch):
 
 
 def test_the_importance_job_ranks_the_cause_of_demand_first(spark, tmp_path, monkeypatch):
+    """All three weather measures show the cause, as each split sees only 80% of the features."""
+    measures = ("temp_c", "precip_mm", "wind_kmh")
     hours = [START + timedelta(hours=place) for place in range(100)]
     rain = dict(zip(hours, np.random.default_rng(3).integers(0, 2, len(hours)).tolist()))
     requests = [{"request_time": hour} for hour, wet in rain.items() for _ in range(1 + 4 * wet)]
     deliver(tmp_path, "trips", *requests)
-    deliver(tmp_path, "weather", *({"time": hour, "precip_mm": wet} for hour, wet in rain.items()))
+    readings = [dict.fromkeys(measures, wet) | {"time": hour} for hour, wet in rain.items()]
+    deliver(tmp_path, "weather", *readings)
     for name in ("zones", "local_events", "holidays"):
         deliver(tmp_path, name)
 
@@ -230,4 +233,5 @@ def test_the_importance_job_ranks_the_cause_of_demand_first(spark, tmp_path, mon
     monkeypatch.setattr(pooled_trees, "fit", lambda *given: models.append(fit(*given)) or models[0])
     ranked = forecasts.gbt_feature_importance(spark, str(tmp_path))
     assert models[0].ensemble.getNumTrees == 500
-    assert values(ranked.where("importance > 0")) == [("precip_mm", 1, 1)] and ranked.count() == 17
+    ((feature, *figures),) = values(ranked.where("importance > 0"))
+    assert feature in measures and figures == [1, 1] and ranked.count() == 17
