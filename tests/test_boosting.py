@@ -226,7 +226,8 @@ def test_the_importance_job_ranks_the_cause_of_demand_first(spark, tmp_path, mon
     deliver(tmp_path, "trips", *requests)
     readings = [dict.fromkeys(measures, wet) | {"time": hour} for hour, wet in rain.items()]
     deliver(tmp_path, "weather", *readings)
-    for name in ("zones", "local_events", "holidays"):
+    deliver(tmp_path, "zones", {"zone_id": "A"})
+    for name in ("local_events", "holidays"):
         deliver(tmp_path, name)
 
     models, fit = [], pooled_trees.fit
