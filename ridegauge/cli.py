@@ -82,25 +82,29 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=_READERS[kinds[0]], default=default, help=f"({default})")
 
 
-def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("ridegauge", description="Ride-hailing analytics on Spark.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: dict[str, Callable]) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs")
     run = commands.add_parser("run", help="run one job")
     names = run.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in sorted(jobs.items()):
         options = names.add_parser(name, description=_summary(job))
-        options.add_argument("--data-dir", required=True, help="folder of the extracts")
+        options.add_argument("--data-dir", required=True, help="folder of the input tables")
         options.add_argument("--save", help="new folder for the result as Parquet, if not shown")
         options.add_argument("--order-by", default=DISPLAY_ORDER.get(name), help="of rows shown")
         options.add_argument("--master", help="Spark master, unless spark-submit sets it")
         _add_job_options(options, job)
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
-    request = _parser(jobs).parse_args(arguments)
+def dispatch(
+    parser: argparse.ArgumentParser,
+    jobs: dict[str, Callable[..., DataFrame]],
+    arguments: Sequence[str] | None = None,
+    truncate: bool | int = False,
+) -> None:
+    """List some jobs or run one, as the arguments ask. Shown values are cut to ``truncate``."""
+    _add_commands(parser, jobs)
+    request = parser.parse_args(arguments)
     if request.command == "list":
         for name, job in sorted(jobs.items()):
             print(f"{name:28}{_summary(job)}")
@@ -113,4 +117,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.save:
         result.write.parquet(request.save)
     else:
-        (in_order(result, request.order_by) if request.order_by else result).show(truncate=False)
+        (in_order(result, request.order_by) if request.order_by else result).show(truncate=truncate)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser("ridegauge", description="Ride-hailing analytics on Spark.")
+    dispatch(parser, find_jobs(), arguments)
