@@ -12,7 +12,10 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is hours and a half from UTC, which no result may depend on."""
+    """A session whose time zone is hours and a half from UTC, which no result may depend on.
+
+    As on a cluster, a task that fails is tried again.
+    """
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", options)
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
