@@ -48,11 +48,13 @@ def apply_findings(
         F.struct(*IDENTITY).cast(key_type).alias(key),
         F.struct(*findings.drop(*IDENTITY).columns).alias(found),
     )
-    joined = documents.withColumn(key, identity).join(packed, key, "left")
+    keyed = documents.withColumn(key, identity)
     if distinct:
+        # Ahead of the join's shuffle, each task thins out its own copies, so few ever meet.
         copy = unused_name()
         number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-        joined = joined.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
+        keyed = keyed.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
+    joined = keyed.join(packed, key, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(key, found)
 
 

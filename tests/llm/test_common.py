@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from bisect import bisect_left
 
 import pyarrow as pa
@@ -82,3 +83,12 @@ def test_bands_are_tuned_to_the_wanted_recall():
     assert Banding.tuned(80, 5, 96, 1e-3) == Banding(80, 5, bands=18, rows=5)
     with pytest.raises(ValueError, match="too few"):
         Banding.tuned(50, 5, 4, 1e-6)
+
+
+def test_repeated_rows_are_thinned_out_before_they_are_shuffled(tight_spark):
+    rows = tight_spark.range(0, 9_000, 1, 4).selectExpr("id % 3 AS doc_id", "'same' AS text")
+    findings = tight_spark.range(1).selectExpr("id doc_id", "xxhash64('same') text_hash", "7 n")
+    result = frames.apply_findings(rows, findings, lambda found: {"n": found["n"]}, distinct=True)
+    assert sorted(result.collect()) == [(0, "same", 7), (1, "same", None), (2, "same", None)]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
