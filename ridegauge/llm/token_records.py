@@ -8,6 +8,7 @@ bytes each if the vocabulary allows, else of four.
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import pairwise
 
@@ -76,6 +77,22 @@ def _file_name(part: int) -> str:
     return f"part-{part:05}.tfrecord"
 
 
+@contextmanager
+def _new_part(uri: str, part: int) -> Iterator[pa.NativeFile]:
+    """Write a file under a name of its own until it is complete, and discard it on failure."""
+    system, directory = FileSystem.from_uri(uri)
+    system.create_dir(directory)
+    draft = f"{directory}/.{uuid.uuid4().hex}"
+    try:
+        with system.open_output_stream(draft) as stream:
+            yield stream
+        system.move(draft, f"{directory}/{_file_name(part)}")
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
+
+
 def write_token_records(
     documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False
 ) -> None:
@@ -102,11 +119,9 @@ def write_token_records(
     encode, uri = tasks.share(spark, _encoder(tokenizer, by_word)), _records_uri(spark, folder)
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, directory = FileSystem.from_uri(uri)
-        system.create_dir(directory)
-        part, draft = TaskContext.get().partitionId(), f"{directory}/.{uuid.uuid4().hex}"
+        part = TaskContext.get().partitionId()
         numbers = starts = offsets = [0]
-        with system.open_output_stream(draft) as stream:
+        with _new_part(uri, part) as stream:
             for batch in tasks.slices(batches, size=4 * tasks.SLICE_SIZE):
                 encoded = encode.value(batch["text"]).to_numpy(zero_copy_only=False)
                 payloads = [ids.astype(id_type).tobytes() + end for ids in encoded]
@@ -126,12 +141,13 @@ def write_token_records(
                         "length": np.diff(offsets),
                     }
                 )
-        system.move(draft, f"{directory}/{_file_name(part)}")
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text).toDF("doc_id", "text")
     order = "doc_id", F.xxhash64("text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows give equal records, so a flood of them may be divided by where each was read.
+    dealt = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = dealt.drop("origin").sortWithinPartitions(*order)
     with Scratch(spark) as scratch:
         written = scratch.save(ordered.mapInArrow(write_part, INDEX))
         _counted_through(written).write.parquet(f"{folder}/index")

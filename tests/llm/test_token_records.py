@@ -67,6 +67,16 @@ def test_odd_rows_come_back_in_order_or_shuffled(spark, tmp_path, name, by_word,
     assert len(sizes) > 1 and sum(sizes) == indexed
 
 
+def test_a_flood_of_equal_rows_is_written_by_several_tasks(spark, tmp_path, word_tokenizer):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(0, 400, 1, 4).selectExpr("7 AS doc_id", "'the same' AS text")
+    write_token_records(rows, str(tmp_path), word_tokenizer, 2)
+    index = read_index(session, str(tmp_path)).collect()
+    assert sorted((row.record, row.start) for row in index) == [(n, 3 * n) for n in range(400)]
+    assert len({row.part for row in index}) == 4
+
+
 def test_an_empty_table_gives_no_records_and_a_used_folder_is_refused(
     spark, tmp_path, word_tokenizer
 ):
