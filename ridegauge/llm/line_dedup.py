@@ -55,14 +55,34 @@ def dedup_lines(
                 index.add(number, lines.where(F.col("batch") == number))
                 for number in range(len(cuts) + 1)
             )
-        repeats = scratch.save(lines.join(holders, ["line_hash", "doc_id"], "left_anti"))
+        repeats = scratch.save(_repeats(lines, holders))
         is_common = F.count_distinct("doc_id") + 1 >= min_documents
-        dropped = frames.with_totals(repeats, ["line_hash"], is_common).groupBy(*IDENTITY)
-        findings = scratch.keep(dropped.agg(F.collect_set("number").alias("numbers")))
+        return _without(documents, frames.with_totals(repeats, ["line_hash"], is_common), scratch)
 
+
+def dedup_batch(
+    documents: DataFrame, index: LineIndex, number: int, min_chars: int = 20
+) -> DataFrame:
+    """:func:`dedup_lines` for batch ``number`` of a corpus that grows from one run to the next.
+
+    Earlier batches are not read again and cannot change, so every repeat counts: a key stays only
+    in the first batch that has it, there in the largest id. A batch that is given again after a
+    stop gets the same result. Null and empty texts and odd ids fare as in :func:`dedup_lines`.
+    """
+    with Scratch(documents.sparkSession) as scratch:
+        lines = scratch.save(hashed_lines(documents, min_chars))
+        return _without(documents, _repeats(lines, index.add(number, lines)), scratch)
+
+
+def _repeats(lines: DataFrame, holders: DataFrame) -> DataFrame:
+    return lines.join(holders, ["line_hash", "doc_id"], "left_anti")
+
+
+def _without(documents: DataFrame, dropped: DataFrame, scratch: Scratch) -> DataFrame:
+    findings = dropped.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers"))
     return frames.apply_findings(
         documents,
-        findings,
+        scratch.keep(findings),
         lambda found: {
             "text": frames.without_lines(F.col("text"), found["numbers"]),
             "n_lines": F.size(frames.lines_of(F.col("text"))).cast("long"),

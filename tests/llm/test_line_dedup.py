@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from ridegauge.llm.line_dedup import dedup_lines
+from ridegauge.llm.line_dedup import dedup_batch, dedup_lines
 from ridegauge.llm.line_index import LineIndex, live_runs
 from tests.llm.corpus import by_id, table
 
@@ -49,3 +49,15 @@ def test_an_index_resumes_compacts_and_ignores_a_repeated_batch(spark, tmp_path)
     assert all(bucket.equals(bucket.sort_by("line_hash")) for bucket in buckets)
     with LineIndex(spark, str(tmp_path)) as index, pytest.raises(ValueError, match="batch 4"):
         index.add(5, batch(5))
+
+
+def test_a_later_batch_loses_the_lines_of_earlier_runs(spark, tmp_path):
+    first = [(1, THRICE), (2, f"{THRICE}\n{SHORT}"), (None, THRICE)]
+    third = [(3, f"{TWICE}\n{THRICE}\n{SHORT}"), (4, None)]
+    of_first = {1: "", 2: f"{THRICE}\n{SHORT}", None: THRICE}
+    of_third = {3: f"{TWICE}\n{SHORT}", 4: None}
+    runs = (0, first, of_first), (1, [], {}), (2, third, of_third), (0, first, of_first)
+    for number, rows, wanted in runs:
+        with LineIndex(spark, str(tmp_path), fanout=2, buckets=2) as index:
+            cut = dedup_batch(table(spark, rows), index, number)
+        assert dict(cut.select("doc_id", "text").collect()) == wanted
