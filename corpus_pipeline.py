@@ -4,12 +4,15 @@ A stage takes the session, the documents that the stage before it kept, and the
 the last return ``DOCUMENT_COLUMNS`` and leave any other column out. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.llm import decontamination, jobs, language_id, line_dedup, near_dedup, pieces
 from ridegauge.llm.common.scratch import Scratch
-from ridegauge.runtime import on_all_cores, output_folder
+from ridegauge.runtime import build_session, on_all_cores, output_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -84,3 +87,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             docs = scratch.save(stage(spark, docs, sf_dir))
         last(spark, docs, sf_dir).write.parquet(folder)
     return spark.read.parquet(folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="new folder for the encoded documents")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    request = parser.parse_args(arguments)
+    encoded = run(build_session(request.master), request.data_dir, request.output_dir)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

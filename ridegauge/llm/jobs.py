@@ -73,14 +73,22 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str, key: str | None = No
     key = key or spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
         warnings.warn(f"{PSEUDONYM_KEY_SETTING} is unset, so anyone can reverse these pseudonyms")
-    replaced = pseudonyms.pseudonymize(_documents(spark, data_dir), key or TRIAL_KEY)
+    replaced = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), key or TRIAL_KEY)
     n_replaced = F.size("pii_kinds").cast("long").alias("n_replaced")
     return replaced.select("doc_id", "text", n_replaced, "pii_kinds")
 
 
-def shard_places(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
-    """The shard and slot of every document in a reproducible shuffle into equal row counts."""
+def shard_places(
+    spark: SparkSession, data_dir: str, shards: int = SHARDS, output_dir: str | None = None
+) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle into equal row counts.
+
+    With an ``output_dir``, which must be new, the shards are written there and read back.
+    """
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards)
+    if output_dir:
+        sharding.write_shards(placed, output_dir)
+        placed = spark.read.schema(placed.schema).parquet(output_dir)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return placed.select(
         "doc_id",
@@ -95,7 +103,10 @@ def shard_places(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> Da
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every text, learned without the third of the documents that is held out."""
+    """The language of every text, learned without the third of the documents that is held out.
+
+    A row without an id is predicted but not learned from, and its ``held_out`` is null.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     documents = _documents(spark, data_dir).withColumn("held_out", held_out)
     model = language_id.fit_languages(documents.where(~F.col("held_out")))
@@ -103,16 +114,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(unlabelled, model).drop("text")
 
 
-def common_line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_line_removals(spark: SparkSession, data_dir: str, min_documents: int = 3) -> DataFrame:
     """How many lines each document loses because others have them too, and a digest of the rest."""
-    deduplicated = line_dedup.dedup_lines(_documents(spark, data_dir))
+    deduplicated = line_dedup.dedup_lines(_documents(spark, data_dir), min_documents=min_documents)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return deduplicated.select("doc_id", "n_lines", "n_dropped", digest)
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
     """Every text without the passages of 50 words or more that an earlier document has."""
-    cut = passage_dedup.dedup_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    cut = passage_dedup.dedup_passages(documents, min_words)
     return cut.select("doc_id", "n_words", "n_repeated", "n_removed", "removed_spans", "text")
 
 
@@ -130,15 +142,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
-    found = near_dedup.find_near_duplicates(_documents(spark, data_dir))
+    found = near_dedup.find_near_duplicates(_documents(spark, data_dir), percent)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, max_documents: int = 10) -> DataFrame:
     """The measures of each text, and whether it is worth keeping without its boilerplate."""
-    return quality.apply_quality_rules(_documents(spark, data_dir)).select(
+    documents = read_table(spark, data_dir, "documents")
+    return quality.apply_quality_rules(documents, max_documents=max_documents).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted"),
     )
