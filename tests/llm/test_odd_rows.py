@@ -14,6 +14,7 @@ from ridegauge.llm import (
     line_dedup,
     near_dedup,
     passage_dedup,
+    periodic_runs,
     pieces,
     pseudonyms,
     quality,
@@ -45,6 +46,7 @@ OPERATORS = {
     ),
     "near duplicates": near_dedup.find_near_duplicates,
     "quality": quality.apply_quality_rules,
+    "runs": periodic_runs.collapse_runs,
 }
 
 
