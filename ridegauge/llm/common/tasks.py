@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +79,45 @@ def annotate(
     return result.toDF(*(names[position] for position in carried), *added.names)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    prepare: Callable[[], Callable[[Iterator[tuple]], Iterable[tuple]]],
+    fields: str,
+) -> DataFrame:
+    """Turn each group into any number of rows of its keys and ``fields``.
+
+    Each task calls ``prepare`` for a function, which gets the other columns of one group after
+    another, as a stream of tuples in ``order``. Unlike with ``applyInArrow``, small groups share
+    their batches, and a large one need not be held whole.
+    """
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(fields)])
+    arrow_schema, width = to_arrow_schema(schema), len(keys)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute, results, unanswered_bytes = prepare(), [], 0
+
+        def read() -> Iterator[tuple]:
+            nonlocal unanswered_bytes
+            for batch in batches:
+                step = max(1, len(batch) * SLICE_SIZE // max(batch.nbytes, 1))
+                for some in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                    yield from zip(*(column.to_pylist() for column in some.columns))
+                    unanswered_bytes += some.nbytes
+
+        for key, group in groupby(read(), lambda row: row[:width]):
+            results += (key + found for found in compute(row[width:] for row in group))
+            if results and unanswered_bytes >= SLICE_SIZE:
+                yield pa.record_batch(list(zip(*results)), schema=arrow_schema)
+                results, unanswered_bytes = [], 0
+        if results:
+            yield pa.record_batch(list(zip(*results)), schema=arrow_schema)
+
+    gathered = rows.select(*keys, *rows.drop(*keys).columns).repartition(*keys)
+    return gathered.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
 class _ByValue:
     def __init__(self, value: object):
         self.pickled = cloudpickle.dumps(value)
