@@ -7,6 +7,9 @@ from ridegauge import cli
 from ridegauge.llm import jobs
 
 JOBS = (
+    jobs.page_texts,
+    jobs.repaired_conversations,
+    jobs.collapsed_texts,
     jobs.language_predictions,
     jobs.quality_verdicts,
     jobs.pseudonymized_texts,

@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over the ``documents`` of a data folder, one row per document."""
+"""Each corpus operator as a job over a data folder: a row per document, page or conversation."""
 
 import os
 import warnings
@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.llm import (
+    conversation_repair,
     decontamination,
     language_id,
     line_dedup,
+    main_text,
     near_dedup,
     passage_dedup,
+    periodic_runs,
     pieces,
     pseudonyms,
     quality,
@@ -155,3 +158,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str, max_documents: int = 10
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, along the paths that the pages of its host agree on."""
+    pages = on_all_cores(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return main_text.extract_main_text(pages).drop("html")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its faults, its cheapest repair and the turns that result."""
+    return conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str, min_words: int = 12) -> DataFrame:
+    """Every text with its back-to-back repetitions listed, and cut down to their first period."""
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    return periodic_runs.collapse_runs(documents, min_words)

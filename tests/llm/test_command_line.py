@@ -8,7 +8,7 @@ from tests.llm.corpus import prose, table
 def test_every_job_is_listed_with_a_description(capsys):
     main(["list"])
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert described.keys() == {job.__name__ for job in JOBS} and len(described) == 10
+    assert described.keys() == {job.__name__ for job in JOBS} and len(described) == 13
 
 
 def test_shards_are_written_as_the_options_ask(spark, tmp_path):
