@@ -1,7 +1,7 @@
-"""Combining conditions."""
+"""Combining conditions, and naming intermediate values."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,3 +24,8 @@ def all_present(names: Iterable[str]) -> Column:
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first true condition, or null if there is none."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often and in whatever loop ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -45,6 +45,7 @@ class Limit:
 
 
 BROADCAST_BYTES = Limit("spark.ridegauge.broadcastBytes", 64 * 1024 * 1024)
+CSV_CHUNK_BYTES = Limit("spark.ridegauge.csvChunkBytes", 128 * 1024 * 1024)
 JOIN_SALTS = Limit("spark.ridegauge.joinSalts", 64)
 ROWS_PER_KEY = Limit("spark.ridegauge.rowsPerKey", 100_000)
 WRITES_PER_PARTITION = Limit("spark.ridegauge.writesPerPartition", 16)
@@ -58,6 +59,16 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return builder.config(map=SESSION_DEFAULTS | (options or {})).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster, with this one's settings but none of its views."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in the session's unset settings for the length of a ``with`` block."""

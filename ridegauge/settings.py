@@ -13,6 +13,12 @@ SURGE_THRESHOLD = 1.2
 # Hourly precipitation above this many millimetres counts as heavy rain.
 HEAVY_RAIN_MM = 5.0
 
+# A weather reading stands in for missing ones for this long.
+WEATHER_MAX_AGE = timedelta(minutes=180)
+
+# A cluster of pickups counts as significant above this score, the two-sided 5% level.
+HOTSPOT_ZSCORE = 1.96
+
 # Level of the hexagonal grid whose cells have sides of about 460 metres.
 HEX_RESOLUTION = 8
 

@@ -20,11 +20,19 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of what lies directly in one folder."""
+    """The names of what lies directly in one folder; none if there is no such folder."""
     system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder; 0 if there is none."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def count_input_files(scan: DataFrame) -> int:
     """Unlike ``len(scan.inputFiles())``, this does not fetch every name from the JVM."""
     return len(scan._jdf.inputFiles())

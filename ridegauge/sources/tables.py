@@ -69,6 +69,10 @@ class StoredTable:
         names = rows.select(*self.partition_by).distinct().select(self._partition())
         return sorted(name for (name,) in names.collect())
 
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of the partitions."""
+        return self._partition().isin(list(partitions))
+
     def clusters_of(self, rows: DataFrame) -> tuple[list[str], Column]:
         """The partitions that the rows belong to, and a filter for their clusters within those."""
         places = rows.select(*self.partition_by, self.cluster_by).distinct()

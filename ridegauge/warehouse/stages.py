@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ridegauge.sources import files
 
 
+def require_own_folder(folder: str, data_dir: str) -> None:
+    if folder == str(data_dir).rstrip("/"):
+        raise ValueError("the output needs its own folder, or it could overwrite the input")
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and change times of all files below the paths. None is read."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
@@ -15,6 +20,11 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return "{} files, digest {}".format(*listing.agg(F.count("*"), digest).first())
 
 
+def has_run(spark: SparkSession, path: str) -> bool:
+    """Whether the stage that writes to a path has finished, on whatever inputs."""
+    return bool(files.read_note(spark, f"{path}/_inputs"))
+
+
 def run_stage(spark: SparkSession, path: str, inputs: str, write: Callable[[str], object]) -> None:
     """Call ``write(path)``, unless it has finished before on inputs with this fingerprint."""
     note = f"{path}/_inputs"

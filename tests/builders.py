@@ -31,6 +31,14 @@ _USUAL_VALUES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop(*_, **__):
+    raise Stopped
+
+
 def at(text: str) -> datetime:
     """A UTC moment, from a date and time or from just a time on 1 January 2024."""
     full = text if "-" in text else f"{START.date()} {text}"

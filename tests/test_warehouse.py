@@ -14,18 +14,10 @@ from ridegauge.sources.schemas import TRIPS, WAREHOUSE_TABLES
 from ridegauge.sources.tables import StoredTable
 from ridegauge.warehouse import etl, ingest, layout, reporting
 from ridegauge.warehouse.corrections import CurrentTrips, DemandSnapshot
-from tests.builders import AS_OF, at, data_files, deliver, table, values
+from tests.builders import AS_OF, Stopped, at, data_files, deliver, stop, table, values
 from tests.comparison import assert_same_table, run_sql
 
 
-class Stopped(Exception):
-    """Stands in for a job that is killed."""
-
-
-def stop(*_, **__):
-    raise Stopped
-
-
 def on_days(spark, *days: str):
     return table(spark, "trips", *({"request_time": at(day)} for day in days))
 
