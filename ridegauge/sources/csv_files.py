@@ -22,21 +22,21 @@ READ_OPTIONS = _DIALECT | {
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Just below the row limit of spreadsheet programs. It also keeps files cheap to read back, since
-# a file that may hold quoted line breaks cannot be split among tasks.
+# Just below the row limit of spreadsheet programs. It also keeps files cheap to read back whole.
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
+def write_csv(frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a folder of CSV files, replacing an earlier export. Text must not hold NUL."""
     frame.write.mode("overwrite").options(
-        **_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE
+        **_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=rows_per_file
     ).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an unreadable value fails the job.
 
-    An empty field is null, and a pair of quotes is empty text.
+    An empty field is null, and a pair of quotes is empty text. Each file is read by one task; for
+    large ones, see :mod:`~ridegauge.sources.csv_chunks`.
     """
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

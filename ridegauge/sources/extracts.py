@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from ridegauge.sources import files
+from ridegauge.runtime import output_folder
+from ridegauge.sources import csv_chunks, files
 from ridegauge.sources.csv_files import READ_OPTIONS
 from ridegauge.sources.schemas import TABLES, WAREHOUSE_TABLES
 from ridegauge.sources.screened import read_accepted
@@ -35,15 +36,27 @@ def scan_table(
 
 
 def load_table(
-    spark: SparkSession, data_dir: str, name: str, since: Column | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    since: Column | None = None,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """Scan a table with its declared schema; of a warehouse table, the accepted rows.
 
     Values come back as stored, and times without a zone are taken to be UTC. Trips and driver
     reports can be limited to those ``since`` a moment, which spares a warehouse's earlier months.
+
+    A CSV extract with a file of over ``chunk_bytes`` is first read chunk by chunk into the shared
+    folder, so that no task gets a whole file. The default is ``spark.ridegauge.csvChunkBytes``.
     """
-    rows = scan_table(spark, spark.read, data_dir, name, since)
-    return rows if since is None else rows.where(rows[TABLES[name].month_of] >= since)
+    spec, path = TABLES[name], table_path(spark, data_dir, name)
+    if path.endswith(".csv") and csv_chunks.needs_chunks(spark, path, chunk_bytes):
+        typed_copy = output_folder(spark)
+        rows = csv_chunks.load_in_chunks(spark, path, spec.schema, typed_copy, chunk_bytes)
+    else:
+        rows = scan_table(spark, spark.read, data_dir, name, since)
+    return rows if since is None else rows.where(rows[spec.month_of] >= since)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

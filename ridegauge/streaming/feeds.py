@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.sources import files
-from ridegauge.sources.extracts import load_table, scan_table
+from ridegauge.sources.extracts import scan_table
 from ridegauge.sources.schemas import TABLES
 
 BACKFILL_BATCHES = 3
@@ -28,7 +28,7 @@ def follow_extract(
     Nothing is copied. The stream's progress records the files that it has read, so a later run
     takes up exactly those that were added since.
     """
-    file_count = files.count_input_files(load_table(spark, data_dir, name))
+    file_count = files.count_input_files(scan_table(spark, spark.read, data_dir, name))
     files_per_batch = min(max(math.ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return scan_table(spark, reader, data_dir, name)
