@@ -34,15 +34,18 @@ def _parent_keys(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.where(F.col("count") > 0).drop("count").toDF(link.name)
 
 
-def count_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_violations(
+    tables: Mapping[str, DataFrame], observed: Mapping[str, Mapping[str, int]] | None = None
+) -> DataFrame:
     """``violations`` for every ``table_name`` and ``rule`` of the warehouse tables.
 
-    A key counts its surplus rows. Every other rule counts the rows that break it.
+    A key counts its surplus rows. Every other rule counts the rows that break it. Where a table's
+    :func:`row_faults` were ``observed`` while it was written, only its keys are read.
     """
     findings = union_all(
         part.withColumn("table_name", F.lit(spec.name))
         for spec in WAREHOUSE_TABLES
-        for part in _findings(spec, tables)
+        for part in _findings(spec, tables, (observed or {}).get(spec.name))
     )
     return (
         findings.groupBy("table_name")
@@ -51,13 +54,17 @@ def count_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _findings(spec: TableSpec, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def _findings(
+    spec: TableSpec, tables: Mapping[str, DataFrame], observed: Mapping[str, int] | None
+) -> list[DataFrame]:
     """Partial counts for one table, in columns named after the rules."""
-    rows = tables[spec.name]
-    findings = [
-        rows.agg(*(F.count_if(fault).alias(rule) for rule, fault in row_faults(spec).items())),
-        _key_counts(rows, spec).select((F.col("count") - 1).alias("primary_key")),
-    ]
+    rows, faults = tables[spec.name], row_faults(spec)
+    if observed:
+        one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+        faulty = one_row.select(*(F.lit(observed[rule]).alias(rule) for rule in faults))
+    else:
+        faulty = rows.agg(*(F.count_if(fault).alias(rule) for rule, fault in faults.items()))
+    findings = [faulty, _key_counts(rows, spec).select((F.col("count") - 1).alias("primary_key"))]
     if link := spec.foreign_key:
         uses = rows.where(F.col(link.name).isNotNull()).groupBy(link.name).count()
         orphans = uses.join(_parent_keys(spec, tables), link.name, "left_anti")
