@@ -1,5 +1,6 @@
 """The tables and analytic views under SQL names, for people who query with ``spark.sql``."""
 
+import json
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from ridegauge.operators import (
     cancellations,
     demand,
     fares,
+    flows,
     gap,
     peaks,
     supply,
@@ -19,9 +21,26 @@ from ridegauge.operators import (
 )
 from ridegauge.operators.calendar import with_request_fields
 from ridegauge.runtime import run_together
+from ridegauge.sources import files
+from ridegauge.sources.extracts import load_table, load_tables, table_path
+from ridegauge.sources.schemas import CELL_ZONES, WAREHOUSE_TABLES
 from ridegauge.sources.tables import store
+from ridegauge.warehouse.audit import store_observed
+from ridegauge.warehouse.stages import fingerprint, has_run, run_stage
 
 SNAPSHOTS = ("mv_hourly_demand", "mv_hourly_supply")
+STORED_TABLES = tuple(spec.name for spec in (*WAREHOUSE_TABLES, CELL_ZONES))
+
+# Spark expands these into the statement that calls them, so none runs Python. The lookup becomes a
+# join, which Spark allows in SELECT and WHERE but not within the ON of another join.
+FUNCTIONS = {
+    "h3_dropoff_to_zone_id(h3 STRING) RETURNS STRING": (
+        "SELECT min(zone_id) FROM cell_zones WHERE cell = h3"
+    ),
+    "finite(x DOUBLE) RETURNS DOUBLE": "if(abs(x) < double('inf'), x, NULL)",
+    "two_decimals(x DOUBLE) RETURNS DOUBLE": "round(round(x, 10), 2)",
+    "hour_number(moment TIMESTAMP) RETURNS BIGINT": "floor(unix_seconds(moment) / 3600)",
+}
 
 
 def store_snapshots(trips: DataFrame, drivers: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -38,13 +57,49 @@ def store_snapshots(trips: DataFrame, drivers: DataFrame, folder: str) -> dict[s
 def register_views(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, as_of: datetime | None = None
 ) -> list[str]:
-    """Register the seven tables and eleven views in the session, and return the views' names.
+    """Register the tables, eleven views and :data:`FUNCTIONS`, and return the views' names.
 
     The two ``mv_`` views are snapshots stored in ``folder``; calling this again refreshes them.
-    Without ``as_of``, the trailing window of ``vw_top_demand_zones`` follows the clock.
+    Without ``as_of``, the trailing window of ``vw_top_demand_zones`` follows the clock. Unless the
+    tables include ``cell_zones``, it is inferred from the trips.
+    """
+    snapshots = store_snapshots(tables["trips"], tables["drivers"], folder)
+    inferred = {"cell_zones": flows.infer_cell_zones(tables["trips"])}
+    return _register(spark, {**inferred, **tables}, snapshots, as_of)
+
+
+def store_warehouse(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the eight tables as they are, and both snapshots, unless no extract has changed.
+
+    ``_row_faults.json`` tells how many rows each table has, and how many break a rule.
     """
+
+    def write(_: str) -> None:
+        extracts = {name: load_table(spark, data_dir, name) for name in STORED_TABLES}
+        faults = store_observed(spark, extracts, folder)
+        files.write_note(spark, f"{folder}/_row_faults.json", json.dumps(faults, indent=2))
+        store_snapshots(*load_tables(spark, folder, "trips", "drivers"), folder)
+
+    inputs = fingerprint(spark, *(table_path(spark, data_dir, name) for name in STORED_TABLES))
+    run_stage(spark, folder, inputs, write)
+
+
+def open_warehouse(spark: SparkSession, folder: str, as_of: datetime | None = None) -> list[str]:
+    """Like :func:`register_views`, from a stored warehouse alone. No row is read or written."""
+    if not has_run(spark, folder):
+        raise FileNotFoundError(f"{folder} holds no warehouse, or one that was not finished")
+    tables = {name: load_table(spark, folder, name) for name in STORED_TABLES}
+    snapshots = {name: spark.read.parquet(f"{folder}/{name}") for name in SNAPSHOTS}
+    return _register(spark, tables, snapshots, as_of)
+
+
+def _register(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    snapshots: Mapping[str, DataFrame],
+    as_of: datetime | None,
+) -> list[str]:
     trips = with_request_fields(tables["trips"])
-    snapshots = store_snapshots(trips, tables["drivers"], folder)
     cell_demand, zone_supply = snapshots.values()
     since = demand.trailing_start(as_of, settings.TOP_DEMAND_WINDOW)
     city_demand = demand.hourly_demand_city(trips)
@@ -62,4 +117,6 @@ def register_views(
     }
     for name, rows in {**tables, "trips": trips, **views}.items():
         rows.createOrReplaceTempView(name)
+    for signature, body in FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     return list(views)
