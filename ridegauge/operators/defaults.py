@@ -1,30 +1,29 @@
 """Completing deliveries that leave columns out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.runtime import checkpoint
+from ridegauge.operators.numbering import with_serial_numbers
 from ridegauge.sources.schemas import Field, Generated, TableSpec
 
 
 def with_defaults(delivery: DataFrame, spec: TableSpec, last_id: int = 0) -> DataFrame:
     """Bring a delivery into the table's full schema, filling omitted columns with their defaults.
 
-    A delivered null stays null. Serial ids are unique and above ``last_id``, with gaps. They are
-    fixed by a checkpoint, since computing the rows again could number them differently.
+    A delivered null stays null. Serial ids follow ``last_id`` without gaps, and stay the same
+    however often the rows are read.
     """
     omitted = [field for field in spec.fields if field.name not in delivery.columns]
     if lacking := [field.name for field in omitted if field.required and field.default is None]:
         raise ValueError(f"a delivery of {spec.name} needs the columns {', '.join(lacking)}")
-    filled = delivery.withColumns({field.name: _default(field, last_id) for field in omitted})
-    rows = filled.select(*(F.col(field.name).cast(field.type) for field in spec.fields))
-    is_numbered = any(field.default is Generated.SERIAL for field in omitted)
-    return checkpoint(rows) if is_numbered else rows
+    for field in omitted:
+        delivery = _with_default(delivery, field, last_id)
+    return delivery.select(*(F.col(field.name).cast(field.type) for field in spec.fields))
 
 
-def _default(field: Field, last_id: int) -> Column:
+def _with_default(rows: DataFrame, field: Field, last_id: int) -> DataFrame:
     if field.default is Generated.SERIAL:
-        return F.monotonically_increasing_id() + (last_id + 1)
+        return with_serial_numbers(rows, field.name, last_id + 1)
     if field.default is Generated.LOAD_TIME:
-        return F.current_timestamp()
-    return F.lit(field.default)
+        return rows.withColumn(field.name, F.current_timestamp())
+    return rows.withColumn(field.name, F.lit(field.default))
