@@ -50,10 +50,27 @@ def on_lattice(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFram
     return _snap(points).select(*rows.columns, *LATTICE_POINT)
 
 
-def with_cell_id(points: DataFrame, name: str, resolution: int) -> DataFrame:
-    """Replace the :data:`LATTICE_POINT` columns by ``name``, the id of the cell."""
+def with_cell_id(
+    points: DataFrame, name: str, resolution: int, keep_point: bool = False
+) -> DataFrame:
+    """Add ``name``, the id of the cell, normally in place of the :data:`LATTICE_POINT` columns."""
+    others = points.drop(name, *LATTICE_POINT).columns
+    if keep_point:
+        points, others = points.withColumn("_fine", F.struct(*LATTICE_POINT)), [*others, "_fine.*"]
     bases = reduce(_to_parent, range(resolution, 0, -1), points)
-    return _encode(bases, name, resolution).select(*points.drop(name, *LATTICE_POINT).columns, name)
+    return _encode(bases, name, resolution).select(*others, name)
+
+
+def lattice_unit(resolution: int) -> complex:
+    """One step along the first axis of a level's lattice, on the tangent plane of a face.
+
+    Its length is the widest spacing of cell centres, in radians. Each level shrinks the lattice by
+    √7, and the odd levels are tilted against the even ones.
+    """
+    if not 0 <= resolution <= FINEST_RESOLUTION:
+        raise ValueError(f"the resolution must lie between 0 and {FINEST_RESOLUTION}")
+    tilt = cmath.phase(2 + icosahedron.step(1)) * (resolution % 2)
+    return cmath.rect(icosahedron.BASE_SPACING / math.sqrt(7) ** resolution, tilt)
 
 
 def _pick(values: Iterable, place: Column) -> Column:
@@ -64,12 +81,8 @@ def _pick(values: Iterable, place: Column) -> Column:
 
 def _project(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
     """Add the nearest ``_face``, and the position ``_u``, ``_v`` in steps of its fine lattice."""
-    if not 0 <= resolution <= FINEST_RESOLUTION:
-        raise ValueError(f"the resolution must lie between 0 and {FINEST_RESOLUTION}")
+    unit = lattice_unit(resolution)
     axes = np.array([icosahedron.face_axes(face) for face in range(len(icosahedron.FACES))])
-    # Each level shrinks the lattice by √7, and the odd levels are tilted against the even ones.
-    tilt = cmath.phase(2 + icosahedron.step(1)) * (resolution % 2)
-    unit = cmath.rect(icosahedron.BASE_SPACING / math.sqrt(7) ** resolution, tilt)
     u_axes, v_axes = icosahedron.along_axes((axes[:, 1] + 1j * axes[:, 2]) / unit)
 
     def position(axis_of_face: np.ndarray) -> Column:

@@ -1,11 +1,15 @@
-"""Where trips cluster: the busiest cells, and whole regions of dense map squares."""
+"""Where trips cluster: the busiest cells, significant clusters, and regions of dense squares."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegauge import settings
+from ridegauge.functions.numeric import flag
 from ridegauge.functions.status import is_completed
 from ridegauge.operators.grid import on_grid
-from ridegauge.operators.joins import join_groups
+from ridegauge.operators.hexgrid import LATTICE_POINT, on_lattice, with_cell_id
+from ridegauge.operators.hexshapes import to_rings, with_centre
+from ridegauge.operators.joins import join_groups, join_lookup
 from ridegauge.operators.regions import merge_touching
 from ridegauge.runtime import checkpoint
 
@@ -58,3 +62,54 @@ def hotspot_regions(trips: DataFrame, squares_per_degree: int = 512) -> DataFram
         (F.col("sum_lat") / F.col("pickups")).alias("centre_lat"),
         (F.col("sum_lon") / F.col("pickups")).alias("centre_lon"),
     )
+
+
+def hotspot_significance(
+    trips: DataFrame,
+    resolution: int = settings.HEX_RESOLUTION,
+    min_zscore: float = settings.HOTSPOT_ZSCORE,
+) -> DataFrame:
+    """The Gi* score (Ord and Getis, 1995) of each city's hexagons, from the pickups of their rings.
+
+    A city's cells are those with its pickups, of any status, and all their neighbours. A ring is a
+    cell with its neighbours among those. Trips are counted first. Each cell then sends its count to
+    its ring, so the work grows with the map and no cell is joined to another.
+    """
+    point, is_own = F.struct(*LATTICE_POINT), F.col("origin") == F.col("h3_cell")
+
+    def exchange(cells: DataFrame) -> DataFrame:
+        """What each cell hears from its ring. ``pickups`` is null unless it was a sender too."""
+        senders = cells.select("city", "h3_cell", "pickups", "point.*")
+        sent = F.collect_set(F.struct("origin", "pickups"))["pickups"]
+        return to_rings(senders, "h3_cell", resolution).groupBy("city", "h3_cell").agg(
+            F.max(F.when(is_own, F.col("pickups"))).alias("pickups"),
+            F.min(point).alias("point"),
+            sent.alias("ring"),
+        )
+
+    pickups = trips.where(F.col("city").isNotNull()).select("city", "pickup_lat", "pickup_lon")
+    occupied = checkpoint(
+        on_lattice(pickups, "pickup_lat", "pickup_lon", resolution)
+        .groupBy("city", *LATTICE_POINT)
+        .count()
+        .transform(with_cell_id, "h3_cell", resolution, keep_point=True)
+        .groupBy("city", "h3_cell")
+        .agg(F.sum("count").alias("pickups"), F.min(point).alias("point"))
+    )
+    with_neighbours = checkpoint(exchange(occupied).drop("ring").fillna(0, "pickups"))
+    cells = checkpoint(exchange(with_neighbours).where(F.col("pickups").isNotNull()))
+    cities = cells.groupBy("city").agg(
+        F.count("*").alias("n"), F.avg("pickups").alias("mean"), F.stddev_pop("pickups").alias("sd")
+    )
+    n, width = F.col("n"), F.size("ring")
+    total = F.aggregate("ring", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    spread = F.col("sd") * F.sqrt(F.try_divide(width * (n - width), n - 1))
+    score = F.try_divide(total - width * F.col("mean"), spread)
+    described = join_lookup(cells, cities, ["city"]).select("*", "point.*")
+    return with_centre(described, resolution).select(
+        *("city", "h3_cell", "centre_lat", "centre_lon", "pickups"),
+        width.alias("ring_cells"),
+        total.alias("ring_pickups"),
+        score.alias("gi_zscore"),
+        flag(score > min_zscore).alias("is_hotspot"),
+    )

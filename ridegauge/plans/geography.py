@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from ridegauge import settings
 from ridegauge.functions.numeric import with_finite_numbers
-from ridegauge.operators import flows
+from ridegauge.operators import cover, flows
 from ridegauge.operators import hotspots as clusters
 from ridegauge.operators.grid import with_grid_square
 from ridegauge.operators.hexgrid import with_hex_cell
 from ridegauge.operators.joins import union_all
 from ridegauge.operators.zoning import ZoneIndex
-from ridegauge.runtime import on_all_cores
+from ridegauge.runtime import on_all_cores, output_folder
 from ridegauge.sources.extracts import load_table, load_tables
+from ridegauge.sources.tables import store
 
 _TRIP_ENDS = ("pickup", "dropoff")
 
@@ -63,11 +64,39 @@ def infer_cell_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.infer_cell_zones(load_table(spark, data_dir, "trips"))
 
 
+def zone_cell_cover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resolution: int = settings.HEX_RESOLUTION,
+) -> DataFrame:
+    """Every hexagon that a zone's polygon overlaps, with the share of it that the zone covers.
+
+    Each cell's main zone is also stored as ``cell_zones.parquet``, ready for a data folder.
+    """
+    folder = output_folder(spark, output_dir)
+    shares = cover.cover_zones(load_table(spark, data_dir, "zones"), resolution)
+    stored = store(shares, f"{folder}/zone_cell_cover")
+    store(cover.main_zones(stored), f"{folder}/cell_zones.parquet")
+    return stored
+
+
 def hotspots(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each city's ten busiest pickup and dropoff cells, against its average cell."""
     return clusters.busiest_cells(load_table(spark, data_dir, "trips"), top)
 
 
+def hotspot_significance(
+    spark: SparkSession,
+    data_dir: str,
+    resolution: int = settings.HEX_RESOLUTION,
+    min_zscore: float = settings.HOTSPOT_ZSCORE,
+) -> DataFrame:
+    """Each hexagon scored with its neighbours, to tell clusters of pickups from lone busy cells."""
+    trips = load_table(spark, data_dir, "trips")
+    return clusters.hotspot_significance(trips, resolution, min_zscore)
+
+
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching dense squares of the pickup heat map, merged into regions across zone borders."""
     return clusters.hotspot_regions(load_table(spark, data_dir, "trips"))
