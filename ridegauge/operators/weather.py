@@ -1,11 +1,14 @@
 """Weather readings, and how demand responds to them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge import settings
 from ridegauge.functions import times
 from ridegauge.functions.numeric import round_half_up, uplift_percent, with_finite_numbers
+from ridegauge.operators.asof import join_asof
 from ridegauge.operators.joins import join_lookup
 from ridegauge.operators.statistics import spread, zscore
 from ridegauge.operators.versions import latest_per_key
@@ -33,6 +36,18 @@ def with_weather(rows: DataFrame, weather: DataFrame, time: str) -> DataFrame:
     ).drop("_hour")
 
 
+def with_latest_weather(
+    rows: DataFrame, weather: DataFrame, time: str, max_age: timedelta = settings.WEATHER_MAX_AGE
+) -> DataFrame:
+    """Add the conditions last known in each row's ``city``, with ``weather_time`` and ``age_min``.
+
+    Unlike :func:`with_weather`, this bridges missing hours and never looks ahead within an hour.
+    """
+    readings = _readings(weather).drop("hour").withColumnRenamed("time", "weather_time")
+    known = join_asof(rows, time, readings, "weather_time", ["city"], max_age)
+    return known.withColumn("age_min", times.minutes_between("weather_time", time))
+
+
 def _with_demand(readings: DataFrame, demand: DataFrame) -> DataFrame:
     return readings.join(demand, ["city", "hour"], "left").select(
         *readings.columns,

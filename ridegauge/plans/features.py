@@ -1,11 +1,13 @@
 """Columns derived for every single trip."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge import settings
 from ridegauge.functions import times
 from ridegauge.functions.numeric import with_finite_numbers
-from ridegauge.operators import calendar, statistics, trip_measures
+from ridegauge.operators import calendar, statistics, trip_measures, weather
 from ridegauge.sources.extracts import load_table, load_tables
 
 
@@ -51,3 +53,13 @@ def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's waiting time and ride time, from its timestamps."""
     measured = trip_measures.with_durations(load_table(spark, data_dir, "trips"))
     return measured.select("trip_id", "wait_time_min", "duration_min")
+
+
+def trip_weather_asof(
+    spark: SparkSession, data_dir: str, max_age: timedelta = settings.WEATHER_MAX_AGE
+) -> DataFrame:
+    """Every trip with the weather last known at its request, if that is at most three hours old."""
+    trips, readings = load_tables(spark, data_dir, "trips", "weather")
+    requests = trips.select("trip_id", "request_time", "city")
+    known = weather.with_latest_weather(requests, readings, "request_time", max_age)
+    return known.select(*requests.columns, "weather_time", "age_min", *weather.CONDITIONS)
