@@ -13,6 +13,7 @@ from ridegauge.functions.numeric import is_finite, uniform_hash
 from ridegauge.operators.joins import Lookup, join_lookup
 
 PERSONAL_IDS = ("rider_id", "driver_id")
+CELL_IDS = ("h3_pickup", "h3_dropoff")
 HASH_DIGITS = 16
 JITTER_METRES = 500.0
 
@@ -31,39 +32,63 @@ def anonymize(rows: DataFrame, columns: Sequence[str] = PERSONAL_IDS) -> DataFra
     return rows.withColumns({name: hashed_id(name) for name in columns if name in rows.columns})
 
 
-def mask_coordinates(
-    trips: DataFrame,
-    zones: DataFrame,
-    cell_zones: DataFrame,
-    jitter_metres: float = JITTER_METRES,
-    seed: int = settings.SEED,
-) -> DataFrame:
-    """Replace both points of each trip by a random spot near the centroid of their zone.
+class Mask:
+    """Replaces points by random spots near the centroid of their zone.
 
-    The spot depends on the seed, the trip id and the zone, never on the true position. A point
-    that is missing, or whose zone has no centroid, becomes null. The cell ids, which would give
-    the true position away, make room for ``dropoff_zone_id``.
+    A spot depends on the seed, the row's key and the zone, never on the true position. A point that
+    is missing, or whose zone has no centroid, becomes null.
     """
-    bookings = cell_zones.select("cell", "zone_id").toDF("h3_dropoff", "dropoff_zone_id")
-    masked = join_lookup(trips, bookings.dropna(), ["h3_dropoff"])
-    centroids = Lookup(
-        zones.where(is_on_globe("centroid_lat", "centroid_lon") & F.col("zone_id").isNotNull())
-        .select("zone_id", "centroid_lat", "centroid_lon")
-        .toDF("_zone", "_lat", "_lon")
-    )
-    spot = displaced("_lat", "_lon", F.col("_km"), F.col("_bearing"))
-    for end, zone in (("pickup", "zone_id"), ("dropoff", "dropoff_zone_id")):
-        lat, lon = f"{end}_lat", f"{end}_lon"
-        reach, turn = (uniform_hash(F.lit(f"{seed} {end} {draw}"), "trip_id") for draw in (1, 2))
+
+    def __init__(
+        self, zones: DataFrame, jitter_metres: float = JITTER_METRES, seed: int = settings.SEED
+    ):
+        self._jitter_km, self._seed = jitter_metres / 1000, seed
+        self._centroids = Lookup(
+            zones.where(is_on_globe("centroid_lat", "centroid_lon") & F.col("zone_id").isNotNull())
+            .select("zone_id", "centroid_lat", "centroid_lon")
+            .toDF("_zone", "_lat", "_lon")
+        )
+
+    def trips(self, trips: DataFrame, cell_zones: DataFrame) -> DataFrame:
+        """Mask both points of each trip, and add the ``dropoff_zone_id`` of its dropoff cell."""
+        bookings = cell_zones.select("cell", "zone_id").toDF("h3_dropoff", "dropoff_zone_id")
+        masked = join_lookup(trips, bookings.dropna(), ["h3_dropoff"])
+        for end, zone in (("pickup", "zone_id"), ("dropoff", "dropoff_zone_id")):
+            masked = self._moved(masked, f"{end}_lat", f"{end}_lon", zone, end, ["trip_id"])
+        return masked
+
+    def reports(self, drivers: DataFrame) -> DataFrame:
+        """Mask the position of each status report."""
+        key = [hashed_id("driver_id"), "driver_status_ts"]
+        return self._moved(drivers, "lat", "lon", "zone_id", "driver", key)
+
+    def _moved(
+        self, rows: DataFrame, lat: str, lon: str, zone: str, kind: str, key: Sequence[ColumnOrName]
+    ) -> DataFrame:
+        reach, turn = (uniform_hash(F.lit(f"{self._seed} {kind} {draw}"), *key) for draw in (1, 2))
         draws = {
             "_zone": F.when(is_finite(lat) & is_finite(lon), F.col(zone)),
             # The square root spreads the spots evenly over the area of the disc.
-            "_km": F.sqrt(reach) * (jitter_metres / 1000),
+            "_km": F.sqrt(reach) * self._jitter_km,
             "_bearing": turn * math.tau,
         }
-        masked = (
-            centroids.attach_to(masked.withColumns(draws), ["_zone"])
+        spot = displaced("_lat", "_lon", F.col("_km"), F.col("_bearing"))
+        return (
+            self._centroids.attach_to(rows.withColumns(draws), ["_zone"])
             .withColumns(dict(zip((lat, lon), spot)))
             .drop(*draws, "_lat", "_lon")
         )
-    return masked.drop("h3_pickup", "h3_dropoff")
+
+
+def mask_coordinates(
+    trips: DataFrame,
+    zones: DataFrame,
+    cell_zones: DataFrame,
+    jitter_metres: float = JITTER_METRES,
+    seed: int = settings.SEED,
+) -> DataFrame:
+    """Apply a :class:`Mask` to both points of each trip.
+
+    The cell ids, which would give the true position away, make room for ``dropoff_zone_id``.
+    """
+    return Mask(zones, jitter_metres, seed).trips(trips, cell_zones).drop(*CELL_IDS)
