@@ -1,10 +1,12 @@
 """The command line: list the jobs, or run one."""
 
 import argparse
+import dataclasses
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -12,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge import plans
+from ridegauge.forecasting import smoothing, tuning
 from ridegauge.runtime import build_session
 
 # How reports are shown: by these columns, descending after a minus sign. Saved rows are not sorted.
 DISPLAY_ORDER = {
+    "audited_load": "-share",
     "cancellation_correlates": "-odds_ratio",
     "cancellation_rate": "-cancel_rate_pct,-total_requests",
     "city_kpis": "request_date,city",
@@ -23,8 +27,10 @@ DISPLAY_ORDER = {
     "demand_factor_effects": "city,factor",
     "demand_time_series": "hour",
     "fare_analysis": "-avg_fare",
+    "forecast_bands": "zone_id,model,hour",
     "gap_weekly_profile": "gap_rank,city",
     "holiday_demand": "request_date,city",
+    "hotspot_significance": "-gi_zscore",
     "hotspots": "demand_rank,city,kind",
     "hourly_requests": "hour,-requests",
     "peak_hour_totals": "weekday,-total_requests",
@@ -34,6 +40,7 @@ DISPLAY_ORDER = {
     "surge_summary": "-peak_multiplier",
     "top_demand_zones": "demand_rank,-total_requests",
     "trip_distributions": "measure,bin_start",
+    "tune_forecast_models": "zone_id,model,-is_best",
     "underserved_zones": "-is_underserved,-unserved_share",
     "warehouse_report_run": "request_date,city",
     "weather_demand": "hour,city",
@@ -46,6 +53,9 @@ _READERS = {
     float: float,
     datetime: datetime.fromisoformat,
     timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
+    tuple[str, ...]: lambda text: tuple(text.split(",")),
+    smoothing.Mode: lambda text: None if text == "none" else text,
+    tuning.Grid: json.loads,
 }
 
 
@@ -71,15 +81,35 @@ def _summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def _own_parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif readers := [read for known, read in _READERS.items() if kind in (known, known | None)]:
+        parser.add_argument(flag, type=readers[0], default=default, help=f"({default})")
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """An option for each of the job's own parameters."""
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        kinds = [kind for kind in _READERS if parameter.annotation in (kind, kind | None)]
-        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        if parameter.annotation is bool:
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        elif kinds:
-            parser.add_argument(flag, type=_READERS[kinds[0]], default=default, help=f"({default})")
+    """An option for each of the job's own parameters, or for each field of a group of settings."""
+    for parameter in _own_parameters(job):
+        if dataclasses.is_dataclass(group := parameter.default):
+            for field in dataclasses.fields(group):
+                _add_option(parser, field.name, field.type, getattr(group, field.name))
+        else:
+            _add_option(parser, parameter.name, parameter.annotation, parameter.default)
+
+
+def _job_arguments(job: Callable, given: dict) -> Iterator[tuple[str, object]]:
+    for parameter in _own_parameters(job):
+        if dataclasses.is_dataclass(group := parameter.default):
+            chosen = {field.name: given[field.name] for field in dataclasses.fields(group)}
+            yield parameter.name, dataclasses.replace(group, **chosen)
+        elif parameter.name in given:
+            yield parameter.name, given[parameter.name]
 
 
 def _add_commands(parser: argparse.ArgumentParser, jobs: dict[str, Callable]) -> None:
@@ -111,9 +141,8 @@ def dispatch(
         return
 
     job = jobs[request.job]
-    parameters = inspect.signature(job).parameters
-    options = {name: value for name, value in vars(request).items() if name in parameters}
-    result = job(build_session(request.master), **options)
+    options = dict(_job_arguments(job, vars(request)))
+    result = job(build_session(request.master), request.data_dir, **options)
     if request.save:
         result.write.parquet(request.save)
     else:

@@ -1,5 +1,7 @@
 """A bending trend plus daily, weekly and yearly cycles: fitted in tasks, forecast in SQL."""
 
+from dataclasses import dataclass
+from itertools import compress
 from statistics import NormalDist
 
 import pandas as pd
@@ -24,22 +26,39 @@ _PARAMETERS = {
 }
 
 
+@dataclass(frozen=True)
+class Terms:
+    """Which of the usual cycles a model has, and how readily its trend bends."""
+
+    daily: bool = True
+    weekly: bool = True
+    yearly: bool = True
+    changepoint_prior_scale: float = 0.05
+
+    def options(self) -> dict:
+        """The arguments of :func:`fit` that say the same."""
+        cycles = compress((DAILY, WEEKLY, YEARLY), (self.daily, self.weekly, self.yearly))
+        return {"cycles": tuple(cycles), "changepoint_prior_scale": self.changepoint_prior_scale}
+
+
 def fit(
     series: DataFrame,
     keys: Keys = ZONE,
     cycles: tuple[tuple[float, int], ...] = (DAILY, WEEKLY, YEARLY),
     changepoint_prior_scale: float = 0.05,
+    tolerant: bool = False,
 ) -> DataFrame:
     """A model table for the series of at least two hours. Store it to keep the models.
 
-    A larger ``changepoint_prior_scale`` lets the trend bend more readily.
+    A larger ``changepoint_prior_scale`` lets the trend bend more readily. For ``tolerant``, see
+    :func:`fit_each`.
     """
 
     def fit_history(history: pd.DataFrame) -> dict:
         hours, demand = history["hour"].to_numpy(), history["demand"].to_numpy()
         return seasonal_trend.fit(hours, demand, dict(cycles), changepoint_prior_scale)
 
-    return fit_each(series, keys, fit_history, _PARAMETERS, min_hours=2)
+    return fit_each(series, keys, fit_history, _PARAMETERS, min_hours=2, tolerant=tolerant)
 
 
 def predict(

@@ -1,5 +1,7 @@
 """Holt-Winters exponential smoothing: fitted per series in tasks, forecast in SQL."""
 
+from typing import Literal, get_args
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from ridegauge.forecasting.series import ZONE, Keys, fit_each, with_steps
 from ridegauge.functions import times
 from ridegauge.kernels import holt_winters
 
-MODES = ("add", "mul", None)
+Mode = Literal["add", "mul", None]
+MODES = get_args(Mode)
 FIT_SUMMARY = ("alpha", "beta", "gamma", "sse")
 
 _PARAMETERS = dict.fromkeys(
@@ -21,8 +24,8 @@ def fit(
     series: DataFrame,
     keys: Keys = ZONE,
     period: int = times.HOURS_PER_DAY,
-    trend: str | None = "add",
-    seasonal: str | None = "add",
+    trend: Mode = "add",
+    seasonal: Mode = "add",
     tolerant: bool = False,
 ) -> DataFrame:
     """A model table for the series that hold at least two cycles of ``period`` hours.

@@ -21,9 +21,12 @@ _NODES = {"features": "array<int>", "thresholds": "array<double>", "leaves": "ar
 
 
 def fit(
-    features: DataFrame, keys: Keys = ZONE, settings: TreeSettings = TreeSettings()
+    features: DataFrame,
+    keys: Keys = ZONE,
+    settings: TreeSettings = TreeSettings(),
+    tolerant: bool = False,
 ) -> DataFrame:
-    """A model table: one ensemble per series, labelled by the series' keys."""
+    """A model table: one ensemble per series. For ``tolerant``, see :func:`fit_each`."""
     plain_settings = SimpleNamespace(**asdict(settings), depth=settings.depth)
 
     def fit_history(history: pd.DataFrame) -> dict:
@@ -32,7 +35,8 @@ def fit(
 
     rows = features.where(is_finite("demand")).withColumn("inputs", model_inputs())
     parameters = {"base_score": "double", **_NODES}
-    models = fit_each(rows, keys, fit_history, parameters, min_hours=1, extras=["inputs"], waves=4)
+    options = {"min_hours": 1, "extras": ["inputs"], "waves": 4, "tolerant": tolerant}
+    models = fit_each(rows, keys, fit_history, parameters, **options)
     return models.withColumn("depth", F.lit(settings.depth))
 
 

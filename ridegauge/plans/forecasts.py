@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from ridegauge import settings
 from ridegauge.forecasting import (
     additive,
+    bands,
     baselines,
     evaluation,
     features,
     pooled_trees,
     selection,
     smoothing,
+    tuning,
     zone_trees,
 )
 from ridegauge.forecasting.boosting import TreeSettings
@@ -43,6 +45,12 @@ def _conditions(
     return features.with_conditions(series, *load_tables(spark, data_dir, *_CONTEXT), country)
 
 
+def _with_coming_hours(series: DataFrame, horizon: int) -> DataFrame:
+    """A series and the hours after it, which have a ``step`` instead of a demand."""
+    ahead = with_steps(series.groupBy(*ZONE).agg(F.max("hour").alias("last_hour")), horizon)
+    return union_all([series, ahead.drop("last_hour")])
+
+
 def demand_lags(spark: SparkSession, data_dir: str, target: str = "requests") -> DataFrame:
     """Each zone's hourly demand beside that of an hour, a day and a week earlier."""
     return features.with_lags(_series(spark, data_dir, target))
@@ -88,9 +96,13 @@ def forecast_ets(
     data_dir: str,
     target: str = "requests",
     horizon: int = settings.FORECAST_HORIZON,
+    period: int = times.HOURS_PER_DAY,
+    trend: smoothing.Mode = "add",
+    seasonal: smoothing.Mode = "add",
 ) -> DataFrame:
     """The next 24 hours by Holt-Winters smoothing, with each zone's optimized weights."""
-    return smoothing.forecast(_series(spark, data_dir, target), ZONE, horizon)
+    series = _series(spark, data_dir, target)
+    return smoothing.forecast(series, ZONE, horizon, period=period, trend=trend, seasonal=seasonal)
 
 
 def forecast_baselines(
@@ -105,9 +117,14 @@ def forecast_baselines(
     return baselines.all_baselines(_series(spark, data_dir, target), model_path, ZONE, horizon)
 
 
-def additive_fit(spark: SparkSession, data_dir: str, target: str = "requests") -> DataFrame:
+def additive_fit(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "requests",
+    terms: additive.Terms = additive.Terms(),
+) -> DataFrame:
     """Each zone's trend-plus-cycles model: current level and slope, waves and noise."""
-    return additive.fit(_series(spark, data_dir, target))
+    return additive.fit(_series(spark, data_dir, target), ZONE, **terms.options())
 
 
 def additive_forecast(
@@ -116,10 +133,13 @@ def additive_forecast(
     output_dir: str | None = None,
     target: str = "requests",
     horizon: int = settings.FORECAST_HORIZON,
+    terms: additive.Terms = additive.Terms(),
+    interval_width: float = 0.8,
 ) -> DataFrame:
     """Store a trend-plus-cycles model per zone, and forecast from it with an 80% band."""
     model_path = f"{output_folder(spark, output_dir)}/models/additive"
-    return additive.predict(store(additive_fit(spark, data_dir, target), model_path), ZONE, horizon)
+    models = store(additive_fit(spark, data_dir, target, terms), model_path)
+    return additive.predict(models, ZONE, horizon, interval_width)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -277,9 +297,7 @@ def forecast_best_model(
     folds: int = settings.BACKTEST_FOLDS,
 ) -> DataFrame:
     """Backtest all five forecasters per zone, then refit, store and publish each zone's best."""
-    series = _series(spark, data_dir, target)
-    ahead = with_steps(series.groupBy(*ZONE).agg(F.max("hour").alias("last_hour")), horizon)
-    hours = union_all([series, ahead.drop("last_hour")])
+    hours = _with_coming_hours(_series(spark, data_dir, target), horizon)
     hours = checkpoint(features.with_conditions(hours, *load_tables(spark, data_dir, *_CONTEXT)))
     past, coming = hours.where(F.col("step").isNull()).drop("step"), hours.dropna(subset="step")
     return selection.publish_best(
@@ -291,6 +309,53 @@ def forecast_best_model(
     )
 
 
+def tune_forecast_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: tuning.Grid = tuning.USUAL_GRID,
+    trees: TreeSettings = TreeSettings(),
+    target: str = "requests",
+    horizon: int = settings.FORECAST_HORIZON,
+    folds: int = settings.BACKTEST_FOLDS,
+) -> DataFrame:
+    """Backtest candidate settings of the learned models, and store each zone's best of each model.
+
+    For the options that a ``grid`` may name, see :func:`~ridegauge.forecasting.tuning.settings_of`.
+    """
+    candidates, folder = tuning.settings_of(grid, trees), output_folder(spark, output_dir)
+    series = _conditions(spark, data_dir, target)
+    scores = tuning.tune(series, candidates, f"{folder}/tuning", ZONE, folds, horizon)
+    return scores.select(*ZONE, "model", "setting", "mae", "rmse", "is_best")
+
+
+def forecast_bands(
+    spark: SparkSession,
+    data_dir: str,
+    models: tuple[str, ...] = ("naive", "rolling_avg"),
+    level: float = 0.95,
+    horizon: int = settings.FORECAST_HORIZON,
+    backtest_days: int = settings.BACKTEST_FOLDS,
+    checked_days: int = 1,
+    trees: TreeSettings = TreeSettings(),
+    target: str = "requests",
+) -> DataFrame:
+    """Each zone's next day with a band from the model's own errors, checked on the last day.
+
+    ``models`` may name any of naive, rolling_avg, ets, additive and gbt. A day is one ``horizon``.
+    """
+    known = selection.candidates(trees)
+    if not models or not set(models) <= known.keys():
+        raise ValueError(f"the models must be among {', '.join(known)}")
+    hours = _with_coming_hours(_series(spark, data_dir, target), horizon).drop("step")
+    if "gbt" in models:
+        hours = features.with_conditions(hours, *load_tables(spark, data_dir, *_CONTEXT))
+    chosen = {name: known[name] for name in models}
+    return bands.conformal_forecasts(
+        hours, chosen, ZONE, horizon, level, backtest_days, checked_days
+    )
+
+
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of predicting every hour by the same hour a week earlier, per zone and overall."""
     return evaluation.errors_with_total(evaluation.lagged_predictions(_series(spark, data_dir)))
