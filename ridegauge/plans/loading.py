@@ -3,22 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegauge import settings
+from ridegauge.functions.numeric import with_finite_numbers
 from ridegauge.operators import cleaning, constraints, privacy
 from ridegauge.operators.joins import union_all
 from ridegauge.operators.versions import one_per_key
 from ridegauge.operators.weather import CONDITIONS
 from ridegauge.runtime import output_folder, run_together
+from ridegauge.sources.csv_chunks import load_in_chunks
 from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts
-from ridegauge.sources.schemas import DRIVERS, TRIP_COLUMNS, TRIPS, TableSpec
+from ridegauge.sources.schemas import (
+    DRIVERS,
+    LOCAL_EVENTS,
+    SURGE_EVENTS,
+    TRIP_COLUMNS,
+    TRIPS,
+    TableSpec,
+)
 from ridegauge.sources.screened import store_screened
 from ridegauge.sources.tables import store
 from ridegauge.sources.trip_csv import parse_trip_lines
-from ridegauge.warehouse import etl, ingest, reporting
-
-
-def _require_own_folder(warehouse: str, data_dir: str) -> None:
-    if warehouse == str(data_dir).rstrip("/"):
-        raise ValueError("the warehouse needs its own folder, or it could overwrite its input")
+from ridegauge.warehouse import audit, deliveries, etl, ingest, publishing, reporting
+from ridegauge.warehouse.stages import require_own_folder
 
 
 def load_trip_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,6 +34,39 @@ def load_trip_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored.accepted.select("line_id", *TRIP_COLUMNS)
 
 
+def load_csv_chunked(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chunk_bytes: int | None = None,
+) -> DataFrame:
+    """Store a very large ``trips.csv`` as the typed ``trips.parquet``, read chunk by chunk."""
+    path, table = f"{data_dir}/trips.csv", f"{output_folder(spark, output_dir)}/trips.parquet"
+    return load_in_chunks(spark, path, TRIPS.schema, table, chunk_bytes, with_finite_numbers)
+
+
+def append_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append new deliveries of surge periods and local events, with ids that go on from before.
+
+    A delivery is a Parquet file or folder ``deliveries/<table>/<number>`` in the data folder.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def append(spec: TableSpec) -> DataFrame:
+        table = deliveries.SerialTable(spark, f"{folder}/{spec.name}", spec)
+        deliveries.append_waiting(spark, f"{data_dir}/deliveries/{spec.name}", table)
+        return table.read().select(
+            F.lit(spec.name).alias("table_name"),
+            "delivery",
+            F.col(table.id_column).alias("serial_id"),
+            *("city", "zone_id", "start_time", "end_time"),
+        )
+
+    return union_all(run_together(spark, append, (SURGE_EVENTS, LOCAL_EVENTS)))
+
+
 def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each trip once with normalized codes, and impossible trips with their reason."""
     trips = one_per_key(load_table(spark, data_dir, "trips").select(*TRIP_COLUMNS), TRIPS.key)
@@ -64,12 +103,24 @@ def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.count_violations(load_warehouse_extracts(spark, data_dir))
 
 
+def audited_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_share: float = 1.0
+) -> DataFrame:
+    """Store the seven extracts as they are, counting the rows that break a rule while they pass.
+
+    The job fails if a rule is broken by more than ``max_share`` of a table's rows.
+    """
+    folder = output_folder(spark, output_dir)
+    require_own_folder(folder, data_dir)
+    return audit.load_audited(spark, load_warehouse_extracts(spark, data_dir), folder, max_share)
+
+
 def warehouse_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the seven extracts into tables that meet all constraints, accounting for every row."""
     folder = output_folder(spark, output_dir)
-    _require_own_folder(folder, data_dir)
+    require_own_folder(folder, data_dir)
     extracts = load_warehouse_extracts(spark, data_dir)
     stored = ingest.ingest(spark, extracts, folder)
     return ingest.ingest_report(extracts, stored)
@@ -80,7 +131,7 @@ def warehouse_report_run(
 ) -> DataFrame:
     """Load the warehouse, then store snapshots, CSV extracts and a daily overview of its rows."""
     folder = output_folder(spark, output_dir)
-    _require_own_folder(f"{folder}/warehouse", data_dir)
+    require_own_folder(f"{folder}/warehouse", data_dir)
     return reporting.run_reports(spark, data_dir, folder)
 
 
@@ -113,3 +164,26 @@ def mask_coordinates(
         "dropoff_lat",
         "dropoff_lon",
     )
+
+
+def publish_private_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = settings.SEED,
+    keep_cells: bool = True,
+) -> DataFrame:
+    """Write the seven tables as files to share, and list their hashed ids and masked points."""
+    folder, tables = output_folder(spark, output_dir), load_warehouse_extracts(spark, data_dir)
+    require_own_folder(folder, data_dir)
+    cell_zones = load_table(spark, data_dir, "cell_zones")
+    private = publishing.private_tables(tables, cell_zones, seed, keep_cells)
+    published = publishing.publish(spark, private, tables, folder)
+    listed = union_all(
+        published[spec.name]
+        .withColumnsRenamed({spec.month_of: "event_time", "pickup_lat": "lat", "pickup_lon": "lon"})
+        .withColumn("table_name", F.lit(spec.name))
+        for spec in (TRIPS, DRIVERS)
+    )
+    points = "zone_id", "lat", "lon", "dropoff_lat", "dropoff_lon"
+    return listed.select("table_name", "trip_id", "event_time", *privacy.PERSONAL_IDS, *points)

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from ridegauge.operators import demand, supply
 from ridegauge.operators.joins import union_all
-from ridegauge.runtime import output_folder, run_together
+from ridegauge.runtime import output_folder, run_together, side_session
 from ridegauge.sources import files
 from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts, table_path
 from ridegauge.sources.schemas import DRIVERS, TRIP_COLUMNS, TRIPS, TableSpec
 from ridegauge.sources.tables import store
 from ridegauge.streaming.feeds import follow_extract
 from ridegauge.streaming.runner import StreamJob
-from ridegauge.warehouse import catalog, exports, layout
+from ridegauge.warehouse import catalog, exports, layout, reports
 from ridegauge.warehouse.corrections import CurrentTrips, DemandSnapshot, as_originals
-from ridegauge.warehouse.stages import fingerprint
+from ridegauge.warehouse.stages import fingerprint, require_own_folder
+from ridegauge.warehouse.supply_sets import SupplySnapshot
 
 
 def write_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,6 +109,16 @@ def refresh_hourly_demand(
     return _keep_current(spark, data_dir, folder, open_snapshot).drop(*layout.BY_DAY)
 
 
+def refresh_hourly_supply(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge each delivery of driver reports into the supply snapshot, without the earlier ones."""
+    folder = f"{output_folder(spark, output_dir)}/refreshed_supply"
+    snapshot, reports = SupplySnapshot(spark, folder), follow_extract(spark, data_dir, "drivers")
+    StreamJob(reports, snapshot.table, snapshot.merge).catch_up(f"{folder}/progress")
+    return snapshot.read()
+
+
 def register_sql_views(
     spark: SparkSession,
     data_dir: str,
@@ -116,11 +127,29 @@ def register_sql_views(
 ) -> DataFrame:
     """Set up the tables and views for SQL users, and count each view's rows through SQL."""
     tables = load_warehouse_extracts(spark, data_dir)
+    if files.exists(spark, table_path(spark, data_dir, "cell_zones")):
+        tables["cell_zones"] = load_table(spark, data_dir, "cell_zones")
     views = catalog.register_views(spark, tables, output_folder(spark, output_dir), as_of)
     counts = (f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in views)
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def sql_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Store the SQL warehouse, reopen it in a new session, and write the twelve reports by SQL."""
+    folder = output_folder(spark, output_dir)
+    require_own_folder(warehouse := f"{folder}/sql_warehouse", data_dir)
+    catalog.store_warehouse(spark, data_dir, warehouse)
+    later = side_session(spark)
+    catalog.open_warehouse(later, warehouse, as_of)
+    reports.write_reports(later, f"{folder}/reports", as_of)
+    return reports.control_totals(spark, f"{folder}/reports")
+
+
 def export_summaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
