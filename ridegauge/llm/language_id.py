@@ -7,26 +7,33 @@ An n-gram is one integer: a 1 bit, then its bytes with the latest last. Its cont
 ``gram >> 8``, and the empty context is 1.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.llm.common import arrays, tasks
+from ridegauge.llm.common import arrays, frames, tasks
 from ridegauge.llm.common.scratch import Scratch
+from ridegauge.operators.joins import join_lookup
+from ridegauge.runtime import Limit, checkpoint
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 MAX_ORDER = 6
-MAX_LANGUAGES = 1000
+GRAMS_PER_BLOCK = Limit("spark.ridegauge.llm.gramsPerBlock", 3_000_000)
+
+# A language counts as at least so many n-grams, which bounds the trees of a block too.
+_LEAST_GRAMS = 1000
 
 # Stands before each text as the context of its first bytes. UTF-8 never has this byte.
 _PADDING = b"\xff"
 _BYTES_PER_STEP = 512 * 1024
-_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_VERDICT = "struct<bits:double,lang:string,odds:double>"
 
 
 def _suffix(grams: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -87,8 +94,8 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+class Forest:
+    """A context tree for each of some languages, in the order of their names."""
 
     order: int
     trees: dict[str, ContextTree]
@@ -105,35 +112,53 @@ class LanguageModel:
         return bits
 
 
-def fit_languages(
-    labelled: DataFrame, order: int = 4, sample_size: int = 20_000, max_grams: int = 2_000_000
-) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of rows that have both; repeated rows count again.
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``counts`` of all n-grams, as rows of ``lang``, ``gram`` and ``n``.
+
+    Store that table to use the model again. It reaches the tasks in blocks of whole languages.
+    """
+
+    order: int
+    counts: DataFrame
+
+    def blocks(self) -> list[tuple[str, str]]:
+        """The first and last name of each block of up to ``spark.ridegauge.llm.gramsPerBlock``."""
+        limit, blocks, load = GRAMS_PER_BLOCK.value(self.counts.sparkSession), [], 0
+        for lang, size in self.counts.groupBy("lang").count().orderBy("lang").toLocalIterator():
+            load += (size := max(size, _LEAST_GRAMS))
+            if blocks and load <= limit:
+                blocks[-1] = blocks[-1][0], lang
+            else:
+                blocks.append((lang, lang))
+                load = size
+        return blocks
+
+    def forest(self, first: str, last: str) -> Forest:
+        """The trees of the languages from one name through another."""
+        counts = self.counts.where(F.col("lang").between(first, last)).toArrow().to_pandas()
+        trees = {
+            lang: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy())
+            for lang, rows in counts.sort_values("gram").groupby("lang")
+        }
+        return Forest(self.order, trees)
+
+
+def fit_languages(labelled: DataFrame, order: int = 4, sample_size: int = 20_000) -> LanguageModel:
+    """Learn from the rows that have a ``lang`` and a ``text``; repeated rows count again.
 
     Contexts are up to ``order`` bytes long. Of a language with more than ``sample_size`` texts,
-    about that many are chosen by their hash. The languages share ``max_grams`` n-grams equally,
-    which bounds the model: a language that has more loses its rarest, and with them its deepest
-    contexts. Without any labelled text the model knows no language.
+    about that many are chosen by their hash. Every n-gram of those whole texts is kept, and there
+    may be any number of languages. Rows with a null or empty text have no effect at all. Without
+    any labelled text the model knows no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
-    texts = labelled.select(F.col("lang").cast("string"), "text").toDF("lang", "text").dropna()
-    sizes = labelled.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna()
-    sizes = sizes.limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
-    spark = labelled.sparkSession
-    sample = texts.join(F.broadcast(spark.createDataFrame(sizes)), "lang")
-    sample = sample.where(F.pmod(F.xxhash64("text"), "count") < sample_size).drop("count")
-    with Scratch(spark) as scratch:
-        counts = scratch.save(_count_grams(sample, order))
-        frequent = _most_frequent(counts, max_grams // max(len(sizes), 1)).toArrow().to_pandas()
-    trees = {
-        lang: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy())
-        for lang, rows in frequent.sort_values("gram").groupby("lang")
-    }
-    return LanguageModel(order, trees)
+    texts = labelled.select(F.col("lang").cast("string"), "text").toDF("lang", "text")
+    texts = texts.where(F.col("lang").isNotNull() & (F.col("text") != ""))
+    sized = join_lookup(texts, texts.groupBy("lang").count(), ["lang"])
+    sample = sized.where(F.pmod(F.xxhash64("text"), "count") < sample_size).drop("count")
+    return LanguageModel(order, checkpoint(_count_grams(sample, order)))
 
 
 def _count_grams(texts: DataFrame, order: int) -> DataFrame:
@@ -160,37 +185,59 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     return summed(longest.withColumn("gram", F.explode(suffixes)))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` n-grams per language, cut at a count so that all their suffixes stay."""
-    histogram = counts.groupBy("lang", "n").count()
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    fitting = histogram.withColumn("so_far", so_far).where(F.col("so_far") <= limit)
-    floors = fitting.groupBy("lang").agg(F.min("n").alias("floor"))
-    return counts.join(F.broadcast(floors), "lang").where("n >= floor").drop("floor")
-
-
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and its ``bits_per_byte``, from each whole text alone.
 
     The score is the language's posterior probability under equal priors. Of languages that tie,
     the first by name wins. A text that is null or has no letter is ``und``, with score 0 and null
-    bits, and so is every text if the model knows no language. Nothing is shuffled.
+    bits, and so is every text if the model knows no language. A long text is coded step by step.
+
+    With one block of languages nothing is shuffled. With several, the texts are scanned for each,
+    and only the blocks' verdicts are stored and joined back.
     """
-    shared = tasks.share(documents.sparkSession, model)
-    names = pa.array([*model.trees, UNDETERMINED])
+    blocks, verdicts = model.blocks() or [("", "")], frames.unused_name()
+    if len(blocks) == 1:
+        judged = _with_verdict(documents, model.forest(*blocks[0]), verdicts)
+        judged = judged.withColumn(verdicts, F.array(verdicts))
+    else:
+        judged = _with_verdicts(documents, (model.forest(*block) for block in blocks), verdicts)
+
+    def add_odds(total: Column, verdict: Column) -> Column:
+        return total + verdict["odds"] * F.pow(2.0, best["bits"] - verdict["bits"])
+
+    best = F.array_min(verdicts)
+    prediction = {
+        "lang_pred": F.coalesce(best["lang"], F.lit(UNDETERMINED)),
+        "score": F.coalesce(1 / F.aggregate(verdicts, F.lit(0.0), add_odds), F.lit(0.0)),
+        "bits_per_byte": best["bits"] / F.octet_length("text"),
+    }
+    decided = judged.withColumn(verdicts, F.when(F.col("text").rlike(LETTER), F.col(verdicts)))
+    return decided.withColumns(prediction).drop(verdicts)
+
+
+def _with_verdict(rows: DataFrame, forest: Forest, name: str) -> DataFrame:
+    """Add the fewest ``bits``, their ``lang``, and the ``odds`` of all the trees against that."""
+    shared, names = tasks.share(rows.sparkSession, forest), pa.array(list(forest.trees))
 
-    def predict(texts: pa.Array, has_letter: pa.Array) -> list:
+    def judge(texts: pa.Array) -> list:
+        if not len(names):
+            return [[None] * len(texts)]
         bits = shared.value.code_lengths(texts)
-        decided = has_letter.fill_null(False).to_numpy(zero_copy_only=False) & (bits.shape[1] > 0)
-        best = bits.argmin(axis=1) if bits.shape[1] else 0
-        least = bits.min(axis=1, initial=np.inf)
-        odds = np.maximum(np.exp2(least[:, None] - bits).sum(axis=1), 1)
-        return [
-            names.take(np.where(decided, best, len(names) - 1)),
-            np.where(decided, 1 / odds, 0.0),
-            pa.array(least / np.maximum(tasks.sizes_of(texts), 1), mask=~decided),
-        ]
-
-    # The test for letters travels in the column that the prediction then replaces.
-    tested = documents.withColumn("lang_pred", F.col("text").rlike(r"\p{L}"))
-    return tasks.annotate(tested, ["text", "lang_pred"], predict, _PREDICTION)
+        least = bits.min(axis=1)
+        fields = least, names.take(bits.argmin(axis=1)), np.exp2(least[:, None] - bits).sum(axis=1)
+        return [pa.StructArray.from_arrays(fields, ["bits", "lang", "odds"])]
+
+    return tasks.annotate(rows, ["text"], judge, f"{name} {_VERDICT}")
+
+
+def _with_verdicts(documents: DataFrame, forests: Iterable[Forest], name: str) -> DataFrame:
+    key = frames.unused_name()
+    keyed = documents.withColumn(key, F.unhex(F.sha2("text", 256)))
+    with Scratch(documents.sparkSession) as scratch:
+        stored = scratch.new_path()
+        for forest in forests:
+            judged = _with_verdict(keyed.select(key, "text"), forest, name).drop("text")
+            judged.dropDuplicates([key]).write.parquet(stored, mode="append")
+        verdicts = documents.sparkSession.read.parquet(stored).groupBy(key)
+        listed = scratch.keep(verdicts.agg(F.sort_array(F.collect_list(name)).alias(name)))
+    return keyed.join(listed, key, "left").drop(key)

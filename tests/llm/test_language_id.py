@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from ridegauge.llm import language_id
-from ridegauge.llm.language_id import fit_languages, identify_languages
+from ridegauge.llm.language_id import GRAMS_PER_BLOCK, fit_languages, identify_languages
 from tests.llm.corpus import by_id, prose, table
 
 ALPHABETS = {"aa": "aeilmn", "bb": "aekrstü"}
@@ -53,14 +53,14 @@ def test_code_lengths_are_exact(spark, monkeypatch, order):
         ]
         for text in texts
     ]
-    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(wanted))
+    assert model.forest("aa", "bb").code_lengths(pa.array(texts)) == pytest.approx(np.array(wanted))
 
 
-def test_a_sampled_and_pruned_model_is_still_a_distribution_and_still_right(spark):
-    model = fit_languages(table(spark, TRAINING), sample_size=6, max_grams=400)
+def test_a_sampled_model_is_still_a_distribution_and_still_right(spark):
+    model = fit_languages(table(spark, TRAINING), sample_size=6)
     for context in (b"\xff" * 4, b"ae a", b"zzzz"):
         grams = int.from_bytes(b"\1" + context + b"\0", "big") + np.arange(256)
-        for tree in model.trees.values():
+        for tree in model.forest("aa", "bb").trees.values():
             assert np.exp2(-tree.code_lengths(grams, 4)).sum() == pytest.approx(1)
 
     texts = [prose(20, "test", letters) for letters in ALPHABETS.values()] + [None, "", "1 + 2"]
@@ -76,3 +76,31 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
     assert (row.lang_pred, row.score) == ("xx", 0.5)
     nothing = fit_languages(table(spark, [(1, "text", None), (2, None, "xx"), (3, "", "yy")]))
     assert identify_languages(twins, nothing).first()[-3:] == ("und", 0, None)
+
+
+def test_rows_without_text_change_nothing(spark):
+    labels = "if(id < 2000, concat('junk', id), 'aa')"
+    textless = spark.range(50_000).selectExpr("id", "if(id % 2 = 0, '', NULL)", labels, "''", "0")
+    plain, padded = (
+        sorted(fit_languages(rows, sample_size=10).counts.collect())
+        for rows in (table(spark, TRAINING), table(spark, TRAINING).union(textless))
+    )
+    assert plain == padded
+
+
+@pytest.mark.parametrize(("grams_per_block", "blocks"), [(10**7, 1), (400_000, 3)])
+def test_any_number_of_languages_is_scored_exactly_in_any_blocks(spark, grams_per_block, blocks):
+    session = spark.newSession()
+    session.conf.set(GRAMS_PER_BLOCK.setting, grams_per_block)
+    samples = {f"l{number:04}": prose(3, number % 1000, "abc") for number in range(1100)}
+    model = fit_languages(table(session, [(0, text, lang) for lang, text in samples.items()]))
+    texts = [samples["l0007"], samples["l0900"], "cab", "cab", "12", None]
+    found = by_id(identify_languages(table(session, enumerate(texts)), model))
+    assert len(model.blocks()) == blocks
+    for number, text in enumerate(texts[:4]):
+        bits = {lang: plain_code_length([sample], text, 4) for lang, sample in samples.items()}
+        least = min(bits.values())
+        score = 1 / sum(2 ** (least - length) for length in bits.values())
+        assert bits[found[number].lang_pred] == pytest.approx(least)
+        assert found[number][-2:] == pytest.approx((score, least / len(text)))
+    assert found[0].lang_pred == "l0007" and found[4][-3:] == found[5][-3:] == ("und", 0, None)
