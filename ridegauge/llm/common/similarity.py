@@ -6,10 +6,10 @@ that collide and are not yet connected, and gives one link for each merge.
 
 1. The anchor is a bucket's smallest item. Most anchors need one tile, which settles their buckets.
    The members under a busy anchor are cut into blocks, and each block meets the anchor.
-2. Cut buckets that still span several components are filed under the largest of these. The blocks
-   outside it meet all other blocks, so a large group of near copies is never compared with itself.
-   Nor are the many texts that collide through one common passage: a count of their shingles shows
-   beforehand that they share too few for any link.
+2. Cut buckets that still span several components hold texts that are alike but not quite enough,
+   as those made from one template. These are filed anew by their rarest shingles, under exact
+   prefix, length and position filters, which rule most of them out and lose no link. The rest
+   meet block by block, as hashes. A large group of near copies is never compared with itself.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -91,25 +91,33 @@ def similar_components(
     texts = fetch_texts(distinct_ids(members, "item"))
     texts = scratch.save(texts.withColumn("size", F.octet_length("text")))
 
-    blocks = scratch.save(_cut_into_blocks(members, texts))
-    links = _verify(blocks, texts, banding, all_blocks=False)
+    def hash_texts(batch: pa.RecordBatch) -> tuple:
+        sets = _shingle_sets(batch["text"], banding)
+        return sets.sizes(), sets.split()
+
+    blocks = scratch.save(_cut_into_blocks(members, texts, _is_anchored()))
+    links = _verify(blocks, texts, hash_texts, banding.percent, all_blocks=False)
     components = connected_components(links.unionByName(copies), scratch)
 
     unsettled = blocks.where((F.col("outer_blocks") > 1) & (F.col("item") != F.col("anchor")))
     if unsettled.isEmpty():
         return components
-    labelled = unsettled.select("item", "bands").join(components, "item", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "item"))
-    weighed = scratch.save(with_totals(labelled, ["component"], weight=F.count("*")))
-    hopeful = scratch.save(_within_reach(weighed, texts, banding))
-    members = scratch.save(_by_anchor(_open_buckets(hopeful)))
-    links = _verify(_cut_into_blocks(members, texts), texts, banding, all_blocks=True)
+    undecided = scratch.save(_in_open_buckets(unsettled, components))
+    links = _link_by_rare_shingles(undecided, texts, banding, scratch)
     return merge_components(components, connected_components(links, scratch))
 
 
-def _by_anchor(collisions: DataFrame) -> DataFrame:
+def _is_anchored() -> Column:
+    return F.col("component") == F.col("anchor")
+
+
+def _several_components() -> Column:
+    return F.min("component") < F.max("component")
+
+
+def _by_anchor(collisions: DataFrame, *more: Column) -> DataFrame:
     members = collisions.groupBy("anchor", "item", "component")
-    return members.agg(F.collect_list("band").alias("bands"))
+    return members.agg(F.collect_list("band").alias("bands"), *more)
 
 
 def _shingle_sets(texts: pa.Array, banding: Banding) -> Sets:
@@ -117,43 +125,98 @@ def _shingle_sets(texts: pa.Array, banding: Banding) -> Sets:
     return words.shingle_sets(words.bounds[:-1], words.counts, banding.shingle_words)
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """The members that share enough shingles for a link with all other components together."""
+def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``(item, component)`` for the members that still collide with another component."""
+    labelled = members.select("item", "bands").join(components, "item", "left")
+    component = F.coalesce("component", "item").alias("component")
+    keyed = labelled.select("item", component, F.explode("bands").alias("band"))
+    return with_totals(keyed, ["band"], _several_components()).drop("band").distinct()
+
+
+def _link_by_rare_shingles(
+    items: DataFrame, texts: DataFrame, banding: Banding, scratch: Scratch
+) -> DataFrame:
+    """All links between the components of some items, from tiles of their shared shingles."""
+    ranked = scratch.save(_rank_shingles(items, texts, banding, scratch))
+    members = _by_anchor(_prefix_buckets(ranked, banding.percent), F.max("leads").alias("leads"))
+    # Neither the anchor's component nor the members that never lead need meet among themselves.
+    follows = ~F.col("leads")
+    most_follow = F.count_if(follows) > F.count_if(_is_anchored())
+    members = with_totals(scratch.save(members), ["anchor"], most_follow=most_follow)
+    is_core = F.when(F.col("most_follow"), follows).otherwise(_is_anchored())
+
+    def unpack(batch: pa.RecordBatch) -> tuple:
+        return batch["n"].to_numpy(), batch["shingles"].to_numpy(zero_copy_only=False)
+
+    sets = ranked.select("item", "n", "shingles", (8 * F.size("shingles")).alias("size"))
+    blocks = scratch.save(_cut_into_blocks(members, sets, is_core))
+    return _verify(blocks, sets, unpack, banding.percent, all_blocks=True)
+
+
+def _rank_shingles(
+    items: DataFrame, texts: DataFrame, banding: Banding, scratch: Scratch
+) -> DataFrame:
+    """Each set's size ``n``, and its ``shingles`` that other components have too, rarest first.
+
+    A set with too few of them for any link is left out.
+    """
 
     def list_shingles(batch: pa.RecordBatch) -> list:
         sets = _shingle_sets(batch["text"], banding)
-        rows = np.repeat(np.arange(len(batch)), sets.sizes())
-        owners = batch.select(["item", "component"]).take(rows).columns
-        return [*owners, sets.sizes()[rows], sets.values.view(np.int64)]
+        hashes = arrays.as_lists(sets.values.view(np.int64), sets.bounds)
+        return [*batch.select(["item", "component", "weight"]).columns, sets.sizes(), hashes]
+
+    weighed = with_totals(items, ["component"], weight=F.count("*")).join(texts, "item")
+    columns = "item long, component long, weight long, n long, hashes array<long>"
+    listed = tasks.map_slices(_spread(weighed, "item"), list_shingles, columns)
+    sets = scratch.save(listed.withColumn("set", F.monotonically_increasing_id()))
+    uses = sets.select("set", "component", F.explode("hashes").alias("hash"))
+    shared = with_totals(uses, ["hash"], _several_components(), holders=F.count("*"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "hash")))["hash"]
+    ranked = _spread(shared, "set").groupBy("set").agg(by_rarity.alias("shingles"))
+    enough = 100 * F.size("shingles").cast("long") >= banding.percent * F.col("n")
+    return ranked.join(sets.drop("hashes"), "set").where(enough)
+
 
-    once = members.select("item", "component").distinct().join(texts, "item")
-    shingles = tasks.map_slices(once, list_shingles, "item long, component long, n long, hash long")
-    shared = with_totals(shingles, ["hash"], F.min("component") < F.max("component"))
-    counts = shared.groupBy("item", "n").count()
-    enough = counts.where(100 * F.col("count") >= banding.percent * F.col("n"))
-    return members.join(enough, "item", "left_semi")
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Similar sets compress so well that adaptive execution would give them all to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The collisions in buckets of several components, anchored at the largest component."""
+def _prefix_buckets(ranked: DataFrame, percent: int) -> DataFrame:
+    """File each set under every shingle that can be the rarest one it shares with a similar set.
+
+    From that shingle on, a set has only so many left to share, which bounds the size of a partner:
+    its ``reach`` (Xiao et al., 2008). The smaller of two partners reaches at least its own size,
+    and ``leads``. So a bucket keeps only its leaders and whom they can be partners with.
+    """
+    n, reach, leads = F.col("n"), F.col("reach"), F.col("leads")
+    sized = ranked.withColumn("shared", F.size("shingles").cast("long"))
+    prefix = F.slice("shingles", 1, (F.col("shared") - F.ceil(n * percent / 100) + 1).cast("int"))
+    filed = (
+        sized.select("*", F.posexplode(prefix).alias("place", "band"))
+        .withColumn("reach", F.expr(f"(shared - place) * {100 + percent} div {percent} - n"))
+        .select("item", "component", "weight", "band", n, reach, (n <= reach).alias("leads"))
+    )
+    bounds = {"least_n": F.min(F.when(leads, n)), "most_reach": F.max(F.when(leads, reach))}
+    led = with_totals(filed, ["band"], F.max(leads) & _several_components(), **bounds)
     return with_totals(
-        members.select("item", "component", "weight", F.explode("bands").alias("band")),
+        led.where((F.col("least_n") <= reach) & (n <= F.col("most_reach"))),
         ["band"],
-        F.min("component") < F.max("component"),
+        _several_components(),
         anchor=F.max(F.struct("weight", "component"))["component"],
     )
 
 
-def _cut_into_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Number the blocks under each anchor: first those of its own component, then the others."""
-    is_core = F.col("component") == F.col("anchor")
+def _cut_into_blocks(members: DataFrame, sets: DataFrame, is_core: Column) -> DataFrame:
+    """Number the blocks under each anchor: first those of its core, then the outer ones."""
     block_bytes = BLOCK_BYTES.value(members.sparkSession)
 
     def blocks_for(chosen: Column) -> Column:
         load = F.sum(F.when(chosen, F.greatest("size", F.lit(_LEAST_BYTES))))
         return F.least(F.ceil(load / block_bytes), F.count_if(chosen))
 
-    sized = members.join(texts.groupBy("item").agg(F.sum("size").alias("size")), "item")
+    sized = members.join(sets.groupBy("item").agg(F.sum("size").alias("size")), "item")
     counted = with_totals(
         sized, ["anchor"], core_blocks=blocks_for(is_core), outer_blocks=blocks_for(~is_core)
     )
@@ -163,48 +226,63 @@ def _cut_into_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     return counted.withColumn("block", block).drop("size")
 
 
-def _verify(blocks: DataFrame, texts: DataFrame, banding: Banding, all_blocks: bool) -> DataFrame:
-    """Links between components, from tiles of an outer block and a core block, or any other."""
+def _tiles(blocks: DataFrame, all_blocks: bool) -> DataFrame:
+    """Repeat each member for every ``tile`` of an outer block and a core block, or any other."""
     block, core_blocks = F.col("block"), F.col("core_blocks")
     last = core_blocks + F.col("outer_blocks") - 1
     partners = F.when(block < core_blocks, F.sequence(core_blocks, last)).otherwise(
         F.array_remove(F.sequence(F.lit(0), last if all_blocks else core_blocks - 1), block)
     )
     tile = F.xxhash64("anchor", F.least(block, "partner"), F.greatest(block, "partner"))
-    placed = blocks.join(texts, "item").withColumn("partner", F.explode(partners))
-    tiles = placed.select(tile.alias("tile"), "component", "bands", "text")
+    return blocks.withColumn("partner", F.explode(partners)).withColumn("tile", tile)
+
+
+def _verify(
+    blocks: DataFrame,
+    sets: DataFrame,
+    read: Callable[[pa.RecordBatch], tuple],
+    percent: int,
+    all_blocks: bool,
+) -> DataFrame:
+    """Links between the components in each tile.
+
+    ``sets`` has an ``item``, its ``size`` in bytes, and columns from which ``read`` gives the size
+    of each set and at least those of its shingles that another component can have.
+    """
+    payload = sets.drop("item").columns
+    tiles = _tiles(blocks.join(sets, "item"), all_blocks)
 
     def read_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in tasks.slices(batches):
-            sets = _shingle_sets(batch["text"], banding)
+        for batch in tasks.slices(batches, by="size"):
             columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
-            yield from zip(*columns, sets.split())
+            yield from zip(*columns, *read(batch))
 
     def link_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_tile = (list(zip(*rows)) for _, rows in groupby(read_members(batches), itemgetter(0)))
-        links = (link for _, *members in by_tile for link in _link(*members, banding.percent))
+        links = (link for _, *members in by_tile for link in _link(*members, percent))
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(some).T), names=["item", "component"])
 
-    gathered = tiles.repartition("tile").sortWithinPartitions("tile")
-    return gathered.mapInArrow(link_tiles, "item long, component long")
+    gathered = _spread(tiles.select("tile", "component", "bands", *payload), "tile")
+    return gathered.sortWithinPartitions("tile").mapInArrow(link_tiles, "item long, component long")
 
 
 def _link(
     components: Sequence[int],
     bands: Sequence[np.ndarray],
+    sizes: Sequence[int],
     shingles: Sequence[np.ndarray],
     percent: int,
 ) -> Iterator[tuple[int, int]]:
     """Merge the members of a tile that share a band and whose full sets are similar enough."""
-    labels = np.array(components)
+    labels, sizes = np.array(components), np.array(sizes)
     in_bands, in_shingles = _Overlaps(bands), _Overlaps(shingles)
     for member in range(len(labels) - 1):
         later = slice(member + 1, None)
         apart = labels[later] != labels[member]
         if apart.any() and (candidates := apart & (in_bands.with_later(member) > 0)).any():
             shared = in_shingles.with_later(member)
-            union = in_shingles.sizes[member] + in_shingles.sizes[later] - shared
+            union = sizes[member] + sizes[later] - shared
             similar = candidates & (100 * shared >= percent * union)
             merged = np.append(labels[later][similar], labels[member])
             labels[np.isin(labels, merged)] = merged.min()
@@ -215,8 +293,7 @@ class _Overlaps:
     """Intersection sizes among some non-empty sets, for one set against all later ones at once."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
-        self.sizes = np.array([len(members) for members in sets])
-        self._bounds = arrays.bounds_of(self.sizes)
+        self._bounds = arrays.bounds_of([len(members) for members in sets])
         self._codes, distinct = pd.factorize(np.concatenate(sets))
         self._marks = np.zeros(len(distinct), np.int64)
 

@@ -70,3 +70,32 @@ def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(tight_s
     result = find_near_duplicates(table(tight_spark, enumerate(texts)), distinct=True)
     assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert result.where("kept").count() == 100 and compared == [100, 0]
+
+
+def test_twice_as_many_texts_of_one_template_take_about_twice_the_work(spark, monkeypatch):
+    compared, tiles = [], similarity._tiles
+
+    def counting_tiles(*given):
+        compared.append((placed := tiles(*given)).count())
+        return placed
+
+    def work(count: int) -> int:
+        compared.clear()
+        texts = (edited(prose(200, "template"), 4, number) for number in range(count))
+        assert find_near_duplicates(table(spark, enumerate(texts))).count() == count
+        return sum(compared)
+
+    monkeypatch.setattr(similarity, "_tiles", counting_tiles)
+    assert work(4000) < 2.4 * work(2000)
+
+
+def test_no_link_is_lost_among_texts_of_one_template_and_many_lengths(tight_spark):
+    words = prose(130, "template").split()
+    texts = [
+        edited(" ".join(words[number % 7 : 100 + number % 31]), 1 + number % 3, number)
+        for number in range(300)
+    ]
+    wanted = brute_components(dict(enumerate(shingles_of(words_of(text)) for text in texts)), 85)
+    found = by_id(find_near_duplicates(table(tight_spark, enumerate(texts))))
+    assert 150 < len(set(wanted.values())) < 280
+    assert {doc_id: row.component_id for doc_id, row in found.items()} == wanted
