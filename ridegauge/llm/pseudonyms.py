@@ -1,51 +1,35 @@
 """Format-preserving pseudonyms for personal data, in Spark SQL alone.
 
-A validated value is read as numerals, each with its radix, and these are permuted by a keyed
-Feistel network. The pseudonym is a valid value of the same format. Equal values get equal
-pseudonyms in every document, and different values different ones, without any table or shuffle.
+A validated value is permuted by a keyed Feistel network, into a valid value of the same format.
+Equal values get equal pseudonyms in every document, and different values different ones, without
+any table or shuffle.
+
+Numbers often stand beside other numbers, and only validation can tell where one ends. So within a
+stretch of them every run of whole groups is tried, and of the valid ones those are replaced that
+together cover the most.
 """
 
-import re
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.llm.common.frames import let, unused_name
+from ridegauge.functions.logic import let
+from ridegauge.llm.common.frames import unused_name
+from ridegauge.llm.pii_formats import EMAIL, LONGEST_NUMBER, MONTHS, NUMBERS, Format, matches
 
 ROUNDS = 10
 
-# Dates are permuted among the 270 x 270 days from this one, which reach into August 2099.
-FIRST_DAY = date(1900, 1, 1)
-DAY_RADIX = 270
-
-MONTHS = "January February March April May June July August September October November December"
-DATE_LAYOUTS = (
-    "yyyy-MM-dd",
-    "yyyy/MM/dd",
-    "dd.MM.yyyy",
-    "MM/dd/yyyy",
-    "d MMMM yyyy",
-    "MMMM d, yyyy",
-)
-_DATE_FIELDS = {
-    "yyyy": r"19\d\d|20\d\d",
-    "MMMM": MONTHS.replace(" ", "|"),
-    "MM": r"0[1-9]|1[0-2]",
-    "dd": r"0[1-9]|[12]\d|3[01]",
-    "d": r"[12]\d|3[01]|[1-9]",
-}
-_DATE_ENDING = r"(?:(?=T\d)|(?![0-9A-Za-z]))"
-
-# The calling codes of one and two digits. All others have three.
-_CALLING_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-
-# Takes numerals, their radices and a tweak, and gives the permuted numerals.
-Cipher = Callable[[Column, Column, Column], Column]
+# A stretch is a chain of the groups that numbers and dates are made of, with short separators.
+_GROUP = rf"[A-Za-z]*+\d[0-9A-Za-z]*+|(?:[A-Z]{{1,4}}+|{MONTHS.replace(' ', '|')})(?![A-Za-z])"
+_STRETCH = rf"(?<![0-9A-Za-z])[+(]?(?:{_GROUP})(?:[ ().,/+-]{{1,3}}+(?:{_GROUP}))*+"
+_SHORTEST_NUMBER, _CONTEXT = 7, 2
+
+_FINDS = "array<struct<start:int,end:int,kind:string,pseudonym:string>>"
+_REWRITTEN = "struct<text:string,kinds:array<string>>"
+
+# Turns a format and a candidate of it into a pseudonym, or into null.
+Replace = Callable[[Format, Column], Column]
 
 
 def feistel(numerals: Column, radices: Column, key: Column, inverse: bool = False) -> Column:
@@ -77,198 +61,131 @@ def feistel(numerals: Column, radices: Column, key: Column, inverse: bool = Fals
     return let(radices, network)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _refilled(text: Column, pattern: str, parts: Column) -> Column:
-    """The text with the matches of a pattern replaced by the parts, one after another."""
-    pairs = F.zip_with(F.split(text, pattern), parts, lambda gap, part: F.concat_ws("", gap, part))
-    return F.array_join(pairs, "")
+def pseudonymize(documents: DataFrame, key: str, restore: bool = False) -> DataFrame:
+    """Replace personal data in ``text``, and list the kind of each value in ``pii_kinds``.
 
+    Replaced are card numbers that pass the Luhn check, IBANs with the right check digits, possible
+    US social security numbers, IPv4 addresses, phone numbers, real calendar dates from 1900 on in
+    one of ``DATE_LAYOUTS``, and the names in e-mail addresses. The separators of a number stay, and
+    do not affect its pseudonym. Whatever fails validation stays as it is. In a country without
+    ``NATIONAL_DIGITS``, a phone number takes along digits that follow it and are no value.
 
-def _digits(text: Column) -> Column:
-    return _matches(text, r"\d").cast("array<long>")
+    With ``restore``, the same key turns pseudonyms back into the values. A date may then gain or
+    lose leading zeros, and pseudonyms side by side can by chance be read with other borders. The
+    key is part of the query plan, so guard the event log as you do the key.
 
+    Every row is handled on its own, whatever its id or length. Null and empty texts stay, with no
+    kinds.
+    """
+    if not key:
+        raise ValueError("the key must not be empty")
 
-def _permuted_digits(text: Column, cipher: Cipher, tweak: Column) -> Column:
-    radices = F.array_repeat(F.lit(10), F.size(_digits(text)))
-    return _refilled(text, r"\d", cipher(_digits(text), radices, tweak))
+    def replace(format: Format, value: Column) -> Column:
+        def cipher(numerals: Column, radices: Column, tweak: Column) -> Column:
+            tweaked = F.concat(F.lit(f"{key}|{format.kind}|"), tweak)
+            return feistel(numerals, radices, tweaked, restore)
 
+        return format.pseudonym(value, cipher)
 
-def _luhn_remainder(number: Column) -> Column:
-    def term(digit: Column, at: Column) -> Column:
-        return F.when((at % 2 == 1) & (digit < 9), 2 * digit % 9).otherwise(digit)
+    def address(value: Column) -> Column:
+        return _rewritten(replace(EMAIL, value), F.lit([EMAIL.kind]))
 
-    terms = F.transform(F.reverse(_digits(number)), term)
-    return F.aggregate(terms, F.lit(0).cast("long"), lambda total, more: total + more) % 10
+    def between_addresses(text: Column) -> Column:
+        return _rewrite(text, _STRETCH, lambda found: _numbers(found, replace), _rewritten)
 
+    text, column = F.col("text"), unused_name()
+    rewritten = _rewrite(text, EMAIL.before + EMAIL.pattern, address, between_addresses)
+    result = F.when(text.rlike("[0-9@]"), rewritten).otherwise(_rewritten(text))
+    parts = {"text": F.col(column)["text"], "pii_kinds": F.col(column)["kinds"]}
+    return documents.withColumn(column, result).withColumns(parts).drop(column)
 
-def _card(value: Column, cipher: Cipher) -> Column:
-    """The first digit, which tells the network, stays. The check digit is computed anew."""
-    network, account = F.left(value, F.lit(1)), value.substr(F.lit(2), F.length(value) - 2)
-    pseudonym = let(
-        F.concat(network, _permuted_digits(account, cipher, network)),
-        lambda body: F.concat(body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)),
-    )
-    return F.when(_luhn_remainder(value) == 0, pseudonym)
 
+def _rewritten(text: Column, kinds: Column | None = None) -> Column:
+    return F.struct(text, F.array() if kinds is None else kinds).cast(_REWRITTEN)
 
-def _iban_check(country: Column, account: Column) -> Column:
-    def append(remainder: Column, symbol: Column) -> Column:
-        return F.concat(remainder, F.conv(symbol, 36, 10)).cast("int") % 97
 
-    symbols = _matches(F.concat(account, country, F.lit("00")), "[0-9A-Z]")
-    return F.lpad((98 - F.aggregate(symbols, F.lit(0), append)).cast("string"), 2, "0")
+def _rewrite(text: Column, pattern: str, on_match: Callable, on_gap: Callable) -> Column:
+    """Put a text together again from its rewritten matches and the rewritten gaps between them."""
 
+    def pair(gap: Column, found: Column) -> Column:
+        return F.array(on_gap(gap), F.when(found.isNotNull(), on_match(found)))
 
-def _iban(value: Column, cipher: Cipher) -> Column:
-    """The country and any letters stay. The check digits are computed anew."""
-    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
-    pseudonym = let(
-        _permuted_digits(account, cipher, country),
-        lambda permuted: F.concat(country, _iban_check(country, permuted), permuted),
+    pairs = F.flatten(F.zip_with(F.split(text, pattern), matches(text, pattern), pair))
+    return let(
+        F.filter(pairs, lambda part: part.isNotNull()),
+        lambda parts: _rewritten(F.array_join(parts["text"], ""), F.flatten(parts["kinds"])),
     )
-    return F.when(F.substring(value, 3, 2) == _iban_check(country, account), pseudonym)
-
-
-def _social_security_number(value: Column, cipher: Cipher) -> Column:
-    """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
-    area, group, serial = (F.split(value, "-")[at].cast("int") - 1 for at in range(3))
-    numerals = F.array(area - (area > 665).cast("int"), group, serial)
-
-    def written(new: Column) -> Column:
-        new_area = new[0] + 1 + (new[0] >= 665).cast("int")
-        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
 
-    return let(cipher(numerals, F.lit([898, 99, 9999]), F.lit("")), written)
 
+def _numbers(stretch: Column, replace: Replace) -> Column:
+    """Rewrite a stretch. It is ASCII, so as bytes it can be cut anywhere in constant time."""
 
-def _phone(value: Column, cipher: Cipher) -> Column:
-    """The calling code stays. A number without one is taken as North American."""
-    prefix = F.regexp_extract(value, rf"^(?:\+(?:{_CALLING_CODE})|1(?=\D))?", 0)
-    code = F.coalesce(F.nullif(F.replace(prefix, F.lit("+")), F.lit("")), F.lit("1"))
-    return F.concat(prefix, _permuted_digits(F.substr(value, F.length(prefix) + 1), cipher, code))
+    def rewrite(data: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            return data.substr(start + _CONTEXT + 1, end - start).cast("string")
 
+        def spliced(finds: Column) -> Column:
+            def after(place: Column) -> Column:
+                return F.coalesce(F.get(finds, place - 1)["end"], F.lit(0))
 
-def _ip_address(value: Column, cipher: Cipher) -> Column:
-    """Each octet stays among those with as many digits."""
-    octets = F.split(value, r"\.")
-    lowest = F.transform(octets, lambda octet: F.lit([0, 10, 100])[F.length(octet) - 1])
-    radices = F.transform(octets, lambda octet: F.lit([10, 90, 156])[F.length(octet) - 1])
-    numerals = F.zip_with(octets, lowest, lambda octet, low: octet.cast("int") - low)
-    permuted = cipher(numerals, radices, F.lit(""))
-    return F.array_join(F.zip_with(permuted, lowest, lambda numeral, low: numeral + low), ".")
+            parts = F.transform(
+                finds, lambda find, at: F.concat(cut(after(at), find["start"]), find["pseudonym"])
+            )
+            rest = cut(after(F.size(finds)), F.length(stretch))
+            return _rewritten(F.concat(F.array_join(parts, ""), rest), finds["kind"])
 
+        starts = F.sequence(F.lit(0), F.length(stretch) - _SHORTEST_NUMBER)
+        valid = F.flatten(F.transform(starts, lambda start: _valid_from(start, cut, replace)))
+        return let(_widest_cover(valid), spliced)
 
-def _email(value: Column, cipher: Cipher) -> Column:
-    """The domain stays. Before it, digits stay digits, and letters stay letters of their case."""
-    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    symbols = _matches(name, "[0-9A-Za-z]")
+    padded = F.concat(F.lit(" " * _CONTEXT), stretch).cast("binary")
+    is_long = F.length(stretch) >= _SHORTEST_NUMBER
+    return F.when(is_long, let(padded, rewrite)).otherwise(_rewritten(stretch))
 
-    def first_of_class(symbol: Column) -> Column:
-        return F.when(symbol >= "a", ord("a")).when(symbol >= "A", ord("A")).otherwise(ord("0"))
 
-    lowest = F.transform(symbols, first_of_class)
-    radices = F.transform(symbols, lambda symbol: F.when(symbol >= "A", 26).otherwise(10))
-    numerals = F.zip_with(symbols, lowest, lambda symbol, low: F.ascii(symbol) - low)
-    permuted = cipher(numerals, radices, F.lower(domain))
-    written = F.zip_with(permuted, lowest, lambda numeral, low: F.char(numeral + low))
-    return F.concat(_refilled(name, "[0-9A-Za-z]", written), F.lit("@"), domain)
+def _valid_from(start: Column, cut: Callable, replace: Replace) -> Column:
+    """Every valid value that begins at a position, whichever group it ends with."""
 
+    def ends_group(end: Column) -> Column:
+        return cut(end - 1, end + 1).rlike(r"^[0-9A-Z](?:T|[^0-9A-Za-z]|$)")
 
-def _date_pattern(layout: str) -> str:
-    return re.sub("y+|M+|d+", lambda field: f"({_DATE_FIELDS[field[0]]})", re.escape(layout))
+    def attempt(end: Column) -> Column:
+        # A line feed, which no stretch has, marks the end of the candidate within its context.
+        framed = F.concat(cut(start - _CONTEXT, end), F.lit("\n"), cut(end, end + _CONTEXT))
 
+        def as_format(format: Format) -> Column:
+            whole = rf"^.{{{_CONTEXT}}}{format.before}(?:{format.pattern})\n{format.after}"
+            pseudonym = let(cut(start, end), lambda value: replace(format, value))
+            found = F.array(F.struct(start, end, F.lit(format.kind), pseudonym)).cast(_FINDS)
+            return F.when(framed.rlike(whole), found[0])
 
-def _date(layout: str, value: Column, cipher: Cipher) -> Column:
-    """The same day gets the same pseudonym in every layout."""
-    fields = {
-        field[0]: F.regexp_extract(value, f"^{_date_pattern(layout)}$", group)
-        for group, field in enumerate(re.findall("y+|M+|d+", layout), start=1)
-    }
-    if "MMMM" in layout:
-        fields["M"] = F.array_position(F.lit(MONTHS.split()), fields["M"])
-    year, month, day_of_month = (fields[letter].cast("int") for letter in "yMd")
-    first_of_month = F.make_date(year, month, F.lit(1))
+        return F.coalesce(*map(as_format, NUMBERS))
 
-    def written(new: Column) -> Column:
-        days = (new[0] * DAY_RADIX + new[1]).cast("int")
-        return F.date_format(F.date_add(F.lit(FIRST_DAY), days), layout)
+    ends = F.filter(F.sequence(start + _SHORTEST_NUMBER, start + LONGEST_NUMBER), ends_group)
+    valid = F.filter(F.transform(ends, attempt), lambda find: find["pseudonym"].isNotNull())
+    starts_group = cut(start - 1, start + 1).rlike("^[^0-9A-Za-z][0-9A-Z+(]")
+    return F.when(starts_group, valid).otherwise(F.array().cast(_FINDS))
 
-    def permuted(day: Column) -> Column:
-        number = F.datediff(day, F.lit(FIRST_DAY))
-        numerals = F.array(F.floor(number / DAY_RADIX), number % DAY_RADIX)
-        is_valid = (F.day(day) == day_of_month) & (number < DAY_RADIX**2)
-        return F.when(is_valid, let(cipher(numerals, F.lit([DAY_RADIX] * 2), F.lit("")), written))
 
-    return let(F.date_add(first_of_month, day_of_month - 1), permuted)
+def _widest_cover(finds: Column) -> Column:
+    """Of finds in the order of their starts, those without overlap that cover the most text.
 
-
-@dataclass(frozen=True)
-class Format:
-    """A pattern for candidates, and their pseudonym, which is null if validation fails."""
-
-    kind: str
-    pattern: str
-    pseudonym: Callable[[Column, Cipher], Column]
-    ending: str = "(?![0-9A-Za-z])"
-
-
-FORMATS = (
-    Format("email", r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format(
-        "iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)(?<=\d)", _iban
-    ),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
-    Format("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ip_address),
-    Format("phone", r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
-    Format("phone", r"\+1\d{10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}", _phone),
-    *(
-        Format("date", _date_pattern(layout), partial(_date, layout), _DATE_ENDING)
-        for layout in DATE_LAYOUTS
-    ),
-)
-
-_CANDIDATE = "(?<![0-9A-Za-z])(?:{})".format(
-    "|".join(f"(?:{format.pattern}){format.ending}" for format in FORMATS)
-)
-
-
-def pseudonymize(documents: DataFrame, key: str, restore: bool = False) -> DataFrame:
-    """Replace personal data in ``text``, and list the kind of each value in ``pii_kinds``.
-
-    Replaced are card numbers that pass the Luhn check, IBANs with the right check digits, possible
-    US social security numbers, IPv4 addresses, phone numbers, real calendar dates from 1900 on in
-    one of ``DATE_LAYOUTS``, and the names in e-mail addresses. Separators stay, and do not affect
-    the pseudonym. Whatever fails validation stays as it is.
-
-    With ``restore``, the same key turns pseudonyms back into the values. The key is part of the
-    query plan, so guard the event log as you do the key.
-
-    Every row is handled on its own, whatever its id. Null and empty texts stay, with no kinds.
+    This is weighted interval scheduling. Of the choices that end before a find, only the best can
+    matter from then on, so few are carried along.
     """
-    if not key:
-        raise ValueError("the key must not be empty")
 
-    def replacement(value: Column) -> Column:
-        def attempt(format: Format) -> Column:
-            def cipher(numerals: Column, radices: Column, tweak: Column) -> Column:
-                tweaked = F.concat(F.lit(f"{key}|{format.kind}|"), tweak)
-                return feistel(numerals, radices, tweaked, restore)
+    def choice(covered: Column, end: Column, chosen: Column) -> Column:
+        return F.struct(covered, end, chosen).cast(f"struct<covered:int,end:int,finds:{_FINDS}>")
 
-            pseudonym = format.pseudonym(value, cipher).alias("pseudonym")
-            found = F.struct(value.alias("value"), F.lit(format.kind).alias("kind"), pseudonym)
-            return F.when(value.rlike(f"^(?:{format.pattern})$"), found)
+    def consider(choices: Column, find: Column) -> Column:
+        def with_and_without(best: Column) -> Column:
+            covered = best["covered"] + find["end"] - find["start"]
+            chosen = F.concat(best["finds"], F.array(find))
+            return F.array(best, choice(covered, find["end"], chosen))
 
-        return F.coalesce(*map(attempt, FORMATS))
+        best = F.array_max(F.filter(choices, lambda each: each["end"] <= find["start"]))
+        overlapping = F.filter(choices, lambda each: each["end"] > find["start"])
+        return F.concat(overlapping, let(best, with_and_without))
 
-    text, column = F.col("text"), unused_name()
-    candidates = F.when(text.rlike("[0-9@]"), _matches(text, _CANDIDATE))
-    rows = documents.withColumn(column, F.transform(candidates, replacement))
-    parts = F.transform(column, lambda found: F.coalesce(found["pseudonym"], found["value"]))
-    kinds = F.filter(column, lambda found: found["pseudonym"].isNotNull())["kind"]
-    rewritten = F.when(F.array_size(kinds) > 0, _refilled(text, _CANDIDATE, parts)).otherwise(text)
-    listed = F.coalesce(kinds, F.array().cast("array<string>"))
-    return rows.withColumns({"text": rewritten, "pii_kinds": listed}).drop(column)
+    nothing = choice(F.lit(0), F.lit(0), F.array())
+    return F.array_max(F.aggregate(finds, F.array(nothing), consider))["finds"]

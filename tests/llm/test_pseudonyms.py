@@ -1,6 +1,7 @@
 """All numbers, addresses and keys here are made up for the tests."""
 
 import ipaddress
+import random
 import re
 from datetime import datetime
 from itertools import product
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.llm.pseudonyms import feistel, pseudonymize
 from tests.llm.corpus import table
+from tests.llm.plain_pseudonyms import PlainPseudonyms
 
 KEY = "made up for the test"
 VALID = {
@@ -96,3 +98,46 @@ def test_the_network_permutes_its_whole_domain(spark):
     pairs = rows.select("numerals", permuted).collect()
     assert sorted(image for _, image in pairs) == domain
     assert sum(value == image for value, image in pairs) < 8
+
+
+BESIDE_OTHER_NUMBERS = [
+    ("paid in 2024 {}", "4111 1111 1111 1111"),
+    ("{} {} 4000", "5500 0000 0000 0004", "4111 1111 1111 1111"),
+    ("room 202 555 {}", "4111 1111 1111 1111"),
+    ("to {} 100 EUR", "BE68 5390 0754 7034"),
+    ("{} OK", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("{} {}", "+44 20 7946 0958", "12 March 2024"),
+    ("{} {}", "+49 30 123456", "12 March 2024"),
+    ("{}. 3 lines, or {} 24 hours a day", "+44 20 7946 0958", "+44 (0)20 7946 0958"),
+    ("from {} to {}, {}T10:00", "25/12/2024", "3/7/2024", "2024-01-31"),
+    ("'<{}>' {} {}", "josé.garcía@example.com", "иван@пример.example", "long" * 30 + "@a.example"),
+]
+
+
+def test_a_value_gets_one_pseudonym_whatever_stands_beside_it(spark):
+    alone = sorted({value for _, *values in BESIDE_OTHER_NUMBERS for value in values})
+    texts = [*alone, *(text.format(*values) for text, *values in BESIDE_OTHER_NUMBERS)]
+    rows = pseudonymize(table(spark, enumerate(texts)), KEY).collect()
+    found = {texts[row.doc_id]: row.text for row in rows}
+    for value in alone:
+        name, pseudonym = (text.partition("@")[0] for text in (value, found[value]))
+        assert sum(a != b for a, b in zip(name, pseudonym)) > len(name) / 5
+    for text, *values in BESIDE_OTHER_NUMBERS:
+        assert found[text.format(*values)] == text.format(*map(found.get, values))
+    assert found["+44 (0)20 7946 0958"].replace("(0)", "") == found["+44 20 7946 0958"]
+
+
+def test_crowded_texts_match_a_trial_of_every_stretch(spark):
+    chance, plain = random.Random(3), PlainPseudonyms(KEY)
+    beside = [each for _, *values in BESIDE_OTHER_NUMBERS for each in values if each[:3] != "+49"]
+    pieces = [*VALUES, *INVALID, *beside, *"2024 4000 12 7 100 EUR May née 5555 1.2".split() * 3]
+    gaps = [" ", " ", " ", ", ", ". ", "\n", " - ", " (", "/", "; "]
+    texts = ["".join(chance.choice(part) for part in (pieces, gaps) * 8) for _ in range(250)]
+    found = pseudonymize(table(spark, enumerate(texts)), KEY).collect()
+    for row in found:
+        assert (row.text, row.pii_kinds) == plain.text(texts[row.doc_id]), texts[row.doc_id]
+
+
+def test_a_long_table_of_numbers_is_rewritten_whole(spark):
+    row = pseudonymize(table(spark, [(1, "192.0.2.17 2024 " * 1000)]), KEY).first()
+    assert row.text == f"{PlainPseudonyms(KEY).ip('192.0.2.17')} 2024 " * 1000
