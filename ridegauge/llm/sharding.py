@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegauge.functions.logic import let
 from ridegauge.llm.common import arrays, frames
 
 ROUNDS = 8
@@ -69,11 +70,12 @@ def number_rows(documents: DataFrame) -> tuple[DataFrame, int]:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = frames.id_cuts(documents, min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES))
     doc_id, text_hash = F.col("doc_id"), F.xxhash64("text")
+    salt = F.pmod(text_hash, _SALTS)
     # Even numbers are the ranges between cuts. Odd ones are the cuts themselves, and -1 is null.
     between = frames.cuts_below(doc_id, cuts) + frames.cuts_below(doc_id, cuts, or_equal=True)
-    position = frames.let(
+    position = let(
         F.when(doc_id.isNull(), -1).otherwise(between),
-        lambda at: at * _SALTS + F.when(at % 2 != 0, F.pmod(text_hash, _SALTS)).otherwise(0),
+        lambda at: at * _SALTS + F.when(at % 2 != 0, salt).otherwise(0),
     )
 
     bucket, offset = frames.unused_name(), frames.unused_name()
@@ -82,7 +84,8 @@ def number_rows(documents: DataFrame) -> tuple[DataFrame, int]:
     bounds = arrays.bounds_of(sizes["count"].to_numpy())
     offsets = spark.createDataFrame(pa.table({bucket: sizes[bucket], offset: bounds[:-1]}))
 
-    within = F.row_number().over(Window.partitionBy(bucket).orderBy(doc_id, text_hash))
+    # The salt orders the rows of every id, so that it does not matter which ids are cuts.
+    within = F.row_number().over(Window.partitionBy(bucket).orderBy(doc_id, salt, text_hash))
     numbered = bucketed.join(F.broadcast(offsets), bucket)
     numbered = numbered.withColumn("row_number", F.col(offset) + within - 1)
     return numbered.drop(bucket, offset), int(bounds[-1])

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ridegauge.llm.jobs import shard_places
 from ridegauge.llm.sharding import Shuffle, assign_shards, write_shards
 from tests.llm.corpus import table
 
@@ -48,3 +49,39 @@ def test_written_shards_hold_their_rows_in_the_order_of_slots(spark, tmp_path):
         texts = [text for path in paths for text in pq.read_table(path)["text"].to_pylist()]
         wanted = Shuffle(90, 3, 5).row_at(shard, np.arange(30))
         assert len(paths) > 1 and texts == [f"text {number}" for number in wanted]
+
+
+def plain_position(number: int, rows: int, seed: int) -> int:
+    """The Feistel network and its cycle walk on Python integers, one number at a time."""
+
+    def mix(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= rows)
+    while True:
+        left, right = divmod(number, side)
+        for turn in range(8):
+            left, right = right, left ^ mix(right ^ mix(mix(seed) + turn)) % side
+        if (number := right * side + left) < rows:
+            return number
+
+
+def test_the_job_places_documents_as_plain_python_does(spark, data_dir):
+    ids = sorted(pq.read_table(f"{data_dir}/documents.parquet")["doc_id"].to_pylist())
+    found = {row.doc_id: (row.slot, row.shard) for row in shard_places(spark, data_dir).collect()}
+    assert found == {
+        doc_id: divmod(plain_position(rank, len(ids), 42), 24) for rank, doc_id in enumerate(ids)
+    }
+
+
+def test_rows_that_share_an_id_keep_their_places_under_any_settings(spark):
+    def places(partitions: int) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = table(session, [(number // 3, f"text {number}") for number in range(600)])
+        return sorted(assign_shards(rows, 7).collect())
+
+    assert places(4) == places(16)
