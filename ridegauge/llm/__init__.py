@@ -3,6 +3,9 @@
 Operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Unless a docstring says
 otherwise, they return every input row with all its columns plus their own, and an input column
 that has the name of one of their own is replaced. An empty table gives an empty table.
+
+No text is ever shortened or split among tasks. A very long one takes time in proportion to its
+length, and memory of some tens of times its size in the one task that handles it.
 """
 
 import sys

@@ -1,7 +1,9 @@
-"""The jobs over the sample documents, against SQL, the tokenizer libraries and held-out labels."""
+"""The jobs over the sample documents, against SQL, plain Python, the tokenizers and labels."""
 
+import hashlib
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 from ridegauge.llm import jobs, pseudonyms, statements
 from tests.comparison import assert_same_table
 from tests.llm.corpus import ODD_TEXTS, by_id
+from tests.llm.plain_pseudonyms import PlainPseudonyms
 
 
 @pytest.fixture(scope="module")
@@ -74,12 +77,13 @@ def test_piece_ids_match_the_library(spark, folder, documents, piece_model):
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in found.values())
 
 
-def test_pseudonymized_texts_can_be_restored(spark, folder, documents):
+def test_pseudonyms_match_plain_python_and_can_be_restored(spark, folder, documents):
     replaced = jobs.pseudonymized_texts(spark, folder, key="made up for the test").cache()
-    found = by_id(replaced)
+    found, plain = by_id(replaced), PlainPseudonyms("made up for the test")
     assert sum(row.n_replaced for row in found.values()) > 50
     for doc_id, row in found.items():
         assert (row.text != documents[doc_id]["text"]) == (row.n_replaced > 0)
+        assert (row.text or "", row.pii_kinds) == plain.text(documents[doc_id]["text"] or "")
     restored = by_id(pseudonyms.pseudonymize(replaced, "made up for the test", restore=True))
     replaced.unpersist()
     assert all(restored[doc_id].text == row["text"] for doc_id, row in documents.items())
@@ -109,3 +113,58 @@ def test_held_out_languages_are_recognized(spark, folder, documents):
     right = [found[doc_id].lang_pred == documents[doc_id]["lang"] for doc_id in labelled]
     assert len(right) > 300 and sum(right) >= 0.98 * len(right)
     assert all(0 <= row.score <= 1 for row in found.values())
+
+
+def encoded(documents: dict) -> dict[int, bytes]:
+    return {doc_id: (row["text"] or "").encode() for doc_id, row in documents.items()}
+
+
+def test_line_removals_match_plain_python(spark, folder, documents):
+    holders, found = defaultdict(set), by_id(jobs.common_line_removals(spark, folder))
+    for doc_id, text in encoded(documents).items():
+        for line in text.split(b"\n"):
+            holders[line.strip().lower()].add(doc_id)
+
+    def stays(line: bytes, doc_id: int) -> bool:
+        ids = holders[key := line.strip().lower()]
+        return len(key.decode()) < 20 or len(ids) < 3 or doc_id == max(ids)
+
+    for doc_id, text in encoded(documents).items():
+        lines = text.split(b"\n")
+        kept = [line for line in lines if stays(line, doc_id)]
+        digest = hashlib.sha256(b"\n".join(kept)).hexdigest()
+        assert found[doc_id][1:] == (len(lines), len(lines) - len(kept), digest)
+
+
+def test_benchmark_overlap_matches_plain_python(spark, folder, documents):
+    def words_in(text: bytes) -> tuple:
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", text.lower()))
+
+    windows, found = set(), by_id(jobs.benchmark_overlap(spark, folder))
+    for text in pq.read_table(f"{folder}/benchmark.parquet")["text"].drop_null().to_pylist():
+        if words := words_in(text.encode()):
+            windows |= {words[at : at + 13] for at in range(max(len(words) - 12, 1))}
+    widths = set(map(len, windows))
+    for doc_id, words in ((key, words_in(text)) for key, text in encoded(documents).items()):
+        spans = ((at, at + width) for width in widths for at in range(len(words) - width + 1))
+        hit = len({at for a, b in spans if words[a:b] in windows for at in range(a, b)})
+        assert found[doc_id][1:3] == (len(words), hit)
+        assert found[doc_id].contaminated == (hit > 0 and 20 * hit >= len(words))
+
+
+def test_quality_measures_match_plain_python(spark, folder, documents):
+    found = by_id(jobs.quality_verdicts(spark, folder))
+    for doc_id, text in encoded(documents).items():
+        words, lines = text.split(), [line for line in text.split(b"\n") if line.split()]
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        seen = Counter(windows)
+        starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+        repeats = len({start + offset for start in starts for offset in range(5)})
+        assert found[doc_id][1:7] == (
+            len(words),
+            len(b"".join(words).decode()),
+            sum(map(text.count, b"#*$%&|<>")),
+            len(lines) - len(set(lines)),
+            repeats,
+            len(words) < 10 or 100 * repeats > 20 * len(words),
+        )

@@ -1,6 +1,8 @@
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from ridegauge.llm import language_id, pipeline
 from tests.llm.corpus import by_id, edited, prose, table
 
 
@@ -25,3 +27,17 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, p
     decoded = {doc_id: library.decode(row.ids) for doc_id, row in found.items()}
     assert decoded == {1: article, 3: prose(80, 3), 5: texts[5], 6: texts[6]}
     assert all(row.n_chars == len(decoded[doc_id]) for doc_id, row in found.items())
+
+
+def test_an_unlabelled_corpus_is_kept_with_a_warning_or_judged_by_a_given_model(spark):
+    docs = table(spark, [(1, prose(50, 1), None), (2, prose(50, 2, "абвгд"), None), (3, "1", None)])
+    with pytest.warns(UserWarning, match="no text has a language label"):
+        assert by_id(pipeline.keep_known_languages(spark, docs, "")).keys() == {1, 2}
+    model = language_id.fit_languages(table(spark, [(9, prose(500, 9))]))
+    assert by_id(pipeline.keep_known_languages(spark, docs, "", model)).keys() == {1}
+
+
+def test_documents_that_lost_all_their_lines_are_marked(spark):
+    docs = table(spark, [(number, f"{prose(9, 1)}\n\n{prose(9, 2)}") for number in range(3)])
+    encoded = pipeline.encode_texts(spark, pipeline.drop_common_lines(spark, docs, ""), "")
+    assert [row.is_blank for _, row in sorted(by_id(encoded).items())] == [True, True, False]
