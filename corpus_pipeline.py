@@ -1,8 +1,4 @@
-"""From raw documents to token ids: language filter, two deduplications, decontamination, encoding.
-
-A stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return ``DOCUMENT_COLUMNS`` and leave any other column out. An empty table stays empty.
-"""
+"""From raw documents to token ids: language filter, deduplications, decontamination, encoding."""
 
 import argparse
 from collections.abc import Sequence
@@ -10,87 +6,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.llm import decontamination, jobs, language_id, line_dedup, near_dedup, pieces
-from ridegauge.llm.common.scratch import Scratch
-from ridegauge.runtime import build_session, on_all_cores, output_folder
-
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
-# A language must be more likely than all others together, and its model must compress the text.
-MIN_LANGUAGE_SCORE = 0.5
-MAX_BITS_PER_BYTE = 8.0
-
-
-def _documents(docs: DataFrame) -> DataFrame:
-    return on_all_cores(docs.select(*DOCUMENT_COLUMNS))
-
-
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in none of the languages learned from the labelled documents.
-
-    Null and letterless texts go, and all do if no document has a label. Labels stay as they are.
-    """
-    docs = _documents(docs)
-    scored = language_id.identify_languages(docs, language_id.fit_languages(docs))
-    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
-    return scored.where(is_known).select(*DOCUMENT_COLUMNS)
-
-
-def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each common line in one document. Every row stays, with ``n_chars`` kept true."""
-    cut = line_dedup.dedup_lines(_documents(docs))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one of any repeated rows.
-
-    Texts without words and rows without an id belong to no group, and stay.
-    """
-    found = near_dedup.find_near_duplicates(_documents(docs), distinct=True)
-    return found.where("kept").select(*DOCUMENT_COLUMNS)
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats the benchmark. Null texts stay."""
-    benchmark = jobs.read_table(spark, sf_dir, "benchmark")
-    found = decontamination.find_contamination(_documents(docs), benchmark)
-    return found.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
-
-
-def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ids, checked by decoding. Null has no ids."""
-    encoded = pieces.encode_pieces(_documents(docs), jobs.tokenizer_file(jobs.PIECE_MODEL))
-    return encoded.drop("text")
-
+from ridegauge.llm import pipeline
+from ridegauge.runtime import build_session
 
 STAGES = [
-    ("language_id", keep_known_languages),
-    ("line_dedup", drop_common_lines),
-    ("near_dedup", drop_near_duplicates),
-    ("decontamination", drop_contaminated),
-    ("sentencepiece", encode_texts),
+    ("language_id", pipeline.keep_known_languages),
+    ("line_dedup", pipeline.drop_common_lines),
+    ("near_dedup", pipeline.drop_near_duplicates),
+    ("decontamination", pipeline.drop_contaminated),
+    ("sentencepiece", pipeline.encode_texts),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
-
-    The last result goes to ``output_dir``, which must be new, or else into the shared folder.
-    """
-    folder = output_folder(spark, output_dir)
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in earlier:
-            docs = scratch.save(stage(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(folder)
-    return spark.read.parquet(folder)
+    """Apply all stages to the folder's documents, and return a scan of the stored result."""
+    return pipeline.run_stages(spark, STAGES, sf_dir, output_dir)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data-dir", required=True, help="folder of documents and benchmark")
     parser.add_argument("--output-dir", required=True, help="new folder for the encoded documents")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
