@@ -30,7 +30,7 @@ def find_runs(texts: Sequence[list[bytes]], min_words: int) -> np.ndarray:
     sizes = [len(words) + 1 for words in texts]
     bounds, owners = arrays.bounds_of(sizes), np.repeat(np.arange(len(texts)), sizes)
     forward = Extensions([[*words, END] for words in texts])
-    backward = Extensions([[*reversed(words), END] for words in texts])
+    backward = Extensions([[*reversed(words), END] for words in texts], ordered=False)
     firsts, closings = bounds[owners], bounds[owners + 1] - 1
     # Where the words before a position begin in the reversed text.
     mirrored = firsts + closings - np.arange(len(owners))

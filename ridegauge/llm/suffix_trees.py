@@ -1,6 +1,6 @@
 """Longest common extensions in constant time, as depths of common ancestors in suffix trees."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -21,7 +21,12 @@ def suffix_tree(text: Sequence[bytes]) -> tuple[list[dict | None], list[int]]:
     passing, links = list(range(root + 1)), [root] * (root + 1)
     # ``suffix`` is the first without a leaf, and ``node`` lies on the path that it spells so far.
     node, suffix = root, 0
+    top = children[root]
     for at, word in enumerate(text):
+        if suffix == at:
+            # Most words arrive at the root, where they either get their leaf or begin a match.
+            suffix += top.setdefault(word, at) == at
+            continue
         # The latest fork still lacks its suffix link. Leaf 0, which needs none, stands for no fork.
         fork = 0
         while suffix <= at:
@@ -45,19 +50,28 @@ def suffix_tree(text: Sequence[bytes]) -> tuple[list[dict | None], list[int]]:
     return children, depths
 
 
-def euler_tour(children: list[dict | None], root: int) -> list[int]:
-    """The nodes in the order of a walk around the tree, which uses up ``children``.
+def euler_tour(children: list[dict | None], root: int, ordered: bool) -> np.ndarray:
+    """The nodes of a walk around the tree: both ends of each edge, as it is taken downwards.
 
-    Edges are taken in the order of their words, so the leaves come in that of their suffixes.
+    If ``ordered``, edges are taken by their words, so the leaves come in the order of suffixes.
     """
-    tour, ahead = [], [root]
-    while ahead:
-        tour.append(node := ahead.pop())
-        if edges := children[node]:
-            children[node] = None
-            for word in sorted(edges, reverse=True):
-                ahead += node, edges[word]
-    return tour
+
+    def by_word(edges: dict) -> Iterable[int]:
+        return map(edges.get, sorted(edges))
+
+    below = by_word if ordered else dict.values
+    tour, path = [], [(root, iter(below(children[root])))]
+    while path:
+        node, ahead = path[-1]
+        for child in ahead:
+            tour.append(node)
+            tour.append(child)
+            if child > root:
+                path.append((child, iter(below(children[child]))))
+                break
+        else:
+            path.pop()
+    return np.fromiter(tour, np.int64, len(tour))
 
 
 class RangeMinima:
@@ -87,20 +101,20 @@ class RangeMinima:
 class Extensions:
     """A suffix tree for each of some texts, whose positions are numbered through.
 
-    ``ranks`` orders the suffixes of each text. The lowest common ancestor of two leaves is the
-    shallowest node that the Euler tour passes between them.
+    The lowest common ancestor of two leaves is the shallowest node that the Euler tour passes
+    between them. ``ranks`` is the order of the leaves, and if ``ordered`` that of the suffixes.
     """
 
-    def __init__(self, texts: Sequence[Sequence[bytes]]):
+    def __init__(self, texts: Sequence[Sequence[bytes]], ordered: bool = True):
         bounds = arrays.bounds_of([len(text) for text in texts])
         self.ranks, dips = np.empty(bounds[-1], np.int64), np.empty(bounds[-1], np.int32)
         for text, start in zip(texts, bounds.tolist()):
             children, depths = suffix_tree(text)
-            tour = np.array(euler_tour(children, len(text)))
+            tour = euler_tour(children, len(text), ordered)
             visits, end = np.flatnonzero(tour < len(text)), start + len(text)
             self.ranks[start + tour[visits]] = np.arange(start, end)
             # Only leaves are asked about, so of the way from one to the next its top is enough.
-            dips[start:end] = np.minimum.reduceat(np.array(depths)[tour], visits)
+            dips[start:end] = np.minimum.reduceat(np.fromiter(depths, np.int32)[tour], visits)
         self._dips = RangeMinima(dips, max(map(len, texts)))
 
     def common(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
