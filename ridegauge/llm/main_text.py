@@ -1,10 +1,12 @@
 """The main text of web pages, from the containers that the pages of each host agree on.
 
-A page alone can mislead: a short article loses against a long discussion below it. But the pages of
-a host share a few templates, so each votes for the path to its best container, and all are then
-extracted along the paths that won. Only votes are shuffled, after being counted in each task.
+A page alone can mislead: a short article loses against a long discussion or a long legal notice.
+But the pages of a host share a few templates, so each votes for the path to its best container, and
+all are then extracted along the paths that won. Only paths and digests are shuffled.
 """
 
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from ridegauge.llm.page_outline import Outline
 from ridegauge.operators.joins import join_lookup
 from ridegauge.runtime import checkpoint
 
+# A page names this many containers, in case its first choices turn out to be fixed text. That takes
+# the same text on at least so many different pages.
+CHOICES, MIN_REPEATS = 4, 3
+
+_BALLOT = "host string, choices array<struct<path:array<string>,digest:binary>>"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 _RESULT = "text string, n_chars long, path string, by_consensus boolean"
 
@@ -23,22 +30,49 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
+def _ballots(pages: DataFrame) -> DataFrame:
+    """For each different ``page`` of a host, its best containers by ``rank``, with digests."""
+
+    def rank(batch: pa.RecordBatch) -> list:
+        outlines = map(Outline, batch["html"].to_pylist())
+        choices = [
+            [(each.path(), page.digest_of(each)) for each in islice(page.candidates(), CHOICES)]
+            for page in outlines
+        ]
+        return [batch["host"], choices]
+
+    voters = pages.select(host_of(F.col("url")), "html").toDF("host", "html").dropna()
+    ballots = tasks.map_slices(voters, rank, _BALLOT, by="html").distinct()
+    choices = F.posexplode("choices").alias("rank", "choice")
+    listed = ballots.select("host", F.xxhash64("choices").alias("page"), choices)
+    return checkpoint(listed.select("host", "page", "rank", "choice.*"))
+
+
+def _count_votes(ballots: DataFrame) -> DataFrame:
+    """Each page votes for its best container whose text is not that of most pages of its host."""
+    sizes = ballots.where(F.col("rank") == 0).groupBy("host").agg(F.count("*").alias("pages"))
+    repeats = ballots.groupBy("host", "digest").count().where(F.col("count") >= MIN_REPEATS)
+    fixed = repeats.join(sizes, "host").where(2 * F.col("count") > F.col("pages"))
+    templates = fixed.groupBy("host").agg(F.collect_list("digest").alias("fixed"))
+    is_fixed = F.array_contains("fixed", F.col("digest")).eqNullSafe(True)
+    return checkpoint(
+        join_lookup(ballots, templates, ["host"])
+        .groupBy("host", "page")
+        .agg(F.min_by("path", F.struct(is_fixed, "rank")).alias("path"))
+        .groupBy("host", "path")
+        .agg(F.count("*").alias("votes"))
+    )
+
+
 def elect_paths(pages: DataFrame, min_votes: int = 2, min_percent: int = 10) -> DataFrame:
     """Each ``host`` with its winning ``paths``, most votes first; a tie goes by the steps' names.
 
-    Every row with a host and some main text has one vote, repeated rows included. A path wins with
-    ``min_votes`` votes and ``min_percent`` of its host's, which bounds the list of a host.
+    Every page with a host and some main text has one vote, and its copies have none. A path wins
+    with ``min_votes`` votes and ``min_percent`` of its host's, which bounds the list of a host.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("need 0 < min_percent <= 100")
-
-    def vote(batch: pa.RecordBatch) -> list:
-        chosen = (Outline(html).best() for html in batch["html"].to_pylist())
-        return [batch["host"], [container and container.path() for container in chosen]]
-
-    voters = pages.select(host_of(F.col("url")), "html").toDF("host", "html").dropna()
-    ballots = tasks.map_slices(voters, vote, "host string, path array<string>", by="html")
-    tally = checkpoint(ballots.dropna().groupBy("host", "path").agg(F.count("*").alias("votes")))
+    tally = _count_votes(_ballots(pages))
     votes = F.col("votes")
     winners = frames.with_totals(tally, ["host"], cast=F.sum(votes)).where(
         (votes >= min_votes) & (100 * votes >= min_percent * F.col("cast"))
@@ -79,7 +113,7 @@ def _extract(html: str | None, elected: list[list[str]] | None) -> tuple:
     for path in elected or ():
         if containers := page.at(path):
             return _result(page.text_of(containers), path, True)
-    if best := page.best():
+    if best := next(page.candidates(), None):
         return _result(page.text_of(page.at(best.path())), best.path(), False)
     return "", 0, None, False
 

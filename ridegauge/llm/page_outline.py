@@ -5,6 +5,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
 
+import xxhash
+
 # Elements whose content is not markup, and is never shown as text.
 _RAW = "script|style|title|textarea|noscript|noframes|iframe"
 _TOKEN = re.compile(
@@ -129,11 +131,19 @@ class Outline:
         self._end_block()
         self._score()
 
-    def best(self) -> Container | None:
-        """The container that looks most like the article, judging by this page alone."""
-        candidates = (each for each in self._within(self._root) if each.tag not in _PARTS)
-        best = max(candidates, key=lambda each: each.score * _ARTICLE_BONUS**each.is_article)
-        return best if best.score else None
+    def candidates(self) -> Iterator[Container]:
+        """Containers apart from each other, first the one that looks most like the article."""
+        left = [each for each in self._within(self._root) if each.score and each.tag not in _PARTS]
+        while left:
+            best = max(left, key=lambda each: each.score * _ARTICLE_BONUS**each.is_article)
+            yield best
+            overlapping = {*best.lineage(), *self._within(best), self._root}
+            left = [each for each in left if each not in overlapping]
+
+    def digest_of(self, container: Container) -> bytes:
+        """A hash of the container's own text."""
+        texts = (text for each in self._within(container) for _, text in each.blocks)
+        return xxhash.xxh3_64_digest("\n".join(texts))
 
     def at(self, path: Sequence[str]) -> list[Container]:
         """The containers with text that a path leads to."""

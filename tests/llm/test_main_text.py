@@ -42,7 +42,8 @@ LAYOUTS = {
 
 def own_text(markup: str) -> str:
     page = Outline(markup)
-    return page.text_of(page.at(best.path())) if (best := page.best()) else ""
+    best = next(page.candidates(), None)
+    return page.text_of(page.at(best.path())) if best else ""
 
 
 def pages_table(spark, rows):
@@ -91,12 +92,12 @@ def test_any_markup_is_read_in_linear_time():
 @pytest.mark.parametrize("session", ["spark", "tight_spark"])
 def test_a_host_outvotes_a_misleading_page(request, session):
     usual = [(n, f"https://blog.example.org/{n}", blog_page(n, 80, 10)) for n in range(1, 21)]
-    misleading = blog_page(21, 12, 300)
+    misleading, news = blog_page(21, 12, 300), (23, 24, 25)
     rows = [
         *usual,
         (21, "HTTP://me@WWW.Blog.example.org:80?page=21", misleading),
         (22, "https://other.example.org/21", misleading),
-        *((n, f"https://blog.example.org/{n}", LAYOUTS["landmarks"]) for n in (23, 24, 25)),
+        *((n, f"https://blog.example.org/{n}", f"{LAYOUTS['landmarks']}<div>{n}") for n in news),
         (26, "https://blog.example.org/26", LAYOUTS["table"]),
     ]
     pages = pages_table(request.getfixturevalue(session), rows)
@@ -107,12 +108,20 @@ def test_a_host_outvotes_a_misleading_page(request, session):
         **{number: (prose(80, number), True) for number in range(1, 21)},
         21: (prose(12, 21), True),
         22: (prose(300, -21), False),
-        **dict.fromkeys((23, 24, 25), (TEXT, True)),
+        **dict.fromkeys(news, (TEXT, True)),
         26: (TEXT, False),
     }
     assert found[21].path == "body > div.w > div.x#"
 
 
+def test_neither_a_long_fixed_notice_nor_a_much_copied_page_wins_the_vote(spark):
+    notice = f"<div class=z><p>{NOISE}</div>"
+    rows = [(number, "a.example", notice + blog_page(number, 40, 5)) for number in range(1, 6)]
+    rows += [(number, "a.example", notice + blog_page(6, 40, 90)) for number in range(6, 50)]
+    found = extract_main_text(pages_table(spark, rows)).collect()
+    assert [row.text for row in found] == [prose(40, min(number, 6)) for number, *_ in rows]
+
+
 def test_hosts_of_odd_addresses(spark):
     urls = ["//a.example/x", "a.example/x://y", "http://[::1]:80/", "/path", "", None]
     hosts = pages_table(spark, [(1, url, "") for url in urls]).select(host_of(F.col("url")))
