@@ -26,22 +26,12 @@ from ridegauge.sources.extracts import load_table, load_tables, table_path
 from ridegauge.sources.schemas import CELL_ZONES, WAREHOUSE_TABLES
 from ridegauge.sources.tables import store
 from ridegauge.warehouse.audit import store_observed
+from ridegauge.warehouse.sql_functions import register_functions
 from ridegauge.warehouse.stages import fingerprint, has_run, run_stage
 
 SNAPSHOTS = ("mv_hourly_demand", "mv_hourly_supply")
 STORED_TABLES = tuple(spec.name for spec in (*WAREHOUSE_TABLES, CELL_ZONES))
 
-# Spark expands these into the statement that calls them, so none runs Python. The lookup becomes a
-# join, which Spark allows in SELECT and WHERE but not within the ON of another join.
-FUNCTIONS = {
-    "h3_dropoff_to_zone_id(h3 STRING) RETURNS STRING": (
-        "SELECT min(zone_id) FROM cell_zones WHERE cell = h3"
-    ),
-    "finite(x DOUBLE) RETURNS DOUBLE": "if(abs(x) < double('inf'), x, NULL)",
-    "two_decimals(x DOUBLE) RETURNS DOUBLE": "round(round(x, 10), 2)",
-    "hour_number(moment TIMESTAMP) RETURNS BIGINT": "floor(unix_seconds(moment) / 3600)",
-}
-
 
 def store_snapshots(trips: DataFrame, drivers: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the hourly demand and supply snapshots side by side, and return scans of them."""
@@ -57,7 +47,7 @@ def store_snapshots(trips: DataFrame, drivers: DataFrame, folder: str) -> dict[s
 def register_views(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, as_of: datetime | None = None
 ) -> list[str]:
-    """Register the tables, eleven views and :data:`FUNCTIONS`, and return the views' names.
+    """Register the tables, eleven views and the SQL functions, and return the views' names.
 
     The two ``mv_`` views are snapshots stored in ``folder``; calling this again refreshes them.
     Without ``as_of``, the trailing window of ``vw_top_demand_zones`` follows the clock. Unless the
@@ -85,7 +75,7 @@ def store_warehouse(spark: SparkSession, data_dir: str, folder: str) -> None:
 
 
 def open_warehouse(spark: SparkSession, folder: str, as_of: datetime | None = None) -> list[str]:
-    """Like :func:`register_views`, from a stored warehouse alone. No row is read or written."""
+    """Like :func:`register_views`, from a stored warehouse alone. Nothing is rebuilt or written."""
     if not has_run(spark, folder):
         raise FileNotFoundError(f"{folder} holds no warehouse, or one that was not finished")
     tables = {name: load_table(spark, folder, name) for name in STORED_TABLES}
@@ -117,6 +107,5 @@ def _register(
     }
     for name, rows in {**tables, "trips": trips, **views}.items():
         rows.createOrReplaceTempView(name)
-    for signature, body in FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    register_functions(spark)
     return list(views)

@@ -10,6 +10,7 @@ from ridegauge.plans import loading, sql, storage
 from ridegauge.runtime import side_session
 from ridegauge.sources.extracts import load_warehouse_extracts
 from ridegauge.warehouse import audit, catalog, reports
+from ridegauge.warehouse.__main__ import main
 from tests.builders import AS_OF, Stopped, data_files, deliver, stop, table, values
 from tests.comparison import assert_same_table, run_sql
 
@@ -45,9 +46,8 @@ def test_a_later_session_needs_only_the_store_and_leaves_it_as_it_is(spark, stor
 
     flows = later.sql("""
         SELECT a.name AS origin_zone, b.name AS destination_zone, count(*) AS trips
-        FROM (SELECT *, h3_dropoff_to_zone_id(h3_dropoff) AS dropoff_zone FROM trips) t
-        JOIN zones a ON t.zone_id = a.zone_id
-        JOIN zones b ON dropoff_zone = b.zone_id
+        FROM trips JOIN zones a ON trips.zone_id = a.zone_id
+        JOIN zones b ON h3_dropoff_to_zone_id(h3_dropoff) = b.zone_id
         WHERE status = 'completed'
         GROUP BY ALL HAVING count(*) > 100 ORDER BY 3 DESC, 1, 2 LIMIT 20
     """)
@@ -59,8 +59,9 @@ def test_a_later_session_needs_only_the_store_and_leaves_it_as_it_is(spark, stor
     assert data_files(out) == before and not spark.catalog.tableExists("mv_hourly_demand")
 
 
-def test_the_lookup_gives_null_for_unknown_cells_and_is_inferred_if_need_be(spark, tmp_path):
-    session = side_session(spark)
+@pytest.mark.parametrize("settings", ["spark", "cramped_spark"])
+def test_the_lookup_gives_null_for_unknown_cells_and_can_be_inferred(request, tmp_path, settings):
+    session = side_session(request.getfixturevalue(settings))
     tables = {name: table(session, name) for name in catalog.STORED_TABLES[:-1]}
     tables["trips"] = table(session, "trips", {"h3_pickup": "c1"})
     catalog.register_views(session, tables, str(tmp_path))
@@ -69,6 +70,14 @@ def test_the_lookup_gives_null_for_unknown_cells_and_is_inferred_if_need_be(spar
     assert values(found) == [(None, None), ("C1", None), ("c1", "A")]
 
 
+def test_the_store_answers_on_the_command_line(spark, stored, tmp_path):
+    _, out, _ = stored
+    options = "--as-of", "2024-03-04", "--save", f"{tmp_path}/top"
+    main([f"{out}/sql_warehouse", "top_pickup_zones", *options])
+    found, written = map(spark.read.parquet, (f"{tmp_path}/top", f"{out}/reports/top_pickup_zones"))
+    assert values(found) == values(written)
+
+
 def test_a_rerun_replaces_the_reports_and_stores_only_changed_input(spark, tmp_path, monkeypatch):
     def run() -> dict:
         totals = storage.sql_report_run(spark, str(tmp_path), str(out), AS_OF)
