@@ -1,4 +1,4 @@
-"""Consecutive numbers for any number of rows, without a sort and without a single-task window."""
+"""Consecutive numbers for any number of rows, which are neither sorted nor gathered."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

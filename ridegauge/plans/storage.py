@@ -11,14 +11,21 @@ from ridegauge.operators import demand, supply
 from ridegauge.operators.joins import union_all
 from ridegauge.runtime import output_folder, run_together, side_session
 from ridegauge.sources import files
-from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts, table_path
+from ridegauge.sources.extracts import (
+    load_table,
+    load_tables,
+    load_warehouse_extracts,
+    scan_table,
+    table_path,
+)
 from ridegauge.sources.schemas import DRIVERS, TRIP_COLUMNS, TRIPS, TableSpec
-from ridegauge.sources.tables import store
+from ridegauge.sources.tables import StoredTable, store
 from ridegauge.streaming.feeds import follow_extract
 from ridegauge.streaming.runner import StreamJob
 from ridegauge.warehouse import catalog, exports, layout, reports
-from ridegauge.warehouse.corrections import CurrentTrips, DemandSnapshot, as_originals
-from ridegauge.warehouse.stages import fingerprint, require_own_folder
+from ridegauge.warehouse.corrections import CurrentTrips, as_originals
+from ridegauge.warehouse.demand_tallies import DemandSnapshot
+from ridegauge.warehouse.stages import list_files, require_own_folder
 from ridegauge.warehouse.supply_sets import SupplySnapshot
 
 
@@ -46,19 +53,22 @@ def _keep_current(
 ) -> DataFrame:
     """Open a target on the original trips, stream the corrections into it, and read its table.
 
-    If the trip extract has changed since the target was filled, its new trips are merged in too.
+    Files that the trip extract has gained since the last run are merged in too, and only those.
     """
-    originals, note = load_table(spark, data_dir, "trips"), f"{folder}/originals.txt"
-    present = fingerprint(spark, table_path(spark, data_dir, "trips"))
-    if not files.exists(spark, note):
-        files.write_note(spark, note, present)
-    target = open_target(originals)
+    present = list_files(spark, table_path(spark, data_dir, "trips"))
+    merged = StoredTable.for_rows(present, f"{folder}/original_files")
+    scan = scan_table(spark, spark.read, data_dir, "trips")
+    if files.is_finished(spark, merged.path):
+        target, gained = open_target(scan), present.exceptAll(merged.read())
+        if paths := [file.file_path for file in gained.collect()]:
+            target.merge(as_originals(scan.where(F.col("_metadata.file_path").isin(paths))))
+            merged.append(present.where(F.col("file_path").isin(paths)))
+    else:
+        merged.overwrite(present)
+        target = open_target(load_table(spark, data_dir, "trips"))
     updates = follow_extract(spark, data_dir, "trip_updates")
     StreamJob(updates, target.table, target.merge).catch_up(f"{folder}/progress")
-    if files.read_note(spark, note) != present:
-        target.merge(as_originals(originals))
-        files.write_note(spark, note, present)
-    return target.table.read()
+    return target.read()
 
 
 def upsert_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,10 +113,11 @@ def refresh_hourly_demand(
     folder = f"{output_folder(spark, output_dir)}/refreshed"
 
     def open_snapshot(originals: DataFrame) -> DemandSnapshot:
-        trips = CurrentTrips(originals.select(*DemandSnapshot.TRIP_COLUMNS), f"{folder}/trips")
+        needed = DemandSnapshot.TRIP_COLUMNS
+        trips = CurrentTrips(originals.select(*needed), f"{folder}/trips", indexed=needed)
         return DemandSnapshot(trips, f"{folder}/hourly_demand")
 
-    return _keep_current(spark, data_dir, folder, open_snapshot).drop(*layout.BY_DAY)
+    return _keep_current(spark, data_dir, folder, open_snapshot)
 
 
 def refresh_hourly_supply(

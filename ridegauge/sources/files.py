@@ -1,12 +1,23 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    """Looking a class up takes longer than most file operations, so it is done once."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that system knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+    make_path, configuration = _hadoop(spark.sparkContext)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,12 +30,33 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def _listing(spark: SparkSession, folder: str) -> list:
+    system, location = locate(spark, folder)
+    return list(system.listStatus(location)) if system.exists(location) else []
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in one folder; none if there is no such folder."""
+    return [status.getPath().getName() for status in _listing(spark, folder)]
+
+
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the paths that exist, from one listing of each folder that they lie in."""
+    wanted = set(paths)
+    folders = {path.rpartition("/")[0] for path in wanted}
+    found = {f"{folder}/{name}" for folder in folders for name in names_in(spark, folder)}
+    return sorted(wanted & found)
+
+
+def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
+    """:func:`names_in`, with the bytes of each."""
+    return {status.getPath().getName(): status.getLen() for status in _listing(spark, folder)}
+
+
+def count_in(spark: SparkSession, folder: str) -> int:
+    """The number of :func:`names_in` an existing folder, without fetching any from the JVM."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    return len(system.listStatus(location))
 
 
 def size_of(spark: SparkSession, path: str) -> int:

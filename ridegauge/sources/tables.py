@@ -1,6 +1,7 @@
 """Parquet tables that jobs write, read back and keep current."""
 
 import re
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -8,9 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridegauge.runtime import default_settings
+from ridegauge.runtime import WRITES_PER_PARTITION, default_settings
 from ridegauge.sources import files
 
+COMPACTED_SHARE = 0.25
+
+# Opening a file costs about as much as reading so many bytes.
+_OPENING_BYTES = 1024 * 1024
+
 _END_OF_NOTE = "end"
 
 # Creating a file costs more than filling it with a few rows, so small writes use all cores too.
@@ -33,6 +39,7 @@ class StoredTable:
 
     ``cluster_by`` names a finer calendar period, by which each file is sorted. A filter on it then
     skips the other periods' row groups and pages, without a folder of small files for each.
+    ``rows_per_group`` makes the row groups small, for tables that are read a few rows at a time.
     """
 
     spark: SparkSession
@@ -41,6 +48,7 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     gather: bool = True
     cluster_by: str | None = None
+    rows_per_group: int | None = None
 
     @classmethod
     def for_rows(
@@ -50,19 +58,36 @@ class StoredTable:
         return cls(rows.sparkSession, path, rows.schema, partition_by, **layout)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, in which case no other folder is even listed.
+        """All rows, or those of some partitions, in which case no file of another is even listed.
 
         What was never written is empty.
         """
-        folders = [self.path] if partitions is None else map(self._folder, partitions)
-        paths = [path for path in folders if files.exists(self.spark, path)]
+        if partitions is None:
+            paths = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            paths = files.existing(self.spark, map(self._folder, partitions))
         reader = self.spark.read.option("basePath", self.path) if paths else self.spark.read
         return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def count_writes(self, partition: str) -> int:
-        """How many different writes a partition holds files of."""
-        names = files.names_in(self.spark, self._folder(partition))
-        return len({found[1] for found in map(_WRITE_ID.match, names) if found})
+    def size(self) -> int:
+        """The bytes of the table's files, without those kept from its last rewrite."""
+        return files.size_of(self.spark, self.path) - files.size_of(self.spark, self._pending_rows)
+
+    def is_crowded(self, partition: str) -> bool:
+        """Whether a partition has gained enough to be worth rewriting.
+
+        It must hold the files of over ``spark.ridegauge.writesPerPartition`` writes, and all but
+        the largest write must cost a quarter as much to read as that. So over time, rewriting
+        costs a multiple of what was added, however large the partition is.
+        """
+        limit, folder = WRITES_PER_PARTITION.value(self.spark), self._folder(partition)
+        if files.count_in(self.spark, folder) <= limit:
+            return False
+        costs = Counter()
+        for name, size in files.sizes_in(self.spark, folder).items():
+            if found := _WRITE_ID.match(name):
+                costs[found[1]] += size + _OPENING_BYTES
+        return len(costs) > limit and costs.total() >= (1 + COMPACTED_SHARE) * max(costs.values())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
@@ -142,6 +167,8 @@ class StoredTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
+        if self.rows_per_group:
+            options["parquet.block.row.count.limit"] = str(self.rows_per_group)
         with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if gathered else {}):
             rows.write.options(**options).parquet(self.path, mode, list(self.partition_by))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ridegauge.operators.joins import join_groups
 from ridegauge.operators.versions import latest_per_key
-from ridegauge.runtime import WRITES_PER_PARTITION
 from ridegauge.sources.tables import StoredTable
 
 SETTLED, CHANGED, REMOVED = "settled", "changed", "removed"
@@ -24,8 +23,7 @@ class VersionedTable:
 
     A change is appended, and must be no older than the row that it replaces. Storing one twice
     does no harm. Reading groups only the changes, and anti-joins them to the settled rows. Once a
-    partition holds the files of over ``spark.ridegauge.writesPerPartition`` writes, it is compacted
-    to its current rows.
+    partition :meth:`~StoredTable.is_crowded`, it is compacted to its current rows.
     """
 
     log: StoredTable
@@ -59,8 +57,7 @@ class VersionedTable:
             changes = changes.unionByName(_marked(removed, REMOVED), allowMissingColumns=True)
         if partitions := self.log.partitions_of(changes):
             self.log.append(changes)
-        limit = WRITES_PER_PARTITION.value(self.log.spark)
-        if crowded := [name for name in partitions if self.log.count_writes(name) > limit]:
+        if crowded := list(filter(self.log.is_crowded, partitions)):
             self.compact(crowded)
         return partitions
 

@@ -1,21 +1,19 @@
-"""Keeping stored trips, and the demand snapshot built on them, current as corrections arrive."""
+"""Keeping stored trips current as corrections arrive, at a cost that follows the batch."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.numeric import with_finite_numbers
-from ridegauge.operators.demand import hourly_demand_cell
 from ridegauge.operators.versions import latest_per_key, one_per_key
-from ridegauge.runtime import checkpoint
 from ridegauge.sources import files
 from ridegauge.sources.schemas import TRIPS
-from ridegauge.sources.tables import StoredTable
 from ridegauge.sources.versioned import VersionedTable
 from ridegauge.warehouse import layout
-
-TRIPS_PER_BUCKET = 4_000_000
+from ridegauge.warehouse.trip_index import TRIPS_PER_BUCKET, TripIndex
 
 
 def as_originals(trips: DataFrame) -> DataFrame:
@@ -23,113 +21,92 @@ def as_originals(trips: DataFrame) -> DataFrame:
     return trips.withColumn("update_id", F.lit(None).cast("long"))
 
 
+@dataclass(frozen=True)
+class Change:
+    """The versions that a batch stored, the index entries that they replaced, and the days of both.
+
+    After a stop, the same change is announced again under the same ``name``, before any other.
+    """
+
+    name: str
+    added: DataFrame
+    replaced: DataFrame
+    days: list[str]
+
+
 class CurrentTrips:
     """The newest version of each trip, stored by month and day of its request.
 
     The version with the highest ``update_id`` wins and any update beats the original, whose id is
-    null. So batches may come in any order and any number of times, except that a batch that was
-    stopped midway must be replayed before any other.
+    null. So batches may come in any order and any number of times.
 
-    A batch appends its winners to ``table``, and a removal to each day that a trip leaves. It finds
-    the present day and version of its trips in an index, of which it opens only their hash buckets.
+    A batch finds the present day and version of its trips in a :class:`TripIndex`. It appends its
+    winners to ``table``, and a removal to each day that a trip leaves. No stored trip is read.
     """
 
-    def __init__(self, originals: DataFrame, path: str, trips_per_bucket: int = TRIPS_PER_BUCKET):
+    def __init__(
+        self,
+        originals: DataFrame,
+        path: str,
+        indexed: Sequence[str] = (),
+        trips_per_bucket: int = TRIPS_PER_BUCKET,
+    ):
         """Open the table at ``path``, first filling it with the ``originals`` if it is new.
 
-        It keeps those trip columns that the originals have.
+        It keeps those trip columns that the originals have. The index keeps the ``indexed`` ones
+        too, for a :class:`Change` to tell what they were.
         """
-        spark, note = originals.sparkSession, f"{path}/index_buckets.txt"
-        recorded = files.read_note(spark, note)
-        self._buckets = int(recorded or originals.count() // trips_per_bucket + 1)
+        self._spark, self._pending = originals.sparkSession, f"{path}/_pending"
         self._columns = [*originals.columns, "update_id"]
+        self._indexed = list(dict.fromkeys(["trip_id", "update_id", *layout.BY_DAY, *indexed]))
 
         rows = self._as_stored(as_originals(one_per_key(originals, TRIPS.key)))
         self.table = VersionedTable.for_rows(
             rows, f"{path}/table", TRIPS.key, "update_id", partition_by=layout.BY_DAY
         )
-        self._index = VersionedTable.for_rows(
-            self._entries(rows),
-            f"{path}/index",
-            TRIPS.key,
-            "update_id",
-            partition_by=layout.BY_BUCKET,
-        )
-        if not recorded:
+        self._index = TripIndex(rows.select(self._indexed), f"{path}/index", trips_per_bucket)
+        if not self._index.is_built:
             self.table.overwrite(rows)
-            self._index.overwrite(self._entries(self.table.log.read()))
-            files.write_note(spark, note, str(self._buckets))
+            entries = self.table.log.read().select(self._indexed)
+            self._index.rebuild(entries, originals.count())
 
-    def merge(
-        self, updates: DataFrame, on_change: Callable[[list[str]], None] | None = None
-    ) -> None:
-        """Apply a batch, and tell ``on_change`` the days that trips entered, left or changed in.
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-        The index changes last. Until then, a replay finds the same winners and the same days.
+    def merge(self, updates: DataFrame, on_change: Callable[[Change], None] | None = None) -> None:
+        """Apply a batch, and announce what it changed.
+
+        Its winners are saved before anything changes, so the next merge finishes a stopped one.
         """
-        self._index.log.finish_rewrite()
-        ids = layout.with_bucket(updates.select("trip_id"), "trip_id", self._buckets)
-        indexed = self._index.read(self._index.log.partitions_of(ids))
-        # A semi join first: unlike the outer join, it needs no shuffle of the index
-        # as long as Spark finds the batch small enough to broadcast.
-        present = indexed.join(ids, "trip_id", "left_semi").select(
-            "trip_id", F.struct("update_id", *layout.BY_DAY).alias("old")
-        )
-        newest = latest_per_key(updates.select(*self._columns), TRIPS.key, "update_id")
+        newest = latest_per_key(updates.select(self._columns), TRIPS.key, "update_id")
+        newest, entry = self._as_stored(newest), F.struct(*self._indexed).alias("old")
+        saved = self._spark.read.schema(newest.select("*", entry).schema)
+
+        def finish() -> None:
+            if name := files.read_note(self._spark, f"{self._pending}/name.txt"):
+                self._apply(name, saved.parquet(f"{self._pending}/winners"), on_change)
+                files.write_note(self._spark, f"{self._pending}/name.txt", "")
+
+        finish()
+        present = self._index.find(updates.select("trip_id")).select("trip_id", entry)
         new, old = F.col("update_id"), F.col("old.update_id")
         is_newer = F.col("old").isNull() | F.coalesce(new > old, new.isNotNull())
-        compared = self._as_stored(newest).join(present, "trip_id", "left")
-        winners = checkpoint(compared.where(is_newer))
+        winners = newest.join(present, "trip_id", "left").where(is_newer)
+        winners.write.parquet(f"{self._pending}/winners", mode="overwrite")
+        files.write_note(self._spark, f"{self._pending}/name.txt", uuid.uuid4().hex)
+        finish()
 
+    def _apply(
+        self, name: str, winners: DataFrame, on_change: Callable[[Change], None] | None
+    ) -> None:
         moved = winners.where(F.col("request_date") != F.col("old.request_date"))
-        removals = moved.select("trip_id", "update_id", *(f"old.{name}" for name in layout.BY_DAY))
+        removals = moved.select("trip_id", "update_id", *(f"old.{part}" for part in layout.BY_DAY))
         if days := self.table.change(winners, removals):
             if on_change:
-                on_change(days)
-            self._index.change(self._entries(winners))
-
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        places = rows.select("trip_id", "update_id", *layout.BY_DAY)
-        return layout.with_bucket(places, "trip_id", self._buckets)
+                replaced = winners.where(F.col("old").isNotNull()).select("old.*")
+                on_change(Change(name, winners.drop("old"), replaced, days))
+            self._index.add(winners.select(self._indexed))
 
     @staticmethod
     def _as_stored(versions: DataFrame) -> DataFrame:
         return layout.with_stored_columns(with_finite_numbers(versions), TRIPS)
-
-
-class DemandSnapshot:
-    """The stored hourly demand per cell of :class:`CurrentTrips`, refreshed day by day."""
-
-    TRIP_COLUMNS = (
-        "trip_id",
-        "request_time",
-        "city",
-        "zone_id",
-        "h3_pickup",
-        "status",
-        "surge_multiplier",
-        "fare_amount",
-        "duration_min",
-        "distance_km",
-    )
-
-    def __init__(self, trips: CurrentTrips, path: str):
-        """Open the snapshot at ``path``, first building it from the trips if it is new."""
-        self.trips = trips
-        self.table = StoredTable.for_rows(self._summary([]), path, layout.BY_DAY)
-        if not files.exists(self.table.spark, note := f"{path}/_created"):
-            self.table.overwrite(self._summary())
-            files.write_note(self.table.spark, note, "")
-
-    def merge(self, updates: DataFrame) -> None:
-        """Merge a batch into the trips, and recompute the days that trips moved from or to."""
-        self.trips.merge(updates, self._refresh)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(*layout.BY_DAY)
-
-    def _refresh(self, days: list[str]) -> None:
-        self.table.overwrite_partitions(checkpoint(self._summary(days)), vacated=days)
-
-    def _summary(self, days: list[str] | None = None) -> DataFrame:
-        return layout.with_day(hourly_demand_cell(self.trips.table.read(days)), "hour")

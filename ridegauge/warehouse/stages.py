@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.sources import files
@@ -13,10 +13,16 @@ def require_own_folder(folder: str, data_dir: str) -> None:
         raise ValueError("the output needs its own folder, or it could overwrite the input")
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest of the names, sizes and change times of all files below the paths. None is read."""
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_path``, size and change time of all files below the paths. None is read."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.select("_metadata.file_path", "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of :func:`list_files`."""
+    listing = list_files(spark, *paths)
+    digest = F.bit_xor(F.xxhash64(*listing.columns))
     return "{} files, digest {}".format(*listing.agg(F.count("*"), digest).first())
 
 

@@ -14,7 +14,7 @@ from ridegauge.functions import times
 from ridegauge.functions.status import is_available, is_working
 from ridegauge.operators.joins import join_lookup, union_all
 from ridegauge.operators.numbering import with_serial_numbers
-from ridegauge.runtime import WRITES_PER_PARTITION, checkpoint
+from ridegauge.runtime import checkpoint
 from ridegauge.sources.tables import StoredTable
 from ridegauge.warehouse import layout
 
@@ -68,7 +68,8 @@ class SupplySnapshot:
             changed = words.where(self.table.is_in(days)).groupBy(*_GROUP, *layout.BY_DAY)
             self.table.overwrite_partitions(changed.agg(*counts))
             self._sets.append(additions)
-            self._compact(days)
+            if crowded := list(filter(self._sets.is_crowded, days)):
+                self._sets.rewrite_partitions(_merged(self._sets.read(crowded)))
 
     def _number_new_drivers(self, sightings: DataFrame) -> None:
         known = self._numbers.read()
@@ -87,11 +88,6 @@ class SupplySnapshot:
         bits = (F.when(F.col(name), bit).alias(name) for name in _SETS)
         return numbered.select(*_GROUP, word.alias("word"), *bits).fillna(0, ["word", *_SETS])
 
-    def _compact(self, days: list[str]) -> None:
-        limit = WRITES_PER_PARTITION.value(self._sets.spark)
-        if crowded := [day for day in days if self._sets.count_writes(day) > limit]:
-            self._sets.rewrite_partitions(_merged(self._sets.read(crowded)))
-
 
 def _merged(stored: DataFrame, *delivered: DataFrame) -> DataFrame:
     """One row per group and word. It ``is_new`` unless the stored rows alone give the same bits."""

@@ -1,6 +1,7 @@
 """What the writing jobs leave behind, and how they behave when stopped and run again."""
 
 import json
+import re
 import shutil
 
 import pytest
@@ -13,7 +14,8 @@ from ridegauge.sources.extracts import load_table
 from ridegauge.sources.schemas import TRIPS, WAREHOUSE_TABLES
 from ridegauge.sources.tables import StoredTable
 from ridegauge.warehouse import etl, ingest, layout, reporting
-from ridegauge.warehouse.corrections import CurrentTrips, DemandSnapshot
+from ridegauge.warehouse.corrections import CurrentTrips
+from ridegauge.warehouse.demand_tallies import DemandSnapshot
 from tests.builders import AS_OF, Stopped, at, data_files, deliver, stop, table, values
 from tests.comparison import assert_same_table, run_sql
 
@@ -166,7 +168,8 @@ def test_a_stop_while_folders_are_swapped_loses_no_trip(spark, tmp_path, monkeyp
 
 
 def test_the_snapshot_follows_corrections_across_a_stop(spark, tmp_path, monkeypatch):
-    trips = CurrentTrips(on_days(spark, "2024-01-05", "2024-03-01"), f"{tmp_path}/trips")
+    originals = on_days(spark, "2024-01-05", "2024-03-01")
+    trips = CurrentTrips(originals, f"{tmp_path}/trips", DemandSnapshot.TRIP_COLUMNS)
     snapshot = DemandSnapshot(trips, f"{tmp_path}/demand")
     march = data_files(tmp_path / "demand/month=2024_03")
     batch = moves(spark, (1, "1", "2024-02-01"))
@@ -242,13 +245,16 @@ def test_files_added_between_runs_are_merged_exactly_once(spark, tmp_path, first
 
 def test_one_correction_opens_one_bucket_and_two_days_and_rewrites_no_trip(spark, tmp_path, opened):
     originals = on_days(spark, *(f"2024-01-0{day}" for day in range(1, 7)))
-    trips = CurrentTrips(originals, f"{tmp_path}/trips", trips_per_bucket=1)
+    indexed = DemandSnapshot.TRIP_COLUMNS
+    trips = CurrentTrips(originals, f"{tmp_path}/trips", indexed, trips_per_bucket=1)
     snapshot, before = DemandSnapshot(trips, f"{tmp_path}/demand"), data_files(tmp_path)
     opened.clear()
     snapshot.merge(moves(spark, (1, "1", "2024-01-02")))
 
-    changed = {path.parent.name for path in before ^ data_files(tmp_path)}
-    bucket, *days = sorted(changed | {path.rpartition("/")[2] for path in opened})
+    folders = {*opened, *(str(path.parent) for path in before ^ data_files(tmp_path))}
+    lasting = (folder for folder in folders if not re.search("/_|index/0/recent", folder))
+    bucket, *days = sorted({folder.rpartition("/")[2] for folder in lasting})
+    assert not [path for path in opened if "trips/table" in path]
     assert bucket.startswith("bucket=") and days == [f"request_date=2024-01-0{n}" for n in (1, 2)]
     assert all(path.is_relative_to(tmp_path / "demand") for path in before - data_files(tmp_path))
 
