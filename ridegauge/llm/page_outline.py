@@ -19,15 +19,18 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # The elements of HTML that have no content, that hold one block of text, and that hold blocks.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre address caption figcaption summary legend".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | set("p pre address caption figcaption summary legend".split())
 _CONTAINERS = set(
     """article aside blockquote center dd details dialog div dl dt fieldset figure footer form
     header hgroup li main menu nav ol section table tbody td tfoot th thead tr ul""".split()
 )
+_BOXES = {"div", "td"}
 _WRAPPERS = _CONTAINERS - {"aside", "dialog"}
 # Parts of running text, which count towards their container and are never the article themselves.
 _PARTS = _PARAGRAPHS | set("blockquote dd dl dt figure hgroup li ol tbody tr ul".split())
@@ -56,6 +59,7 @@ FURNITURE_WORDS = set(
 )
 # A name that begins with one of these describes the page's layout or topic, not the element.
 _QUALIFIERS = {"has", "no", "with", "without", "category", "tag"}
+_ARTICLE_HEADERS = {"article header", "entry header", "post header", "story header"}
 
 # The share of a container's score that passes to the one around it.
 _DECAY = 0.5
@@ -63,6 +67,11 @@ _ARTICLE_BONUS = 4
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
+def _decoded(text: str) -> str:
+    """Digits beyond any code point are cut first, as Python refuses to read thousands of them."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class Container:
     """An element. ``step`` is its tag and first class or id, with any digits generalised."""
 
@@ -84,7 +93,10 @@ class Container:
 
     def _read_attributes(self, markup: str) -> set[str]:
         found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
-        names = [*found.get("class", "").split(), *found.get("id", "").split()]
+        names = found.get("class", "").split()
+        # The id of a heading tells its topic.
+        if self.tag not in _HEADINGS:
+            names += found.get("id", "").split()
         if names:
             self.step += "." + re.sub(r"\d+", "#", names[0].lower())
         if found.get("role") == "main":
@@ -93,7 +105,7 @@ class Container:
         marks = {found.get("role")} & FURNITURE_ROLES
         for name in names:
             words = [word.lower() for word in _NAME_PART.findall(name)]
-            if _QUALIFIERS.isdisjoint(words[:-1]):
+            if _QUALIFIERS.isdisjoint(words[:-1]) and " ".join(words) not in _ARTICLE_HEADERS:
                 marks |= FURNITURE_WORDS.intersection(words)
         if "hidden" in found or _HIDING_STYLE.search(found.get("style", "")):
             marks.add("hidden")
@@ -120,7 +132,7 @@ class Outline:
         self._wrappers = set()
         for _, closing, tag, markup, text in _TOKEN.findall(html):
             if text:
-                self._pieces.append(unescape(text))
+                self._pieces.append(_decoded(text))
                 self._link_chars += self._in_link * len(self._pieces[-1].strip())
             elif closing:
                 self._end(tag.lower())
@@ -130,6 +142,7 @@ class Outline:
             self._end(self._open[-1][0])
         self._end_block()
         self._score()
+        self._number_unnamed()
 
     def candidates(self) -> Iterator[Container]:
         """Containers apart from each other, first the one that looks most like the article."""
@@ -185,6 +198,8 @@ class Outline:
             self._push(tag, Container(tag, markup, self._open[-1][1]))
         elif tag not in _VOID and tag not in ("html", "body") and not markup.endswith("/"):
             # Inline elements matter only if they hide their text, or lie in one that does.
+            # In preformatted text, their classes only colour it.
+            markup = "" if self._open_tags["pre"] else markup
             if markup or tag in FURNITURE_TAGS or self._open_tags[tag]:
                 element = Container(tag, markup, self._open[-1][1])
                 if element.is_furniture or self._open_tags[tag]:
@@ -244,3 +259,10 @@ class Outline:
                 parent.link_chars += each.link_chars
                 parent.links += each.links
                 parent.score += each.score * (1 if each.tag in _PARTS or parent.article else _DECAY)
+
+    def _number_unnamed(self) -> None:
+        """Layout boxes without a class or id can be told apart only by their order."""
+        for parent in self._all:
+            boxes = (each for each in parent.children if each.step in _BOXES and each.children)
+            for number, box in enumerate(boxes, start=1):
+                box.step += f":{number}"

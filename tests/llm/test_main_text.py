@@ -29,6 +29,8 @@ LAYOUTS = {
     "sections": f"""<article><header><h1>Title</h1></header><section><div><p>{ONE}</div></section>
         <section>{TWO}</section><div>{LINKS}</div><footer>Filed under</footer></article>""",
     "headline apart": f"<div><h1>Title</h1></div><div><div><p>{ONE}<p>{TWO}</div></div>",
+    "no names": f"<div><p>Welcome</div><div>{BODY}</div><div><p>All rights reserved</div>",
+    "post header": f"<div><div class=post-header><h1>Title</h1></div><p>{ONE}<p>{TWO}</div>",
     "form around all": f"<form><div class='sidebar-wrap'><div role=main>{BODY}</div></div></form>",
     "table": f"<TABLE><TR><TD>{LINKS}<TD class=text>{BODY}<TR><TD>Imprint</TABLE>",
     "unclosed advert": f"<div class=ad>Buy now<article>{BODY}</article>",
@@ -70,6 +72,8 @@ def test_the_article_is_found_among_the_furniture(layout):
         ("<article>a<ul><li>b<li>c</ul>d<hr>e<p><a href=x>f</a>", "a\n\nb\n\nc\n\nd\n\ne\n\nf"),
         ("<p>a</span></div> b<p>a b", "a b\n\na b"),
         ("<p>kept <button>never closed", "kept"),
+        ("<h2 id=share-prices>a</h2><pre>b <span class=comment>c</span></pre>", "a\n\nb c"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="long references"),
         ("bare text", "bare text"),
         (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", ""),
     ],
