@@ -7,11 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -65,7 +66,9 @@ def side_session(spark: SparkSession) -> SparkSession:
     initial = session.conf.getAll
     for name, value in spark.conf.getAll.items():
         if initial.get(name) != value:
-            session.conf.set(name, value)
+            # A builder can leave settings of the whole cluster in a session, where none applies.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session
 
 
