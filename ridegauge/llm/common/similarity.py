@@ -84,10 +84,7 @@ def similar_components(
     equal = with_totals(sketches.drop("bands"), ["digest"], several, component=F.min("item"))
     copies = equal.where(F.col("item") != F.col("component")).select("item", "component")
 
-    distinct = sketches.groupBy("digest", "bands").agg(F.min("item").alias("item"))
-    keyed = distinct.select("item", F.explode("bands").alias("band"))
-    collisions = with_totals(keyed, ["band"], several, anchor=F.min("item"))
-    members = scratch.save(_by_anchor(collisions.withColumn("component", F.col("item"))))
+    members = scratch.save(_colliding_sets(sketches))
     texts = fetch_texts(distinct_ids(members, "item"))
     texts = scratch.save(texts.withColumn("size", F.octet_length("text")))
 
@@ -95,29 +92,30 @@ def similar_components(
         sets = _shingle_sets(batch["text"], banding)
         return sets.sizes(), sets.split()
 
-    blocks = scratch.save(_cut_into_blocks(members, texts, _is_anchored()))
+    sized = members.join(texts.groupBy("item").agg(F.sum("size").alias("size")), "item")
+    blocks = scratch.save(_cut_into_blocks(sized.withColumn("leads", F.lit(True))))
     links = _verify(blocks, texts, hash_texts, banding.percent, all_blocks=False)
     components = connected_components(links.unionByName(copies), scratch)
 
     unsettled = blocks.where((F.col("outer_blocks") > 1) & (F.col("item") != F.col("anchor")))
     if unsettled.isEmpty():
         return components
-    undecided = scratch.save(_in_open_buckets(unsettled, components))
-    links = _link_by_rare_shingles(undecided, texts, banding, scratch)
+    links = _link_by_rare_shingles(_in_open_buckets(unsettled, components), texts, banding, scratch)
     return merge_components(components, connected_components(links, scratch))
 
 
-def _is_anchored() -> Column:
-    return F.col("component") == F.col("anchor")
-
-
 def _several_components() -> Column:
     return F.min("component") < F.max("component")
 
 
-def _by_anchor(collisions: DataFrame, *more: Column) -> DataFrame:
-    members = collisions.groupBy("anchor", "item", "component")
-    return members.agg(F.collect_list("band").alias("bands"), *more)
+def _colliding_sets(sketches: DataFrame) -> DataFrame:
+    """The first ``item`` of each set that collides with another, with ``bands`` by ``anchor``."""
+    named = sketches.withColumn("set", F.xxhash64("digest"))
+    keyed = named.select("item", "set", F.explode("bands").alias("band"))
+    collisions = with_totals(keyed, ["band"], F.min("set") < F.max("set"), anchor=F.min("item"))
+    first, bands = F.min("item"), F.collect_set("band").alias("bands")
+    members = collisions.groupBy("anchor", "set").agg(first.alias("item"), bands)
+    return members.drop("set").withColumn("component", F.col("item"))
 
 
 def _shingle_sets(texts: pa.Array, banding: Banding) -> Sets:
@@ -126,11 +124,13 @@ def _shingle_sets(texts: pa.Array, banding: Banding) -> Sets:
 
 
 def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``(item, component)`` for the members that still collide with another component."""
-    labelled = members.select("item", "bands").join(components, "item", "left")
+    """The members that still collide with another component, and the ``weight`` of their own."""
+    weighed = with_totals(components, ["component"], weight=F.count("*"))
+    labelled = members.select("item", "bands").join(weighed, "item", "left")
     component = F.coalesce("component", "item").alias("component")
-    keyed = labelled.select("item", component, F.explode("bands").alias("band"))
-    return with_totals(keyed, ["band"], _several_components()).drop("band").distinct()
+    keyed = labelled.select("item", component, "weight", F.explode("bands").alias("band"))
+    colliding = with_totals(keyed, ["band"], _several_components()).drop("band")
+    return _spread(colliding, "item").distinct()
 
 
 def _link_by_rare_shingles(
@@ -138,19 +138,18 @@ def _link_by_rare_shingles(
 ) -> DataFrame:
     """All links between the components of some items, from tiles of their shared shingles."""
     ranked = scratch.save(_rank_shingles(items, texts, banding, scratch))
-    members = _by_anchor(_prefix_buckets(ranked, banding.percent), F.max("leads").alias("leads"))
-    # Neither the anchor's component nor the members that never lead need meet among themselves.
-    follows = ~F.col("leads")
-    most_follow = F.count_if(follows) > F.count_if(_is_anchored())
-    members = with_totals(scratch.save(members), ["anchor"], most_follow=most_follow)
-    is_core = F.when(F.col("most_follow"), follows).otherwise(_is_anchored())
+    ranked = ranked.withColumn("size", 8 * F.size("shingles"))
+    members = scratch.save(
+        _prefix_buckets(ranked, banding.percent)
+        .groupBy("anchor", "item", "component", "size")
+        .agg(F.collect_list("band").alias("bands"), F.max("leads").alias("leads"))
+    )
 
     def unpack(batch: pa.RecordBatch) -> tuple:
         return batch["n"].to_numpy(), batch["shingles"].to_numpy(zero_copy_only=False)
 
-    sets = ranked.select("item", "n", "shingles", (8 * F.size("shingles")).alias("size"))
-    blocks = scratch.save(_cut_into_blocks(members, sets, is_core))
-    return _verify(blocks, sets, unpack, banding.percent, all_blocks=True)
+    sets = ranked.select("item", "n", "shingles", "size")
+    return _verify(_cut_into_blocks(members), sets, unpack, banding.percent, all_blocks=True)
 
 
 def _rank_shingles(
@@ -166,9 +165,8 @@ def _rank_shingles(
         hashes = arrays.as_lists(sets.values.view(np.int64), sets.bounds)
         return [*batch.select(["item", "component", "weight"]).columns, sets.sizes(), hashes]
 
-    weighed = with_totals(items, ["component"], weight=F.count("*")).join(texts, "item")
     columns = "item long, component long, weight long, n long, hashes array<long>"
-    listed = tasks.map_slices(_spread(weighed, "item"), list_shingles, columns)
+    listed = tasks.map_slices(_spread(texts, "item").join(items, "item"), list_shingles, columns)
     sets = scratch.save(listed.withColumn("set", F.monotonically_increasing_id()))
     uses = sets.select("set", "component", F.explode("hashes").alias("hash"))
     shared = with_totals(uses, ["hash"], _several_components(), holders=F.count("*"))
@@ -188,7 +186,8 @@ def _prefix_buckets(ranked: DataFrame, percent: int) -> DataFrame:
 
     From that shingle on, a set has only so many left to share, which bounds the size of a partner:
     its ``reach`` (Xiao et al., 2008). The smaller of two partners reaches at least its own size,
-    and ``leads``. So a bucket keeps only its leaders and whom they can be partners with.
+    and ``leads``. So a bucket keeps only its leaders and whom they can be partners with. Its
+    ``anchor`` is the largest component in it.
     """
     n, reach, leads = F.col("n"), F.col("reach"), F.col("leads")
     sized = ranked.withColumn("shared", F.size("shingles").cast("long"))
@@ -196,30 +195,43 @@ def _prefix_buckets(ranked: DataFrame, percent: int) -> DataFrame:
     filed = (
         sized.select("*", F.posexplode(prefix).alias("place", "band"))
         .withColumn("reach", F.expr(f"(shared - place) * {100 + percent} div {percent} - n"))
-        .select("item", "component", "weight", "band", n, reach, (n <= reach).alias("leads"))
+        .select("item", "component", "weight", "size", "band", n, reach)
+        .withColumn("leads", n <= reach)
     )
-    bounds = {"least_n": F.min(F.when(leads, n)), "most_reach": F.max(F.when(leads, reach))}
-    led = with_totals(filed, ["band"], F.max(leads) & _several_components(), **bounds)
-    return with_totals(
-        led.where((F.col("least_n") <= reach) & (n <= F.col("most_reach"))),
+    led = with_totals(
+        filed,
         ["band"],
-        _several_components(),
-        anchor=F.max(F.struct("weight", "component"))["component"],
+        F.max(leads) & _several_components(),
+        anchor=F.max(F.struct("weight", "leads", "component"))["component"],
+        least_n=F.min(F.when(leads, n)),
+        most_reach=F.max(F.when(leads, reach)),
     )
+    return led.where((F.col("least_n") <= reach) & (n <= F.col("most_reach")))
 
 
-def _cut_into_blocks(members: DataFrame, sets: DataFrame, is_core: Column) -> DataFrame:
-    """Number the blocks under each anchor: first those of its core, then the outer ones."""
+def _cut_into_blocks(members: DataFrame) -> DataFrame:
+    """Number the blocks under each anchor by ``size``: first its core's, then the outer ones.
+
+    Neither the anchor's component nor the members that never lead need meet among themselves. The
+    larger of these two groups is the core.
+    """
     block_bytes = BLOCK_BYTES.value(members.sparkSession)
+    anchored, follows = F.col("component") == F.col("anchor"), ~F.col("leads")
+    most_follow = F.count_if(follows) > F.count_if(anchored)
 
     def blocks_for(chosen: Column) -> Column:
         load = F.sum(F.when(chosen, F.greatest("size", F.lit(_LEAST_BYTES))))
         return F.least(F.ceil(load / block_bytes), F.count_if(chosen))
 
-    sized = members.join(sets.groupBy("item").agg(F.sum("size").alias("size")), "item")
     counted = with_totals(
-        sized, ["anchor"], core_blocks=blocks_for(is_core), outer_blocks=blocks_for(~is_core)
+        members,
+        ["anchor"],
+        _several_components(),
+        most_follow=most_follow,
+        core_blocks=F.when(most_follow, blocks_for(follows)).otherwise(blocks_for(anchored)),
+        outer_blocks=F.when(most_follow, blocks_for(~follows)).otherwise(blocks_for(~anchored)),
     )
+    is_core = F.when(F.col("most_follow"), follows).otherwise(anchored)
     draw = F.xxhash64("anchor", "item")
     outer_block = F.col("core_blocks") + F.pmod(draw, "outer_blocks")
     block = F.when(is_core, F.pmod(draw, "core_blocks")).otherwise(outer_block)
@@ -233,6 +245,7 @@ def _tiles(blocks: DataFrame, all_blocks: bool) -> DataFrame:
     partners = F.when(block < core_blocks, F.sequence(core_blocks, last)).otherwise(
         F.array_remove(F.sequence(F.lit(0), last if all_blocks else core_blocks - 1), block)
     )
+    partners = F.when(last == 0, F.array(block)).otherwise(partners)
     tile = F.xxhash64("anchor", F.least(block, "partner"), F.greatest(block, "partner"))
     return blocks.withColumn("partner", F.explode(partners)).withColumn("tile", tile)
 
