@@ -21,9 +21,12 @@ from ridegauge.llm.common.words import SPANS, Sets, Words
 # Windows are banded by n-grams of this many words, which unrelated texts rarely share.
 WINDOW_NGRAM_WORDS = 12
 
-_PARAGRAPHS = """
-    doc_id long, text_hash long, start int, end int, first_byte int, n_bytes int,
-    digest binary, bands array<long>
+_SKETCHES = """
+    doc_id long, text_hash long,
+    paragraphs array<struct<
+        start:int, end:int, first_byte:int, n_bytes:int, digest:binary, bands:array<long>
+    >>,
+    stretches array<struct<band:long, content:long, start:int, end:int>>
 """
 _RUNS = "doc_id long, text_hash long, band long, content long, start int, end int"
 _RESULT = f"text string, n_words long, n_repeated long, n_removed long, removed_spans {SPANS}"
@@ -55,8 +58,9 @@ def dedup_passages(
     banding = Banding.tuned(percent, shingle_words, hashes, miss)
     texts = frames.identified(documents)
     with Scratch(documents.sparkSession) as scratch:
-        paragraphs = _similar_paragraphs(texts, min_words, banding, seed, scratch)
-        windows = _equal_windows(texts, min_words, scratch)
+        sketches = scratch.save(_sketch(texts, min_words, banding, seed))
+        paragraphs = _similar_paragraphs(sketches, texts, banding, scratch)
+        windows = _equal_windows(sketches, texts, min_words, scratch)
         span = F.struct("start", "end")
         findings = scratch.keep(
             paragraphs.unionByName(windows)
@@ -98,66 +102,82 @@ def _shared_spans(occurrences: DataFrame, *keys: str) -> DataFrame:
     return _as_spans(with_totals(occurrences, keys, _several_documents(), first=F.min("doc_id")))
 
 
-def _similar_paragraphs(
-    texts: DataFrame, min_words: int, banding: Banding, seed: int, scratch: Scratch
-) -> DataFrame:
-    """The word spans of the paragraphs whose component reaches into several documents."""
+def _sketch(texts: DataFrame, min_words: int, banding: Banding, seed: int) -> DataFrame:
+    """A row with an ``item`` number for each ``paragraph``, and one with a text's ``stretches``."""
 
     def sketch(batch: pa.RecordBatch) -> list:
         words = Words(batch["text"])
-        feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
-        starts = np.searchsorted(words.starts, feeds)
-        counts = np.diff(starts, append=len(words))
-        starts, counts = starts[counts >= min_words], counts[counts >= min_words]
-        sets = words.shingle_sets(starts, counts, banding.shingle_words)
-        rows = words.owners[starts]
-        return [
-            *batch.select(IDENTITY).take(rows).columns,
-            starts - words.bounds[rows],
-            starts + counts - words.bounds[rows],
-            words.starts[starts] - words.byte_bounds[rows],
-            words.ends[starts + counts - 1] - words.starts[starts],
-            sets.digests(),
-            banding.keys(minhashes(sets, banding.coordinates, seed)),
-        ]
-
-    sketches = tasks.map_slices(texts, sketch, _PARAGRAPHS)
-    sketches = scratch.save(sketches.withColumn("item", F.monotonically_increasing_id()))
+        pieces = _paragraphs(words, min_words, banding, seed), _stretches(words, min_words)
+        return [*batch.select(IDENTITY).columns, *pieces]
+
+    listed = F.posexplode_outer("paragraphs").alias("number", "paragraph")
+    rows = tasks.map_slices(texts, sketch, _SKETCHES).select(*IDENTITY, "stretches", listed)
+    once = F.when(F.coalesce("number", F.lit(0)) == 0, F.col("stretches")).alias("stretches")
+    return rows.select(*IDENTITY, F.monotonically_increasing_id().alias("item"), "paragraph", once)
+
+
+def _by_text(words: Words, rows: np.ndarray, **fields) -> pa.ListArray:
+    """A list of structs for each text, from fields whose ``rows`` name their text in order."""
+    flat = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return arrays.as_lists(flat, np.searchsorted(rows, np.arange(len(words.bounds))))
+
+
+def _paragraphs(words: Words, min_words: int, banding: Banding, seed: int) -> pa.ListArray:
+    """Where each long enough paragraph lies, with the digest and the bands of its shingles."""
+    feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
+    starts = np.searchsorted(words.starts, feeds)
+    counts = np.diff(starts, append=len(words))
+    starts, counts = starts[counts >= min_words], counts[counts >= min_words]
+    sets = words.shingle_sets(starts, counts, banding.shingle_words)
+    rows = words.owners[starts]
+    return _by_text(
+        words,
+        rows,
+        start=starts - words.bounds[rows],
+        end=starts + counts - words.bounds[rows],
+        first_byte=words.starts[starts] - words.byte_bounds[rows],
+        n_bytes=words.ends[starts + counts - 1] - words.starts[starts],
+        digest=pa.array(sets.digests(), pa.binary()),
+        bands=banding.keys(minhashes(sets, banding.coordinates, seed)),
+    )
+
+
+def _stretches(words: Words, width: int) -> pa.ListArray:
+    """Each run of consecutive windows that have one ``band``, with a hash of all its words."""
+    ngram = min(WINDOW_NGRAM_WORDS, width)
+    ngrams = words.hashes(np.arange(len(words) - ngram + 1), ngram).view(np.int64)
+    windows = words.window_starts(width)
+    bands, rows = _sliding_minima(ngrams, width - ngram + 1)[windows], words.owners[windows]
+    opens = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(bands, prepend=0) != 0))
+    starts, rows = windows[opens], rows[opens]
+    sizes = np.diff(opens, append=len(windows)) + width - 1
+    return _by_text(
+        words,
+        rows,
+        band=bands[opens],
+        content=words.hashes(starts, sizes).view(np.int64),
+        start=starts - words.bounds[rows],
+        end=starts + sizes - words.bounds[rows],
+    )
+
+
+def _similar_paragraphs(
+    sketches: DataFrame, texts: DataFrame, banding: Banding, scratch: Scratch
+) -> DataFrame:
+    """The word spans of the paragraphs whose component reaches into several documents."""
+    paragraphs = sketches.select("item", *IDENTITY, "paragraph.*").where("start IS NOT NULL")
 
     def fetch_texts(items: DataFrame) -> DataFrame:
-        located = sketches.join(items, "item", "left_semi").join(texts, IDENTITY)
+        located = paragraphs.join(items, "item", "left_semi").join(texts, IDENTITY)
         paragraph = F.col("text").cast("binary").substr(F.col("first_byte"), F.col("n_bytes"))
         return located.select("item", paragraph.cast("string").alias("text"))
 
-    components = similar_components(sketches, fetch_texts, banding, scratch)
-    members = sketches.select("item", *IDENTITY, "start", "end").join(components, "item", "left")
+    components = similar_components(paragraphs, fetch_texts, banding, scratch)
+    members = paragraphs.select("item", *IDENTITY, "start", "end").join(components, "item", "left")
     members = members.withColumn("component", F.coalesce("component", "item"))
     return _shared_spans(members, "component")
 
 
-def _stretches(texts: DataFrame, width: int) -> DataFrame:
-    """Each run of consecutive windows that have one ``band``, with a hash of all its words."""
-    ngram = min(WINDOW_NGRAM_WORDS, width)
-
-    def band_windows(batch: pa.RecordBatch) -> list:
-        words = Words(batch["text"])
-        ngrams = words.hashes(np.arange(len(words) - ngram + 1), ngram).view(np.int64)
-        windows = words.window_starts(width)
-        bands, rows = _sliding_minima(ngrams, width - ngram + 1)[windows], words.owners[windows]
-        opens = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(bands, prepend=0) != 0))
-        starts, rows = windows[opens], rows[opens]
-        sizes = np.diff(opens, append=len(windows)) + width - 1
-        return [
-            *batch.select(IDENTITY).take(rows).columns,
-            bands[opens],
-            words.hashes(starts, sizes).view(np.int64),
-            starts - words.bounds[rows],
-            starts + sizes - words.bounds[rows],
-        ]
-
-    return tasks.map_slices(texts, band_windows, _RUNS)
-
-
 def _windows_in(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The single windows of some stretches, with the same columns."""
 
@@ -177,13 +197,15 @@ def _windows_in(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame
     return tasks.map_slices(located, hash_windows, _RUNS)
 
 
-def _equal_windows(texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def _equal_windows(
+    sketches: DataFrame, texts: DataFrame, width: int, scratch: Scratch
+) -> DataFrame:
     """Word spans that cover exactly the windows that several documents have.
 
     Equal stretches are settled whole. Only where a band has different ones, as at the ends of a
     passage, is the first copy of each taken apart into its windows.
     """
-    stretches = scratch.save(_stretches(texts, width))
+    stretches = sketches.select(*IDENTITY, F.inline("stretches"))
     varied = F.min("content") < F.max("content")
     colliding = scratch.save(with_totals(stretches, ["band"], _several_documents(), varied=varied))
     keys, first = ["band", "content"], F.min("doc_id")
