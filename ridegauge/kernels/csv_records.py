@@ -19,6 +19,7 @@ _QUOTED = r'(?:[^"]|"")*'
 _REST_OF_FIELD = r'(?:[^",][^,]*)?,'
 _OPENS = rf'(?:(?:"{_QUOTED}")?{_REST_OF_FIELD})*"{_QUOTED}'
 _STAYS_OPEN = rf'{_QUOTED}(?:"{_REST_OF_FIELD}{_OPENS})?'
+_FIELD = rf'(?:"{_QUOTED}")?(?:[^",\r][^,\r]*)?'
 
 
 def chunks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.Array]]]:
@@ -69,8 +70,7 @@ def records_of(lines: Iterable[pa.Array], is_open: bool) -> Iterator[tuple[str,
 
 def fields_of(records: pa.Array, names: list[str]) -> pa.Table:
     """The fields as bytes. An empty one is null unless quoted, and blank lines are skipped."""
-    blank = pc.match_substring_regex(records, r"\A\s*\z")
-    text = b"\n".join([b"", *records.filter(pc.invert(blank)).to_numpy(zero_copy_only=False), b""])
+    text = b"\n".join([b"", *_not_blank(records).to_numpy(zero_copy_only=False), b""])
     return csv.read_csv(
         io.BytesIO(text),
         csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text)),
@@ -84,6 +84,22 @@ def fields_of(records: pa.Array, names: list[str]) -> pa.Table:
     )
 
 
+def screened_fields_of(records: pa.Array, names: list[str]) -> pa.Table:
+    """:func:`fields_of`, with each ``_record`` and whether it ``_fits``: has a field per name.
+
+    The fields of any other are null. A carriage return may stand only within quotes or at the end.
+    """
+    records = _not_blank(records)
+    whole = rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\r?\z"
+    fits = pc.match_substring_regex(records, whole).to_numpy(zero_copy_only=False)
+    fields = fields_of(records.filter(fits), names).take(pa.array(fits.cumsum() - 1, mask=~fits))
+    return fields.append_column("_record", records).append_column("_fits", pa.array(fits))
+
+
+def _not_blank(records: pa.Array) -> pa.Array:
+    return records.filter(pc.invert(pc.match_substring_regex(records, r"\A\s*\z")))
+
+
 def _joined(parts: list[pa.Array], ends) -> pa.Array:
     bounds = pa.array(np.append(0, ends), pa.int32())
     return pc.binary_join(pa.ListArray.from_arrays(bounds, pa.concat_arrays(parts)), b"\n")

@@ -10,7 +10,7 @@ from ridegauge.operators.joins import union_all
 from ridegauge.operators.versions import one_per_key
 from ridegauge.operators.weather import CONDITIONS
 from ridegauge.runtime import output_folder, run_together
-from ridegauge.sources.csv_chunks import load_in_chunks
+from ridegauge.sources.csv_chunks import load_in_chunks, screen_in_chunks
 from ridegauge.sources.extracts import load_table, load_tables, load_warehouse_extracts
 from ridegauge.sources.schemas import (
     DRIVERS,
@@ -45,6 +45,18 @@ def load_csv_chunked(
     return load_in_chunks(spark, path, TRIPS.schema, table, chunk_bytes, with_finite_numbers)
 
 
+def load_csv_screened(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chunk_bytes: int | None = None,
+) -> DataFrame:
+    """Store the sound records of a very large ``trips.csv``, and damaged ones with their reason."""
+    path, table = f"{data_dir}/trips.csv", f"{output_folder(spark, output_dir)}/trips"
+    stored = screen_in_chunks(spark, path, TRIPS.schema, table, chunk_bytes, with_finite_numbers)
+    return stored.accepted
+
+
 def append_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

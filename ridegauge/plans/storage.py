@@ -25,7 +25,7 @@ from ridegauge.streaming.runner import StreamJob
 from ridegauge.warehouse import catalog, exports, layout, reports
 from ridegauge.warehouse.corrections import CurrentTrips, as_originals
 from ridegauge.warehouse.demand_tallies import DemandSnapshot
-from ridegauge.warehouse.stages import list_files, require_own_folder
+from ridegauge.warehouse.stages import require_own_folder
 from ridegauge.warehouse.supply_sets import SupplySnapshot
 
 
@@ -55,18 +55,18 @@ def _keep_current(
 
     Files that the trip extract has gained since the last run are merged in too, and only those.
     """
-    present = list_files(spark, table_path(spark, data_dir, "trips"))
+    present = files.list_files(spark, table_path(spark, data_dir, "trips"))
     merged = StoredTable.for_rows(present, f"{folder}/original_files")
     scan = scan_table(spark, spark.read, data_dir, "trips")
     if files.is_finished(spark, merged.path):
         target, gained = open_target(scan), present.exceptAll(merged.read())
         if paths := [file.file_path for file in gained.collect()]:
-            target.merge(as_originals(scan.where(F.col("_metadata.file_path").isin(paths))))
+            target.merge(as_originals(load_table(spark, data_dir, "trips", file_paths=paths)))
             merged.append(present.where(F.col("file_path").isin(paths)))
     else:
         merged.overwrite(present)
         target = open_target(load_table(spark, data_dir, "trips"))
-    updates = follow_extract(spark, data_dir, "trip_updates")
+    updates = follow_extract(spark, data_dir, "trip_updates", f"{folder}/staged")
     StreamJob(updates, target.table, target.merge).catch_up(f"{folder}/progress")
     return target.read()
 
@@ -125,8 +125,9 @@ def refresh_hourly_supply(
 ) -> DataFrame:
     """Merge each delivery of driver reports into the supply snapshot, without the earlier ones."""
     folder = f"{output_folder(spark, output_dir)}/refreshed_supply"
-    snapshot, reports = SupplySnapshot(spark, folder), follow_extract(spark, data_dir, "drivers")
-    StreamJob(reports, snapshot.table, snapshot.merge).catch_up(f"{folder}/progress")
+    snapshot = SupplySnapshot(spark, folder)
+    arriving = follow_extract(spark, data_dir, "drivers", f"{folder}/staged")
+    StreamJob(arriving, snapshot.table, snapshot.merge).catch_up(f"{folder}/progress")
     return snapshot.read()
 
 

@@ -25,7 +25,7 @@ def _backfill(
     **options,
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/{job.__name__}"
-    feeds = [follow_extract(spark, data_dir, name) for name in tables]
+    feeds = [follow_extract(spark, data_dir, name, f"{folder}/staged") for name in tables]
     return job(*feeds, f"{folder}/table", **options).catch_up(f"{folder}/progress")
 
 

@@ -9,7 +9,10 @@ record. Here the file is scanned as text, in chunks:
    border cuts are shuffled, to be put together.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import hashlib
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -17,11 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampType
 
+from ridegauge.functions.logic import first_that_holds
 from ridegauge.kernels import csv_records
-from ridegauge.runtime import CSV_CHUNK_BYTES, side_session
+from ridegauge.operators.joins import join_lookup
+from ridegauge.runtime import CSV_CHUNK_BYTES, shared_folder, side_session
+from ridegauge.sources import files
+from ridegauge.sources.screened import Screened, read_screened, store_screened
 
 Batches = Iterable[pa.RecordBatch]
+Cleaner = Callable[[DataFrame], DataFrame]
 
+# From some records, and the file and chunk in which they begin, to their fields.
+Splitter = Callable[[pa.Array, int, int], pa.Table]
+
+_EVIDENCE = "_record binary, _fits boolean, _file long, _chunk long"
 _WITHOUT_ZONE = r"\A\s*[\d-]+(?:[T ][\d:.]*)?\s*\z"
 
 
@@ -44,32 +56,122 @@ def load_in_chunks(
     schema: StructType,
     table: str,
     chunk_bytes: int | None = None,
-    clean: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    clean: Cleaner = lambda rows: rows,
+    file_paths: Collection[str] | None = None,
 ) -> DataFrame:
     """Store a CSV file, or a folder of them, as the Parquet ``table``, and return a scan of that.
 
     The rows are those of :func:`~ridegauge.sources.csv_files.read_csv`, whatever the chunk size,
     and pass through ``clean``. A wrong header, an unreadable value or a quote that is never closed
     fails the job. A task holds a batch of lines at a time, and at least one whole record. A
-    compressed file is one chunk.
+    compressed file is one chunk. ``file_paths`` picks some of a folder's files.
+    """
+
+    def split(records: pa.Array, *_) -> pa.Table:
+        return csv_records.fields_of(records, schema.names)
+
+    lines = _lines(spark, path, chunk_bytes, file_paths)
+    with _fields(lines, schema.names, split) as fields:
+        clean(fields.select(*map(_typed, schema))).write.parquet(table, mode="overwrite")
+    return spark.read.schema(schema).parquet(table)
+
+
+def screen_in_chunks(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    table: str,
+    chunk_bytes: int | None = None,
+    clean: Cleaner = lambda rows: rows,
+) -> Screened:
+    """Like :func:`load_in_chunks`, but a damaged record is quarantined and the load goes on.
+
+    Its ``reason`` is ``wrong_field_count``, or ``unreadable_`` and the first such column. It keeps
+    its readable values and its text as ``record``, with its ``file_path`` and the byte offset of
+    the chunk in which it begins, ``chunk_start``. Records that stray quotes have joined are set
+    aside as one. A wrong header or a quote that is never closed still fails the job.
+    """
+
+    def split(records: pa.Array, file: int, chunk: int) -> pa.Table:
+        fields = csv_records.screened_fields_of(records, schema.names)
+        fields = fields.append_column("_file", pa.repeat(file, len(fields)))
+        return fields.append_column("_chunk", pa.repeat(chunk, len(fields)))
+
+    faults = {"wrong_field_count": ~F.col("_fits")} | {
+        f"unreadable_{field.name}": (_text(field.name) != "") & _value(field).isNull()
+        for field in schema
+        if field.dataType != StringType()
+    }
+    evidence = {"_file": F.col("_file"), "chunk_start": F.col("_chunk"), "record": _text("_record")}
+    is_damaged, lines = F.col("reason").isNotNull(), _lines(spark, path, chunk_bytes)
+    listing = files.list_files(lines.sparkSession, path)
+    file_names = listing.select(F.xxhash64("file_path").alias("_file"), "file_path")
+    with _fields(lines, schema.names, split, StructType.fromDDL(_EVIDENCE)) as fields:
+        rows = fields.withColumn("reason", first_that_holds(faults)).select(
+            *(_value(field).alias(field.name) for field in schema),
+            "reason",
+            *(F.when(is_damaged, value).alias(name) for name, value in evidence.items()),
+        )
+        rows = clean(join_lookup(rows, file_names, ["_file"]).drop("_file"))
+        store_screened(rows, table)
+    stored = read_screened(spark, table, rows.schema)
+    return Screened(stored.accepted.select(*schema.names), stored.quarantined)
+
+
+def typed_copy(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    chunk_bytes: int | None = None,
+    file_paths: Collection[str] | None = None,
+) -> DataFrame:
+    """:func:`load_in_chunks` into the shared folder, unless some job has done so for these files.
+
+    A copy serves until a file is added, removed or changed in size or time. Each load has a folder
+    of its own, so neither a stopped one nor two at once can harm a reader.
     """
+    chosen = None if file_paths is None else sorted(file_paths)
+    source = repr((files.fingerprint(spark, path), chosen, schema.json()))
+    home = f"{shared_folder(spark)}/ridegauge-csv-{hashlib.sha256(source.encode()).hexdigest()}"
+    for name in sorted(files.names_in(spark, home)):
+        if files.is_finished(spark, f"{home}/{name}"):
+            return spark.read.schema(schema).parquet(f"{home}/{name}")
+    table = f"{home}/{uuid.uuid4().hex}"
+    return load_in_chunks(spark, path, schema, table, chunk_bytes, file_paths=file_paths)
+
+
+def _lines(
+    spark: SparkSession,
+    path: str,
+    chunk_bytes: int | None,
+    file_paths: Collection[str] | None = None,
+) -> DataFrame:
     # With these settings fixed, all scans cut at the same bytes, however many executors there are.
     session = side_session(spark)
     session.conf.set("spark.sql.files.maxPartitionBytes", _chunk_size(spark, chunk_bytes))
     session.conf.set("spark.sql.files.minPartitionNum", 1)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(path, lineSep="\n").select(
+    return files.only_from(session.read.text(path, lineSep="\n"), file_paths).select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("chunk"),
         F.col("value").cast("binary").alias("line"),
     )
-    continued = spark.sparkContext.broadcast(_continued_records(lines))
-    fields = _whole_records(lines, continued, schema.names)
+
+
+@contextmanager
+def _fields(
+    lines: DataFrame, names: list[str], split: Splitter, further: Iterable[StructField] = ()
+) -> Iterator[DataFrame]:
+    """A row for each record: its fields as bytes, and any further columns that ``split`` gives."""
+    columns = StructType([*(StructField(name, BinaryType()) for name in names), *further])
+    continued = lines.sparkSession.sparkContext.broadcast(_continued_records(lines))
+    fields = _whole_records(lines, continued, names, split, columns)
     if continued.value:
-        fields = fields.unionByName(_cut_records(lines, continued, schema.names))
-    clean(fields.select(*map(_typed, schema))).write.parquet(table, mode="overwrite")
-    continued.unpersist()
-    return spark.read.schema(schema).parquet(table)
+        fields = fields.unionByName(_cut_records(lines, continued, split, columns))
+    try:
+        yield fields
+    finally:
+        continued.unpersist()
 
 
 def _continued_records(lines: DataFrame) -> dict[tuple[int, int], int]:
@@ -114,16 +216,18 @@ def _continued_records(lines: DataFrame) -> dict[tuple[int, int], int]:
     return {(chunk.file, chunk.chunk): chunk.origin for chunk in chunks}
 
 
-def _whole_records(lines: DataFrame, continued: Broadcast, names: list[str]) -> DataFrame:
+def _whole_records(
+    lines: DataFrame, continued: Broadcast, names: list[str], split: Splitter, columns: StructType
+) -> DataFrame:
     """The fields of the records that begin and end in one chunk."""
 
     def parse(batches: Batches) -> Iterator[pa.RecordBatch]:
         for key, parts in csv_records.chunks_of(batches):
             lacks_header = key[1] == 0
             for kind, records in csv_records.records_of(parts, key in continued.value):
-                if kind == "whole" and len(fields := csv_records.fields_of(records, names)):
+                if kind == "whole" and len(fields := split(records, *key)):
                     if lacks_header:
-                        header = [(column[0].as_py() or b"").decode() for column in fields]
+                        header = [(fields[name][0].as_py() or b"").decode() for name in names]
                         if [name.lower() for name in header] != [name.lower() for name in names]:
                             raise ValueError(f"the CSV header is {header}, not {names}")
                         fields, lacks_header = fields[1:], False
@@ -131,10 +235,12 @@ def _whole_records(lines: DataFrame, continued: Broadcast, names: list[str]) ->
             if lacks_header:
                 raise ValueError("a CSV file does not begin with its header")
 
-    return lines.mapInArrow(parse, _as_bytes(names))
+    return lines.mapInArrow(parse, columns)
 
 
-def _cut_records(lines: DataFrame, continued: Broadcast, names: list[str]) -> DataFrame:
+def _cut_records(
+    lines: DataFrame, continued: Broadcast, split: Splitter, columns: StructType
+) -> DataFrame:
     """The fields of the records that reach over the border of a chunk, or over several."""
 
     def find_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -146,30 +252,38 @@ def _cut_records(lines: DataFrame, continued: Broadcast, names: list[str]) -> Da
 
     def parse(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = pa.array([b"\n".join(pieces) for pieces in batch[0].to_pylist()])
-            yield from csv_records.fields_of(records, names).to_batches()
+            for file, origin, pieces in zip(*(column.to_pylist() for column in batch.columns)):
+                yield from split(pa.array([b"\n".join(pieces)]), file, origin).to_batches()
 
+    offsets = {chunk for _, chunk in continued.value}.union(continued.value.values())
     return (
-        lines.mapInArrow(find_pieces, "file long, origin long, chunk long, piece binary")
+        lines.where(f"chunk IN ({', '.join(map(str, offsets))})")
+        .mapInArrow(find_pieces, "file long, origin long, chunk long, piece binary")
         .groupBy("file", "origin")
         .agg(F.sort_array(F.collect_list(F.struct("chunk", "piece"))).alias("pieces"))
-        .select("pieces.piece")
-        .mapInArrow(parse, _as_bytes(names))
+        .select("file", "origin", "pieces.piece")
+        .mapInArrow(parse, columns)
     )
 
 
-def _as_bytes(names: list[str]) -> StructType:
-    return StructType([StructField(name, BinaryType()) for name in names])
+def _text(name: str) -> Column:
+    return F.make_valid_utf8(F.col(name).cast("string"))
 
 
-def _typed(field: StructField) -> Column:
-    text = F.make_valid_utf8(F.col(field.name).cast("string"))
-    if field.dataType == StringType():
-        return text.alias(field.name)
+def _value(field: StructField) -> Column:
+    """The field in its declared type; null if it is unreadable."""
+    text = _text(field.name)
     value = text.try_cast(field.dataType)
     if field.dataType == TimestampType():
         epoch, wall_clock = (each.try_cast("timestamp_ntz") for each in (F.lit("1970-01-01"), text))
         in_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
         value = F.when(text.rlike(_WITHOUT_ZONE), in_utc).otherwise(value)
+    return value
+
+
+def _typed(field: StructField) -> Column:
+    text = _text(field.name)
+    if field.dataType == StringType():
+        return text.alias(field.name)
     complaint = F.concat(F.lit(f"unreadable {field.name} in a CSV file: "), text)
-    return F.when(text != "", F.coalesce(value, F.raise_error(complaint))).alias(field.name)
+    return F.when(text != "", F.coalesce(_value(field), F.raise_error(complaint))).alias(field.name)

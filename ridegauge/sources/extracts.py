@@ -1,9 +1,10 @@
 """Typed scans of the tables in a data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from ridegauge.runtime import output_folder
 from ridegauge.sources import csv_chunks, files
 from ridegauge.sources.csv_files import READ_OPTIONS
 from ridegauge.sources.schemas import TABLES, WAREHOUSE_TABLES
@@ -16,6 +17,12 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return next((place for place in places if files.exists(spark, place)), places[0])
 
 
+def as_pattern(path: str) -> str:
+    """A stream takes a plain path for a folder, whereas this pattern may also match one file."""
+    stem, _, kind = path.rpartition(".")
+    return f"{stem}.{{{kind}}}"
+
+
 def scan_table(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
@@ -29,8 +36,7 @@ def scan_table(
         return read_accepted(reader, path, spec.schema, since)
     kind = path.rpartition(".")[2]
     if isinstance(reader, DataStreamReader):
-        # A stream takes a plain path for a folder, whereas a pattern may also match one file.
-        path = f"{data_dir}/{name}.{{{kind}}}"
+        path = as_pattern(path)
     options = READ_OPTIONS if kind == "csv" else {}
     return reader.schema(spec.schema).options(**options).format(kind).load(path)
 
@@ -41,21 +47,23 @@ def load_table(
     name: str,
     since: Column | None = None,
     chunk_bytes: int | None = None,
+    file_paths: Collection[str] | None = None,
 ) -> DataFrame:
     """Scan a table with its declared schema; of a warehouse table, the accepted rows.
 
     Values come back as stored, and times without a zone are taken to be UTC. Trips and driver
     reports can be limited to those ``since`` a moment, which spares a warehouse's earlier months.
+    ``file_paths`` picks some of the table's files.
 
     A CSV extract with a file of over ``chunk_bytes`` is first read chunk by chunk into the shared
     folder, so that no task gets a whole file. The default is ``spark.ridegauge.csvChunkBytes``.
+    Later jobs scan that copy for as long as the extract stays the same.
     """
     spec, path = TABLES[name], table_path(spark, data_dir, name)
     if path.endswith(".csv") and csv_chunks.needs_chunks(spark, path, chunk_bytes):
-        typed_copy = output_folder(spark)
-        rows = csv_chunks.load_in_chunks(spark, path, spec.schema, typed_copy, chunk_bytes)
+        rows = csv_chunks.typed_copy(spark, path, spec.schema, chunk_bytes, file_paths)
     else:
-        rows = scan_table(spark, spark.read, data_dir, name, since)
+        rows = files.only_from(scan_table(spark, spark.read, data_dir, name, since), file_paths)
     return rows if since is None else rows.where(rows[spec.month_of] >= since)
 
 

@@ -1,10 +1,11 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import lru_cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @lru_cache(maxsize=1)
@@ -65,6 +66,26 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_path``, size and change time of all files below the paths. None is read."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.select("_metadata.file_path", "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of :func:`list_files`."""
+    listing = list_files(spark, *paths)
+    digest = F.bit_xor(F.xxhash64(*listing.columns))
+    return "{} files, digest {}".format(*listing.agg(F.count("*"), digest).first())
+
+
+def only_from(scan: DataFrame, file_paths: Collection[str] | None) -> DataFrame:
+    """Let a scan open just some of its files, named as by :func:`list_files`. None means all."""
+    if file_paths is None:
+        return scan
+    return scan.where(F.col("_metadata.file_path").isin(list(file_paths)))
+
+
 def count_input_files(scan: DataFrame) -> int:
     """Unlike ``len(scan.inputFiles())``, this does not fetch every name from the JVM."""
     return len(scan._jdf.inputFiles())

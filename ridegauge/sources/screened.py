@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -32,7 +32,16 @@ def store_screened(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
     rows = rows.withColumn("outcome", outcome)
     table = StoredTable.for_rows(rows, path, ("outcome", *partition_by), gather=bool(partition_by))
     table.overwrite(rows)
-    stored = table.read()
+    return _parted(table.read())
+
+
+def read_screened(spark: SparkSession, path: str, schema: StructType) -> Screened:
+    """What :func:`store_screened` made of rows with this schema, for any session."""
+    with_outcome = StructType(list(schema)).add("outcome", "string")
+    return _parted(StoredTable(spark, path, with_outcome).read())
+
+
+def _parted(stored: DataFrame) -> Screened:
     return Screened(
         accepted=stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason"),
         quarantined=stored.where(F.col("outcome") == QUARANTINED).drop("outcome"),

@@ -2,15 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ridegauge.sources import files
-from ridegauge.sources.extracts import scan_table
+from ridegauge.sources.csv_chunks import load_in_chunks
+from ridegauge.sources.extracts import as_pattern, scan_table, table_path
 from ridegauge.sources.schemas import TABLES
+from ridegauge.streaming.runner import run_to_end
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_000
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_feed(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
@@ -21,14 +27,45 @@ def read_feed(
 
 
 def follow_extract(
-    spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES
+    spark: SparkSession, data_dir: str, name: str, staging: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Stream a stored extract where it lies, dividing its present files among ``batches``.
+    """Stream a stored extract, dividing its present files among ``batches``.
 
-    Nothing is copied. The stream's progress records the files that it has read, so a later run
-    takes up exactly those that were added since.
+    The stream's progress records the files that it has read, so a later run takes up exactly those
+    that were added since. Parquet is read where it lies. CSV, which a stream would read with one
+    task per file, goes through :func:`stage_csv` into ``staging``. Keep that with the progress.
     """
-    file_count = files.count_input_files(scan_table(spark, spark.read, data_dir, name))
+    path, schema = table_path(spark, data_dir, name), TABLES[name].schema
+    staged = stage_csv(spark, path, schema, f"{staging}/{name}") if path.endswith(".csv") else None
+
+    def scan(reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if staged:
+            return reader.schema(schema).option("recursiveFileLookup", True).parquet(staged)
+        return scan_table(spark, reader, data_dir, name)
+
+    file_count = files.count_input_files(scan(spark.read))
     files_per_batch = min(max(math.ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return scan_table(spark, reader, data_dir, name)
+    return scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+
+
+def stage_csv(spark: SparkSession, path: str, schema: StructType, folder: str) -> str:
+    """Add the new files of a CSV extract to its Parquet copy in ``folder``, and say where that is.
+
+    A stream of file names remembers which are done, and each of its batches is loaded in chunks
+    into a subfolder. After a stop, only an unfinished subfolder is written again. So once this
+    returns, the copy holds every record exactly once, in files that never change.
+    """
+    copy = f"{folder}/rows"
+
+    def load(names: DataFrame, number: int) -> None:
+        table, new = f"{copy}/{number}", [file.file_path for file in names.collect()]
+        if new and not files.is_finished(spark, table):
+            load_in_chunks(spark, path, schema, table, file_paths=new)
+
+    files.write_note(spark, f"{copy}/_source", path)
+    listing = spark.readStream.load(
+        as_pattern(path), "binaryFile", _FILE_COLUMNS, maxFilesPerTrigger=MAX_FILES_PER_BATCH
+    )
+    writer = listing.select("_metadata.file_path").writeStream.foreachBatch(load)
+    run_to_end(writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress"))
+    return copy

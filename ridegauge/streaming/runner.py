@@ -4,12 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegauge.runtime import default_settings
 from ridegauge.sources.tables import StoredTable, store
 from ridegauge.sources.versioned import VersionedTable
 
+BATCH_NUMBER = "batch_number"
+
 # State never expires here, so it is kept on disk and not in the executors' heaps.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,18 +23,28 @@ STATE_DEFAULTS = {
 }
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a stream that ends by itself, and stop it if the wait is interrupted."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, the table that it keeps current, and how each batch gets there.
 
     A sink reads its batch more than once. Each batch of a ``stateful`` stream is therefore saved
     beside the stream's progress first, so that it passes through the state store only once.
+    The rows of a ``numbered`` one get their ``batch_number``, which a replay repeats.
     """
 
     rows: DataFrame
     table: StoredTable | VersionedTable
     write_batch: Callable[[DataFrame], object]
     stateful: bool = False
+    numbered: bool = False
 
     def start(self, progress_folder: str, **trigger) -> StreamingQuery:
         """Run in the background, resuming from what ``progress_folder`` records.
@@ -39,7 +52,9 @@ class StreamJob:
         ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``.
         """
 
-        def deliver(batch: DataFrame, _number: int) -> None:
+        def deliver(batch: DataFrame, number: int) -> None:
+            if self.numbered:
+                batch = batch.withColumn(BATCH_NUMBER, F.lit(number).cast("long"))
             self.write_batch(store(batch, f"{progress_folder}/batch") if self.stateful else batch)
 
         writer = (
@@ -53,9 +68,5 @@ class StreamJob:
 
     def catch_up(self, progress_folder: str) -> DataFrame:
         """Process all that has arrived, batch by batch, then stop and return the stored table."""
-        query = self.start(progress_folder, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        run_to_end(self.start(progress_folder, availableNow=True))
         return self.table.read()

@@ -27,7 +27,7 @@ from ridegauge.sources.schemas import CELL_ZONES, WAREHOUSE_TABLES
 from ridegauge.sources.tables import store
 from ridegauge.warehouse.audit import store_observed
 from ridegauge.warehouse.sql_functions import register_functions
-from ridegauge.warehouse.stages import fingerprint, has_run, run_stage
+from ridegauge.warehouse.stages import has_run, run_stage
 
 SNAPSHOTS = ("mv_hourly_demand", "mv_hourly_supply")
 STORED_TABLES = tuple(spec.name for spec in (*WAREHOUSE_TABLES, CELL_ZONES))
@@ -70,8 +70,8 @@ def store_warehouse(spark: SparkSession, data_dir: str, folder: str) -> None:
         files.write_note(spark, f"{folder}/_row_faults.json", json.dumps(faults, indent=2))
         store_snapshots(*load_tables(spark, folder, "trips", "drivers"), folder)
 
-    inputs = fingerprint(spark, *(table_path(spark, data_dir, name) for name in STORED_TABLES))
-    run_stage(spark, folder, inputs, write)
+    paths = (table_path(spark, data_dir, name) for name in STORED_TABLES)
+    run_stage(spark, folder, files.fingerprint(spark, *paths), write)
 
 
 def open_warehouse(spark: SparkSession, folder: str, as_of: datetime | None = None) -> list[str]:

@@ -10,7 +10,7 @@ from ridegauge.sources.extracts import load_table, load_tables, table_path
 from ridegauge.sources.screened import read_accepted, store_screened
 from ridegauge.sources.tables import store
 from ridegauge.sources.trip_csv import UPLOADED_TRIP, parse_trip_lines, read_upload_lines
-from ridegauge.warehouse.stages import fingerprint, run_stage
+from ridegauge.warehouse.stages import run_stage
 
 
 def _lines_path(spark: SparkSession, data_dir: str) -> str:
@@ -47,8 +47,8 @@ def run_trip_etl(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
         store(enrich_trips(accepted("cleaned"), *load_tables(spark, data_dir, *context)), path)
 
     context = "weather", "local_events"
-    of_lines = fingerprint(spark, _lines_path(spark, data_dir))
-    of_context = fingerprint(spark, *(table_path(spark, data_dir, name) for name in context))
+    of_lines = files.fingerprint(spark, _lines_path(spark, data_dir))
+    of_context = files.fingerprint(spark, *(table_path(spark, data_dir, name) for name in context))
     run_stage(spark, f"{folder}/loaded", of_lines, load)
     run_stage(spark, f"{folder}/cleaned", of_lines, clean)
     run_stage(spark, f"{folder}/enriched", f"{of_lines}; {of_context}", enrich)

@@ -11,10 +11,11 @@ from ridegauge.operators.cancellations import with_cancelling_party
 from ridegauge.operators.demand import per_zone, totals
 from ridegauge.operators.gap import is_short_of_drivers, with_supply
 from ridegauge.runtime import run_together
+from ridegauge.sources import files
 from ridegauge.sources.extracts import load_warehouse_extracts, table_path
 from ridegauge.sources.tables import store
 from ridegauge.warehouse import catalog, exports, ingest
-from ridegauge.warehouse.stages import fingerprint, run_stage
+from ridegauge.warehouse.stages import run_stage
 
 
 def daily_overview(
@@ -51,7 +52,7 @@ def run_reports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     have finished on the same input files, and replaces the others whole.
     """
     extracts = load_warehouse_extracts(spark, data_dir)
-    inputs = fingerprint(spark, *(table_path(spark, data_dir, name) for name in extracts))
+    inputs = files.fingerprint(spark, *(table_path(spark, data_dir, name) for name in extracts))
     run_stage(spark, f"{folder}/warehouse", inputs, partial(ingest.ingest, spark, extracts))
 
     tables = load_warehouse_extracts(spark, f"{folder}/warehouse")

@@ -4,18 +4,23 @@ import csv
 import gzip
 import random
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.csv
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from ridegauge.kernels.csv_records import open_after
-from ridegauge.plans import loading
+from ridegauge.kernels.csv_records import open_after, screened_fields_of
+from ridegauge.plans import loading, storage, streams
 from ridegauge.runtime import CSV_CHUNK_BYTES, side_session
-from ridegauge.sources.csv_chunks import load_in_chunks
+from ridegauge.sources.csv_chunks import load_in_chunks, screen_in_chunks
 from ridegauge.sources.csv_files import read_csv, write_csv
 from ridegauge.sources.extracts import load_table
-from tests.builders import at, data_files, table, values
+from ridegauge.streaming import feeds
+from tests.builders import arrow_table, at, data_files, deliver, stop, table, values
 
 TEXTS = StructType().add("a", "string").add("n", "integer").add("b", "string")
 ALPHABET = ['"', '"', ",", "\n", "\n", "\r\n", " ", "\\", "#", "\0", "\ufeff", "\uffff", "a", "🚕"]
@@ -48,6 +53,21 @@ def by_number(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: row[1])
 
 
+def deliver_csv(path: Path, *trip_ids: object) -> None:
+    path.parent.mkdir(exist_ok=True)
+    trips = ({"trip_id": str(trip_id), "city": "New\nAlby"} for trip_id in trip_ids)
+    pyarrow.csv.write_csv(arrow_table("trips", *trips), path)
+
+
+@pytest.fixture
+def chunking_spark(spark):
+    """A session in which a few dozen trips make a large file."""
+    session = side_session(spark)
+    session.conf.set(CSV_CHUNK_BYTES.setting, 1_000)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    return session
+
+
 def test_records_end_where_the_standard_parser_ends_them():
     lines = ["".join(line) for size in range(7) for line in product('",a', repeat=size)] * 3
     random.Random(0).shuffle(lines)
@@ -135,3 +155,89 @@ def test_the_job_leaves_a_data_folder_with_finite_numbers(spark, tmp_path):
     stored = load_table(spark, f"{tmp_path}/out", "trips")
     assert values(stored, "city", "fare_amount") == [("", None), ("New\nAlby", None)]
     assert len(data_files(tmp_path / "out")) > 1
+
+
+def test_a_record_fits_if_the_standard_parser_finds_as_many_fields():
+    lines = ["".join(line) for size in range(1, 8) for line in product('",a', repeat=size)]
+    lines = [line for line in lines if not open_after(pa.array([line], pa.binary()), False)[0]]
+    found = screened_fields_of(pa.array(lines, pa.binary()), ["x", "y"]).to_pylist()
+    for row, fields in zip(found, csv.reader(lines), strict=True):
+        assert row["_fits"] == (len(fields) == 2)
+        wanted = fields if row["_fits"] else ["", ""]
+        assert [(row[name] or b"").decode() for name in "xy"] == wanted
+
+
+@pytest.mark.parametrize("chunk_bytes", [23, 10**9])
+def test_damaged_records_are_set_aside_with_their_text_and_place(spark, tmp_path, chunk_bytes):
+    damaged = {
+        "x,1": "wrong_field_count",
+        '"long enough\nto reach over\nseveral chunks",1,y,z': "wrong_field_count",
+        'x,1,"stray\nx,2,y\n"quotes,3,y': "wrong_field_count",
+        "x,1,bare\rreturn": "wrong_field_count",
+        "x,one,y": "unreadable_n",
+        "x,99999999999,y": "unreadable_n",
+    }
+    rows, path = made_up_rows(12, 3), tmp_path / "one.csv"
+    rest = as_csv(rows[6:]).partition(b"\n")[2]
+    path.write_bytes(content := b"\n".join([as_csv(rows[:6]), *map(str.encode, damaged), rest]))
+    stored = screen_in_chunks(spark, str(path), TEXTS, f"{tmp_path}/table", chunk_bytes)
+    assert by_number(stored.accepted) == rows
+    assert values(stored.quarantined, "record", "reason") == sorted(damaged.items())
+    for row in stored.quarantined.collect():
+        assert urlparse(row.file_path).path == str(path)
+        assert 0 <= content.index(f"\n{row.record}\n".encode()) - row.chunk_start < chunk_bytes
+
+
+def test_a_screened_load_leaves_a_data_folder_of_the_sound_trips(spark, tmp_path):
+    deliver_csv(path := tmp_path / "trips.csv", 1, 2)
+    path.write_bytes(path.read_bytes() + b"3,cut off")
+    loading.load_csv_screened(spark, str(tmp_path), f"{tmp_path}/out")
+    assert values(load_table(spark, f"{tmp_path}/out", "trips"), "trip_id") == ["1", "2"]
+
+
+def test_a_large_extract_is_converted_once_until_it_changes(chunking_spark, tmp_path):
+    def copy_with(trips: int) -> Path:
+        rows = load_table(side_session(chunking_spark), str(tmp_path), "trips")
+        assert rows.count() == trips
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    deliver_csv(tmp_path / "trips.csv", *range(20))
+    assert (first := copy_with(20)) == copy_with(20)
+    (first / "_SUCCESS").unlink()
+    assert (second := copy_with(20)) != first
+    deliver_csv(tmp_path / "trips.csv", *range(21))
+    assert copy_with(21) not in (first, second)
+
+
+def test_a_stream_reads_large_files_in_chunks_and_once(chunking_spark, tmp_path, monkeypatch):
+    def requests() -> list:
+        totals = streams.stream_hourly_demand(chunking_spark, str(tmp_path), f"{tmp_path}/out")
+        return values(totals, "city", "requests")
+
+    def load_and_stop(*arguments, **options):
+        stop(load_in_chunks(*arguments, **options))
+
+    staged = tmp_path / "out/hourly_demand/staged"
+    deliver_csv(tmp_path / "trips.csv/first [1] 100%.csv", *range(30))
+    assert requests() == [("New\nAlby", 30)]
+    assert len(first := data_files(staged)) > 3
+    deliver_csv(tmp_path / "trips.csv/second.csv", 30, 31)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(feeds, "load_in_chunks", load_and_stop)
+        requests()
+    both = data_files(staged)
+    assert requests() == [("New\nAlby", 32)]
+    assert first < both == data_files(staged)
+
+
+def test_an_added_file_of_originals_is_read_in_chunks_and_alone(chunking_spark, tmp_path):
+    def stored_trips() -> int:
+        return storage.upsert_trips(chunking_spark, str(tmp_path), f"{tmp_path}/out").count()
+
+    deliver(tmp_path, "trip_updates")
+    deliver_csv(tmp_path / "trips.csv/first.csv", "a")
+    assert stored_trips() == 1
+    deliver_csv(added := tmp_path / "trips.csv/second.csv", *range(30))
+    assert stored_trips() == 31
+    alone = load_table(chunking_spark, str(tmp_path), "trips", file_paths=[f"file:{added}"])
+    assert alone.count() == 30 and len(alone.inputFiles()) > 3
