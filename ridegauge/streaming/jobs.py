@@ -13,16 +13,14 @@ from ridegauge.functions.status import is_available
 from ridegauge.operators.demand import hourly_demand_zone, request_hour
 from ridegauge.operators.joins import union_all
 from ridegauge.operators.versions import latest_per_key
-from ridegauge.runtime import checkpoint
 from ridegauge.sources.schemas import TRIPS
 from ridegauge.sources.tables import StoredTable
 from ridegauge.sources.versioned import VersionedTable
 from ridegauge.streaming import sinks
 from ridegauge.streaming.runner import StreamJob
+from ridegauge.streaming.shortages import ZONE_HOUR, ShortageWatch
 from ridegauge.warehouse import layout
 
-ZONE_HOUR = ("hour", "city", "zone_id")
-
 
 def trip_ingest(trips: DataFrame, path: str) -> StreamJob:
     """Store each arriving trip once, by month, day and hour, however far apart its copies come."""
@@ -46,46 +44,18 @@ def shortage_alerts(
 ) -> StreamJob:
     """Keep the zone-hours with over ``max_ratio`` requests per available driver.
 
-    Both streams feed one aggregate, with a row for each driver seen in a zone-hour and one for its
-    requests. These tallies are stored beside the alerts, and the hours that a batch touches are
-    judged anew from them. So a late driver report withdraws the alert that it undoes. A zone-hour
-    without any driver has no ratio and raises no alert.
+    Both streams feed tallies that are stored beside the alerts, and the hours that a batch touches
+    are judged anew from them. So a late driver report withdraws the alert that it undoes. A
+    zone-hour without any driver has no ratio and raises no alert. The tallies go by the stream's
+    batch numbers, so always resume with the same progress folder.
     """
     report_hour = times.hour_start("driver_status_ts").alias("hour")
     placed = all_present(["city", "zone_id"])
     requests = trips.where(placed).select(request_hour(), "city", "zone_id", F.lit(1).alias("trip"))
     online = drivers.where(placed & is_available())
     sightings = online.select(report_hour, "city", "zone_id", "driver_id")
-    keys = (*ZONE_HOUR, "driver_id")
-    counts = union_all([requests, sightings]).groupBy(*keys).agg(F.count("trip").alias("demand"))
-    counts = layout.with_hour(counts, "hour")
-
-    def balance(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*ZONE_HOUR, *layout.BY_DAY)
-            .agg(F.sum("demand").alias("demand"), F.count("driver_id").alias("supply"))
-            .withColumn("gap", F.col("demand") - F.col("supply"))
-            .withColumn("ratio", F.try_divide("demand", "supply"))
-            .withColumn("version", F.col("demand") + F.col("supply"))
-        )
-
-    tallies = VersionedTable.for_rows(
-        counts, f"{path}_tallies", (layout.HOUR_NUMBER, *keys), "demand", **layout.BY_HOUR
-    )
-    alerts = VersionedTable.for_rows(
-        balance(counts), path, ZONE_HOUR, "version", partition_by=layout.BY_DAY
-    )
-
-    def write(batch: DataFrame) -> None:
-        days, in_hours = tallies.log.clusters_of(batch)
-        tallies.change(batch)
-        judged = checkpoint(balance(tallies.read(days).where(in_hours)))
-        alerts.log.finish_rewrite()
-        is_short = F.col("ratio") > max_ratio
-        undone = judged.where(~is_short).join(alerts.read(days), list(ZONE_HOUR), "left_semi")
-        alerts.change(judged.where(is_short), removed=checkpoint(undone))
-
-    return StreamJob(counts, alerts, write, stateful=True)
+    watch = ShortageWatch(trips.sparkSession, path, max_ratio)
+    return StreamJob(union_all([requests, sightings]), watch.alerts, watch.merge, numbered=True)
 
 
 def driver_status(drivers: DataFrame, path: str, buckets: int = 8) -> StreamJob:

@@ -13,11 +13,12 @@ from ridegauge.plans import sql, streams
 from ridegauge.runtime import WRITES_PER_PARTITION
 from ridegauge.sources.csv_files import write_csv
 from ridegauge.sources.extracts import load_table
+from ridegauge.sources.versioned import VersionedTable
 from ridegauge.streaming import jobs
 from ridegauge.streaming.feeds import read_feed
 from ridegauge.streaming.runner import STATE_DEFAULTS
 from ridegauge.warehouse.ingest import ingest
-from tests.builders import arrow_table, at, data_files, deliver, table, values
+from tests.builders import arrow_table, at, data_files, deliver, stop, table, values
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -99,6 +100,32 @@ def test_a_late_report_withdraws_the_alert_it_undoes(spark, tmp_path):
     assert rig.catch_up() == []
 
 
+def test_alerts_need_no_state_to_survive_stops_and_compactions(spark, tmp_path, monkeypatch):
+    def change_and_stop(*arguments, **options):
+        stop(change(*arguments, **options))
+
+    rig = Rig(spark, tmp_path, jobs.shortage_alerts, "trips", "drivers")
+    rig.job.rows.sparkSession.conf.set(WRITES_PER_PARTITION.setting, 1)
+    change, drivers = VersionedTable.change, [{"driver_id": name} for name in "abcd"]
+    rig.deliver("trips", {}, {})
+    rig.deliver("drivers", *drivers[:1])
+    assert rig.catch_up("demand", "supply") == [(2, 1)]
+    rig.deliver("trips", {}, {})
+    rig.die_after_writing()
+    assert spark.read.parquet(f"{tmp_path}/table_tallies").count() == 2
+    rig.deliver("trips", {})
+    assert rig.catch_up("demand", "supply") == [(5, 1)]
+
+    rig.deliver("drivers", *drivers)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(VersionedTable, "change", change_and_stop)
+        rig.catch_up()
+    assert rig.catch_up() == []
+    rig.deliver("trips", {}, {})
+    assert rig.catch_up("demand", "supply") == [(7, 4)]
+    assert not (tmp_path / "progress/state").exists()
+
+
 def test_an_older_report_never_replaces_a_newer_one(spark, tmp_path):
     rig = Rig(spark, tmp_path, jobs.driver_status, "drivers")
     rig.deliver(
