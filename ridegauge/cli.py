@@ -26,6 +26,8 @@ DISPLAY_ORDER = {
     "city_utilization": "-avg_utilization_pct",
     "demand_factor_effects": "city,factor",
     "demand_time_series": "hour",
+    "driver_retention": "week_start",
+    "drivers_by_period": "period,period_start",
     "fare_analysis": "-avg_fare",
     "forecast_bands": "zone_id,model,hour",
     "gap_weekly_profile": "gap_rank,city",

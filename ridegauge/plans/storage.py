@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.operators import demand, supply
+from ridegauge.operators import demand, driver_sets, supply
 from ridegauge.operators.joins import union_all
 from ridegauge.runtime import output_folder, run_together, side_session
 from ridegauge.sources import files
@@ -120,15 +120,44 @@ def refresh_hourly_demand(
     return _keep_current(spark, data_dir, folder, open_snapshot)
 
 
-def refresh_hourly_supply(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge each delivery of driver reports into the supply snapshot, without the earlier ones."""
+def _current_supply(spark: SparkSession, data_dir: str, output_dir: str | None) -> SupplySnapshot:
     folder = f"{output_folder(spark, output_dir)}/refreshed_supply"
     snapshot = SupplySnapshot(spark, folder)
     arriving = follow_extract(spark, data_dir, "drivers", f"{folder}/staged")
     StreamJob(arriving, snapshot.table, snapshot.merge).catch_up(f"{folder}/progress")
-    return snapshot.read()
+    return snapshot
+
+
+def refresh_hourly_supply(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge each delivery of driver reports into the supply snapshot, without the earlier ones."""
+    return _current_supply(spark, data_dir, output_dir).read()
+
+
+def drivers_by_period(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    by: tuple[str, ...] = ("city",),
+) -> DataFrame:
+    """Exact distinct drivers per city by day, week and month, from the supply snapshot's sets.
+
+    In the ``output_dir`` of :func:`refresh_hourly_supply`, only reports added since are read.
+    """
+    sets = _current_supply(spark, data_dir, output_dir).driver_sets()
+    return driver_sets.drivers_by_period(sets, by)
+
+
+def driver_retention(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    by: tuple[str, ...] = ("city",),
+) -> DataFrame:
+    """Each city's retained, returned, new and lapsed drivers by week, from the supply snapshot."""
+    sets = _current_supply(spark, data_dir, output_dir).driver_sets()
+    return driver_sets.driver_retention(sets, by)
 
 
 def register_sql_views(

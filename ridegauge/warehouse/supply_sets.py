@@ -48,6 +48,10 @@ class SupplySnapshot:
     def read(self) -> DataFrame:
         return self.table.read().drop(*layout.BY_DAY)
 
+    def driver_sets(self) -> DataFrame:
+        """The bitmaps, for :mod:`~ridegauge.operators.driver_sets`. A word may have many rows."""
+        return self._sets.read()
+
     def merge(self, reports: DataFrame) -> None:
         """Read the sets of the delivery's days, and rewrite the days to which it adds anything.
 

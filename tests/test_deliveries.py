@@ -80,6 +80,33 @@ def test_stopped_reports_can_be_merged_again_after_others(spark, tmp_path, monke
     assert data_files(tmp_path) == settled
 
 
+def test_periods_and_turnover_come_from_the_sets_without_the_earlier_reports(spark, tmp_path):
+    def crew(day: str, numbers: range, status: str = "online") -> list[dict]:
+        return [report(f"d{number}", f"2024-01-{day}", status) for number in numbers]
+
+    def rows_of(job) -> list:
+        return values(job(spark, str(tmp_path), f"{tmp_path}/out").drop("city"))
+
+    first_week = *crew("01", range(100)), *crew("07", range(50, 130), "on_trip")
+    deliver(tmp_path, "drivers", *first_week, *crew("15", range(10)))
+    assert [(kind, start.day, *n) for kind, start, *n in rows_of(storage.drivers_by_period)] == [
+        ("day", 1, 100, 100),
+        ("day", 7, 80, 0),
+        ("day", 15, 10, 10),
+        ("month", 1, 130, 100),
+        ("week", 1, 130, 100),
+        ("week", 15, 10, 10),
+    ]
+    (tmp_path / "drivers.parquet/0.parquet").write_text("damaged on purpose, so reading it fails")
+    deliver(tmp_path, "drivers", *crew("08", range(117, 140)), *crew("29", range(1), "offline"))
+    assert [(week.day, *figures) for week, *figures in rows_of(storage.driver_retention)] == [
+        (1, 130, 0, 0, 130, 0, None),
+        (8, 23, 13, 0, 10, 117, 0.1),
+        (15, 10, 0, 10, 0, 23, 0),
+        (29, 0, 0, 0, 0, 0, None),
+    ]
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_serial_numbers_have_no_gaps_even_if_partitions_are_empty(request, session):
     rows = request.getfixturevalue(session).range(0, 700, 1, 7).where("id > 250 AND id % 3 = 0")
