@@ -2,7 +2,9 @@
 
 A page alone can mislead: a short article loses against a long discussion or a long legal notice.
 But the pages of a host share a few templates, so each votes for the path to its best container, and
-all are then extracted along the paths that won. Only paths and digests are shuffled.
+all are then extracted along the paths that won. The same vote shows which boxes within a winning
+container say the same on most pages. Those are notices, whatever they are called. Only paths and
+digests are shuffled.
 """
 
 from itertools import islice
@@ -13,14 +15,14 @@ from pyspark.sql import functions as F
 
 from ridegauge.llm.common import frames, tasks
 from ridegauge.llm.page_outline import Outline
-from ridegauge.operators.joins import join_lookup
+from ridegauge.operators.joins import join_lookup, union_all
 from ridegauge.runtime import checkpoint
 
 # A page names this many containers, in case its first choices turn out to be fixed text. That takes
 # the same text on at least so many different pages.
 CHOICES, MIN_REPEATS = 4, 3
 
-_BALLOT = "host string, choices array<struct<path:array<string>,digest:binary>>"
+_BALLOT = "host string, choices array<struct<path:array<string>,digest:binary,insets:array<long>>>"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 _RESULT = "text string, n_chars long, path string, by_consensus boolean"
 
@@ -33,13 +35,12 @@ def host_of(url: Column) -> Column:
 def _ballots(pages: DataFrame) -> DataFrame:
     """For each different ``page`` of a host, its best containers by ``rank``, with digests."""
 
+    def choices_of(page: Outline) -> list[tuple]:
+        best = islice(page.candidates(), CHOICES)
+        return [(each.path(), page.digest_of(each), list(page.insets(each))) for each in best]
+
     def rank(batch: pa.RecordBatch) -> list:
-        outlines = map(Outline, batch["html"].to_pylist())
-        choices = [
-            [(each.path(), page.digest_of(each)) for each in islice(page.candidates(), CHOICES)]
-            for page in outlines
-        ]
-        return [batch["host"], choices]
+        return [batch["host"], [choices_of(Outline(html)) for html in batch["html"].to_pylist()]]
 
     voters = pages.select(host_of(F.col("url")), "html").toDF("host", "html").dropna()
     ballots = tasks.map_slices(voters, rank, _BALLOT, by="html").distinct()
@@ -49,18 +50,24 @@ def _ballots(pages: DataFrame) -> DataFrame:
 
 
 def _count_votes(ballots: DataFrame) -> DataFrame:
-    """Each page votes for its best container whose text is not that of most pages of its host."""
+    """Each page votes for its best container whose text is not that of most pages of its host.
+
+    A path's ``votes`` have a null ``inset``. Its other rows count the voters that have that inset.
+    """
     sizes = ballots.where(F.col("rank") == 0).groupBy("host").agg(F.count("*").alias("pages"))
     repeats = ballots.groupBy("host", "digest").count().where(F.col("count") >= MIN_REPEATS)
     fixed = repeats.join(sizes, "host").where(2 * F.col("count") > F.col("pages"))
     templates = fixed.groupBy("host").agg(F.collect_list("digest").alias("fixed"))
     is_fixed = F.array_contains("fixed", F.col("digest")).eqNullSafe(True)
+    whole = F.lit(None).cast("long")
     return checkpoint(
         join_lookup(ballots, templates, ["host"])
         .groupBy("host", "page")
-        .agg(F.min_by("path", F.struct(is_fixed, "rank")).alias("path"))
-        .groupBy("host", "path")
+        .agg(F.min_by(F.struct("path", "insets"), F.struct(is_fixed, "rank")).alias("vote"))
+        .select("host", "vote.path", F.explode(F.array_append("vote.insets", whole)).alias("inset"))
+        .groupBy("host", "path", "inset")
         .agg(F.count("*").alias("votes"))
+        .where(F.col("inset").isNull() | (F.col("votes") >= MIN_REPEATS))
     )
 
 
@@ -69,16 +76,25 @@ def elect_paths(pages: DataFrame, min_votes: int = 2, min_percent: int = 10) ->
 
     Every page with a host and some main text has one vote, and its copies have none. A path wins
     with ``min_votes`` votes and ``min_percent`` of its host's, which bounds the list of a host.
+    ``notices`` are the insets that most voters of a winning path have, and at least three. A path
+    cannot have more of them than twice the insets of its average page.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("need 0 < min_percent <= 100")
     tally = _count_votes(_ballots(pages))
-    votes = F.col("votes")
-    winners = frames.with_totals(tally, ["host"], cast=F.sum(votes)).where(
+    votes, is_path = F.col("votes"), F.col("inset").isNull()
+    winners = frames.with_totals(tally.where(is_path), ["host"], cast=F.sum(votes)).where(
         (votes >= min_votes) & (100 * votes >= min_percent * F.col("cast"))
     )
-    ranked = F.sort_array(F.collect_list(F.struct(-votes, "path")))
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
+    voters = winners.select("host", "path", votes.alias("voters"))
+    insets = join_lookup(tally.where(~is_path), voters, ["host", "path"])
+    ranked = F.sort_array(F.collect_list(F.when(is_path, F.struct(-votes, "path"))))
+    notices = F.sort_array(F.collect_set("inset"))
+    return (
+        union_all([winners, insets.where(2 * votes > F.col("voters"))])
+        .groupBy("host")
+        .agg(ranked["path"].alias("paths"), notices.alias("notices"))
+    )
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -90,13 +106,15 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden elements and
     reader comments are left out. Character references are decoded, white space within a block
-    becomes one space, and blocks are joined by an empty line.
+    becomes one space, and blocks are joined by an empty line. The host's elected ``notices`` go
+    too, unless they make up half of the text: then the pages are near copies, not a template.
 
     Null or empty markup and a page of nothing but furniture give an empty text and a null path.
     Every row comes back. A page is read whole by one task, in time and memory linear in its length.
     """
     host, paths = frames.unused_name(), frames.unused_name()
-    winners = (elect_paths(pages) if winners is None else winners).select("host", "paths")
+    winners = elect_paths(pages) if winners is None else winners
+    winners = winners.select("host", F.struct("paths", "notices"))
     hosted = pages.withColumn(host, host_of(F.col("url")))
     informed = join_lookup(hosted, winners.toDF(host, paths), [host])
 
@@ -108,11 +126,11 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     return tasks.annotate(informed, ["html", "path"], extract, _RESULT)
 
 
-def _extract(html: str | None, elected: list[list[str]] | None) -> tuple:
+def _extract(html: str | None, elected: dict[str, list] | None) -> tuple:
     page = Outline(html or "")
-    for path in elected or ():
+    for path in elected["paths"] if elected else ():
         if containers := page.at(path):
-            return _result(page.text_of(containers), path, True)
+            return _result(page.text_of(containers, set(elected["notices"])), path, True)
     if best := next(page.candidates(), None):
         return _result(page.text_of(page.at(best.path())), best.path(), False)
     return "", 0, None, False

@@ -1,8 +1,8 @@
 """One web page as a tree of containers with blocks of text, read in one pass over broken markup."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from html import unescape
 
 import xxhash
@@ -31,6 +31,7 @@ _CONTAINERS = set(
     header hgroup li main menu nav ol section table tbody td tfoot th thead tr ul""".split()
 )
 _BOXES = {"div", "td"}
+_INSETS = {"div", "section", "center", "details"}
 _WRAPPERS = _CONTAINERS - {"aside", "dialog"}
 # Parts of running text, which count towards their container and are never the article themselves.
 _PARTS = _PARAGRAPHS | set("blockquote dd dl dt figure hgroup li ol tbody tr ul".split())
@@ -65,6 +66,11 @@ _ARTICLE_HEADERS = {"article header", "entry header", "post header", "story head
 _DECAY = 0.5
 _ARTICLE_BONUS = 4
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+# A box with fewer words outside headings labels a part of the article, and is no notice.
+_NOTICE_WORDS = 4
+
+# A block's number on its page, and its text.
+Block = tuple[int, str]
 
 
 def _decoded(text: str) -> str:
@@ -158,6 +164,29 @@ class Outline:
         texts = (text for each in self._within(container) for _, text in each.blocks)
         return xxhash.xxh3_64_digest("\n".join(texts))
 
+    def insets(self, container: Container) -> dict[int, list[Block]]:
+        """The blocks of the boxes and named paragraphs within, by a hash of their path and text.
+
+        Boxes with one path count as one, and a block belongs only to the innermost.
+        """
+        places, found, words = {container: (0, None)}, defaultdict(list), Counter()
+        for each in self._within(container):
+            if each is not container:
+                path, box = places[each.parent]
+                path = xxhash.xxh3_64_intdigest(each.step, path)
+                if each.tag in _INSETS or each.step.startswith("p."):
+                    box = path
+                places[each] = path, box
+                if box is not None:
+                    found[box] += each.blocks
+                    if each.tag not in _HEADINGS:
+                        words[box] += sum(text.count(" ") + 1 for _, text in each.blocks)
+        return {
+            xxhash.xxh3_64_intdigest("\n".join(text for _, text in blocks), box) >> 1: blocks
+            for box, blocks in found.items()
+            if words[box] >= _NOTICE_WORDS
+        }
+
     def at(self, path: Sequence[str]) -> list[Container]:
         """The containers with text that a path leads to."""
         found = [self._root]
@@ -166,10 +195,18 @@ class Outline:
             found = [child for child in children if child.step == step and not child.is_furniture]
         return [container for container in found if container.chars]
 
-    def text_of(self, containers: Sequence[Container]) -> str:
-        """Their blocks in page order, without furniture, and with a headline that precedes them."""
+    def text_of(self, containers: Sequence[Container], notices: Collection[int] = ()) -> str:
+        """Their blocks in page order, without furniture, and with a headline that precedes them.
+
+        The :meth:`insets` named in ``notices`` go, unless they are half of the text or more.
+        """
         inside = [each for container in containers for each in self._within(container)]
         blocks = sorted(block for each in inside for block in each.blocks)
+        if notices:
+            insets = (inset for container in containers for inset in self.insets(container).items())
+            fixed = {block for digest, held in insets if digest in notices for block in held}
+            if 2 * sum(len(text) for _, text in fixed) < sum(len(text) for _, text in blocks):
+                blocks = [block for block in blocks if block not in fixed]
         if blocks and all(each.tag != "h1" for each in inside):
             headlines = (each for each in self._within(self._root) if each.tag == "h1")
             above = [block for each in headlines for block in each.blocks if block < blocks[0]]

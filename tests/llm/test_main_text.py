@@ -45,7 +45,7 @@ LAYOUTS = {
 def own_text(markup: str) -> str:
     page = Outline(markup)
     best = next(page.candidates(), None)
-    return page.text_of(page.at(best.path())) if best else ""
+    return page.text_of(page.at(best.path()), notices={0}) if best else ""
 
 
 def pages_table(spark, rows):
@@ -106,7 +106,8 @@ def test_a_host_outvotes_a_misleading_page(request, session):
     ]
     pages = pages_table(request.getfixturevalue(session), rows)
     winners = elect_paths(pages)
-    assert winners.collect() == [("blog.example.org", [["div.w", "div.x#"], ["main", "article"]])]
+    paths = [["div.w", "div.x#"], ["main", "article"]]
+    assert winners.collect() == [("blog.example.org", paths, [])]
     found = {row.page_id: row for row in extract_main_text(pages, winners).collect()}
     assert {number: (row.text, row.by_consensus) for number, row in found.items()} == {
         **{number: (prose(80, number), True) for number in range(1, 21)},
@@ -126,6 +127,32 @@ def test_neither_a_long_fixed_notice_nor_a_much_copied_page_wins_the_vote(spark)
     assert [row.text for row in found] == [prose(40, min(number, 6)) for number, *_ in rows]
 
 
+@pytest.mark.parametrize("session", ["spark", "tight_spark"])
+def test_a_box_that_most_articles_of_a_host_repeat_is_a_notice(request, session):
+    plea, terms, remark = prose(9, "plea"), prose(6, "terms"), prose(5, "remark")
+    boxes = f"<div class=k7><h3>Dear reader</h3><p>{plea}</div><p class=q>{terms}"
+
+    def page(number: int, inset: str) -> str:
+        own = f"<section><h2>What we know so far</h2><div><p>{prose(60, number)}</div></section>"
+        return f"<article><p class=label>Summary{own}{inset}<p>{remark}</article>"
+
+    def text(number: int, *inset: str) -> str:
+        return "\n\n".join(["Summary", "What we know so far", prose(60, number), *inset, remark])
+
+    shown = "Dear reader", plea, terms
+    cases = [
+        *(("most.example", page(n, boxes), text(n)) for n in range(3)),
+        ("most.example", page(3, f"<p class=q>{ONE}"), text(3, ONE)),
+        *(("half.example", page(n, boxes), text(n, *shown)) for n in range(3)),
+        *(("half.example", page(n, ""), text(n)) for n in range(3, 6)),
+        *(("copies.example", page(n % 2, boxes), text(n % 2, *shown)) for n in range(6)),
+        *(("near.example", f"<article><div>{ONE}</div>{n}", f"{ONE}\n\n{n}") for n in range(4)),
+    ]
+    rows = [(number, url, markup) for number, (url, markup, _) in enumerate(cases)]
+    found = extract_main_text(pages_table(request.getfixturevalue(session), rows))
+    assert [row.text for row in found.orderBy("page_id").collect()] == [text for *_, text in cases]
+
+
 def test_hosts_of_odd_addresses(spark):
     urls = ["//a.example/x", "a.example/x://y", "http://[::1]:80/", "/path", "", None]
     hosts = pages_table(spark, [(1, url, "") for url in urls]).select(host_of(F.col("url")))
