@@ -58,7 +58,8 @@ def collapse_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
     ``n_dropped``. A word goes together with the white space before it; all else stays as it is.
 
     Every row is handled on its own, whatever its id, and nothing is shuffled. Null and empty texts
-    stay, with no runs. One task holds a whole text and its trees, about 500 bytes for each word.
+    stay, with no runs. One task holds a whole text and its trees: about 500 bytes for each word of
+    prose, and 900 if the text is one word over and over.
     """
 
     def collapse(column: pa.Array) -> list:
