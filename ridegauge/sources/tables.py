@@ -102,8 +102,9 @@ class StoredTable:
         """The partitions that the rows belong to, and a filter for their clusters within those."""
         places = rows.select(*self.partition_by, self.cluster_by).distinct()
         found = places.select(self._partition(), self.cluster_by).collect()
-        in_clusters = F.col(self.cluster_by).isin([cluster for _, cluster in found])
-        return sorted({name for name, _ in found}), in_clusters
+        # Unlike ``isin``, one expression reaches the JVM in one call however long the list is.
+        numbers = ", ".join(f"{number}L" for _, number in found if number is not None) or "NULL"
+        return sorted({name for name, _ in found}), F.expr(f"{self.cluster_by} IN ({numbers})")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
