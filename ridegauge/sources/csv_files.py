@@ -26,11 +26,13 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(
+    frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, header: bool = True
+) -> None:
     """Write a folder of CSV files, replacing an earlier export. Text must not hold NUL."""
     frame.write.mode("overwrite").options(
         **_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=rows_per_file
-    ).csv(folder)
+    ).csv(folder, header=header)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
