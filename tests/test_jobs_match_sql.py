@@ -10,6 +10,7 @@ import pytest
 
 from ridegauge.cli import find_jobs
 from ridegauge.plans import sql
+from ridegauge.runtime import side_session
 from tests.builders import AS_OF
 from tests.comparison import assert_same_table, run_sql
 
@@ -24,6 +25,9 @@ def outcomes(request, spark, cramped_spark, data_dir, awkward_dir):
 
     def run(name: str, extracts: str):
         session, folder = setups[extracts]
+        if name == "register_sql_views":
+            # Its views would otherwise stay in the session that all tests share.
+            session = side_session(session)
         pinned = {"as_of": AS_OF} if "as_of" in inspect.signature(JOBS[name]).parameters else {}
         result = JOBS[name](session, folder, **pinned)
         return result, result.toArrow(), run_sql(folder, STATEMENTS[name])
